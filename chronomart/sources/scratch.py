@@ -1,0 +1,45 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+They outlive any executor. Nothing here removes them: like Spark's own checkpoints, they are left
+to the retention rule of that folder.
+"""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="chronomart-"))
+    return context.getCheckpointDir()
+
+
+def fresh_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{shared_folder(spark)}/chronomart/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back, which cuts their lineage.
+
+    Unlike a checkpoint, a Parquet table can be read by column and tells Spark its true size, so
+    later joins broadcast it only while it is small.
+    """
+    spark = rows.sparkSession
+    path = fresh_folder(spark, label)
+    arranged = rows.hint("rebalance", partition_by) if partition_by else rows
+    arranged.write.parquet(path, partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(path)
