@@ -1,0 +1,43 @@
+"""Merging a batch of deliveries into a fact table that is partitioned by the day of the fact."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chronomart.operators.dedup import first_per_key
+from chronomart.sources.tables import Table, cached
+
+Refresh = Callable[[list[date | None], DataFrame], None]
+
+
+def merge_first_arrivals(
+    facts: Table, batch: DataFrame, key: str, order_by: Sequence[str], refresh: Refresh | None = None
+) -> None:
+    """Keep in ``facts`` the first row per ``key``, by ``order_by``, of all that have come so far.
+
+    A retry may name another day than the first delivery, and either may be seen first. So the days
+    to rewrite are the batch's own and those under which its keys are stored. Looking for the latter
+    reads only the key column, of only the files whose range of keys overlaps the batch's.
+
+    ``refresh`` gets those days and their new rows, to update what derives from them. It runs before
+    the facts are written: should the batch fail and be replayed, the same days are found again.
+    """
+    day = facts.spec.partition_by
+    stored = facts.read()
+    ids = F.col(key)
+    overlapping = stored.where(ids.between(batch.select(F.min(ids)).scalar(), batch.select(F.max(ids)).scalar()))
+    repeated = overlapping.join(batch.select(ids).distinct(), key, "left_semi")
+    days = [value for (value,) in batch.select(day).union(repeated.select(day)).distinct().collect()]
+    if not days:
+        return
+    merged = first_per_key(facts.read_partitions(days).unionByName(batch.select(stored.columns)), [key], order_by)
+    if refresh is None:
+        facts.replace_partitions(days, merged)
+        return
+    with cached(merged):
+        refresh(days, merged)
+        facts.replace_partitions(days, merged)
