@@ -1,0 +1,47 @@
+"""Finding the jobs of this package by name."""
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import resources
+
+from pyspark.sql import DataFrame
+
+from chronomart import plans, streaming
+
+Job = Callable[..., DataFrame]
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every public function of ``(spark, source_dir)`` whose further parameters are optional."""
+    modules = [
+        importlib.import_module(found.name)
+        for package in (plans, streaming)
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_") and _is_job(function)
+    }
+
+
+def stores_tables(job: Job) -> bool:
+    """Whether the job works in a warehouse."""
+    return "warehouse_dir" in inspect.signature(job).parameters
+
+
+def equivalent_sql(job: Job) -> str | None:
+    """DuckDB SQL for the job's result with its default parameters, if SQL can state it."""
+    package = job.__module__.rpartition(".")[0]
+    file = resources.files(package) / f"{job.__name__}.sql"
+    return file.read_text(encoding="utf-8") if file.is_file() else None
+
+
+def _is_job(function: Callable) -> bool:
+    parameters = inspect.signature(function).parameters.values()
+    return [p.name for p in parameters if p.default is p.empty] == ["spark", "source_dir"]
