@@ -16,7 +16,7 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every public function of ``(spark, source_dir)`` whose further parameters are optional."""
+    """Every public function from ``(spark, source_dir)`` and optional parameters to a DataFrame."""
     modules = [
         importlib.import_module(found.name)
         for package in (plans, streaming)
@@ -43,5 +43,6 @@ def equivalent_sql(job: Job) -> str | None:
 
 
 def _is_job(function: Callable) -> bool:
-    parameters = inspect.signature(function).parameters.values()
-    return [p.name for p in parameters if p.default is p.empty] == ["spark", "source_dir"]
+    signature = inspect.signature(function)
+    required = [p.name for p in signature.parameters.values() if p.default is p.empty]
+    return required == ["spark", "source_dir"] and signature.return_annotation == "DataFrame"

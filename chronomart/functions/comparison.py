@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable
+from datetime import date
 from functools import reduce
 from operator import and_, or_
 
@@ -22,5 +23,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def is_among(value: Column, choices: Collection[object]) -> Column:
     """Like ``isin``, except that ``None`` among the choices matches null."""
-    listed = value.isin([choice for choice in choices if choice is not None])
+    # Dates go as text, since PySpark cannot make a literal of a placeholder such as 0001-01-01.
+    literals = [str(choice) if isinstance(choice, date) else choice for choice in choices if choice is not None]
+    listed = value.isin(literals)
     return listed | value.isNull() if None in choices else listed

@@ -40,7 +40,7 @@ def connected_components(nodes: DataFrame, node: str, links: DataFrame, *summari
         both_ways = links.select(F.inline(F.array(F.struct("a", "b"), _link("b", "a"))))
         merged = materialize(_choose_leaders(both_ways, seed=len(merges)), "leaders")
         merges.append(merged)
-        hubs = HotKeys.of(both_ways, ["a"])
+        hubs = HotKeys(both_ways, ["a"])
         links = _store_links(_relabel(_relabel(links, "a", merged, "b", hubs), "b", merged, "a", hubs))
 
     labelled = nodes.withColumn("_label", F.col(node))
@@ -48,7 +48,7 @@ def connected_components(nodes: DataFrame, node: str, links: DataFrame, *summari
         leaders = merges.pop()
         for earlier in reversed(merges):
             leaders = _relabel(earlier, "leader", leaders, "node")
-        labelled = materialize(_relabel(labelled, "_label", leaders, node, HotKeys({})), "components")
+        labelled = materialize(_relabel(labelled, "_label", leaders, node), "components")
     components = labelled.groupBy("_label").agg(F.min(node).alias("component_id"), *summaries)
     return lookup_join(labelled.select(node, "_label"), components, ["_label"], [node]).drop("_label")
 

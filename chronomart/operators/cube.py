@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chronomart.functions.bitsets import bit_of, word_of
 from chronomart.functions.numbers import sum_or_zero
+from chronomart.operators.skew import shuffle_partitions
+
+# Several hash ranges per shuffle partition even out which partitions they happen to land in.
+RANGES_PER_PARTITION = 8
 
 
 def metric_cube(
@@ -23,13 +29,31 @@ def metric_cube(
     ``distinct``, ``distinct_count`` is the exact number of that column's non-null values.
 
     The rows are reduced to the finest cells first, so that only those are copied to the subsets.
+    Distinct values are carried as bitmaps, which, unlike counts, can be rolled up.
     """
     entity = [distinct] if distinct else []
     finest = rows.groupBy(*dimensions, *entity).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-    return finest.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        *(sum_or_zero(name).alias(name) for name in sums),
-        *(F.count_distinct(name).alias("distinct_count") for name in entity),
+    rolled_up = F.grouping_id().cast("int").alias("rolled_up")
+    totals = [sum_or_zero(name).alias(name) for name in sums]
+    if not distinct:
+        return finest.cube(*dimensions).agg(rolled_up, *totals)
+
+    # Numbering the values densely within hash ranges packs 64 of them into a word, whatever they are.
+    number = F.dense_rank().over(Window.partitionBy("_range").orderBy(distinct))
+    ranges = RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    word = ["_range", "_word"]
+    words = (
+        finest.withColumn("_range", F.pmod(F.xxhash64(distinct), F.lit(ranges)))
+        .withColumns({"_word": word_of(number), "_bits": F.when(F.col(distinct).isNotNull(), bit_of(number))})
+        .groupBy(*word, *dimensions)
+        .agg(F.bit_or("_bits").alias("_bits"), *totals)
+    )
+    subsets = [subset for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size)]
+    return (
+        words.groupingSets([[*word, *subset] for subset in subsets], *word, *dimensions)
+        .agg(rolled_up, F.bit_count(F.bit_or("_bits")).alias("distinct_count"), *totals)
+        .groupBy(*dimensions, "rolled_up")
+        .agg(*totals, sum_or_zero("distinct_count").alias("distinct_count"))
     )
 
 

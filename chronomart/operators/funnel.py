@@ -56,7 +56,7 @@ def funnel_depth(
 
 def hot_slots(events: DataFrame, keys: Sequence[str], time: str, width: timedelta) -> HotKeys:
     """The bursts of ``events``: slots of time in which one entity holds a large share of them."""
-    return HotKeys.of(events.withColumn("_slot", time_slot(F.col(time), width)), [*keys, "_slot"])
+    return HotKeys(events.withColumn("_slot", time_slot(F.col(time), width)), [*keys, "_slot"])
 
 
 def follow_ups(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chronomart.functions.json_text import json_object
+from chronomart.operators.merge import union_all
 from chronomart.operators.skew import HotKeys, lookup_join
 
 VERTEX_KEY = ("identifier", "type")
@@ -71,14 +72,16 @@ def as_subjects(vertices: DataFrame) -> DataFrame:
     return vertices.withColumnsRenamed(dict(zip(VERTEX_KEY, SUBJECT_KEY)))
 
 
+def vertex_counts(vertices: DataFrame) -> DataFrame:
+    """The number of vertices of each type."""
+    return vertices.groupBy("type").agg(F.count("*").alias("row_count"))
+
+
 def element_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """The number of vertices and of edges of each type."""
-    return (
-        vertices.select(F.lit("vertex").alias("element"), "type")
-        .unionByName(edges.select(F.lit("edge").alias("element"), F.col("edge_type").alias("type")))
-        .groupBy("element", "type")
-        .agg(F.count("*").alias("row_count"))
-    )
+    edge_counts = edges.groupBy(F.col("edge_type").alias("type")).agg(F.count("*").alias("row_count"))
+    counts = {"vertex": vertex_counts(vertices), "edge": edge_counts}
+    return union_all(rows.select(F.lit(element).alias("element"), "*") for element, rows in counts.items())
 
 
 def summarize_outgoing(vertices: DataFrame, edges: DataFrame, *aggregates: Column) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.arrays import first_element
-from chronomart.functions.numbers import sum_or_zero
 from chronomart.operators.calendar import period_series, periods_between
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronomart.functions.bitsets import bit_of, word_of
 from chronomart.functions.numbers import sum_or_zero
 from chronomart.operators.skew import HotKeys, lookup_join
 
@@ -24,8 +25,7 @@ def neighbor_counts(
     neighbours are the bitwise or of the rosters it met, so one row stands for up to 64 pairs and
     neither a roster nor a neighbourhood is ever gathered in one place.
     """
-    word = F.shiftright(member, 6)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(member, F.lit(64)).cast("int"))
+    word, bit = word_of(F.col(member)), bit_of(F.col(member))
     rosters = memberships.groupBy(group, F.col(side).alias("_side"), word.alias("_word")).agg(
         F.bit_or(bit).alias("_bits")
     )

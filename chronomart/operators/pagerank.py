@@ -24,7 +24,7 @@ def pagerank(
     collect from itself is cancelled by a private pot, from which it takes a negative amount.
     """
     memberships = materialize(memberships.select(member, group), "memberships")
-    hot_members, hot_groups = HotKeys.of(memberships, [member]), HotKeys.of(memberships, [group])
+    hot_members, hot_groups = HotKeys(memberships, [member]), HotKeys(memberships, [group])
     sizes = memberships.groupBy(group).agg((F.count("*") - 1).alias("_others"))
     members = materialize(
         lookup_join(memberships, sizes, [group], [member], "inner", hot=hot_groups)
@@ -43,7 +43,7 @@ def pagerank(
     private = linked.select(member, F.col(member).alias("_pot"), own, "_strength", (-F.col("_groups")).alias("_take"))
     flows = materialize(shared.unionByName(private), "flows")
     pot = ["_pot", "_is_private"]
-    hot_pots = HotKeys.of(flows, pot)
+    hot_pots = HotKeys(flows, pot)
 
     # Members without neighbours all hold the same score: what everyone gets before collecting.
     base = 1 / max(count, 1)

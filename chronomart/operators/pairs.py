@@ -11,50 +11,59 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.operators.skew import shuffle_partitions
+from chronomart.operators.skew import lookup_join, shuffle_partitions
+from chronomart.sources.scratch import materialize
 
 # A tile holds two blocks, and so yields about a quarter of a million pairs at most.
 BLOCK_MEMBERS = 500
 
 
+def group_sizes(rows: DataFrame, group: Sequence[str], member: Sequence[str]) -> DataFrame:
+    """Each group's rough ``size`` in distinct members, in one pass over rows that may repeat."""
+    return rows.groupBy(*group).agg(F.approx_count_distinct(F.xxhash64(*member), rsd=0.2).alias("size"))
+
+
 def member_pairs(
-    members: DataFrame, group: Sequence[str], orient_by: Sequence[str], block_size: int = BLOCK_MEMBERS
+    members: DataFrame,
+    group: Sequence[str],
+    orient_by: Sequence[str],
+    sizes: DataFrame | None = None,
+    block_size: int = BLOCK_MEMBERS,
 ) -> DataFrame:
     """Each unordered pair of a group's members once, as the structs ``subject`` and ``object``.
 
-    The subject is the greater by the columns ``orient_by``, with null lowest; they must tell the
-    members of a group apart. Aggregate the result straight away, so that the pairs are combined in
-    the task that makes them and only distinct edges are shuffled.
+    Aggregate the result straight away, so that pairs are combined in the task that makes them.
 
     A group larger than ``block_size`` is hashed into blocks, and each pair of blocks is a tile of
     its own. No task holds more than a tile of a group at a time, and the tiles of a large group
     spread over the whole cluster. An ordinary group is a single tile and is not copied.
+
+    Args:
+        orient_by: Columns that tell a group's members apart. The greater member by these, with null
+            lowest, is the subject.
+        sizes: The :func:`group_sizes`, if they are cheaper to get elsewhere than from ``members``.
+            They affect only the balance, never the result.
     """
+    sizes = sizes or group_sizes(members, group, orient_by)
+    sized_by = [name for name in sizes.columns if name != "size"]
+    size = F.col("size")
+    # Written down, so that every task and every retry sees the same block counts.
+    large = materialize(sizes.where(size > block_size).select(*sized_by, size.alias("_size")), "large-groups")
+    blocks = F.coalesce(F.ceil(F.col("_size") / block_size), F.lit(1))
     fields = [*orient_by, *(name for name in members.columns if name not in (*group, *orient_by))]
-    large_groups = (
-        members.groupBy(*group)
-        .agg(F.ceil(F.count("*") / block_size).alias("_blocks"))
-        .where(F.col("_blocks") > 1)
-    )
-    blocks = F.coalesce("_blocks", F.lit(1))
-    tile = [*group, "_low", "_high"]
+    tile = F.struct(*group, F.least("_block", "_other").alias("_low"), F.greatest("_block", "_other").alias("_high"))
     tiles = (
-        members.join(large_groups, list(group), "left")
+        lookup_join(members, large, sized_by, orient_by)
         .withColumn("_block", F.pmod(F.xxhash64(*orient_by), blocks))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select(
-            *group,
-            F.least("_block", "_other").alias("_low"),
-            F.greatest("_block", "_other").alias("_high"),
-            F.struct(*fields, "_block").alias("_member"),
-        )
+        .select(tile.alias("_tile"), F.struct(*fields, "_block").alias("_member"))
         # A stated count keeps adaptive execution from merging these partitions by their input size.
-        .repartition(shuffle_partitions(members.sparkSession), *tile)
-        .groupBy(*tile)
+        .repartition(shuffle_partitions(members.sparkSession), "_tile")
+        .groupBy("_tile")
         .agg(F.sort_array(F.collect_list("_member")).alias("_members"))
     )
     return (
-        tiles.select("*", F.posexplode("_members").alias("_lesser", "subject"))
+        tiles.select("_tile.*", "_members", F.posexplode("_members").alias("_lesser", "subject"))
         .withColumn("object", F.explode(F.slice("_members", 1, F.col("_lesser"))))
         .where((F.col("_low") == F.col("_high")) | (F.col("subject._block") != F.col("object._block")))
         .select(*group, *(F.col(end).dropFields("_block").alias(end) for end in ("subject", "object")))

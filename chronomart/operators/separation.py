@@ -20,7 +20,7 @@ def separation(memberships: DataFrame, member: str, group: str, sources: DataFra
     written once, as a partition of one table, which keeps plans flat however deep the search goes.
     """
     spark = memberships.sparkSession
-    hot_members, hot_groups = HotKeys.of(memberships, [member]), HotKeys.of(memberships, [group])
+    hot_members, hot_groups = HotKeys(memberships, [member]), HotKeys(memberships, [group])
     folder = fresh_folder(spark, "separation")
     found = sources.select(member, F.lit(None).cast(sources.schema[member].dataType).alias("via"))
     reached_schema = found.withColumn("hops", F.lit(0)).schema

@@ -8,15 +8,15 @@ hot keys themselves, and only those.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A hot key is cut into shards of about a quarter of an average shuffle partition.
 SHARDS_PER_PARTITION = 4
-MIN_SHARD_ROWS = 1_000
+MIN_SHARD_ROWS = 100
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -25,35 +25,38 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@dataclass(frozen=True)
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate for ``rows`` is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+
+
 class HotKeys:
-    """How many shards each overweight key needs, by the key's hash, heaviest first."""
+    """The overweight keys of ``rows``. They are counted once, and only if a join asks for them."""
 
-    shards: Mapping[int, int]
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows = rows
+        self._keys = keys
 
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], min_rows: int = MIN_SHARD_ROWS) -> HotKeys:
-        """Count ``rows`` per key, in one pass over the key columns. Null is a key like any other.
+    @cached_property
+    def shards(self) -> dict[int, int]:
+        """The number of shards that each hot key needs, by the key's hash, heaviest first.
 
         A key is hot if it holds more than 1/n of the rows, so fewer than n can be, where n follows
-        from the number of shuffle partitions and not from the data.
+        from the number of shuffle partitions and not from the data. Null is a key like any other.
         """
-        pieces = SHARDS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        shard_rows = F.greatest(rows.select(F.count("*")).scalar() / pieces, F.lit(min_rows))
-        hot = (
-            rows.groupBy(F.xxhash64(*keys).alias("digest"))
-            .count()
-            .select("digest", (F.col("count") / shard_rows).alias("weight"))
-            .where(F.col("weight") > 1)
-        )
-        heaviest_first = sorted(hot.collect(), key=lambda key: -key.weight)
-        return cls({key.digest: math.ceil(key.weight) for key in heaviest_first})
+        pieces = SHARDS_PER_PARTITION * shuffle_partitions(self._rows.sparkSession)
+        total = self._rows.select(F.count("*")).scalar()
+        weight = F.count("*") / F.greatest(total / pieces, F.lit(MIN_SHARD_ROWS))
+        weights = self._rows.groupBy(F.xxhash64(*self._keys)).agg(weight.alias("weight"))
+        hot = sorted(weights.where(F.col("weight") > 1).collect(), key=lambda key: -key.weight)
+        return {digest: math.ceil(weight) for digest, weight in hot}
 
     def shard_count(self, keys: Sequence[str]) -> Column:
-        """The number of shards of a row's key: 1 unless it is hot."""
+        """The number of shards of the key in the columns ``keys``: 1 unless it is hot."""
         digest = F.xxhash64(*keys)
-        entries = ", ".join(f"{key}L, {count}" for key, count in self.shards.items())
-        return F.when(digest.isin(*self.shards), F.expr(f"map({entries})")[digest]).otherwise(1)
+        counts = F.create_map(*(F.lit(number) for entry in self.shards.items() for number in entry))
+        return F.when(digest.isin(*self.shards), counts[digest]).otherwise(1)
 
 
 def lookup_join(
@@ -67,8 +70,9 @@ def lookup_join(
 ) -> DataFrame:
     """Equi-join a side that can have any number of rows per key to a side that has few.
 
-    The result is that of the plain join. The rows of a hot key in ``many`` are spread over shards,
-    and its rows in ``few`` are copied to each of them.
+    The result is that of the plain join. While ``few`` is within the broadcast threshold, Spark
+    broadcasts it and ``many`` is not shuffled at all. Beyond that, the rows of a hot key in
+    ``many`` are spread over shards, and its rows in ``few`` are copied to each of them.
 
     Args:
         keys: The join columns, of the same names and types on both sides.
@@ -76,16 +80,16 @@ def lookup_join(
             task sends every row to the same place.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         condition: A further join condition, on columns whose names only one side has.
-        hot: The hot keys, if known or cheaper to count elsewhere; by default those of ``many``.
+        hot: The hot keys, if they are cheaper to count elsewhere; by default those of ``many``.
             They affect only the balance, never the result.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would keep the copies made for hot keys")
-    if many.select(*keys).dtypes != few.select(*keys).dtypes:
+    if any(many.schema[name].dataType != few.schema[name].dataType for name in keys):
         raise ValueError("the join columns must have the same types on both sides")
-    hot = hot or HotKeys.of(many, keys)
+    hot = hot or HotKeys(many, keys)
     on = list(keys)
-    if hot.shards:
+    if not is_broadcastable(few) and hot.shards:
         shards = hot.shard_count(keys)
         many = many.withColumn("_shard", F.pmod(F.xxhash64(*spread_by), shards).cast("int"))
         few = few.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))

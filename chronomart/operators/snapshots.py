@@ -88,6 +88,12 @@ def change_feed(snapshots: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
+def apply_changes(feed: DataFrame, dimension: Dimension, as_of: Period) -> DataFrame:
+    """The state that a :func:`change_feed` leads to by ``as_of``, with each row's ``change_period``."""
+    latest = last_per_key(feed.where(F.col("change_period") <= as_of), dimension.keys, ["change_period"])
+    return latest.where(F.col("operation") != "delete").drop("operation")
+
+
 def change_rates(snapshots: DataFrame, dimension: Dimension) -> DataFrame:
     """Per tracked column, how often it changes and how many snapshot rows a version replaces."""
     tracked = dimension.tracked

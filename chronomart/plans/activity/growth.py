@@ -11,7 +11,8 @@ from chronomart.operators.growth import growth_accounting, rolling_actives, week
 from chronomart.operators.sketches import distinct_sketches, estimate_distinct
 from chronomart.plans.activity.model import FIRST_DATE, LAST_DATE, activity, activity_histories
 from chronomart.sources.inputs import read_source
-from chronomart.sources.tables import TableSpec, Warehouse
+from chronomart.sources.tables import TableSpec
+from chronomart.sources.warehouse import Warehouse
 
 # The spans of the rolling user counts, in days.
 ACTIVE_SPANS = {"daily_users": 1, "weekly_users": 7, "monthly_users": 30}

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.functions.arrays import first_element, last_element
+from chronomart.functions.bitsets import bit_of
 from chronomart.functions.times import ONE_DAY, instant
 from chronomart.operators.calendar import bounded_window
 from chronomart.operators.cumulative import Cumulation, advance, prune
 from chronomart.plans.activity.model import LAST_DATE, activity, activity_histories
 from chronomart.sources.inputs import read_source
-from chronomart.sources.tables import TableSpec, Warehouse
+from chronomart.sources.tables import TableSpec
+from chronomart.sources.warehouse import Warehouse
 
 ACTIVE_DATES = Cumulation(["user_id"], "snapshot_date", "dates_active")
 
@@ -25,20 +27,28 @@ ALL_USERS = TableSpec(
     partition_by="snapshot_date",
 )
 RETAINED_USERS = replace(ALL_USERS, name="retained_users")
+ACTIVITY_MASKS = TableSpec(
+    "activity_masks", "user_id bigint, month_start date, day_mask int", partition_by="month_start"
+)
 
 
 def users_cumulative_activity(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, day: date = LAST_DATE
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    day: date = LAST_DATE,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Advance the table of all users by one day and return the stored snapshot.
 
     It reads only the snapshot before and that day's events. A new table first gets that earlier
-    snapshot from the source; in any other it has to be there.
+    snapshot from the source; in any other it has to be there. With ``buckets`` the table is
+    clustered by user, and the step does not shuffle the stored histories.
     """
-    users = Warehouse(spark, warehouse_dir).snapshots(ALL_USERS)
+    users = Warehouse(spark, warehouse_dir).snapshots(ALL_USERS, ACTIVE_DATES.keys, buckets)
     eve = day - ONE_DAY
-    if not users.stored_periods():
-        users.store(eve, _described(activity_histories(spark, source_dir, eve), eve))
+    if users.is_new():
+        users.store(eve, users.align(_described(activity_histories(spark, source_dir, eve), eve)))
     events = bounded_window(read_source(spark, source_dir, "user_events"), "event_time", day, day + ONE_DAY)
     entries = (
         activity(events)
@@ -46,7 +56,7 @@ def users_cumulative_activity(
         .distinct()
         .withColumns({"snapshot_date": F.lit(day), "dates_active": F.array(F.lit(day))})
     )
-    users.store(day, _described(advance(users.snapshot(eve), entries, ACTIVE_DATES), day))
+    users.store(day, _described(advance(users.snapshot(eve), users.align(entries), ACTIVE_DATES), day))
     return users.snapshot(day)
 
 
@@ -66,6 +76,24 @@ def users_cumulative_prune(
     return retained.snapshot(day).select("user_id", "dates_active", "days_since_active")
 
 
+def users_activity_bitmasks(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store each user's month of activity as one integer, with bit 0 for the first of the month.
+
+    This is the most compact form of the history. Unlike a list of dates, it need not be copied
+    forward every day, and counts of active days and of unbroken streaks are bit operations.
+    """
+    day = F.col("activity_date")
+    months = Warehouse(spark, warehouse_dir).table(ACTIVITY_MASKS)
+    months.rebuild(
+        activity(read_source(spark, source_dir, "user_events"))
+        .groupBy("user_id", F.trunc(day, "month").alias("month_start"))
+        .agg(F.bit_or(bit_of(F.dayofmonth(day) - 1)).alias("day_mask"))
+    )
+    mask = F.col("day_mask")
+    streak_starts = mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1)))
+    return months.read().withColumns({"active_days": F.bit_count(mask), "streaks": F.bit_count(streak_starts)})
+
+
 def _described(histories: DataFrame, day: date) -> DataFrame:
     last_active = last_element("dates_active")
     return histories.withColumns(

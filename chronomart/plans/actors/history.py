@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.functions.tiers import TIER_LABELS
+from chronomart.operators.cumulative import state_transitions
 from chronomart.operators.scd2 import Dimension, scd2_backfill
 from chronomart.plans.actors import model
 from chronomart.plans.history import merge_generation
 from chronomart.sources.inputs import read_source
-from chronomart.sources.tables import TableSpec, Warehouse
+from chronomart.sources.tables import TableSpec
+from chronomart.sources.warehouse import Warehouse
 
 ACTOR_STATE = Dimension(
     ["actor_id"], "current_year", ["actor_name", "quality_class", "is_active"], "start_year", "end_year"
@@ -44,11 +46,19 @@ def actors_scd_increment(
     """
     credits = read_source(spark, source_dir, "actor_films")
     history = Warehouse(spark, warehouse_dir).snapshots(ACTOR_HISTORY)
-    if not history.stored_periods():
+    if history.is_new():
         history.store(year - 1, _whole_history(credits, year - 1))
     merge_generation(history, ACTOR_STATE, model.snapshot_of(credits, year), year - 1, year)
     return history.snapshot(year)
 
 
+def actor_class_transitions(spark: SparkSession, source_dir: str, last_year: int = 1982) -> DataFrame:
+    """Count per year the moves between quality classes, into a year without films and back."""
+    credits = read_source(spark, source_dir, "actor_films").where(F.col("year") <= last_year)
+    state = F.when(F.col("is_active"), F.col("quality_class")).otherwise("inactive")
+    moves = state_transitions(model.all_snapshots(credits, last_year), ["actor_id"], "current_year", state)
+    return moves.withColumnsRenamed({"current_year": "year", "entity_count": "actor_count"})
+
+
 def _whole_history(credits: DataFrame, year: int) -> DataFrame:
     return scd2_backfill(model.all_snapshots(credits.where(F.col("year") <= year), year), ACTOR_STATE)

@@ -8,22 +8,28 @@ from pyspark.sql import functions as F
 from chronomart.plans.actors import model
 from chronomart.plans.actors.model import ACTORS, FILMOGRAPHY
 from chronomart.sources.inputs import read_source
-from chronomart.sources.tables import Warehouse
+from chronomart.sources.warehouse import Warehouse
 
 
 def actors_cumulative_load(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, year: int = 1982
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    year: int = 1982,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Advance the actors table by one year and return the stored snapshot.
 
     It reads only the snapshot before and that year's credits. A new table first gets that earlier
-    snapshot from the source; in any other it has to be there.
+    snapshot from the source; in any other it has to be there. With ``buckets`` the table is
+    clustered by actor, and the step does not shuffle the stored film lists.
     """
     credits = read_source(spark, source_dir, "actor_films")
-    actors = Warehouse(spark, warehouse_dir).snapshots(ACTORS)
-    if not actors.stored_periods():
-        actors.store(year - 1, model.snapshot_of(credits, year - 1))
-    actors.store(year, model.next_snapshot(actors.snapshot(year - 1), credits.where(F.col("year") == year)))
+    actors = Warehouse(spark, warehouse_dir).snapshots(ACTORS, FILMOGRAPHY.keys, buckets)
+    if actors.is_new():
+        actors.store(year - 1, actors.align(model.snapshot_of(credits, year - 1)))
+    entries = model.year_entries(credits.where(F.col("year") == year))
+    actors.store(year, model.next_snapshot(actors.snapshot(year - 1), actors.align(entries)))
     return actors.snapshot(year).drop(*FILMOGRAPHY.totals)
 
 

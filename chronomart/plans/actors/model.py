@@ -38,23 +38,25 @@ ACTORS = TableSpec(
 
 def snapshot_of(credits: DataFrame, year: int) -> DataFrame:
     """One snapshot, straight from the credits."""
-    return _classified(cumulative.snapshot_at(_year_entries(credits), FILMOGRAPHY, year))
+    return _classified(cumulative.snapshot_at(year_entries(credits), FILMOGRAPHY, year))
 
 
-def next_snapshot(previous: DataFrame, credits: DataFrame) -> DataFrame:
-    """The snapshot after ``previous``, from the credits of that year."""
-    return _classified(cumulative.advance(previous, _year_entries(credits), FILMOGRAPHY))
+def next_snapshot(previous: DataFrame, entries: DataFrame) -> DataFrame:
+    """The snapshot after ``previous``, from the :func:`year_entries` of that year."""
+    return _classified(cumulative.advance(previous, entries, FILMOGRAPHY))
 
 
 def all_snapshots(credits: DataFrame, last: int | Column) -> DataFrame:
     """All snapshots through the year ``last``, as loading year after year gives them."""
-    return _classified(cumulative.backfill(_year_entries(credits), FILMOGRAPHY, last))
+    return _classified(cumulative.backfill(year_entries(credits), FILMOGRAPHY, last))
 
 
-def _year_entries(credits: DataFrame) -> DataFrame:
+def year_entries(credits: DataFrame) -> DataFrame:
+    """What each year's distinct credits add to their actor. The greatest name of the year counts."""
     by_id = F.sort_array(F.collect_list(F.struct("filmid", F.struct(*FILM_FIELDS).alias("film"))))
     return (
         credits.where(F.col("year").isNotNull())
+        # A repeated credit is an exact copy, so titles need not be compared, nor read unless wanted.
         .dropDuplicates(["actorid", "filmid", "actor", "year", "rating"])
         .groupBy(F.col("actorid").alias("actor_id"), F.col("year").alias("current_year"))
         .agg(

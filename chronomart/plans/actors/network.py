@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.operators.neighbors import approx_neighbor_counts
-from chronomart.operators.pairs import member_pairs
+from chronomart.operators.pairs import group_sizes, member_pairs
 from chronomart.operators.separation import separation
 from chronomart.operators.skew import HotKeys
 from chronomart.sources.inputs import read_source
@@ -15,9 +15,9 @@ from chronomart.sources.scratch import materialize
 
 def actor_costar_edges(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build one edge per two actors who share a film, with the number and years of those films."""
-    casts = _credits(spark, source_dir).select("filmid", "actor_id", "year").distinct()
+    credits = _credits(spark, source_dir).select("filmid", "actor_id", "year")
     return (
-        member_pairs(casts, ["filmid"], orient_by=["actor_id"])
+        member_pairs(credits.distinct(), ["filmid"], ["actor_id"], group_sizes(credits, ["filmid"], ["actor_id"]))
         .groupBy(F.col("subject.actor_id").alias("subject_id"), F.col("object.actor_id").alias("object_id"))
         .agg(
             F.count("*").alias("num_films"),
@@ -37,7 +37,7 @@ def actor_separation(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_actor_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate each actor's number of distinct co-stars without forming any pair."""
     credits = _credits(spark, source_dir).select("actor_id", "filmid")
-    reach = approx_neighbor_counts(credits.distinct(), "actor_id", "filmid", HotKeys.of(credits, ["filmid"]))
+    reach = approx_neighbor_counts(credits.distinct(), "actor_id", "filmid", HotKeys(credits, ["filmid"]))
     return reach.withColumnsRenamed({"group_count": "film_count", "approx_neighbors": "approx_costars"})
 
 

@@ -15,7 +15,8 @@ from chronomart.operators.cube import metric_cube
 from chronomart.plans.facts.events import first_deliveries, is_type
 from chronomart.plans.users.model import latest_values
 from chronomart.sources.inputs import read_source
-from chronomart.sources.tables import TableSpec, Warehouse
+from chronomart.sources.tables import TableSpec
+from chronomart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.functions.numbers import sum_or_zero
-from chronomart.operators.calendar import in_window
 from chronomart.operators.funnel import conversion_by_variant, funnel_depth, hot_slots
-from chronomart.plans.facts.events import first_deliveries, is_attributable, is_type
+from chronomart.plans.facts.events import events_between, first_deliveries, is_attributable, is_type
 from chronomart.sources.inputs import read_source
 
 FUNNEL_STEPS = ("sent", "click", "purchase")
@@ -24,9 +23,8 @@ def bounded_window_metrics(
     A window that lacks either bound is refused.
     """
     events = read_source(spark, source_dir, "user_events")
-    window = in_window("event_time", start, end)
     return (
-        first_deliveries(events, "campaign_id", "event_type", "amount_cents", where=window)
+        events_between(events, start, end, "campaign_id", "event_type", "amount_cents")
         .groupBy("campaign_id")
         .agg(
             *(F.count_if(is_type(step)).alias(f"{step}_count") for step in FUNNEL_STEPS),
@@ -67,5 +65,7 @@ def conversion_by_shade(spark: SparkSession, source_dir: str) -> DataFrame:
         "button_shade",
         where=is_attributable() & is_type("click", "purchase"),
     )
-    rates = conversion_by_variant(events, ["user_id"], "event_time", "button_shade", is_type("click"), is_type("purchase"))
+    rates = conversion_by_variant(
+        events, ["user_id"], "event_time", "button_shade", exposure=is_type("click"), goal=is_type("purchase")
+    )
     return rates.withColumnsRenamed({"exposed": "exposed_users", "converted": "converted_users"})

@@ -18,8 +18,10 @@ def engagement_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count events, distinct users and money over every combination of day, type, device and channel."""
     deliveries = read_source(spark, source_dir, "user_events")
     channels = read_source(spark, source_dir, "campaigns").select("campaign_id", "channel")
-    events = first_deliveries(deliveries, event_date(), "event_type", "device", "campaign_id", "user_id", "amount_cents")
-    facts = lookup_join(events, channels, ["campaign_id"], ["event_id"], hot=HotKeys.of(deliveries, ["campaign_id"]))
+    events = first_deliveries(
+        deliveries, event_date(), "event_type", "device", "campaign_id", "user_id", "amount_cents"
+    )
+    facts = lookup_join(events, channels, ["campaign_id"], ["event_id"], hot=HotKeys(deliveries, ["campaign_id"]))
     sums = {"event_count": F.lit(1), "amount_cents": F.col("amount_cents")}
     return metric_cube(facts, ENGAGEMENT_DIMENSIONS, sums, distinct="user_id").select(
         "rolled_up", *ENGAGEMENT_DIMENSIONS, "event_count", F.col("distinct_count").alias("user_count"), "amount_cents"

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronomart.operators.calendar import in_window
 from chronomart.operators.dedup import first_per_key
 
 
@@ -14,12 +17,24 @@ def first_deliveries(events: DataFrame, *columns: str | Column, where: Column |
     A retry may carry other values, so ``where`` is asked of the first delivery and cannot simply
     filter the input. The deliveries that fail it take part with their id and arrival time only.
     """
-    values = F.struct(*columns)
-    narrow = events.select("event_id", "received_at", (values if where is None else F.when(where, values)).alias("_values"))
+    values = F.struct(*columns) if where is None else F.when(where, F.struct(*columns))
+    narrow = events.select("event_id", "received_at", values.alias("_values"))
     first = first_per_key(narrow, ["event_id"], ["received_at"])
     return first.where(F.col("_values").isNotNull()).select("event_id", "received_at", "_values.*")
 
 
+def events_between(events: DataFrame, start: date, end: date, *columns: str | Column) -> DataFrame:
+    """The :func:`first_deliveries` of the events that happened from ``start`` up to ``end``.
+
+    Deliveries outside the window matter only if they share an id with one inside. So the scan is
+    bounded by the window's range of ids: where ids grow with time, a day costs a day's rows and not
+    the whole table's.
+    """
+    inside = in_window("event_time", start, end)
+    low, high = events.where(inside).agg(F.min("event_id"), F.max("event_id")).first()
+    return first_deliveries(events.where(F.col("event_id").between(low, high)), *columns, where=inside)
+
+
 def event_date() -> Column:
     """The day on which an event happened."""
     return F.col("event_time").cast("date").alias("event_date")

@@ -7,13 +7,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronomart.functions.comparison import is_among
 from chronomart.functions.times import seconds_between
 from chronomart.operators.calendar import occurring_periods
 from chronomart.operators.sketches import approx_percentiles
 from chronomart.plans.facts.events import event_date, first_deliveries
 from chronomart.sources.inputs import read_source
 from chronomart.sources.scratch import materialize
-from chronomart.sources.tables import TableSpec, Warehouse
+from chronomart.sources.tables import TableSpec
+from chronomart.sources.warehouse import Warehouse
 
 DELAY_PERCENTILES = (50, 90, 95, 99)
 
@@ -41,7 +43,7 @@ def late_facts_restatement(
         metrics.rebuild(version("published").where(F.col("events") > 0))
     corrections = counts.where(F.col("restated_events") > F.col("published_events"))
     late_days = occurring_periods(corrections, "event_date")
-    metrics.replace_partitions(late_days, version("restated").where(F.col("event_date").isin(late_days)))
+    metrics.replace_partitions(late_days, version("restated").where(is_among(F.col("event_date"), late_days)))
     return corrections
 
 

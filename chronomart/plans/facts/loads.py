@@ -1,29 +1,20 @@
-"""Jobs that write event facts, and attach dimensions to them."""
+"""Loading events into daily partitions, idempotently."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.functions.numbers import sum_or_zero
 from chronomart.functions.times import ONE_DAY, days_between, instant
-from chronomart.operators.calendar import in_window
-from chronomart.operators.scd2 import scd2_lookup
-from chronomart.operators.skew import HotKeys, lookup_join
-from chronomart.plans.facts.events import event_date, first_deliveries
-from chronomart.plans.users.model import PROFILE, open_profile_history
+from chronomart.plans.facts.events import event_date, events_between, first_deliveries
 from chronomart.sources.inputs import SOURCE_SCHEMAS, read_source
-from chronomart.sources.tables import Table, TableSpec, Warehouse
+from chronomart.sources.tables import Table, TableSpec
+from chronomart.sources.warehouse import Warehouse
 
 EVENT_FACTS = TableSpec("event_facts", f"{SOURCE_SCHEMAS['user_events']}, event_date date", partition_by="event_date")
-WIDE_EVENT_FACTS = TableSpec(
-    "wide_event_facts",
-    """event_id bigint, user_id bigint, event_type string, event_time timestamp_ntz,
-    campaign_id bigint, amount_cents bigint, campaign_name string, channel string, category string,
-    country string, phone_os string""",
-)
 
 
 def facts_partition_overwrite(
@@ -60,38 +51,9 @@ def facts_partition_overwrite(
 
 def reload_days(facts: Table, events: DataFrame, start: date, end: date) -> None:
     """Replace the days from ``start`` up to ``end`` with their events; a day without any is cleared."""
-    window = first_deliveries(events, *_fact_columns(events), where=in_window("event_time", start, end))
+    window = events_between(events, start, end, *_fact_columns(events))
     facts.replace_partitions(days_between(start, end - ONE_DAY), window)
 
 
-def facts_denormalize(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store each event with its campaign's attributes and those that its user had on that day."""
-    events = read_source(spark, source_dir, "user_events")
-    campaigns = read_source(spark, source_dir, "campaigns")
-    user_days = (
-        read_source(spark, source_dir, "user_snapshots")
-        .select("user_id", F.col("snapshot_date").alias("event_date"), "country", "phone_os")
-        .distinct()
-    )
-    facts = first_deliveries(events, "user_id", "event_type", "event_time", "campaign_id", "amount_cents")
-    facts, deliveries = facts.select("*", event_date()), events.select("*", event_date())
-    for dimension, keys in ((user_days, ["user_id", "event_date"]), (campaigns, ["campaign_id"])):
-        facts = lookup_join(facts, dimension, keys, ["event_id"], hot=HotKeys.of(deliveries, keys))
-    table = Warehouse(spark, warehouse_dir).table(WIDE_EVENT_FACTS)
-    table.rebuild(facts)
-    return table.read()
-
-
-def facts_scd2_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Attach to each event the version of the type-2 user dimension that was valid on its day."""
-    events = read_source(spark, source_dir, "user_events")
-    versions = open_profile_history(read_source(spark, source_dir, "user_snapshots"))
-    facts = first_deliveries(events, "user_id", event_date())
-    attached = scd2_lookup(facts, versions, PROFILE, "event_date", ["event_id"], HotKeys.of(events, ["user_id"]))
-    return attached.select(
-        "event_id", "user_id", "event_date", F.col("start_date").alias("version_start"), *PROFILE.tracked
-    )
-
-
-def _fact_columns(events: DataFrame) -> list:
+def _fact_columns(events: DataFrame) -> list[str | Column]:
     return [*events.drop("event_id", "received_at").columns, event_date()]

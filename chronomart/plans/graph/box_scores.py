@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.operators.dedup import last_per_key
-from chronomart.operators.pairs import member_pairs
+from chronomart.operators.pairs import group_sizes, member_pairs
 from chronomart.sources.inputs import read_source
 
 LINE_KEY = ("game_id", "player_id")
@@ -31,16 +31,17 @@ def latest_lines(details: DataFrame, *columns: str) -> DataFrame:
 
 def meetings(
     lines: DataFrame,
+    details: DataFrame,
     game: Sequence[str] = ("game_id",),
     orient_by: Sequence[str] = ("player_name", "player_id"),
 ) -> DataFrame:
     """One row per two players of a game, with their ``edge_type`` and the points of each.
 
-    Players of an unknown team count as opponents. The id breaks ties between names, so namesakes
-    and nameless players meet too.
+    ``lines`` come from the raw ``details``. Players of an unknown team count as opponents. The id
+    breaks ties between names, so namesakes and nameless players meet too.
     """
     same_team = F.col("subject.team_abbreviation") == F.col("object.team_abbreviation")
-    return member_pairs(lines, game, orient_by).select(
+    return member_pairs(lines, game, orient_by, group_sizes(details, ["game_id"], ["player_id"])).select(
         *game,
         F.col("subject.player_id").alias("subject_id"),
         F.col("object.player_id").alias("object_id"),

@@ -13,7 +13,8 @@ from chronomart.operators.skew import lookup_join
 from chronomart.plans.graph.box_scores import LINE_KEY, PAIRING_COLUMNS, latest_lines, meetings
 from chronomart.plans.graph.model import MEETS
 from chronomart.sources.inputs import read_source
-from chronomart.sources.tables import TableSpec, Warehouse
+from chronomart.sources.tables import TableSpec
+from chronomart.sources.warehouse import Warehouse
 
 PAIR_KEY = ("subject_id", "object_id", "edge_type")
 
@@ -46,14 +47,14 @@ def graph_pair_edges_merge(
     """
     details = read_source(spark, source_dir, "game_details")
     totals = Warehouse(spark, warehouse_dir).snapshots(PAIR_TOTALS)
-    if not totals.stored_periods():
+    if totals.is_new():
         lines = latest_lines(details.where(F.col("loaded_at") < instant(start_before)), *PAIRING_COLUMNS)
-        first = _signed_totals(lines.withColumn("sign", F.lit(1)))
+        first = _signed_totals(lines.withColumn("sign", F.lit(1)), details)
         totals.store(start_before, first.withColumn("merge_action", F.lit("inserted")))
-    covered = totals.stored_periods()[-1]
+    covered = totals.latest_period()
     (available,) = details.agg(F.max("loaded_at").cast("date") + 1).first()
     if available and available > covered:
-        changes = _signed_totals(_revised_lines(details, covered))
+        changes = _signed_totals(_revised_lines(details, covered), details)
         totals.store(available, _apply(totals.snapshot(covered), changes))
         covered = available
     return totals.snapshot(covered).select(
@@ -83,14 +84,14 @@ def _revised_lines(details: DataFrame, since: date) -> DataFrame:
     )
 
 
-def _signed_totals(lines: DataFrame) -> DataFrame:
+def _signed_totals(lines: DataFrame, details: DataFrame) -> DataFrame:
     sign = F.col("sign")
     measures = [F.sum(sign).alias("num_games")]
     for end in ("subject", "object"):
         points = F.col(f"{end}_pts")
         measures.append(F.sum(sign * F.coalesce(points, F.lit(0.0))).alias(f"{end}_points"))
         measures.append(F.sum(sign * points.isNotNull().cast("int")).alias(f"{end}_scored"))
-    return meetings(lines, game=["game_id", "sign"]).groupBy(*PAIR_KEY).agg(*measures)
+    return meetings(lines, details, game=["game_id", "sign"]).groupBy(*PAIR_KEY).agg(*measures)
 
 
 def _apply(stored: DataFrame, changes: DataFrame) -> DataFrame:

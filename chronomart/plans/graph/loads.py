@@ -9,7 +9,7 @@ from chronomart.operators.graph import EdgeKind, VertexKind, element_counts
 from chronomart.plans.graph import model
 from chronomart.plans.graph.model import EDGES, GAME, MEETS, PLAYER, PLAYS_IN, PLAYS_ON, TEAM, VERTICES
 from chronomart.sources.inputs import read_source
-from chronomart.sources.tables import Warehouse
+from chronomart.sources.warehouse import Warehouse
 
 
 class StoredGraph:
@@ -34,7 +34,7 @@ class StoredGraph:
 def graph_build(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the graph from games, box scores and teams, and count its stored elements by type."""
     graph = StoredGraph(spark, warehouse_dir)
-    games, details, teams = (read_source(spark, source_dir, name) for name in ("games", "game_details", "teams"))
+    games, details, teams = model.sources(spark, source_dir)
     run_together(
         spark,
         lambda: graph.put_edges(MEETS, model.pair_edges(details)),

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.functions.arrays import sorted_distinct_with_null
 from chronomart.operators.graph import EDGE_KEY, VERTEX_KEY, EdgeKind, VertexKind
 from chronomart.plans.graph.box_scores import PAIRING_COLUMNS, latest_lines, meetings, pair_totals
+from chronomart.sources.inputs import read_source
 from chronomart.sources.tables import TableSpec
 
 # The labels of the two enumerated types.
@@ -50,6 +51,11 @@ MEETS = EdgeKind(
 )
 
 
+def sources(spark: SparkSession, source_dir: str) -> list[DataFrame]:
+    """The games, the box-score lines and the teams."""
+    return [read_source(spark, source_dir, name) for name in ("games", "game_details", "teams")]
+
+
 def game_vertices(games: DataFrame) -> DataFrame:
     """One vertex per game. The visitor is the winner unless the home team is known to have won."""
     winner = F.when(F.col("home_team_wins") == 1, F.col("home_team_id")).otherwise(F.col("visitor_team_id"))
@@ -91,5 +97,5 @@ def plays_on_edges(details: DataFrame) -> DataFrame:
 
 def pair_edges(details: DataFrame) -> DataFrame:
     """One edge per two players who met, for teammates and for opponents, in one direction only."""
-    totals = pair_totals(meetings(latest_lines(details, *PAIRING_COLUMNS)))
+    totals = pair_totals(meetings(latest_lines(details, *PAIRING_COLUMNS), details))
     return MEETS.build(totals, "subject_id", "object_id")

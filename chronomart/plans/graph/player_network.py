@@ -20,7 +20,7 @@ def graph_player_degrees(spark: SparkSession, source_dir: str) -> DataFrame:
     played = lines.groupBy("player_id").agg(
         F.count("*").alias("game_count"), F.count_distinct("team_id").alias("team_count")
     )
-    met = neighbor_counts(lines, "player_id", "game_id", "team_abbreviation", HotKeys.of(details, ["game_id"]))
+    met = neighbor_counts(lines, "player_id", "game_id", "team_abbreviation", HotKeys(details, ["game_id"]))
     return played.join(met, "player_id").withColumnsRenamed(
         {"same_side_count": "teammate_count", "other_side_count": "opponent_count"}
     )
@@ -28,7 +28,8 @@ def graph_player_degrees(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def graph_top_neighbors(spark: SparkSession, source_dir: str, count: int = 3) -> DataFrame:
     """Rank each player's most frequent teammates and opponents, with the points of both."""
-    lines = latest_lines(read_source(spark, source_dir, "game_details"), "team_abbreviation", "pts")
+    details = read_source(spark, source_dir, "game_details")
+    lines = latest_lines(details, "team_abbreviation", "pts")
 
     def seen_from(own: str, other: str) -> Column:
         return F.struct(
@@ -42,7 +43,7 @@ def graph_top_neighbors(spark: SparkSession, source_dir: str, count: int = 3) ->
     # Spark applies a limit on the rank before the shuffle as well, so a hub sends few rows.
     ranking = Window.partitionBy("player_id", "edge_type").orderBy(F.desc("num_games"), "neighbor_id")
     return (
-        pair_totals(meetings(lines, orient_by=["player_id"]))
+        pair_totals(meetings(lines, details, orient_by=["player_id"]))
         .select("edge_type", "num_games", F.inline(both_views))
         .withColumn("position", F.row_number().over(ranking))
         .where(F.col("position") <= count)
@@ -55,7 +56,7 @@ def graph_teammate_components(spark: SparkSession, source_dir: str) -> DataFrame
     details = read_source(spark, source_dir, "game_details")
     side = ["game_id", "team_abbreviation"]
     lineups = latest_lines(details, "team_abbreviation").where(F.col("team_abbreviation").isNotNull())
-    links = star_links(lineups, "player_id", side, HotKeys.of(details, side))
+    links = star_links(lineups, "player_id", side, HotKeys(details, side))
     players = details.select("player_id").distinct()
     return connected_components(players, "player_id", links, F.count("*").alias("component_size"))
 

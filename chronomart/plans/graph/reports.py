@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.json_text import json_field
 from chronomart.functions.numbers import guarded_ratio
-from chronomart.operators.graph import OBJECT_KEY, SUBJECT_KEY, as_subjects, dangling_edges, summarize_outgoing
+from chronomart.operators.graph import (
+    OBJECT_KEY,
+    SUBJECT_KEY,
+    as_subjects,
+    dangling_edges,
+    summarize_outgoing,
+    vertex_counts,
+)
+from chronomart.operators.merge import union_all
 from chronomart.operators.skew import HotKeys, lookup_join
 from chronomart.plans.graph import model
 from chronomart.plans.graph.loads import StoredGraph
@@ -19,6 +27,16 @@ from chronomart.plans.graph.model import MEETS, PLAYER, PLAYS_IN
 from chronomart.sources.inputs import read_source
 
 
+def graph_vertex_counts(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Count the graph's games, players and teams."""
+    if warehouse_dir:
+        vertices, _ = _stored(spark, warehouse_dir)
+    else:
+        games, details, teams = model.sources(spark, source_dir)
+        vertices = union_all([model.game_vertices(games), model.player_vertices(details), model.team_vertices(teams)])
+    return vertex_counts(vertices)
+
+
 def graph_player_max_points(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Find the most points scored in one game under each player name, highest first."""
     if warehouse_dir:
@@ -42,7 +60,7 @@ def graph_neighbor_profile(spark: SparkSession, source_dir: str, warehouse_dir:
     else:
         details = read_source(spark, source_dir, "game_details")
         vertices, edges = model.player_vertices(details), model.pair_edges(details)
-        hubs = HotKeys.of(_vertex_keys(details, "player_id", "player"), ["identifier", "type"])
+        hubs = HotKeys(_vertex_keys(details, "player_id", "player"), ["identifier", "type"])
     subjects = as_subjects(PLAYER.read(vertices)).select(
         *SUBJECT_KEY,
         "player_name",
@@ -64,11 +82,11 @@ def graph_dangling_edges(spark: SparkSession, source_dir: str, warehouse_dir: st
     if warehouse_dir:
         (vertices, edges), hubs = _stored(spark, warehouse_dir), None
     else:
-        games, details, teams = (read_source(spark, source_dir, name) for name in ("games", "game_details", "teams"))
+        games, details, teams = model.sources(spark, source_dir)
         vertices = model.game_vertices(games).unionByName(model.team_vertices(teams))
         edges = model.plays_in_edges(details).unionByName(model.plays_on_edges(details))
         targets = _vertex_keys(details, "game_id", "game").unionByName(_vertex_keys(details, "team_id", "team"))
-        hubs = HotKeys.of(targets, ["identifier", "type"])
+        hubs = HotKeys(targets, ["identifier", "type"])
     return dangling_edges(vertices, edges, hubs).select(
         "subject_identifier", "object_identifier", "object_type", "edge_type"
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from chronomart.operators.calendar import Period
 from chronomart.operators.scd2 import Dimension, scd2_increment
-from chronomart.sources.tables import SnapshotTable
+from chronomart.sources.snapshot_tables import SnapshotTable
 
 
 def merge_generation(

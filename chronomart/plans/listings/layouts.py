@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronomart.concurrency import run_together
 from chronomart.functions.arrays import first_element, last_element
 from chronomart.operators.dedup import last_per_key
-from chronomart.operators.merge import union_all
 from chronomart.operators.packing import in_entity_order, pack_array, pack_map
 from chronomart.operators.scd2 import Dimension, Gaps, scd2_backfill
+from chronomart.plans.layouts import compare_layouts
 from chronomart.sources.inputs import read_source
-from chronomart.sources.tables import TableSpec, Warehouse, cached
+from chronomart.sources.scratch import cached
+from chronomart.sources.tables import TableSpec
+from chronomart.sources.warehouse import Warehouse
 
 QUOTE_VALUES = ("price_cents", "is_available")
 
@@ -53,7 +53,11 @@ def listing_price_map(spark: SparkSession, source_dir: str) -> DataFrame:
     months = pack_map(quotes, ["listing_id", "month_start"], F.dayofmonth("night"), "price_cents", "prices")
     prices = F.map_values("prices")
     return months.withColumns(
-        {"priced_nights": F.size(prices), "min_price_cents": F.array_min(prices), "max_price_cents": F.array_max(prices)}
+        {
+            "priced_nights": F.size(prices),
+            "min_price_cents": F.array_min(prices),
+            "max_price_cents": F.array_max(prices),
+        }
     )
 
 
@@ -66,45 +70,43 @@ def listing_price_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def listing_cheapest_stays(spark: SparkSession, source_dir: str, stay_nights: int = 3) -> DataFrame:
+    """Find each listing's cheapest unbroken stay of available, priced nights; ties go to the earliest.
+
+    The search runs within the listing's one nested row, without a self-join or a window.
+    """
+    bookable = F.filter("nights", lambda night: night["is_available"] & night["price_cents"].isNotNull())
+    stay = F.col("stay")
+    check_in = first_element(stay)["night"]
+    total = F.aggregate(stay["price_cents"], F.lit(0).cast("bigint"), lambda so_far, price: so_far + price)
+    return (
+        _nested(_quotes(spark, source_dir))
+        .select("listing_id", bookable.alias("bookable"))
+        .select("*", F.posexplode("bookable").alias("position", "first"))
+        .withColumn("stay", F.slice("bookable", F.col("position") + 1, stay_nights))
+        .where((F.size(stay) == stay_nights) & (last_element(stay)["night"] == check_in + (stay_nights - 1)))
+        .groupBy("listing_id")
+        .agg(
+            F.min(F.struct(total.alias("total_cents"), check_in.alias("check_in"))).alias("best"),
+            F.count("*").alias("possible_stays"),
+        )
+        .select("listing_id", "best.check_in", "best.total_cents", "possible_stays")
+    )
+
+
 def listing_layout_sizes(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the same nights nested, flat in listing order and flat in no order, and compare the sizes.
 
     The unordered layout is what a join or another shuffle leaves of a sorted table.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    tables = {
-        "nested": warehouse.table(NESTED_NIGHTS),
-        "sorted_flat": warehouse.table(SORTED_NIGHTS),
-        "shuffled_flat": warehouse.table(SHUFFLED_NIGHTS),
-    }
     with cached(_quotes(spark, source_dir)) as quotes:
         anywhere = F.xxhash64("listing_id", "night")
         layouts = {
-            "nested": _nested(quotes),
-            "sorted_flat": in_entity_order(quotes, ["listing_id"], "night"),
-            "shuffled_flat": quotes.repartition(anywhere).sortWithinPartitions(anywhere),
+            "nested": (NESTED_NIGHTS, _nested(quotes)),
+            "sorted_flat": (SORTED_NIGHTS, in_entity_order(quotes, ["listing_id"], "night")),
+            "shuffled_flat": (SHUFFLED_NIGHTS, quotes.repartition(anywhere).sortWithinPartitions(anywhere)),
         }
-        run_together(spark, *(partial(tables[layout].rebuild, rows) for layout, rows in layouts.items()))
-    stored = union_all(
-        table.read().select(
-            F.lit(layout).alias("layout"),
-            "_metadata.file_name",
-            "_metadata.file_size",
-            (F.col("night_count") if layout == "nested" else F.lit(1)).alias("nights"),
-        )
-        for layout, table in tables.items()
-    )
-    return (
-        stored.groupBy("layout", "file_name", "file_size")
-        .agg(F.sum("nights").alias("nights"))
-        .groupBy("layout")
-        .agg(
-            F.count("*").alias("file_count"),
-            F.sum("nights").alias("night_count"),
-            F.sum("file_size").alias("stored_bytes"),
-        )
-        .withColumn("bytes_per_night", F.col("stored_bytes") / F.col("night_count"))
-    )
+        return compare_layouts(Warehouse(spark, warehouse_dir), layouts)
 
 
 def _quotes(spark: SparkSession, source_dir: str) -> DataFrame:

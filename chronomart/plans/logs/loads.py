@@ -9,7 +9,9 @@ from chronomart.concurrency import run_together
 from chronomart.operators.dedup import first_per_key
 from chronomart.plans.logs.parsing import ACTIONS, parse_lines
 from chronomart.sources.inputs import read_source
-from chronomart.sources.tables import TableSpec, Warehouse, cached
+from chronomart.sources.scratch import cached
+from chronomart.sources.tables import TableSpec
+from chronomart.sources.warehouse import Warehouse
 
 # Of the valid lines of an action, the first in this order is the fact.
 ARRIVAL_ORDER = ("received_at", "rec_id")

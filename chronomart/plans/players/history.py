@@ -10,7 +10,8 @@ from chronomart.operators.scd2 import Dimension, scd2_backfill
 from chronomart.plans.history import merge_generation
 from chronomart.plans.players.model import FIRST_SEASON, snapshots_as_backfilled
 from chronomart.sources.inputs import read_source
-from chronomart.sources.tables import TableSpec, Warehouse
+from chronomart.sources.tables import TableSpec
+from chronomart.sources.warehouse import Warehouse
 
 PLAYER_STATE = Dimension(
     ["player_name"], "current_season", ["scoring_class", "is_active"], "start_season", "end_season"
@@ -43,7 +44,7 @@ def player_scd_increment(
     A new table first gets that earlier history by a backfill.
     """
     history = Warehouse(spark, warehouse_dir).snapshots(PLAYER_HISTORY)
-    if not history.stored_periods():
+    if history.is_new():
         earlier = _snapshots(spark, source_dir, season - 1)
         history.store(season - 1, scd2_backfill(earlier, PLAYER_STATE))
     snapshot = _snapshots(spark, source_dir, season).where(F.col("current_season") == season)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,23 +13,29 @@ from chronomart.plans.players import model
 from chronomart.plans.players.model import FIRST_SEASON, LAST_SEASON, PLAYERS
 from chronomart.sources.inputs import read_source
 from chronomart.sources.scratch import materialize
-from chronomart.sources.tables import SnapshotTable, Warehouse
+from chronomart.sources.snapshot_tables import SnapshotTable
+from chronomart.sources.warehouse import Warehouse
 
 
 def players_cumulative_load(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, season: int = 2001
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    season: int = 2001,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Advance the players table by one season and return the stored snapshot.
 
     It reads only the snapshot before and that season's source rows. A new table first gets that
-    earlier snapshot from the source; in any other it has to be there.
+    earlier snapshot from the source; in any other it has to be there. With ``buckets`` the table is
+    clustered by player, and the step does not shuffle the stored histories.
     """
     seasons = read_source(spark, source_dir, "player_seasons")
-    players = Warehouse(spark, warehouse_dir).snapshots(PLAYERS)
-    if not players.stored_periods():
-        players.store(season - 1, model.snapshot_of(seasons, season - 1))
+    players = Warehouse(spark, warehouse_dir).snapshots(PLAYERS, ["player_name"], buckets)
+    if players.is_new():
+        players.store(season - 1, players.align(model.snapshot_of(seasons, season - 1)))
     entries = model.season_entries(seasons.where(F.col("season") == season))
-    players.store(season, model.next_snapshot(players.snapshot(season - 1), entries))
+    players.store(season, model.next_snapshot(players.snapshot(season - 1), players.align(entries)))
     return players.snapshot(season).drop("is_active")
 
 
@@ -59,13 +66,15 @@ def players_cumulative_replay(
     what that one stored, so the job resumes in the same way after a failure.
     """
     seasons = read_source(spark, source_dir, "player_seasons")
-    players = Warehouse(spark, warehouse_dir).snapshots(PLAYERS)
+    # Every row is carried forward, so one check of the last snapshot finds a bad key in any.
+    players = Warehouse(spark, warehouse_dir).snapshots(replace(PLAYERS, key=(), labels={}))
     (first_season,) = seasons.agg(F.min("season")).first()
     if first_season is not None:
         # Laid out by season once, so that no step reads the rows of another.
         entries = materialize(model.season_entries(seasons), "season-entries", "current_season")
         while replay(players, entries, first_season, last_season, seasons_per_run):
             pass
+        PLAYERS.check(players.read_partitions([last_season]))
     return players.read().drop("is_active")
 
 
@@ -96,7 +105,7 @@ def players_late_rows_restatement(
     seasons = read_source(spark, source_dir, "player_seasons").where(F.col("season") <= last_season)
     is_late = F.col("loaded_at") >= instant(late_from)
     players = Warehouse(spark, warehouse_dir).snapshots(PLAYERS)
-    if not players.stored_periods():
+    if players.is_new():
         players.rebuild(model.snapshots_as_loaded(seasons.where(~is_late), last_season))
     return restate(players, seasons, seasons.where(is_late), last_season)
 

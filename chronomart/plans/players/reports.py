@@ -100,7 +100,7 @@ def points_by_scoring_class(spark: SparkSession, source_dir: str) -> DataFrame:
     games = read_source(spark, source_dir, "games").select("game_id", "season").dropna()
     lines = latest_lines(details, "player_name", "pts")
     per_player = (
-        lookup_join(lines, games, ["game_id"], ["player_id"], "inner", hot=HotKeys.of(details, ["game_id"]))
+        lookup_join(lines, games, ["game_id"], ["player_id"], "inner", hot=HotKeys(details, ["game_id"]))
         .groupBy("season", "player_id", "player_name")
         .agg(F.count("*").alias("lines"), F.count("pts").alias("scored"), F.sum("pts").alias("points"))
     )
@@ -111,7 +111,7 @@ def points_by_scoring_class(spark: SparkSession, source_dir: str) -> DataFrame:
         ["player_name"],
         spread_by=["player_id"],
         condition=(F.col("earned_in") < season) & (replaced_in.isNull() | (season <= replaced_in)),
-        hot=HotKeys.of(details, ["player_name"]),
+        hot=HotKeys(details, ["player_name"]),
     )
     return (
         classed.fillna("unrated", "scoring_class")

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.concurrency import run_together
+from chronomart.functions.comparison import is_among
 from chronomart.functions.numbers import sum_or_zero
 from chronomart.operators.calendar import occurring_periods
 from chronomart.operators.merge import union_all
-from chronomart.operators.skew import HotKeys, lookup_join
+from chronomart.operators.skew import lookup_join
 from chronomart.sources.inputs import SOURCE_SCHEMAS, read_source
 from chronomart.sources.scratch import materialize
-from chronomart.sources.tables import Table, TableSpec, Warehouse
+from chronomart.sources.tables import Table, TableSpec
+from chronomart.sources.warehouse import Warehouse
 
 # The sources that hold personal data, and the column that dates their rows.
 PERSONAL_SOURCES = {"user_snapshots": "snapshot_date", "crm_contacts": "updated_at"}
@@ -64,8 +66,8 @@ def erase_users(table: Table, requests: DataFrame) -> DataFrame:
     )
     affected = occurring_periods(audit.where(F.col("rows_erased") > 0), day)
     if affected:
-        rows = stored.where(F.col(day).isin(affected))
-        kept = lookup_join(rows, deleted, ["user_id"], rows.columns, "left_anti", hot=HotKeys.of(rows, ["user_id"]))
+        rows = stored.where(is_among(F.col(day), affected))
+        kept = lookup_join(rows, deleted, ["user_id"], rows.columns, "left_anti")
         table.replace_partitions(affected, kept)
     remaining = table.read().groupBy(day).agg(F.count("*").alias("rows_after"))
     return (

@@ -16,7 +16,10 @@ from chronomart.operators.quality import require_none
 from chronomart.plans.history import merge_generation
 from chronomart.plans.users.model import PROFILE, PROFILE_COLUMNS, open_profile_history, profile_history, tracking
 from chronomart.sources.inputs import read_source
-from chronomart.sources.tables import SnapshotTable, TableSpec, Warehouse, cached
+from chronomart.sources.scratch import cached
+from chronomart.sources.snapshot_tables import SnapshotTable
+from chronomart.sources.tables import TableSpec
+from chronomart.sources.warehouse import Warehouse
 
 USER_VERSIONS = TableSpec("user_versions", f"{PROFILE_COLUMNS}, start_date date, end_date date, is_current boolean")
 USER_HISTORY = TableSpec(
@@ -46,14 +49,14 @@ def user_scd2_daily_merge(
     dates = occurring_periods(dumps, "snapshot_date")
     if not dates:
         return history.read_partitions([])
-    if not history.stored_periods():
+    if history.is_new():
         start = dates[max(len(dates) - 1 - merged_dumps, 0)]
         early = dumps.where(F.col("snapshot_date") <= start)
         gaps = scd2.Gaps.SPLIT_ON_MISSED_SNAPSHOT
         history.store(start, scd2.scd2_backfill(scd2.timelines(early, PROFILE), PROFILE, gaps, early))
-    merged_until = history.stored_periods()[-1]
-    merge_dumps(history, dumps, [day for day in dates if day >= merged_until])
-    return history.snapshot(dates[-1])
+    merged_until = history.latest_period()
+    merge_dumps(history, dumps, [merged_until, *(day for day in dates if day > merged_until)])
+    return history.snapshot(history.latest_period())
 
 
 def merge_dumps(history: SnapshotTable, dumps: DataFrame, dates: Sequence[date]) -> None:

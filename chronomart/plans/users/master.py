@@ -10,7 +10,8 @@ from chronomart.operators.components import connected_components, star_links
 from chronomart.operators.merge import master_records, upsert
 from chronomart.plans.users.model import latest_contacts, latest_values
 from chronomart.sources.inputs import read_source
-from chronomart.sources.tables import TableSpec, Warehouse
+from chronomart.sources.tables import TableSpec
+from chronomart.sources.warehouse import Warehouse
 
 SHARED_ATTRIBUTES = ("email", "birthday", "job_title", "country")
 _SHARED_COLUMNS = "user_id bigint, email string, birthday date, job_title string, country string"
@@ -28,7 +29,7 @@ def user_dimension_upsert(spark: SparkSession, source_dir: str, warehouse_dir: s
 
     A new table is first filled with each user's latest dump row.
     """
-    dimension = Warehouse(spark, warehouse_dir).bucketed(USER_DIMENSION, ["user_id"])
+    dimension = Warehouse(spark, warehouse_dir).entities(USER_DIMENSION, ["user_id"])
     if not dimension.is_built():
         users = latest_values(read_source(spark, source_dir, "user_snapshots"), *SHARED_ATTRIBUTES)
         dimension.rebuild(users.withColumn("merge_action", F.lit("kept")))

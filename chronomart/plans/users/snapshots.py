@@ -10,13 +10,19 @@ from pyspark.sql import functions as F
 
 from chronomart.operators import snapshots
 from chronomart.operators.calendar import occurring_periods
-from chronomart.plans.users.model import PROFILE, USER_ATTRIBUTES, tracking
+from chronomart.operators.scd2 import timelines
+from chronomart.plans.layouts import compare_layouts
+from chronomart.plans.users.model import PROFILE, PROFILE_COLUMNS, USER_ATTRIBUTES, profile_history, tracking
 from chronomart.sources.inputs import SOURCE_SCHEMAS, read_source
-from chronomart.sources.tables import TableSpec, Warehouse
+from chronomart.sources.tables import TableSpec
+from chronomart.sources.warehouse import Warehouse
 
 USERS_BY_MONTH = TableSpec(
     "users_by_month", f"snapshot_month date, {SOURCE_SCHEMAS['user_snapshots']}", partition_by="snapshot_month"
 )
+DAILY_PROFILES = TableSpec("daily_profiles", f"{PROFILE_COLUMNS}, snapshot_date date", partition_by="snapshot_date")
+USER_CHANGES = TableSpec("user_changes", f"{PROFILE_COLUMNS}, change_period date, operation string")
+PROFILE_VERSIONS = TableSpec("profile_versions", f"{PROFILE_COLUMNS}, start_date date, end_date date")
 
 
 def user_monthly_snapshots(
@@ -74,6 +80,26 @@ def snapshot_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed.withColumnRenamed("change_period", "change_date")
 
 
+def user_state_from_change_feed(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: date = date(2024, 2, 29)
+) -> DataFrame:
+    """Store the change feed in place of the dumps, and restore from it the users of one day."""
+    feed = Warehouse(spark, warehouse_dir).table(USER_CHANGES)
+    feed.rebuild(snapshots.change_feed(_dumps(spark, source_dir), PROFILE))
+    return snapshots.apply_changes(feed.read(), PROFILE, as_of).withColumnRenamed("change_period", "unchanged_since")
+
+
+def user_history_layout_sizes(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store the users' profiles as daily snapshots, as a change feed and as type 2, and compare sizes."""
+    dumps = _dumps(spark, source_dir)
+    layouts = {
+        "daily_snapshots": (DAILY_PROFILES, timelines(dumps, PROFILE)),
+        "change_feed": (USER_CHANGES, snapshots.change_feed(dumps, PROFILE)),
+        "type_2": (PROFILE_VERSIONS, profile_history(dumps)),
+    }
+    return compare_layouts(Warehouse(spark, warehouse_dir), layouts)
+
+
 def attribute_change_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure how fast each attribute changes, and so how much a type-2 table would save."""
     rates = snapshots.change_rates(_dumps(spark, source_dir), tracking(*USER_ATTRIBUTES))

@@ -7,14 +7,27 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 
+# Settings that only make sense where all of Spark is one process on one disk.
+LOCAL_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    # Every sort and hash table allocates a whole page, by default 64 MB with a large heap.
+    "spark.buffer.pageSize": "4m",
+    # Keep all cores busy on small shuffles too.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Listing local folders is quicker than starting a job to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Loads repeat the same plans, so compile each of them once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
 def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a local session with one shuffle partition per core; ``settings`` take precedence."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
+    chosen = {**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(cores), **(settings or {})}
     builder = SparkSession.builder.master(f"local[{cores}]").appName("chronomart")
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map=chosen).getOrCreate()

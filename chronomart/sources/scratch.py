@@ -1,7 +1,7 @@
-"""Intermediate tables in the cluster's shared checkpoint folder.
+"""Keeping intermediate results, in ways that survive the loss of any executor.
 
-They outlive any executor. Nothing here removes them: like Spark's own checkpoints, they are left
-to the retention rule of that folder.
+Written ones go to the cluster's shared checkpoint folder. Nothing here removes them: like Spark's
+own checkpoints, they are left to the retention rule of that folder.
 """
 
 from __future__ import annotations
@@ -9,6 +9,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,3 +45,12 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
     arranged = rows.hint("rebalance", partition_by) if partition_by else rows
     arranged.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once for several actions. Lineage is kept, so lost blocks are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -7,29 +7,28 @@ running a load twice gives the same table as running it once.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass, field, replace
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
-from chronomart.errors import MissingSnapshot
 from chronomart.functions.comparison import is_among
 from chronomart.operators.quality import enforce_constraints
 from chronomart.sources.folders import Folder
-from chronomart.sources.scratch import fresh_folder
+from chronomart.sources.scratch import cached
 
 PartitionValue = int | date | str | None
 
+# Up to this many partitions, every task writes its own file to each. More are gathered first.
+FEW_PARTITIONS = 4
+
 # What Spark calls the partition of null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-MAX_BUCKETS = 1024
-_BUCKET_PREFIX = "bucket_of_"
-
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -53,14 +52,14 @@ class TableSpec:
     labels: Mapping[str, Sequence[str]] = field(default_factory=dict)
     write_options: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def has_constraints(self) -> bool:
+        return bool(self.key or self.required or self.labels)
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once for several actions. Lineage is kept, so lost blocks are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    def check(self, rows: DataFrame) -> None:
+        """Raise :class:`~chronomart.errors.ConstraintViolation` if ``rows`` break a constraint."""
+        if self.has_constraints:
+            enforce_constraints(rows, self.name, self.key, self.required, self.labels)
 
 
 class Table:
@@ -79,7 +78,7 @@ class Table:
 
     def read_partitions(self, values: Collection[PartitionValue]) -> DataFrame:
         """The rows of some partitions, without listing the files of the others."""
-        return self._scan([self._partition(v) for v in self.partitions() if v in values])
+        return self._scan(self._existing(values))
 
     def partitions(self) -> list[PartitionValue]:
         """The partition values that have a folder."""
@@ -91,10 +90,19 @@ class Table:
         """Whether a :meth:`rebuild` has run to its end."""
         return self.folder.is_complete()
 
+    def footprint(self) -> DataFrame:
+        """One row with the ``row_count``, ``file_count`` and ``stored_bytes`` of the files with rows."""
+        files = self.read().groupBy("_metadata.file_path", "_metadata.file_size").count()
+        return files.agg(
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("file_count"),
+            F.sum("file_size").alias("stored_bytes"),
+        ).fillna(0)
+
     def rebuild(self, rows: DataFrame) -> None:
         """Check ``rows``, then drop the table and create it anew from them."""
         with self._checked(rows) as checked:
-            self._writer(checked).option("partitionOverwriteMode", "static").save(self.folder.path)
+            self._save(checked, "static", gather=self.spec.partition_by is not None)
 
     def replace_partitions(self, values: Collection[PartitionValue], rows: DataFrame) -> None:
         """Check ``rows``, then make them the whole content of the partitions ``values``.
@@ -108,31 +116,37 @@ class Table:
         name = self.spec.partition_by
         stray = F.raise_error(f"{self.spec.name}: a row lies outside the partitions being replaced")
         guarded = F.when(is_among(F.col(name), values), F.col(name)).otherwise(stray)
-        stored = [self._partition(value) for value in self.partitions() if value in values]
-        old_files = [(partition, partition.any_data_file()) for partition in stored]
+        old_files = [(partition, partition.any_data_file()) for partition in self._existing(values)]
         with self._checked(rows) as checked:
-            writer = self._writer(checked.withColumn(name, guarded))
-            writer.option("partitionOverwriteMode", "dynamic").save(self.folder.path)
+            self._save(checked.withColumn(name, guarded), "dynamic", gather=self._should_gather(values))
         # A dynamic overwrite passes over the partitions for which it has no rows.
         for partition, old_file in old_files:
             if old_file and (partition / old_file).exists():
-                self._scan([]).drop(name).write.parquet(partition.path, mode="overwrite")
+                self._writer(self._scan([]).drop(name)).save(partition.path)
+
+    def _should_gather(self, values: Collection[PartitionValue]) -> bool:
+        return len(values) > FEW_PARTITIONS
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"CAST(`{c.name}` AS {c.dataType.simpleString()})" for c in self.schema))
 
     @contextmanager
     def _checked(self, rows: DataFrame) -> Iterator[DataFrame]:
-        spec, typed = self.spec, rows.to(self.schema)
-        if not (spec.key or spec.required or spec.labels):
-            yield typed
-            return
-        with cached(typed):
-            enforce_constraints(typed, spec.name, spec.key, spec.required, spec.labels)
-            yield typed
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self.spec.has_constraints:
+            with cached(self._typed(rows)) as typed:
+                self.spec.check(typed)
+                yield typed
+        else:
+            yield self._typed(rows)
+
+    def _save(self, rows: DataFrame, overwrite_mode: str, gather: bool) -> None:
         name = self.spec.partition_by
         # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-        writer = rows.hint("rebalance", name).write.partitionBy(name) if name else rows.write
-        return writer.format("parquet").mode("overwrite").options(**self.spec.write_options)
+        writer = self._writer(rows.hint("rebalance", name) if gather else rows)
+        writer.save(self.folder.path, partitionBy=name, partitionOverwriteMode=overwrite_mode)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format("parquet").mode("overwrite").options(**self.spec.write_options)
 
     def _scan(self, folders: Sequence[Folder]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
@@ -140,6 +154,9 @@ class Table:
             reader = reader.option("basePath", self.folder.path)
         return reader.parquet(*(folder.path for folder in folders)).select(*self.schema.names)
 
+    def _existing(self, values: Collection[PartitionValue]) -> list[Folder]:
+        return [self._partition(value) for value in self.partitions() if value in values]
+
     def _partition(self, value: PartitionValue) -> Folder:
         text = _NULL_PARTITION if value is None else str(value)
         if not re.fullmatch(r"[\w-]+", text):
@@ -153,92 +170,3 @@ class Table:
         if isinstance(kind, DateType):
             return date.fromisoformat(text)
         return int(text) if isinstance(kind, IntegralType) else text
-
-
-class SnapshotTable(Table):
-    """A table whose partitions are full copies, one per period, that later loads build on.
-
-    A period counts as stored only once its write has run to the end, so a load never builds on a
-    half-written predecessor and a stopped run knows where to resume.
-    """
-
-    def is_stored(self, period: PartitionValue) -> bool:
-        return self._partition(period).is_complete()
-
-    def stored_periods(self) -> list[PartitionValue]:
-        """The completely stored periods, ascending."""
-        return sorted(period for period in self.partitions() if self.is_stored(period))
-
-    def snapshot(self, period: PartitionValue) -> DataFrame:
-        """The rows of one period. Raises :class:`MissingSnapshot` unless it is stored."""
-        if not self.is_stored(period):
-            raise MissingSnapshot(f"{self.spec.name}: {period} is not stored")
-        return self._scan([self._partition(period)])
-
-    def store(self, period: PartitionValue, rows: DataFrame) -> None:
-        """Stamp ``rows`` with the period, check them and make them its snapshot."""
-        name = self.spec.partition_by
-        with self._checked(rows.withColumn(name, F.lit(period))) as checked:
-            writer = checked.drop(name).write.options(**self.spec.write_options)
-            writer.parquet(self._partition(period).path, mode="overwrite")
-
-    def rebuild(self, rows: DataFrame) -> None:
-        super().rebuild(rows)
-        self._mark_stored(self.partitions())
-
-    def replace_partitions(self, values: Collection[PartitionValue], rows: DataFrame) -> None:
-        super().replace_partitions(values, rows)
-        self._mark_stored(values)
-
-    def _mark_stored(self, periods: Collection[PartitionValue]) -> None:
-        for period in periods:
-            self._partition(period).mark_complete()
-
-
-class BucketedTable(Table):
-    """A table that is partitioned by a hash of the entity, and changed bucket by bucket.
-
-    A new table gets ``buckets``, by default one per core of the cluster. The count is part of the
-    partition column's name, so later runs keep to it on a cluster of any size. A bucket may be many
-    files.
-    """
-
-    def __init__(self, folder: Folder, spec: TableSpec, entity: Sequence[str], buckets: int | None):
-        folder.create()
-        stored = (re.match(rf"{_BUCKET_PREFIX}(\d+)=", name) for name in folder.names())
-        wanted = buckets or min(folder.spark.sparkContext.defaultParallelism, MAX_BUCKETS)
-        self.buckets = next((int(match[1]) for match in stored if match), wanted)
-        self._bucket = F.pmod(F.xxhash64(*entity), F.lit(self.buckets)).cast("int")
-        name = f"{_BUCKET_PREFIX}{self.buckets}"
-        super().__init__(folder, replace(spec, columns=f"{spec.columns}, {name} int", partition_by=name))
-
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[int]:
-        """Replace the buckets of the entities in ``changes`` by ``combine`` of their stored rows.
-
-        Returns those buckets.
-        """
-        touched = [bucket for (bucket,) in changes.select(self._bucket).distinct().collect()]
-        self.replace_partitions(touched, combine(self.read_partitions(touched)))
-        return touched
-
-    def _checked(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
-        return super()._checked(rows.withColumn(self.spec.partition_by, self._bucket))
-
-    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
-        return super()._scan(folders).drop(self.spec.partition_by)
-
-
-class Warehouse:
-    """A folder of tables. Without a ``root`` it is a new folder in the shared checkpoint folder."""
-
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        self.folder = Folder(spark, root or fresh_folder(spark, "warehouse"))
-
-    def table(self, spec: TableSpec) -> Table:
-        return Table(self.folder / spec.name, spec)
-
-    def snapshots(self, spec: TableSpec) -> SnapshotTable:
-        return SnapshotTable(self.folder / spec.name, spec)
-
-    def bucketed(self, spec: TableSpec, entity: Sequence[str], buckets: int | None = None) -> BucketedTable:
-        return BucketedTable(self.folder / spec.name, spec, entity, buckets)

@@ -9,35 +9,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.operators.dedup import first_per_key
-from chronomart.sources.tables import Table, cached
+from chronomart.sources.scratch import cached
+from chronomart.sources.tables import Table
 
-Refresh = Callable[[list[date | None], DataFrame], None]
+# Facts without a time are stored too, under the day None, since they can still precede a retry.
+Days = set[date | None]
 
 
 def merge_first_arrivals(
-    facts: Table, batch: DataFrame, key: str, order_by: Sequence[str], refresh: Refresh | None = None
+    facts: Table,
+    batch: DataFrame,
+    key: str,
+    order_by: Sequence[str],
+    refresh: Callable[[Days, DataFrame], None] | None = None,
 ) -> None:
     """Keep in ``facts`` the first row per ``key``, by ``order_by``, of all that have come so far.
 
-    A retry may name another day than the first delivery, and either may be seen first. So the days
-    to rewrite are the batch's own and those under which its keys are stored. Looking for the latter
-    reads only the key column, of only the files whose range of keys overlaps the batch's.
-
-    ``refresh`` gets those days and their new rows, to update what derives from them. It runs before
-    the facts are written: should the batch fail and be replayed, the same days are found again.
+    ``refresh`` gets the rewritten days and their new rows, to update what derives from them. It runs
+    before the facts are written: should the batch fail and be replayed, the same days are found again.
     """
-    day = facts.spec.partition_by
-    stored = facts.read()
-    ids = F.col(key)
-    overlapping = stored.where(ids.between(batch.select(F.min(ids)).scalar(), batch.select(F.max(ids)).scalar()))
-    repeated = overlapping.join(batch.select(ids).distinct(), key, "left_semi")
-    days = [value for (value,) in batch.select(day).union(repeated.select(day)).distinct().collect()]
+    days = _touched_days(facts, batch, key)
     if not days:
         return
-    merged = first_per_key(facts.read_partitions(days).unionByName(batch.select(stored.columns)), [key], order_by)
+    stored = facts.read_partitions(days)
+    merged = first_per_key(stored.unionByName(batch.select(stored.columns)), [key], order_by)
     if refresh is None:
         facts.replace_partitions(days, merged)
         return
     with cached(merged):
         refresh(days, merged)
         facts.replace_partitions(days, merged)
+
+
+def _touched_days(facts: Table, batch: DataFrame, key: str) -> Days:
+    """The batch's own days, and the others under which any of its keys is stored.
+
+    A retry may name another day than the first delivery, and either may be seen first. The search
+    reads only the key column, of only the files whose range of keys overlaps the batch's.
+    """
+    day = facts.spec.partition_by
+    ranges = batch.groupBy(day).agg(F.min(key).alias("low"), F.max(key).alias("high")).collect()
+    days = {row[day] for row in ranges}
+    other_days = set(facts.partitions()) - days
+    if days and other_days:
+        in_range = F.col(key).between(min(row.low for row in ranges), max(row.high for row in ranges))
+        repeated = facts.read_partitions(other_days).where(in_range).join(batch.select(key).distinct(), key)
+        days |= {value for (value,) in repeated.select(day).distinct().collect()}
+    return days

@@ -11,7 +11,8 @@ from chronomart.operators.scd2 import scd2_merge_unordered, timelines
 from chronomart.plans.activity.model import activity
 from chronomart.plans.graph.box_scores import LINE_KEY
 from chronomart.plans.users.model import PROFILE, PROFILE_COLUMNS, latest_contacts
-from chronomart.sources.tables import TableSpec, Warehouse
+from chronomart.sources.tables import TableSpec
+from chronomart.sources.warehouse import Warehouse
 from chronomart.streaming.job import StreamingJob
 
 CURRENT_CONTACTS = TableSpec(
@@ -43,7 +44,7 @@ class CurrentContacts(StreamingJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "current_contacts", "crm_contacts")
-        self.contacts = warehouse.bucketed(CURRENT_CONTACTS, ["user_id"])
+        self.contacts = warehouse.entities(CURRENT_CONTACTS, ["user_id"])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         self.contacts.merge(batch, lambda stored: latest_contacts(stored.unionByName(batch.select(stored.columns))))
@@ -57,7 +58,7 @@ class UserActivity(StreamingJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "user_activity", "user_events")
-        self.users = warehouse.bucketed(USER_ACTIVITY, ["user_id"])
+        self.users = warehouse.entities(USER_ACTIVITY, ["user_id"])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         active = activity(batch)
@@ -73,7 +74,11 @@ class UserActivity(StreamingJob):
                 stored.select(seen.columns)
                 .unionByName(seen)
                 .groupBy("user_id")
-                .agg(dates.alias("dates_active"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+                .agg(
+                    dates.alias("dates_active"),
+                    F.min("first_seen").alias("first_seen"),
+                    F.max("last_seen").alias("last_seen"),
+                )
                 .withColumn("active_days", F.size("dates_active"))
             )
 
@@ -88,7 +93,7 @@ class UserVersions(StreamingJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "user_versions", "user_snapshots")
-        self.versions = warehouse.bucketed(STREAMED_USER_VERSIONS, ["user_id"])
+        self.versions = warehouse.entities(STREAMED_USER_VERSIONS, ["user_id"])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         is_latest = F.col("start_date") == F.max("start_date").over(Window.partitionBy("user_id"))
@@ -106,18 +111,19 @@ class PlayerTotals(StreamingJob):
     """Keeps the latest line per game and player, and from those one vertex per player.
 
     A correction can lower a maximum, so the totals are recomputed from the lines of the touched
-    buckets and not adjusted.
+    shards and not adjusted.
     """
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "player_totals", "game_details")
-        self.lines = warehouse.bucketed(CURRENT_LINES, ["player_id"])
-        self.players = warehouse.bucketed(PLAYER_TOTALS, ["player_id"], self.lines.buckets)
+        self.lines = warehouse.entities(CURRENT_LINES, ["player_id"])
+        self.players = warehouse.entities(PLAYER_TOTALS, ["player_id"], self.lines.shards)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.lines.merge(
-            batch, lambda stored: last_per_key(stored.unionByName(batch.select(stored.columns)), LINE_KEY, ["loaded_at"])
-        )
+        def combine(stored: DataFrame) -> DataFrame:
+            return last_per_key(stored.unionByName(batch.select(stored.columns)), LINE_KEY, ["loaded_at"])
+
+        touched = self.lines.merge(batch, combine)
         totals = (
             self.lines.read_partitions(touched)
             .groupBy("player_id")

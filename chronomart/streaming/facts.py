@@ -8,14 +8,17 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronomart.functions.comparison import is_among
 from chronomart.functions.numbers import sum_or_zero
 from chronomart.functions.times import ONE_DAY, hour_start
 from chronomart.operators.funnel import follow_ups
 from chronomart.plans.facts.events import event_date, is_type
 from chronomart.plans.logs import loads as logs
 from chronomart.plans.logs.parsing import parse_lines
-from chronomart.sources.tables import TableSpec, Warehouse, cached
-from chronomart.streaming.daily_facts import merge_first_arrivals
+from chronomart.sources.scratch import cached
+from chronomart.sources.tables import TableSpec
+from chronomart.sources.warehouse import Warehouse
+from chronomart.streaming.daily_facts import Days, merge_first_arrivals
 from chronomart.streaming.job import StreamingJob
 
 STREAMED_ACTIONS = TableSpec("streamed_action_facts", logs.ACTION_FACTS.columns, partition_by="occurred_on")
@@ -85,7 +88,7 @@ class HourlyMetrics(StreamingJob):
     def read(self) -> DataFrame:
         return self.metrics.read().drop("event_date")
 
-    def _recount(self, days: list[date | None], events: DataFrame) -> None:
+    def _recount(self, days: Days, events: DataFrame) -> None:
         hours = (
             events.where(F.col("event_time").isNotNull())
             .groupBy("event_date", hour_start(F.col("event_time")).alias("hour_start"), "event_type")
@@ -112,12 +115,13 @@ class NotificationClicks(StreamingJob):
     def read(self) -> DataFrame:
         return self.matches.read().drop("event_date")
 
-    def _rematch(self, days: list[date | None], events: DataFrame) -> None:
+    def _rematch(self, days: Days, events: DataFrame) -> None:
         # A click just after midnight belongs to a notification of the day before.
-        sent_days = {day - back for day in days if day for back in (timedelta(), ONE_DAY)}
-        needed_days = sent_days | {day + ONE_DAY for day in sent_days}
-        events = events.unionByName(self.events.read_partitions(needed_days - set(days)))
-        sent = events.where(is_type("sent") & F.col("event_date").isin(*sent_days)).withColumnsRenamed(
+        dated = days - {None}
+        sent_days = dated | {day - ONE_DAY for day in dated - {date.min}}
+        needed_days = sent_days | {day + ONE_DAY for day in sent_days - {date.max}}
+        events = events.unionByName(self.events.read_partitions(needed_days - days))
+        sent = events.where(is_type("sent") & is_among(F.col("event_date"), sent_days)).withColumnsRenamed(
             {"event_id": "sent_event_id", "event_time": "sent_at"}
         )
         clicks = events.where(is_type("click")).select(

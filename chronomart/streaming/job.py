@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.functions.times import ONE_DAY
-from chronomart.operators.calendar import bounded_window
 from chronomart.sources.inputs import SOURCE_SCHEMAS, read_source
-from chronomart.sources.tables import Warehouse
+from chronomart.sources.warehouse import Warehouse
 
 # The column that says when a row of each streamed source became available.
 ARRIVAL_COLUMNS = {
@@ -28,10 +29,10 @@ class StreamingJob(ABC):
     """Keeps tables of a warehouse current from deliveries of one source table."""
 
     def __init__(self, warehouse: Warehouse, name: str, source: str):
-        self.spark = warehouse.folder.spark
+        self.spark = warehouse.spark
         self.source = source
-        self.inbox = warehouse.folder / f"streams/{name}/inbox"
-        self.checkpoint = warehouse.folder / f"streams/{name}/checkpoint"
+        self.inbox = warehouse.folder / f"_streams/{name}/inbox"
+        self.checkpoint = warehouse.folder / f"_streams/{name}/checkpoint"
         self.inbox.create()
 
     @abstractmethod
@@ -67,14 +68,24 @@ class StreamingJob(ABC):
     def replay(self, source_dir: str, deliveries: int) -> DataFrame:
         """Stream an archived source table, whole and unchanged, and return the result.
 
-        The table is delivered in equal spans of arrival days. The stream stops after each delivery
-        and restarts from its checkpoint for the next, as it does when it runs on a schedule.
+        The table is delivered in spans of arrival days with about equally many rows. The stream
+        stops after each delivery and restarts from its checkpoint for the next, as it does when it
+        runs on a schedule. A rerun skips the deliveries that have been made.
         """
-        rows, arrival = read_source(self.spark, source_dir, self.source), ARRIVAL_COLUMNS[self.source]
-        first, last = rows.agg(F.min(arrival).cast("date"), F.max(arrival).cast("date")).first()
-        if first is not None:
-            span = ((last - first).days // deliveries + 1) * ONE_DAY
-            for start in (first + span * number for number in range(deliveries)):
-                self.deliver(f"{start}-to-{start + span}", bounded_window(rows, arrival, start, start + span))
-                self.catch_up()
+        rows = read_source(self.spark, source_dir, self.source)
+        day = F.col(ARRIVAL_COLUMNS[self.source]).cast("date")
+        for first, last, count in _even_spans(dict(rows.groupBy(day).count().collect()), deliveries):
+            self.deliver(f"{first}-to-{last}-{count}-rows", rows.where(day.between(str(first), str(last))))
+            self.catch_up()
         return self.read()
+
+
+def _even_spans(rows_per_day: Mapping[date, int], spans: int) -> Iterator[tuple[date, date, int]]:
+    """Cut the days into up to ``spans`` spans; yield the first day, last day and rows of each."""
+    total, before = sum(rows_per_day.values()), 0
+    days_of_span = defaultdict(list)
+    for day in sorted(rows_per_day):
+        days_of_span[before * spans // total].append(day)
+        before += rows_per_day[day]
+    for days in days_of_span.values():
+        yield days[0], days[-1], sum(rows_per_day[day] for day in days)
