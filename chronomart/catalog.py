@@ -31,8 +31,8 @@ def all_jobs() -> dict[str, Job]:
 
 
 def stores_tables(job: Job) -> bool:
-    """Whether the job works in a warehouse."""
-    return "warehouse_dir" in inspect.signature(job).parameters
+    """Whether the job writes to a warehouse. Reports at most read one."""
+    return "warehouse_dir" in inspect.signature(job).parameters and not job.__module__.endswith(".reports")
 
 
 def equivalent_sql(job: Job) -> str | None:

@@ -15,3 +15,7 @@ class MissingSnapshot(LoadError):
 
 class MissingInput(LoadError):
     """A source has no rows for the date that is being loaded."""
+
+
+class NotAWarehouse(LoadError):
+    """The folder to load into belongs to something else."""

@@ -180,9 +180,11 @@ def top_improvers(
         first_element(history)[measure].alias("first_value"),
         last_element(history)[measure].alias("last_value"),
     ).withColumn("ratio", guarded_ratio(F.col("last_value"), F.col("first_value")))
-    ranking = [F.desc_nulls_first("ratio"), *keys]
-    best = ends.orderBy(*ranking).limit(count)
-    return best.select(F.row_number().over(Window.orderBy(*ranking)).alias("position"), "*")
+    best = ends.orderBy(F.desc_nulls_first("ratio"), *keys).limit(count)
+    ranked = best.agg(F.sort_array(F.collect_list(F.struct(-F.col("ratio"), *ends.columns))).alias("_best"))
+    return ranked.select(F.posexplode("_best").alias("_index", "_row")).select(
+        (F.col("_index") + 1).alias("position"), *(f"_row.{name}" for name in ends.columns)
+    )
 
 
 def state_transitions(

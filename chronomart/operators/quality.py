@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.errors import ConstraintViolation
@@ -80,8 +80,7 @@ def partition_status(
         .agg(F.count_distinct(key).alias("key_count"))
     )
     count = F.col("key_count")
-    # This window holds one row per period.
-    fullest = F.max(count).over(Window.partitionBy())
+    fullest = counts.select(F.max(count)).scalar()
     status = F.when(count == 0, "missing").when(count < fullest * min_share, "underfilled")
     return (
         period_series(rows.sparkSession, first, last, period)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +24,8 @@ ALL_USERS = TableSpec(
     """user_id bigint, first_active_date date, last_active_date date, dates_active array<date>,
     days_since_active int, is_active boolean, snapshot_date date""",
     partition_by="snapshot_date",
+    entity=["user_id"],
 )
-RETAINED_USERS = replace(ALL_USERS, name="retained_users")
 ACTIVITY_MASKS = TableSpec(
     "activity_masks", "user_id bigint, month_start date, day_mask int", partition_by="month_start"
 )
@@ -42,10 +41,10 @@ def users_cumulative_activity(
     """Advance the table of all users by one day and return the stored snapshot.
 
     It reads only the snapshot before and that day's events. A new table first gets that earlier
-    snapshot from the source; in any other it has to be there. With ``buckets`` the table is
+    snapshot from the source; in any other it has to be there. With ``buckets`` a new table is
     clustered by user, and the step does not shuffle the stored histories.
     """
-    users = Warehouse(spark, warehouse_dir).snapshots(ALL_USERS, ACTIVE_DATES.keys, buckets)
+    users = Warehouse(spark, warehouse_dir).snapshots(ALL_USERS, buckets)
     eve = day - ONE_DAY
     if users.is_new():
         users.store(eve, users.align(_described(activity_histories(spark, source_dir, eve), eve)))
@@ -67,13 +66,17 @@ def users_cumulative_prune(
     day: date = LAST_DATE,
     max_idle_days: int = 30,
 ) -> DataFrame:
-    """Store the snapshot of ``day`` without the users who asked for erasure or are long idle."""
+    """Store the snapshot of ``day`` without the users who asked for erasure or are long idle.
+
+    The next day's load builds on this snapshot, and so no longer carries them forward. A new table
+    gets the snapshot from the source.
+    """
     requests = read_source(spark, source_dir, "user_deletions")
     deleted = requests.where(F.col("requested_at") < instant(day + ONE_DAY))
-    snapshot = _described(activity_histories(spark, source_dir, day), day)
-    retained = Warehouse(spark, warehouse_dir).snapshots(RETAINED_USERS)
-    retained.store(day, prune(snapshot, deleted, ["user_id"], "days_since_active", max_idle_days))
-    return retained.snapshot(day).select("user_id", "dates_active", "days_since_active")
+    users = Warehouse(spark, warehouse_dir).snapshots(ALL_USERS)
+    snapshot = _described(activity_histories(spark, source_dir, day), day) if users.is_new() else users.snapshot(day)
+    users.replace_partitions([day], prune(snapshot, deleted, ["user_id"], "days_since_active", max_idle_days))
+    return users.snapshot(day).select("user_id", "dates_active", "days_since_active")
 
 
 def users_activity_bitmasks(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -102,5 +105,6 @@ def _described(histories: DataFrame, day: date) -> DataFrame:
             "last_active_date": last_active,
             "days_since_active": F.datediff(F.lit(day), last_active),
             "is_active": last_active == day,
+            "snapshot_date": F.lit(day),
         }
     )

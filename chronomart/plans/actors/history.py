@@ -1,4 +1,8 @@
-"""The type-2 history of each actor's name, quality class and activity."""
+"""The type-2 history of each actor's name, quality class and activity.
+
+It is derived from the actors table of the same warehouse. Where there is none, the snapshots that
+it needs are computed from the source.
+"""
 
 from __future__ import annotations
 
@@ -32,8 +36,9 @@ def actors_scd_backfill(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, year: int = 1981
 ) -> DataFrame:
     """Collapse all actors snapshots through ``year`` into a stored type-2 history."""
-    history = Warehouse(spark, warehouse_dir).snapshots(ACTOR_HISTORY)
-    history.store(year, _whole_history(read_source(spark, source_dir, "actor_films"), year))
+    warehouse = Warehouse(spark, warehouse_dir)
+    history = warehouse.snapshots(ACTOR_HISTORY)
+    history.store(year, _whole_history(warehouse, source_dir, year))
     return history.snapshot(year)
 
 
@@ -44,11 +49,11 @@ def actors_scd_increment(
 
     A new table first gets that earlier history by a backfill.
     """
-    credits = read_source(spark, source_dir, "actor_films")
-    history = Warehouse(spark, warehouse_dir).snapshots(ACTOR_HISTORY)
+    warehouse = Warehouse(spark, warehouse_dir)
+    history = warehouse.snapshots(ACTOR_HISTORY)
     if history.is_new():
-        history.store(year - 1, _whole_history(credits, year - 1))
-    merge_generation(history, ACTOR_STATE, model.snapshot_of(credits, year), year - 1, year)
+        history.store(year - 1, _whole_history(warehouse, source_dir, year - 1))
+    merge_generation(history, ACTOR_STATE, _snapshot(warehouse, source_dir, year), year - 1, year)
     return history.snapshot(year)
 
 
@@ -60,5 +65,16 @@ def actor_class_transitions(spark: SparkSession, source_dir: str, last_year: int
     return moves.withColumnsRenamed({"current_year": "year", "entity_count": "actor_count"})
 
 
-def _whole_history(credits: DataFrame, year: int) -> DataFrame:
-    return scd2_backfill(model.all_snapshots(credits.where(F.col("year") <= year), year), ACTOR_STATE)
+def _whole_history(warehouse: Warehouse, source_dir: str, last: int) -> DataFrame:
+    actors = warehouse.snapshots(model.ACTORS)
+    if actors.is_new():
+        credits = read_source(warehouse.spark, source_dir, "actor_films").where(F.col("year") <= last)
+        return scd2_backfill(model.all_snapshots(credits, last), ACTOR_STATE)
+    return scd2_backfill(actors.snapshots_through(last), ACTOR_STATE)
+
+
+def _snapshot(warehouse: Warehouse, source_dir: str, year: int) -> DataFrame:
+    actors = warehouse.snapshots(model.ACTORS)
+    if actors.is_new():
+        return model.snapshot_of(read_source(warehouse.spark, source_dir, "actor_films"), year)
+    return actors.snapshot(year)

@@ -21,11 +21,11 @@ def actors_cumulative_load(
     """Advance the actors table by one year and return the stored snapshot.
 
     It reads only the snapshot before and that year's credits. A new table first gets that earlier
-    snapshot from the source; in any other it has to be there. With ``buckets`` the table is
+    snapshot from the source; in any other it has to be there. With ``buckets`` a new table is
     clustered by actor, and the step does not shuffle the stored film lists.
     """
     credits = read_source(spark, source_dir, "actor_films")
-    actors = Warehouse(spark, warehouse_dir).snapshots(ACTORS, FILMOGRAPHY.keys, buckets)
+    actors = Warehouse(spark, warehouse_dir).snapshots(ACTORS, buckets)
     if actors.is_new():
         actors.store(year - 1, actors.align(model.snapshot_of(credits, year - 1)))
     entries = model.year_entries(credits.where(F.col("year") == year))

@@ -31,6 +31,7 @@ ACTORS = TableSpec(
     quality_class string, is_active boolean, current_year int,
     rating_sum double, rating_count bigint""",
     partition_by="current_year",
+    entity=["actor_id"],
     key=("actor_id", "current_year"),
     labels={"quality_class": TIER_LABELS},
 )

@@ -1,4 +1,8 @@
-"""The type-2 history of each player's scoring class and activity."""
+"""The type-2 history of each player's scoring class and activity.
+
+It is derived from the players table of the same warehouse. Where there is none, the snapshots that
+it needs are computed from the source.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,7 @@ from pyspark.sql import functions as F
 from chronomart.functions.tiers import TIER_LABELS
 from chronomart.operators.scd2 import Dimension, scd2_backfill
 from chronomart.plans.history import merge_generation
-from chronomart.plans.players.model import FIRST_SEASON, snapshots_as_backfilled
+from chronomart.plans.players.model import FIRST_SEASON, PLAYERS, snapshot_of, snapshots_as_backfilled
 from chronomart.sources.inputs import read_source
 from chronomart.sources.tables import TableSpec
 from chronomart.sources.warehouse import Warehouse
@@ -31,8 +35,9 @@ def player_scd_backfill(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, season: int = 2021
 ) -> DataFrame:
     """Collapse all players snapshots through ``season`` into a stored type-2 history."""
-    history = Warehouse(spark, warehouse_dir).snapshots(PLAYER_HISTORY)
-    history.store(season, scd2_backfill(_snapshots(spark, source_dir, season), PLAYER_STATE))
+    warehouse = Warehouse(spark, warehouse_dir)
+    history = warehouse.snapshots(PLAYER_HISTORY)
+    history.store(season, _whole_history(warehouse, source_dir, season))
     return history.snapshot(season)
 
 
@@ -43,15 +48,25 @@ def player_scd_increment(
 
     A new table first gets that earlier history by a backfill.
     """
-    history = Warehouse(spark, warehouse_dir).snapshots(PLAYER_HISTORY)
+    warehouse = Warehouse(spark, warehouse_dir)
+    history = warehouse.snapshots(PLAYER_HISTORY)
     if history.is_new():
-        earlier = _snapshots(spark, source_dir, season - 1)
-        history.store(season - 1, scd2_backfill(earlier, PLAYER_STATE))
-    snapshot = _snapshots(spark, source_dir, season).where(F.col("current_season") == season)
-    merge_generation(history, PLAYER_STATE, snapshot, season - 1, season)
+        history.store(season - 1, _whole_history(warehouse, source_dir, season - 1))
+    merge_generation(history, PLAYER_STATE, _snapshot(warehouse, source_dir, season), season - 1, season)
     return history.snapshot(season)
 
 
-def _snapshots(spark: SparkSession, source_dir: str, last: int) -> DataFrame:
-    seasons = read_source(spark, source_dir, "player_seasons").where(F.col("season") <= last)
-    return snapshots_as_backfilled(seasons, FIRST_SEASON, last, attributes=False)
+def _whole_history(warehouse: Warehouse, source_dir: str, last: int) -> DataFrame:
+    players = warehouse.snapshots(PLAYERS)
+    if players.is_new():
+        seasons = read_source(warehouse.spark, source_dir, "player_seasons").where(F.col("season") <= last)
+        return scd2_backfill(snapshots_as_backfilled(seasons, FIRST_SEASON, last, attributes=False), PLAYER_STATE)
+    return scd2_backfill(players.snapshots_through(last), PLAYER_STATE)
+
+
+def _snapshot(warehouse: Warehouse, source_dir: str, season: int) -> DataFrame:
+    players = warehouse.snapshots(PLAYERS)
+    if players.is_new():
+        seasons = read_source(warehouse.spark, source_dir, "player_seasons")
+        return snapshot_of(seasons, season, attributes=False, first=FIRST_SEASON)
+    return players.snapshot(season)

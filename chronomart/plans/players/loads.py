@@ -27,11 +27,11 @@ def players_cumulative_load(
     """Advance the players table by one season and return the stored snapshot.
 
     It reads only the snapshot before and that season's source rows. A new table first gets that
-    earlier snapshot from the source; in any other it has to be there. With ``buckets`` the table is
+    earlier snapshot from the source; in any other it has to be there. With ``buckets`` a new table is
     clustered by player, and the step does not shuffle the stored histories.
     """
     seasons = read_source(spark, source_dir, "player_seasons")
-    players = Warehouse(spark, warehouse_dir).snapshots(PLAYERS, ["player_name"], buckets)
+    players = Warehouse(spark, warehouse_dir).snapshots(PLAYERS, buckets)
     if players.is_new():
         players.store(season - 1, players.align(model.snapshot_of(seasons, season - 1)))
     entries = model.season_entries(seasons.where(F.col("season") == season))
@@ -115,24 +115,25 @@ def restate(players: SnapshotTable, seasons: DataFrame, late_rows: DataFrame, la
 
     Other players are copied as they are, and snapshots before the earliest late season stay unread.
     """
-    affected = late_rows.groupBy("player_name").agg(F.min("season").alias("late_season"))
-    (earliest,) = late_rows.agg(F.coalesce(F.min("season"), F.lit(last + 1))).first()
-    window = range(earliest, last + 1)
-    restated = materialize(
-        model.snapshots_as_loaded(seasons.join(affected, "player_name", "left_semi"), last)
-        .join(affected, "player_name")
-        .where(F.col("current_season") >= F.col("late_season"))
-        .drop("late_season"),
-        "restated-players",
+    affected = materialize(
+        late_rows.groupBy(F.col("player_name").alias("late_player")).agg(F.min("season").alias("late_season")),
+        "late-players",
     )
+    (earliest,) = affected.agg(F.coalesce(F.min("late_season"), F.lit(last + 1))).first()
+    window = range(earliest, last + 1)
+    is_affected = F.col("player_name") == F.col("late_player")
+    is_restated = is_affected & (F.col("current_season") >= F.col("late_season"))
+    recomputed = model.snapshots_as_loaded(seasons.join(affected, is_affected, "left_semi"), last)
+    restated = materialize(recomputed.join(affected, is_restated, "left_semi"), "restated-players")
     stored, key = players.read_partitions(window), list(PLAYERS.key)
 
     def summary(rows: DataFrame, age: str) -> DataFrame:
         seasons_played = F.size("season_stats").alias(f"{age}_seasons")
         return rows.select(*key, seasons_played, F.col("scoring_class").alias(f"{age}_class"))
 
-    compared = summary(restated, "new").join(summary(stored, "old"), key, "left").fillna(0, "old_seasons")
+    outdated = stored.join(affected, is_restated, "left_semi")
+    compared = summary(restated, "new").join(summary(outdated, "old"), key, "left").fillna(0, "old_seasons")
     # The report is written first, since the repair overwrites the rows that it compares with.
     report = materialize(compared, "restatement-report")
-    players.replace_partitions(window, stored.join(restated, key, "left_anti").unionByName(restated))
+    players.replace_partitions(window, stored.join(affected, is_restated, "left_anti").unionByName(restated))
     return report.select(*key, "old_seasons", "new_seasons", "old_class", "new_class")

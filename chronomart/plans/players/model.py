@@ -29,6 +29,7 @@ PLAYERS = TableSpec(
     season_stats array<struct<season: int, gp: int, pts: float, reb: float, ast: float>>,
     scoring_class string, years_since_last_season int, current_season int, is_active boolean""",
     partition_by="current_season",
+    entity=["player_name"],
     key=("player_name", "current_season"),
     labels={"scoring_class": TIER_LABELS},
 )
@@ -51,10 +52,13 @@ def season_entries(seasons: DataFrame, attributes: bool = True) -> DataFrame:
     )
 
 
-def snapshot_of(seasons: DataFrame, season: int, attributes: bool = True) -> DataFrame:
-    """One snapshot, straight from the source rows."""
+def snapshot_of(seasons: DataFrame, season: int, attributes: bool = True, first: int | None = None) -> DataFrame:
+    """One snapshot, straight from the source rows. Seasons before ``first`` stay out of the history."""
     entries = season_entries(seasons.where(F.col("season") <= season), attributes)
-    return _classified(cumulative.snapshot_at(entries, _shape(entries), season))
+    snapshot = cumulative.snapshot_at(entries, _shape(entries), season)
+    if first is not None:
+        snapshot = snapshot.withColumn("season_stats", F.filter("season_stats", lambda s: s["season"] >= first))
+    return _classified(snapshot)
 
 
 def next_snapshot(previous: DataFrame, entries: DataFrame) -> DataFrame:

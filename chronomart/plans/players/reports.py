@@ -1,4 +1,8 @@
-"""Questions that the cumulative players table answers."""
+"""Questions that the cumulative players table answers.
+
+A report on one snapshot reads it from ``warehouse_dir``, and then needs no shuffle. Without a
+warehouse it computes the snapshot from the source.
+"""
 
 from __future__ import annotations
 
@@ -14,25 +18,31 @@ from chronomart.plans.graph.box_scores import latest_lines
 from chronomart.plans.players import model
 from chronomart.plans.players.model import FIRST_SEASON, LAST_SEASON, PLAYER_ATTRIBUTES
 from chronomart.sources.inputs import read_source
+from chronomart.sources.warehouse import Warehouse
 
 
-def players_history_unnest(spark: SparkSession, source_dir: str, season: int = 2001) -> DataFrame:
+def players_history_unnest(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, season: int = 2001
+) -> DataFrame:
     """Flatten one snapshot into a row per player and season played."""
-    return cumulative.unnest_history(_snapshot(spark, source_dir, season), ["player_name"], "season_stats")
+    snapshot = _snapshot(spark, source_dir, warehouse_dir, season)
+    return cumulative.unnest_history(snapshot, ["player_name"], "season_stats")
 
 
 def players_top_improvers(
-    spark: SparkSession, source_dir: str, season: int = 2001, count: int = 10
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, season: int = 2001, count: int = 10
 ) -> DataFrame:
     """Rank the players whose points per game grew most from their first season to their latest."""
-    snapshot = _snapshot(spark, source_dir, season)
+    snapshot = _snapshot(spark, source_dir, warehouse_dir, season)
     best = cumulative.top_improvers(snapshot, ["player_name"], "season_stats", "pts", count)
     return best.withColumnsRenamed(
         {"first_value": "first_season_point", "last_value": "last_season_point", "ratio": "improvement_percent"}
     )
 
 
-def player_career_summary(spark: SparkSession, source_dir: str, season: int = LAST_SEASON) -> DataFrame:
+def player_career_summary(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, season: int = LAST_SEASON
+) -> DataFrame:
     """Sum up each career from its one snapshot row: totals, best season, longest run, comebacks."""
     stats = F.col("season_stats")
     scored = F.filter(stats, lambda played: played["pts"].isNotNull())
@@ -50,7 +60,7 @@ def player_career_summary(spark: SparkSession, source_dir: str, season: int = LA
     run_lengths = F.transform(runs, lambda run: F.size("run_ids") - F.size(F.array_remove("run_ids", run)))
     best_position = F.array_position(stats["pts"], F.array_max(stats["pts"])).cast("int")
     return (
-        _snapshot(spark, source_dir, season)
+        _snapshot(spark, source_dir, warehouse_dir, season)
         .withColumn("run_ids", run_ids)
         .select(
             "player_name",
@@ -136,5 +146,7 @@ def _earned_classes(seasons: DataFrame) -> DataFrame:
     )
 
 
-def _snapshot(spark: SparkSession, source_dir: str, season: int) -> DataFrame:
+def _snapshot(spark: SparkSession, source_dir: str, warehouse_dir: str | None, season: int) -> DataFrame:
+    if warehouse_dir:
+        return Warehouse(spark, warehouse_dir).snapshots(model.PLAYERS).snapshot(season)
     return model.snapshot_of(read_source(spark, source_dir, "player_seasons"), season, attributes=False)

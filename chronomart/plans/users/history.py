@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,15 +54,17 @@ def user_scd2_daily_merge(
         gaps = scd2.Gaps.SPLIT_ON_MISSED_SNAPSHOT
         history.store(start, scd2.scd2_backfill(scd2.timelines(early, PROFILE), PROFILE, gaps, early))
     merged_until = history.latest_period()
-    merge_dumps(history, dumps, [merged_until, *(day for day in dates if day > merged_until)])
+    for day in dates:
+        if day > merged_until:
+            merge_dump(history, dumps, dates, day)
     return history.snapshot(history.latest_period())
 
 
-def merge_dumps(history: SnapshotTable, dumps: DataFrame, dates: Sequence[date]) -> None:
-    """Merge the dumps of ``dates[1:]`` in order. Refuses unless that of ``dates[0]`` is merged."""
-    for previous, day in pairwise(dates):
-        dump = scd2.timelines(dumps.where(F.col("snapshot_date") == day), PROFILE)
-        merge_generation(history, PROFILE, dump, previous, day)
+def merge_dump(history: SnapshotTable, dumps: DataFrame, dump_dates: Sequence[date], day: date) -> None:
+    """Merge the dump of ``day``. Refuses unless the dump before it has been merged."""
+    previous = max((known for known in (*dump_dates, *history.partitions()) if known < day), default=day - ONE_DAY)
+    dump = scd2.timelines(dumps.where(F.col("snapshot_date") == day), PROFILE)
+    merge_generation(history, PROFILE, dump, previous, day)
 
 
 def user_scd2_change_classes(spark: SparkSession, source_dir: str, dump_date: date = date(2024, 3, 10)) -> DataFrame:

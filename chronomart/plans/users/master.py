@@ -16,7 +16,9 @@ from chronomart.sources.warehouse import Warehouse
 SHARED_ATTRIBUTES = ("email", "birthday", "job_title", "country")
 _SHARED_COLUMNS = "user_id bigint, email string, birthday date, job_title string, country string"
 
-USER_DIMENSION = TableSpec("user_dimension", f"{_SHARED_COLUMNS}, merge_action string", key=["user_id"])
+USER_DIMENSION = TableSpec(
+    "user_dimension", f"{_SHARED_COLUMNS}, merge_action string", entity=["user_id"], key=["user_id"]
+)
 USER_MASTER = TableSpec(
     "user_master",
     f"{_SHARED_COLUMNS}, full_name string, phone string, in_snapshots boolean, contact_count bigint",
@@ -29,7 +31,7 @@ def user_dimension_upsert(spark: SparkSession, source_dir: str, warehouse_dir: s
 
     A new table is first filled with each user's latest dump row.
     """
-    dimension = Warehouse(spark, warehouse_dir).entities(USER_DIMENSION, ["user_id"])
+    dimension = Warehouse(spark, warehouse_dir).entities(USER_DIMENSION)
     if not dimension.is_built():
         users = latest_values(read_source(spark, source_dir, "user_snapshots"), *SHARED_ATTRIBUTES)
         dimension.rebuild(users.withColumn("merge_action", F.lit("kept")))

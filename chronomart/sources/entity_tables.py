@@ -23,12 +23,12 @@ class EntityTable(Table):
     partition column's name, so later runs keep to it on a cluster of any size.
     """
 
-    def __init__(self, folder: Folder, spec: TableSpec, entity: Sequence[str], shards: int | None):
+    def __init__(self, folder: Folder, spec: TableSpec, shards: int | None):
         folder.create()
         stored = (re.match(rf"{_SHARD_PREFIX}(\d+)=", name) for name in folder.names())
         wanted = shards or min(folder.spark.sparkContext.defaultParallelism, MAX_SHARDS)
         self.shards = next((int(match[1]) for match in stored if match), wanted)
-        self._shard = F.pmod(F.xxhash64(*entity), F.lit(self.shards)).cast("int")
+        self._shard = F.pmod(F.xxhash64(*spec.entity), F.lit(self.shards)).cast("int")
         name = f"{_SHARD_PREFIX}{self.shards}"
         super().__init__(folder, replace(spec, columns=f"{spec.columns}, {name} int", partition_by=name))
 

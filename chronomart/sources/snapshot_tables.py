@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from chronomart.errors import MissingSnapshot
 from chronomart.operators.calendar import Period
@@ -35,37 +36,47 @@ class SnapshotTable(Table):
 
     def snapshot(self, period: Period) -> DataFrame:
         """The rows of one period. Raises :class:`MissingSnapshot` unless it is stored."""
-        if not self.is_stored(period):
-            raise MissingSnapshot(f"{self.spec.name}: {period} is not stored")
+        self._require(period)
         return self._read_period(period)
 
+    def snapshots_through(self, period: Period) -> DataFrame:
+        """The rows of all periods up to this one. Raises :class:`MissingSnapshot` unless all are stored."""
+        periods = {period, *(earlier for earlier in self.partitions() if earlier < period)}
+        self._require(*periods)
+        return self.read_partitions(periods)
+
     def store(self, period: Period, rows: DataFrame) -> None:
         """Stamp ``rows`` with the period, check them and make them its snapshot."""
         name = self.spec.partition_by
-        with self._checked(rows.withColumn(name, F.lit(period))) as checked:
-            self._write_period(period, checked.drop(name))
+        stamped = self._typed(rows.withColumn(name, F.lit(period)))
+        with self._checked(stamped):
+            self._write_partition(self._partition(period), stamped.drop(name))
 
     def align(self, rows: DataFrame) -> DataFrame:
         """Partition ``rows`` as the stored snapshots are, if these follow a rule."""
         return rows
 
     def rebuild(self, rows: DataFrame) -> None:
-        """Check ``rows``, then drop the table and create it anew with all their periods.
-
-        All snapshots together are many times the size of their source, so they are not cached: the
-        check computes the few columns that it needs for itself.
-        """
-        self.spec.check(rows)
-        self._save(self._typed(rows), "static", gather=False)
+        super().rebuild(rows)
         self._mark_stored(self.partitions())
 
     def replace_partitions(self, values: Collection[Period], rows: DataFrame) -> None:
         super().replace_partitions(values, rows)
         self._mark_stored(values)
 
-    def _should_gather(self, values: Collection[Period]) -> bool:
-        # Each task holds a large share of every period, which makes files of a good size as it is.
-        return False
+    def _overwrite(self, rows: DataFrame, mode: str, gather: bool) -> None:
+        """Write many periods at once, which is too much to cache or to shuffle.
+
+        The check computes the few columns that it needs for itself. Each task holds a large share
+        of every period, so its files are of a good size as they are.
+        """
+        self.spec.check(rows)
+        self._save(rows, mode)
+
+    def _require(self, *periods: Period) -> None:
+        for period in periods:
+            if not self.is_stored(period):
+                raise MissingSnapshot(f"{self.spec.name}: {period} is not stored")
 
     def _mark_stored(self, periods: Collection[Period]) -> None:
         for period in periods:
@@ -74,50 +85,52 @@ class SnapshotTable(Table):
     def _read_period(self, period: Period) -> DataFrame:
         return self._scan([self._partition(period)])
 
-    def _write_period(self, period: Period, rows: DataFrame) -> None:
-        self._writer(rows).save(self._partition(period).path)
-
 
 class ClusteredSnapshotTable(SnapshotTable):
     """Snapshots in Spark's bucketed layout, so that the next load joins them without a shuffle.
 
     Only the new period's rows then cross the network, and not everyone's whole history. Spark reads
-    and writes buckets only through its catalog, so each call registers the period's folder as an
-    external table for its duration. The session must be allowed to do that.
+    and writes buckets only through its catalog, so each call registers a folder as an external table
+    for its duration. The session must be allowed to do that.
     """
 
-    def __init__(self, folder: Folder, spec: TableSpec, entity: Sequence[str], buckets: int):
+    def __init__(self, folder: Folder, spec: TableSpec, buckets: int):
         super().__init__(folder, spec)
-        self.entity = entity
         self.buckets = buckets
 
     def align(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self.buckets, *self.entity)
+        return rows.repartition(self.buckets, *self.spec.entity)
 
-    def _save(self, rows: DataFrame, overwrite_mode: str, gather: bool) -> None:
-        raise TypeError(f"{self.spec.name} is clustered, and is written one period at a time")
+    def _save(self, rows: DataFrame, mode: str) -> None:
+        stamp = self.spec.partition_by
+        layout = f"OPTIONS (partitionOverwriteMode '{mode}') PARTITIONED BY ({stamp})"
+        with self._external_table(self.folder, self.schema.fields, layout) as table:
+            self.align(rows).select(self.spark.table(table).columns).write.insertInto(table, overwrite=True)
 
     def _read_period(self, period: Period) -> DataFrame:
-        stamp = self.spec.partition_by
-        columns = ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in self.schema if c.name != stamp)
-        with self._external_table() as table:
-            self.spark.sql(
-                f"CREATE TABLE {table} ({columns}) USING parquet "
-                f"CLUSTERED BY ({', '.join(self.entity)}) INTO {self.buckets} BUCKETS LOCATION :folder",
-                args={"folder": self._partition(period).uri()},
-            )
-            return self.spark.table(table).withColumn(stamp, F.lit(period)).select(*self.schema.names)
-
-    def _write_period(self, period: Period, rows: DataFrame) -> None:
-        writer = self._writer(rows).bucketBy(self.buckets, *self.entity).sortBy(*self.entity)
-        with self._external_table() as table:
-            writer.saveAsTable(table, path=self._partition(period).uri())
+        with self._partition_table(self._partition(period)) as table:
+            stamped = self.spark.table(table).withColumn(self.spec.partition_by, F.lit(period))
+            return stamped.select(*self.schema.names)
+
+    def _write_partition(self, partition: Folder, rows: DataFrame) -> None:
+        with self._partition_table(partition) as table:
+            rows.write.insertInto(table, overwrite=True)
+
+    def _partition_table(self, partition: Folder) -> AbstractContextManager[str]:
+        unstamped = [column for column in self.schema if column.name != self.spec.partition_by]
+        return self._external_table(partition, unstamped)
 
     @contextmanager
-    def _external_table(self) -> Iterator[str]:
-        """A catalog name of this call's own. Dropping an external table leaves its files."""
-        table = f"{self.spec.name}_{uuid.uuid4().hex}"
+    def _external_table(self, folder: Folder, columns: Sequence[StructField], layout: str = "") -> Iterator[str]:
+        """A catalog entry of this call's own for ``folder``. Dropping it leaves the files."""
+        table, entity = f"{self.spec.name}_{uuid.uuid4().hex}", ", ".join(self.spec.entity)
+        folder.create()
+        self.spark.sql(
+            f"CREATE TABLE {table} ({StructType(columns).toDDL()}) USING parquet {layout} "
+            f"CLUSTERED BY ({entity}) SORTED BY ({entity}) INTO {self.buckets} BUCKETS LOCATION :folder",
+            args={"folder": folder.uri()},
+        )
         try:
             yield table
         finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.sql(f"DROP TABLE {table}")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -38,6 +38,7 @@ class TableSpec:
         name: The table's folder within a warehouse.
         columns: Names and types in DDL. Writes bind columns by name.
         partition_by: The partition column, if any: an integer, a date or a label.
+        entity: The columns by whose hash a sharded or clustered table is laid out.
         key: Columns that are never null and together unique.
         required: Other columns that are never null.
         labels: The allowed values of each enumerated column.
@@ -47,6 +48,7 @@ class TableSpec:
     name: str
     columns: str
     partition_by: str | None = None
+    entity: Sequence[str] = ()
     key: Sequence[str] = ()
     required: Sequence[str] = ()
     labels: Mapping[str, Sequence[str]] = field(default_factory=dict)
@@ -101,8 +103,7 @@ class Table:
 
     def rebuild(self, rows: DataFrame) -> None:
         """Check ``rows``, then drop the table and create it anew from them."""
-        with self._checked(rows) as checked:
-            self._save(checked, "static", gather=self.spec.partition_by is not None)
+        self._overwrite(self._typed(rows), "static", gather=self.spec.partition_by is not None)
 
     def replace_partitions(self, values: Collection[PartitionValue], rows: DataFrame) -> None:
         """Check ``rows``, then make them the whole content of the partitions ``values``.
@@ -117,33 +118,32 @@ class Table:
         stray = F.raise_error(f"{self.spec.name}: a row lies outside the partitions being replaced")
         guarded = F.when(is_among(F.col(name), values), F.col(name)).otherwise(stray)
         old_files = [(partition, partition.any_data_file()) for partition in self._existing(values)]
-        with self._checked(rows) as checked:
-            self._save(checked.withColumn(name, guarded), "dynamic", gather=self._should_gather(values))
+        self._overwrite(self._typed(rows).withColumn(name, guarded), "dynamic", gather=len(values) > FEW_PARTITIONS)
         # A dynamic overwrite passes over the partitions for which it has no rows.
         for partition, old_file in old_files:
             if old_file and (partition / old_file).exists():
-                self._writer(self._scan([]).drop(name)).save(partition.path)
+                self._write_partition(partition, self._scan([]).drop(name))
 
-    def _should_gather(self, values: Collection[PartitionValue]) -> bool:
-        return len(values) > FEW_PARTITIONS
+    def _overwrite(self, rows: DataFrame, mode: str, gather: bool) -> None:
+        with self._checked(rows):
+            # Rebalancing gathers a small partition into one file and splits a large one over tasks.
+            self._save(rows.hint("rebalance", self.spec.partition_by) if gather else rows, mode)
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST(`{c.name}` AS {c.dataType.simpleString()})" for c in self.schema))
 
     @contextmanager
-    def _checked(self, rows: DataFrame) -> Iterator[DataFrame]:
-        if self.spec.has_constraints:
-            with cached(self._typed(rows)) as typed:
-                self.spec.check(typed)
-                yield typed
-        else:
-            yield self._typed(rows)
-
-    def _save(self, rows: DataFrame, overwrite_mode: str, gather: bool) -> None:
-        name = self.spec.partition_by
-        # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-        writer = self._writer(rows.hint("rebalance", name) if gather else rows)
-        writer.save(self.folder.path, partitionBy=name, partitionOverwriteMode=overwrite_mode)
+    def _checked(self, rows: DataFrame) -> Iterator[None]:
+        """Check ``rows``, and keep them at hand so that the write does not compute them again."""
+        with cached(rows) if self.spec.has_constraints else nullcontext():
+            self.spec.check(rows)
+            yield
+
+    def _save(self, rows: DataFrame, mode: str) -> None:
+        self._writer(rows).save(self.folder.path, partitionBy=self.spec.partition_by, partitionOverwriteMode=mode)
+
+    def _write_partition(self, partition: Folder, rows: DataFrame) -> None:
+        self._writer(rows).save(partition.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet").mode("overwrite").options(**self.spec.write_options)

@@ -2,37 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
 
 from pyspark.sql import SparkSession
 
+from chronomart.errors import LoadError, NotAWarehouse
 from chronomart.sources.entity_tables import EntityTable
 from chronomart.sources.folders import Folder
 from chronomart.sources.scratch import fresh_folder
 from chronomart.sources.snapshot_tables import ClusteredSnapshotTable, SnapshotTable
 from chronomart.sources.tables import Table, TableSpec
 
+# The empty sub-folder by which a warehouse is known.
+WAREHOUSE_MARKER = "_chronomart"
+
 
 class Warehouse:
-    """A folder of tables. Without a ``root`` it is a new folder in the shared checkpoint folder."""
+    """A folder of tables. Without a ``root`` it is a new folder in the shared checkpoint folder.
+
+    Loads overwrite tables, so ``root`` must be new, empty or a warehouse already. A mistyped path
+    then cannot cost anyone else their files.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, root or fresh_folder(spark, "warehouse"))
+        self.folder.create()
+        contents = self.folder.names()
+        if contents and WAREHOUSE_MARKER not in contents:
+            raise NotAWarehouse(f"{root} holds files that this library did not write")
+        (self.folder / WAREHOUSE_MARKER).create()
 
     def table(self, spec: TableSpec) -> Table:
         """A table that is written as a whole or by partition."""
         return Table(self.folder / spec.name, spec)
 
-    def snapshots(self, spec: TableSpec, entity: Sequence[str] = (), buckets: int | None = None) -> SnapshotTable:
-        """A table of one full copy per period; with ``buckets``, clustered by ``entity``.
+    def snapshots(self, spec: TableSpec, buckets: int | None = None) -> SnapshotTable:
+        """A table of one full copy per period. With ``buckets``, a new one is clustered by entity.
 
-        Files of different bucket counts cannot be mixed, so each count has a folder of its own.
+        Files of different bucket counts cannot be mixed. So the count is part of the folder's name,
+        and a table keeps the layout that it was created with.
         """
+        stored = (re.fullmatch(rf"{spec.name}(?:_in_(\d+)_buckets)?", name) for name in self.folder.names())
+        layouts = [int(match[1] or 0) for match in stored if match and (self.folder / match[0]).names()]
+        if buckets and layouts and buckets not in layouts:
+            raise LoadError(f"{spec.name} is already stored, and not in {buckets} buckets")
+        buckets = buckets or max(layouts, default=0)
         if buckets:
-            return ClusteredSnapshotTable(self.folder / f"{spec.name}_in_{buckets}_buckets", spec, entity, buckets)
+            return ClusteredSnapshotTable(self.folder / f"{spec.name}_in_{buckets}_buckets", spec, buckets)
         return SnapshotTable(self.folder / spec.name, spec)
 
-    def entities(self, spec: TableSpec, entity: Sequence[str], shards: int | None = None) -> EntityTable:
+    def entities(self, spec: TableSpec, shards: int | None = None) -> EntityTable:
         """A table of current state, into which changes are merged."""
-        return EntityTable(self.folder / spec.name, spec, entity, shards)
+        return EntityTable(self.folder / spec.name, spec, shards)

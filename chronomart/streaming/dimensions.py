@@ -19,23 +19,29 @@ CURRENT_CONTACTS = TableSpec(
     "current_contacts",
     """user_id bigint, contact_id bigint, updated_at timestamp_ntz, full_name string, email string,
     phone string, birthday date, job_title string, country string""",
+    entity=["user_id"],
 )
 USER_ACTIVITY = TableSpec(
     "user_activity",
     """user_id bigint, dates_active array<date>, active_days int, first_seen timestamp_ntz,
     last_seen timestamp_ntz""",
+    entity=["user_id"],
 )
 STREAMED_USER_VERSIONS = TableSpec(
     "streamed_user_versions",
     f"""{PROFILE_COLUMNS}, start_date date, end_date date, is_latest boolean,
     spans array<struct<start_date: date, end_date: date>>""",
+    entity=["user_id"],
 )
 CURRENT_LINES = TableSpec(
-    "current_lines", "game_id bigint, player_id bigint, player_name string, pts float, loaded_at timestamp_ntz"
+    "current_lines",
+    "game_id bigint, player_id bigint, player_name string, pts float, loaded_at timestamp_ntz",
+    entity=["player_id"],
 )
 PLAYER_TOTALS = TableSpec(
     "player_totals",
     "player_id bigint, player_name string, number_of_games bigint, total_points double, max_points float",
+    entity=["player_id"],
 )
 
 
@@ -44,7 +50,7 @@ class CurrentContacts(StreamingJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "current_contacts", "crm_contacts")
-        self.contacts = warehouse.entities(CURRENT_CONTACTS, ["user_id"])
+        self.contacts = warehouse.entities(CURRENT_CONTACTS)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         self.contacts.merge(batch, lambda stored: latest_contacts(stored.unionByName(batch.select(stored.columns))))
@@ -58,7 +64,7 @@ class UserActivity(StreamingJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "user_activity", "user_events")
-        self.users = warehouse.entities(USER_ACTIVITY, ["user_id"])
+        self.users = warehouse.entities(USER_ACTIVITY)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         active = activity(batch)
@@ -93,7 +99,7 @@ class UserVersions(StreamingJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "user_versions", "user_snapshots")
-        self.versions = warehouse.entities(STREAMED_USER_VERSIONS, ["user_id"])
+        self.versions = warehouse.entities(STREAMED_USER_VERSIONS)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         is_latest = F.col("start_date") == F.max("start_date").over(Window.partitionBy("user_id"))
@@ -116,8 +122,8 @@ class PlayerTotals(StreamingJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "player_totals", "game_details")
-        self.lines = warehouse.entities(CURRENT_LINES, ["player_id"])
-        self.players = warehouse.entities(PLAYER_TOTALS, ["player_id"], self.lines.shards)
+        self.lines = warehouse.entities(CURRENT_LINES)
+        self.players = warehouse.entities(PLAYER_TOTALS, self.lines.shards)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         def combine(stored: DataFrame) -> DataFrame:

@@ -7,16 +7,19 @@ from pathlib import Path
 
 import pytest
 
+from chronomart.catalog import equivalent_sql
 from chronomart.errors import ConstraintViolation, MissingSnapshot
 from chronomart.operators.quality import table_diff
+from chronomart.plans.activity.loads import users_cumulative_activity, users_cumulative_prune
+from chronomart.plans.actors.history import actors_scd_increment
 from chronomart.plans.actors.loads import actors_cumulative_backfill, actors_cumulative_load
 from chronomart.plans.players import loads, model
 from chronomart.plans.players.history import PLAYER_HISTORY, player_scd_increment
 from chronomart.plans.players.model import PLAYERS
-from chronomart.plans.users.history import USER_HISTORY, merge_dumps, user_scd2_daily_merge
+from chronomart.plans.users.history import USER_HISTORY, merge_dump, user_scd2_daily_merge
 from chronomart.sources.inputs import read_source
 from tests.building import data_files
-from tests.comparison import rows_of
+from tests.comparison import assert_same_table, rows_of, run_sql
 
 
 def played(name, season, pts, loaded=2022):
@@ -122,7 +125,34 @@ def test_daily_merges_resume_from_the_stored_history_alone(spark, sources, wareh
     assert stored < data_files(warehouse_dir)
 
 
-def test_a_dump_whose_predecessor_is_not_merged_is_refused(spark, sources, warehouse):
-    rows = read_source(spark, sources(user_snapshots=dumps(1, 2)), "user_snapshots")
-    with pytest.raises(MissingSnapshot):
-        merge_dumps(warehouse.snapshots(USER_HISTORY), rows, [date(2024, 1, 1), date(2024, 1, 2)])
+def test_a_dump_can_be_merged_again_but_not_before_its_predecessor(spark, sources, warehouse, warehouse_dir):
+    merged = rows_of(user_scd2_daily_merge(spark, sources(user_snapshots=dumps(1, 2)), warehouse_dir))
+    history, dates = warehouse.snapshots(USER_HISTORY), [date(2024, 1, day) for day in (1, 2, 3, 4)]
+    rows = read_source(spark, sources(user_snapshots=dumps(1, 2, 3, 4)), "user_snapshots")
+    merge_dump(history, rows, dates, dates[1])
+    assert rows_of(history.snapshot(dates[1])) == merged
+    with pytest.raises(MissingSnapshot, match="2024-01-03"):
+        merge_dump(history, rows, dates, dates[3])
+
+
+@pytest.mark.parametrize(
+    ("backfill", "increment"),
+    [(loads.players_cumulative_backfill, player_scd_increment), (actors_cumulative_backfill, actors_scd_increment)],
+)
+def test_histories_follow_from_the_stored_cumulative_table(spark, awkward_dir, warehouse_dir, backfill, increment):
+    backfill(spark, awkward_dir, warehouse_dir)
+    history = increment(spark, "no-sources", warehouse_dir)
+    assert_same_table(history.toArrow(), run_sql(equivalent_sql(increment), awkward_dir))
+
+
+@pytest.mark.parametrize("buckets", [None, 2])
+def test_pruned_users_are_no_longer_carried_forward(spark, sources, warehouse_dir, buckets):
+    last_logins = {1: datetime(2024, 3, 1), 2: datetime(2024, 3, 1), 3: datetime(2024, 1, 1)}
+    source_dir = sources(
+        user_events=[{"user_id": user, "event_type": "login", "event_time": at} for user, at in last_logins.items()],
+        user_deletions=[{"user_id": 2, "requested_at": datetime(2024, 2, 1)}],
+    )
+    assert users_cumulative_activity(spark, source_dir, warehouse_dir, date(2024, 3, 2), buckets).count() == 3
+    users_cumulative_prune(spark, source_dir, warehouse_dir, date(2024, 3, 2))
+    next_day = users_cumulative_activity(spark, source_dir, warehouse_dir, date(2024, 3, 3))
+    assert rows_of(next_day.select("user_id", "days_since_active")) == [(1, 2)]

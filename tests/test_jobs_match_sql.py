@@ -12,13 +12,13 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from chronomart.catalog import all_jobs, equivalent_sql, stores_tables
-from chronomart.plans.graph import reports as graph_reports
+from chronomart.sources.inputs import SOURCE_SCHEMAS
 from tests.building import stored_tables
 from tests.comparison import assert_same_table, run_sql
 
 JOBS = all_jobs()
 WITH_SQL = [name for name, job in JOBS.items() if equivalent_sql(job)]
-WRITERS = [name for name, job in JOBS.items() if stores_tables(job) and job.__module__ != graph_reports.__name__]
+WRITERS = [name for name, job in JOBS.items() if stores_tables(job)]
 
 # Small jobs mostly wait for each other's stages, so several run at a time.
 CONCURRENT_JOBS = 6
@@ -53,6 +53,12 @@ def awkward_runs(request, shuffling_spark, awkward_dir, tmp_path_factory):
     yield from started(request, run)
 
 
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, sources):
+    source_dir = sources(**{table: [] for table in SOURCE_SCHEMAS})
+    yield from started(request, lambda name: JOBS[name](spark, source_dir).count())
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_sample_data(name, sample_runs, data_dir):
     assert_same_table(sample_runs[name].result(), run_sql(equivalent_sql(JOBS[name]), data_dir / "sf0.01"))
@@ -73,3 +79,10 @@ def test_a_rerun_changes_no_table(name, awkward_runs):
     bookkeeping = ["merge_action"] if name == "user_dimension_upsert" else []
     for table in once:
         assert_same_table(twice[table].drop_columns(bookkeeping), once[table].drop_columns(bookkeeping))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_empty_sources_give_no_rows_but_those_per_day_or_layout(name, empty_runs):
+    per_day = {"active_users_rolling": 70, "partition_readiness": 2 * 71}
+    per_layout = {"listing_layout_sizes": 3, "user_history_layout_sizes": 3}
+    assert empty_runs[name].result() == (per_day | per_layout).get(name, 0)

@@ -11,6 +11,7 @@ from chronomart.catalog import all_jobs, stores_tables
 from chronomart.plans.players import model
 from chronomart.sources.inputs import read_source
 from chronomart.sources.warehouse import Warehouse
+from tests.comparison import rows_of
 
 JOBS = all_jobs()
 
@@ -77,7 +78,7 @@ def test_a_backfill_takes_one_shuffle_and_no_join(spark, awkward_dir, plan_of):
 
 def test_a_clustered_snapshot_is_not_shuffled_by_the_next_step(shuffling_spark, awkward_dir, warehouse_dir, plan_of):
     seasons = read_source(shuffling_spark, awkward_dir, "player_seasons")
-    players = Warehouse(shuffling_spark, warehouse_dir).snapshots(model.PLAYERS, ["player_name"], buckets=3)
+    players = Warehouse(shuffling_spark, warehouse_dir).snapshots(model.PLAYERS, buckets=3)
     players.store(2000, players.align(model.snapshot_of(seasons, 2000)))
     entries = players.align(model.season_entries(seasons.where("season = 2001")))
     step = plan_of(model.next_snapshot(players.snapshot(2000), entries))
@@ -86,6 +87,15 @@ def test_a_clustered_snapshot_is_not_shuffled_by_the_next_step(shuffling_spark,
     assert not [table for table in shuffling_spark.catalog.listTables() if not table.isTemporary]
 
 
+@pytest.mark.parametrize("name", ["players_history_unnest", "players_top_improvers", "player_career_summary"])
+def test_reports_on_a_stored_snapshot_need_no_shuffle(spark, awkward_dir, warehouse, warehouse_dir, plan_of, name):
+    snapshot = model.snapshot_of(read_source(spark, awkward_dir, "player_seasons"), 2001)
+    warehouse.snapshots(model.PLAYERS).store(2001, snapshot)
+    report = JOBS[name](spark, "no-sources", warehouse_dir, 2001)
+    assert shuffles(plan_of(report)) == 0
+    assert rows_of(report) == rows_of(JOBS[name](spark, awkward_dir, season=2001))
+
+
 def test_filters_and_column_choices_reach_the_scan(job_plan):
     assert "LessThanOrEqual(season,2001)" in job_plan("players_top_improvers")
     assert "college" not in job_plan("players_top_improvers")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from chronomart.errors import ConstraintViolation, MissingSnapshot
+from chronomart.errors import ConstraintViolation, LoadError, MissingSnapshot, NotAWarehouse
 from chronomart.sources.scratch import materialize, shared_folder
 from chronomart.sources.tables import TableSpec
 from chronomart.sources.warehouse import Warehouse
@@ -27,6 +27,12 @@ def test_a_new_table_is_empty_and_typed(warehouse):
     assert rows.isEmpty()
 
 
+def test_a_folder_with_other_files_is_not_taken_over(spark, tmp_path):
+    (tmp_path / "things").mkdir()
+    with pytest.raises(NotAWarehouse):
+        Warehouse(spark, str(tmp_path))
+
+
 def test_columns_are_bound_by_name(warehouse, frame):
     table = warehouse.table(PLAIN)
     table.rebuild(frame("day bigint, extra int, label string, id int", [(5, 0, "a", 1)]))
@@ -100,10 +106,22 @@ def test_a_half_written_snapshot_is_not_stored(warehouse, frame):
         table.snapshot(2)
 
 
+def test_a_clustered_table_keeps_its_buckets_through_every_kind_of_write(warehouse, frame):
+    spec = replace(STRICT, entity=["id"])
+    warehouse.snapshots(spec, buckets=2).store(9, frame(COLUMNS, [(1, "a", 9)]))
+    table = warehouse.snapshots(spec)
+    table.rebuild(frame(COLUMNS, [(n, "a", day) for n in range(6) for day in (1, 2, 3)]))
+    table.replace_partitions([2, 3], table.snapshot(2).where("id < 4"))
+    assert sorted(table.partitions()) == [1, 2, 3]
+    assert [table.snapshot(day).groupBy("id").count().count() for day in (1, 2, 3)] == [6, 4, 0]
+    with pytest.raises(LoadError, match="not in 5 buckets"):
+        warehouse.snapshots(spec, buckets=5)
+
+
 def test_a_merge_rewrites_only_the_shards_of_the_changed_entities(spark, warehouse):
-    spec = TableSpec("state", "id bigint")
-    warehouse.entities(spec, ["id"], shards=5).rebuild(spark.range(100))
-    table = warehouse.entities(spec, ["id"], shards=16)
+    spec = TableSpec("state", "id bigint", entity=["id"])
+    warehouse.entities(spec, shards=5).rebuild(spark.range(100))
+    table = warehouse.entities(spec, shards=16)
     before, newcomer = data_files(table.folder.path), spark.range(100, 101)
     table.merge(newcomer, newcomer.union)
     assert table.shards == 5
