@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +17,8 @@ def blank_to_null(value: Column) -> Column:
 def normalized(text: Column) -> Column:
     """Text in lower case and without outer spaces."""
     return F.lower(F.trim(text))
+
+
+def matching_label(text: Column, labels: Sequence[str]) -> Column:
+    """The label that the text spells, in any case and with any outer spaces; otherwise null."""
+    return F.coalesce(*(F.when(text.rlike(rf"(?i)\A *{re.escape(label)} *\z"), label) for label in labels))

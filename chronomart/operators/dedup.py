@@ -39,6 +39,13 @@ def distinct_by_entity(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return gathered.select(*keys, F.inline("_rows"))
 
 
+def ranking(order_by: Sequence[str]) -> Column:
+    """One value that compares as the columns ``order_by`` do, for ``min_by`` and ``max_by``."""
+    if not order_by:
+        raise ValueError("order_by is required, or the kept row would differ from run to run")
+    return F.struct(*order_by) if len(order_by) > 1 else F.col(order_by[0])
+
+
 def _one_per_key(
     rows: DataFrame,
     keys: Sequence[str],
@@ -46,12 +53,9 @@ def _one_per_key(
     choose: Callable[[Column, Column], Column],
     count_as: str | None = None,
 ) -> DataFrame:
-    if not order_by:
-        raise ValueError("order_by is required, or the kept row would differ from run to run")
-    order = F.struct(*order_by) if len(order_by) > 1 else F.col(order_by[0])
     others = [name for name in rows.columns if name not in keys]
     chosen = rows.groupBy(*keys).agg(
-        choose(F.struct(*others), order).alias("_row"), F.count("*").alias("_count")
+        choose(F.struct(*others), ranking(order_by)).alias("_row"), F.count("*").alias("_count")
     )
     columns = [F.col(name) if name in keys else F.col(f"_row.{name}") for name in rows.columns]
     return chosen.select(*columns, *([F.col("_count").alias(count_as)] if count_as else []))

@@ -63,6 +63,7 @@ def follow_ups(
     causes: DataFrame,
     effects: DataFrame,
     keys: Sequence[str],
+    cause_id: str,
     cause_time: str,
     effect_time: str,
     max_gap: timedelta,
@@ -74,12 +75,14 @@ def follow_ups(
     """
     caused, followed = F.col(cause_time), F.col(effect_time)
     slot = time_slot(followed, max_gap)
-    return (
-        causes.withColumn("_slot", time_slot(caused, max_gap))
-        .join(effects.withColumn("_slot", F.explode(F.array(slot - 1, slot))), [*keys, "_slot"])
-        .where((followed > caused) & (followed <= caused + F.lit(max_gap)))
-        .drop("_slot")
-    )
+    return lookup_join(
+        causes.withColumn("_slot", time_slot(caused, max_gap)),
+        effects.withColumn("_slot", F.explode(F.array(slot - 1, slot))),
+        [*keys, "_slot"],
+        spread_by=[cause_id],
+        how="inner",
+        condition=(followed > caused) & (followed <= caused + F.lit(max_gap)),
+    ).drop("_slot")
 
 
 def conversion_by_variant(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.json_text import is_json_object
-from chronomart.functions.text import normalized
+from chronomart.functions.text import matching_label
 from chronomart.functions.times import instant
 
 ACTIONS = ("login", "purchase", "run")
@@ -40,7 +40,7 @@ def parse_lines(logs: DataFrame) -> DataFrame:
         "msg",
         F.col("txn_id").alias("action_id"),
         F.col("uid").alias("user_id"),
-        normalized(message["ACT"]).alias("action"),
+        matching_label(message["ACT"], ACTIONS).alias("action"),
         _moment(message["TS"]).alias("occurred_at"),
         F.col("rcv_ts").alias("received_at"),
         F.when(message["QTY"].rlike(_WHOLE_NUMBER), message["QTY"].try_cast("bigint")).alias("quantity"),
@@ -51,7 +51,7 @@ def parse_lines(logs: DataFrame) -> DataFrame:
         F.when(F.col("is_malformed"), "malformed")
         .when(F.col("action_id").isNull(), "missing_id")
         .when(F.col("user_id").isNull(), "missing_user")
-        .when(F.col("action").isNull() | ~F.col("action").isin(*ACTIONS), "bad_action")
+        .when(F.col("action").isNull(), "bad_action")
         .when(F.col("occurred_at").isNull(), "bad_time")
     )
     # As the output of a generator, the reason is not inlined into later filters, each of which

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from chronomart.concurrency import run_together
 from chronomart.functions.comparison import is_among
-from chronomart.functions.numbers import sum_or_zero
 from chronomart.operators.calendar import occurring_periods
 from chronomart.operators.merge import union_all
 from chronomart.operators.skew import lookup_join
@@ -51,24 +50,18 @@ def erase_users(table: Table, requests: DataFrame) -> DataFrame:
     day = table.spec.partition_by
     deleted = requests.select("user_id", F.lit(True).alias("is_deleted")).distinct()
     stored = table.read()
-    is_deleted = F.col("is_deleted")
+    flagged = lookup_join(stored, deleted, ["user_id"], spread_by=stored.columns)
+    is_deleted = F.col("is_deleted").isNotNull()
     audit = materialize(
-        stored.groupBy(day, "user_id")
-        .count()
-        .join(deleted, "user_id", "left")
-        .groupBy(day)
-        .agg(
-            F.sum("count").alias("rows_before"),
-            sum_or_zero(F.when(is_deleted, F.col("count"))).alias("rows_erased"),
-            F.count(is_deleted).alias("users_erased"),
+        flagged.groupBy(day).agg(
+            F.count("*").alias("rows_before"),
+            F.count_if(is_deleted).alias("rows_erased"),
+            F.count_distinct(F.when(is_deleted, F.col("user_id"))).alias("users_erased"),
         ),
         "erasure-audit",
     )
     affected = occurring_periods(audit.where(F.col("rows_erased") > 0), day)
-    if affected:
-        rows = stored.where(is_among(F.col(day), affected))
-        kept = lookup_join(rows, deleted, ["user_id"], rows.columns, "left_anti")
-        table.replace_partitions(affected, kept)
+    table.replace_partitions(affected, flagged.where(is_among(F.col(day), affected) & ~is_deleted))
     remaining = table.read().groupBy(day).agg(F.count("*").alias("rows_after"))
     return (
         audit.join(remaining, day, "left")

@@ -32,14 +32,18 @@ class EntityTable(Table):
         name = f"{_SHARD_PREFIX}{self.shards}"
         super().__init__(folder, replace(spec, columns=f"{spec.columns}, {name} int", partition_by=name))
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[int]:
-        """Replace the shards of the entities in ``changes`` by ``combine`` of their stored rows.
-
-        Returns those shards.
-        """
-        touched = [shard for (shard,) in changes.select(self._shard).distinct().collect()]
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the shards of the entities in ``changes`` by ``combine`` of their stored rows."""
+        touched = self._shards_of(changes)
         self.replace_partitions(touched, combine(self.read_partitions(touched)))
-        return touched
+
+    def refresh(self, changes: DataFrame, whole_table: DataFrame) -> None:
+        """Replace the shards of the entities in ``changes`` by their part of ``whole_table``."""
+        touched = self._shards_of(changes)
+        self.replace_partitions(touched, whole_table.where(self._shard.isin(touched)))
+
+    def _shards_of(self, rows: DataFrame) -> list[int]:
+        return [shard for (shard,) in rows.select(self._shard).distinct().collect()]
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         return super()._typed(rows.withColumn(self.spec.partition_by, self._shard))

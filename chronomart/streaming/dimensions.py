@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronomart.functions.arrays import sorted_distinct
-from chronomart.operators.dedup import last_per_key
 from chronomart.operators.scd2 import scd2_merge_unordered, timelines
 from chronomart.plans.activity.model import activity
 from chronomart.plans.graph.box_scores import LINE_KEY
 from chronomart.plans.users.model import PROFILE, PROFILE_COLUMNS, latest_contacts
 from chronomart.sources.tables import TableSpec
 from chronomart.sources.warehouse import Warehouse
+from chronomart.streaming.changelog import Changelog
 from chronomart.streaming.job import StreamingJob
 
 CURRENT_CONTACTS = TableSpec(
@@ -33,11 +33,6 @@ STREAMED_USER_VERSIONS = TableSpec(
     spans array<struct<start_date: date, end_date: date>>""",
     entity=["user_id"],
 )
-CURRENT_LINES = TableSpec(
-    "current_lines",
-    "game_id bigint, player_id bigint, player_name string, pts float, loaded_at timestamp_ntz",
-    entity=["player_id"],
-)
 PLAYER_TOTALS = TableSpec(
     "player_totals",
     "player_id bigint, player_name string, number_of_games bigint, total_points double, max_points float",
@@ -114,33 +109,35 @@ class UserVersions(StreamingJob):
 
 
 class PlayerTotals(StreamingJob):
-    """Keeps the latest line per game and player, and from those one vertex per player.
+    """Keeps one vertex per player, over the latest line of each of the player's games.
 
-    A correction can lower a maximum, so the totals are recomputed from the lines of the touched
-    shards and not adjusted.
+    A correction can lower a maximum, so the shards of the players that a batch changes are totalled
+    anew. That reads the log, but neither shuffles nor rewrites its lines.
     """
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "player_totals", "game_details")
-        self.lines = warehouse.entities(CURRENT_LINES)
-        self.players = warehouse.entities(PLAYER_TOTALS, self.lines.shards)
+        columns = "game_id bigint, player_id bigint, loaded_at timestamp_ntz, player_name string, pts float"
+        self.log = Changelog(warehouse, "box_score_changes", columns, LINE_KEY, ["loaded_at"], F.max_by)
+        self.players = warehouse.entities(PLAYER_TOTALS)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        def combine(stored: DataFrame) -> DataFrame:
-            return last_per_key(stored.unionByName(batch.select(stored.columns)), LINE_KEY, ["loaded_at"])
-
-        touched = self.lines.merge(batch, combine)
+        changes = self.log.record(batch, batch_id)
+        games = F.col("games")
         totals = (
-            self.lines.read_partitions(touched)
+            self.log.signed_rows(batch_id)
+            .groupBy("player_id", "player_name", "pts")
+            .agg(F.sum("sign").alias("games"))
+            .where(games > 0)
             .groupBy("player_id")
             .agg(
                 F.max("player_name").alias("player_name"),
-                F.count("*").alias("number_of_games"),
-                F.sum("pts").alias("total_points"),
+                F.sum(games).alias("number_of_games"),
+                F.sum(games * F.col("pts").cast("double")).alias("total_points"),
                 F.max("pts").alias("max_points"),
             )
         )
-        self.players.replace_partitions(touched, totals)
+        self.players.refresh(changes, totals)
 
     def read(self) -> DataFrame:
         return self.players.read()

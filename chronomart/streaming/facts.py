@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from chronomart.functions.comparison import is_among
 from chronomart.functions.numbers import sum_or_zero
 from chronomart.functions.times import ONE_DAY, hour_start
+from chronomart.operators.calendar import occurring_periods
 from chronomart.operators.funnel import follow_ups
 from chronomart.plans.facts.events import event_date, is_type
 from chronomart.plans.logs import loads as logs
@@ -18,35 +18,18 @@ from chronomart.plans.logs.parsing import parse_lines
 from chronomart.sources.scratch import cached
 from chronomart.sources.tables import TableSpec
 from chronomart.sources.warehouse import Warehouse
-from chronomart.streaming.daily_facts import Days, merge_first_arrivals
+from chronomart.streaming.changelog import Changelog
 from chronomart.streaming.job import StreamingJob
 
 STREAMED_ACTIONS = TableSpec("streamed_action_facts", logs.ACTION_FACTS.columns, partition_by="occurred_on")
-STREAMED_QUARANTINE = replace(
-    logs.QUARANTINE,
-    name="streamed_log_quarantine",
-    columns=f"{logs.QUARANTINE.columns}, batch_id bigint",
-    partition_by="batch_id",
-)
-
-COUNTED_EVENTS = TableSpec(
-    "counted_events",
-    """event_id bigint, received_at timestamp_ntz, event_time timestamp_ntz, event_type string,
-    amount_cents bigint, event_date date""",
-    partition_by="event_date",
+STREAMED_QUARANTINE = TableSpec(
+    "streamed_log_quarantine", f"{logs.QUARANTINE.columns}, batch_id bigint", partition_by="batch_id"
 )
 HOURLY_METRICS = TableSpec(
     "hourly_metrics",
     "hour_start timestamp_ntz, event_type string, event_count bigint, amount_cents bigint, event_date date",
     partition_by="event_date",
 )
-
-NOTIFICATION_EVENTS = TableSpec(
-    "notification_events",
-    """event_id bigint, received_at timestamp_ntz, event_time timestamp_ntz, event_type string,
-    notification_id bigint, user_id bigint, campaign_id bigint, event_date date""",
-    partition_by="event_date",
-)
 NOTIFICATION_CLICKS = TableSpec(
     "notification_clicks",
     """sent_event_id bigint, click_event_id bigint, notification_id bigint, user_id bigint,
@@ -58,78 +41,81 @@ CLICK_WINDOW = timedelta(minutes=5)
 
 
 class ActionFacts(StreamingJob):
-    """Keeps one clean fact per shop action, and quarantines each batch's invalid lines."""
+    """Keeps one clean fact per shop action, by day, and quarantines each batch's invalid lines."""
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "action_facts", "raw_logs")
+        self.log = Changelog(warehouse, "action_changes", STREAMED_ACTIONS.columns, ["action_id"], logs.ARRIVAL_ORDER)
         self.facts = warehouse.table(STREAMED_ACTIONS)
         self.quarantine = warehouse.snapshots(STREAMED_QUARANTINE)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         with cached(parse_lines(batch)) as lines:
             self.quarantine.store(batch_id, logs.rejected_lines(lines))
-            merge_first_arrivals(self.facts, logs.valid_lines(lines), "action_id", logs.ARRIVAL_ORDER)
+            changes = self.log.record(logs.valid_lines(lines), batch_id)
+        days = occurring_periods(changes, "occurred_on")
+        self.facts.replace_partitions(days, self.log.counting_rows(batch_id, is_among(F.col("occurred_on"), days)))
 
     def read(self) -> DataFrame:
         return self.facts.read().select(*logs.FACT_COLUMNS)
 
 
 class HourlyMetrics(StreamingJob):
-    """Keeps each event's first delivery, and recounts the hours of the days that a batch touches."""
+    """Keeps events and amounts per hour and type, and recounts the days that a batch changes."""
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "hourly_metrics", "user_events")
-        self.events = warehouse.table(COUNTED_EVENTS)
+        self.log = _first_deliveries(warehouse, "counted_event_changes", "amount_cents bigint")
         self.metrics = warehouse.table(HOURLY_METRICS)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        merge_first_arrivals(self.events, batch.select("*", event_date()), "event_id", ["received_at"], self._recount)
-
-    def read(self) -> DataFrame:
-        return self.metrics.read().drop("event_date")
-
-    def _recount(self, days: Days, events: DataFrame) -> None:
+        days = occurring_periods(self.log.record(batch.select("*", event_date()), batch_id), "event_date")
+        sign = F.col("sign")
         hours = (
-            events.where(F.col("event_time").isNotNull())
+            self.log.signed_rows(batch_id)
+            .where(is_among(F.col("event_date"), days))
             .groupBy("event_date", hour_start(F.col("event_time")).alias("hour_start"), "event_type")
-            .agg(F.count("*").alias("event_count"), sum_or_zero("amount_cents").alias("amount_cents"))
+            .agg(F.sum(sign).alias("event_count"), sum_or_zero(sign * F.col("amount_cents")).alias("amount_cents"))
+            .where(F.col("event_count") > 0)
         )
         self.metrics.replace_partitions(days, hours)
 
+    def read(self) -> DataFrame:
+        return self.metrics.read().drop("event_date")
+
 
 class NotificationClicks(StreamingJob):
-    """Keeps each event's first delivery, and matches clicks anew around the days that a batch touches.
+    """Keeps the clicks that match a notification, under the day of that notification.
 
-    A match is stored under the day of its notification. Matching whole days again, rather than
-    adding matches, also withdraws those of a retry that an earlier delivery has since replaced.
+    The days around a batch's changes are matched anew. Unlike adding matches, that also withdraws
+    those of a retry which an earlier delivery has since displaced.
     """
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "notification_clicks", "user_events")
-        self.events = warehouse.table(NOTIFICATION_EVENTS)
+        columns = "notification_id bigint, user_id bigint, campaign_id bigint"
+        self.log = _first_deliveries(warehouse, "notification_event_changes", columns)
         self.matches = warehouse.table(NOTIFICATION_CLICKS)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        merge_first_arrivals(self.events, batch.select("*", event_date()), "event_id", ["received_at"], self._rematch)
+        days = set(occurring_periods(self.log.record(batch.select("*", event_date()), batch_id), "event_date"))
+        # A click just after midnight belongs to a notification of the day before.
+        sent_days = days | {day - ONE_DAY for day in days - {date.min}}
+        click_days = sent_days | {day + ONE_DAY for day in sent_days - {date.max}}
 
-    def read(self) -> DataFrame:
-        return self.matches.read().drop("event_date")
+        def events(event_type: str, on_days: set[date]) -> DataFrame:
+            return self.log.counting_rows(batch_id, is_type(event_type) & is_among(F.col("event_date"), on_days))
 
-    def _rematch(self, days: Days, events: DataFrame) -> None:
-        # A click just after midnight belongs to a notification of the day before.
-        dated = days - {None}
-        sent_days = dated | {day - ONE_DAY for day in dated - {date.min}}
-        needed_days = sent_days | {day + ONE_DAY for day in sent_days - {date.max}}
-        events = events.unionByName(self.events.read_partitions(needed_days - days))
-        sent = events.where(is_type("sent") & is_among(F.col("event_date"), sent_days)).withColumnsRenamed(
-            {"event_id": "sent_event_id", "event_time": "sent_at"}
-        )
-        clicks = events.where(is_type("click")).select(
+        sent = events("sent", sent_days).withColumnsRenamed({"event_id": "sent_event_id", "event_time": "sent_at"})
+        clicks = events("click", click_days).select(
             "notification_id", F.col("event_id").alias("click_event_id"), F.col("event_time").alias("clicked_at")
         )
-        matched = follow_ups(sent, clicks, ["notification_id"], "sent_at", "clicked_at", CLICK_WINDOW)
+        matched = follow_ups(sent, clicks, ["notification_id"], "sent_event_id", "sent_at", "clicked_at", CLICK_WINDOW)
         self.matches.replace_partitions(sent_days, matched)
 
+    def read(self) -> DataFrame:
+        return self.matches.read().drop("event_date")
+
 
 def stream_facts_from_logs(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, deliveries: int = 3
@@ -150,3 +136,9 @@ def stream_notification_clicks(
 ) -> DataFrame:
     """Stream the events and match each click to its notification, whichever of them arrives first."""
     return NotificationClicks(Warehouse(spark, warehouse_dir)).replay(source_dir, deliveries)
+
+
+def _first_deliveries(warehouse: Warehouse, name: str, more_columns: str) -> Changelog:
+    """The log of each event's first delivery. One without a time or a type can displace a retry too."""
+    columns = "event_id bigint, received_at timestamp_ntz, event_time timestamp_ntz, event_date date, event_type string"
+    return Changelog(warehouse, name, f"{columns}, {more_columns}", ["event_id"], ["received_at"])

@@ -13,6 +13,7 @@ from chronomart.catalog import equivalent_sql
 from chronomart.sources.inputs import SOURCE_SCHEMAS, read_source
 from chronomart.sources.warehouse import Warehouse
 from chronomart.streaming import dimensions, facts
+from chronomart.streaming.changelog import Changelog
 from tests.building import data_files
 from tests.comparison import assert_same_table, rows_of, run_sql
 
@@ -79,7 +80,7 @@ def test_an_event_that_moves_to_another_day_is_recounted_despite_a_failure_betwe
     untouched = data_files(f"{job.metrics.folder.path}/event_date=2024-01-03")
     earlier_delivery = batch((1, "login", first, first))
 
-    job.metrics.replace_partitions = then_fail(job.metrics.replace_partitions)
+    job.log.record = then_fail(job.log.record)
     with pytest.raises(RuntimeError, match="made to fail"):
         job.merge(earlier_delivery, 1)
     facts.HourlyMetrics(warehouse).merge(earlier_delivery, 1)
@@ -98,6 +99,17 @@ def test_a_match_across_midnight_is_found_and_can_be_withdrawn(warehouse, batch)
     assert job.read().isEmpty()
 
 
+def test_a_batch_adds_only_its_changes_to_the_log(warehouse, batch):
+    log = Changelog(warehouse, "changes", SOURCE_SCHEMAS["user_events"], ["event_id"], ["received_at"])
+    early, late = datetime(2024, 1, 1), datetime(2024, 1, 9)
+    log.record(batch((1, "kept", None, early), (2, "displaced", None, late)), 0)
+    files = data_files(log.table.folder.path)
+    repeats = [(1, "kept", None, early), (1, "retry", None, late)]
+    changes = log.record(batch(*repeats, (2, "earlier", None, early), (3, "new", None, late)), 1)
+    assert rows_of(changes.select("event_type", "sign")) == [("displaced", -1), ("earlier", 1), ("new", 1)]
+    assert files < data_files(log.table.folder.path)
+
+
 def test_a_replay_runs_in_several_batches_and_a_rerun_in_none(warehouse, awkward_dir):
     job, batches = dimensions.CurrentContacts(warehouse), {}
     job.merge = lambda rows, batch_id: batches.update({batch_id: rows.count()})

@@ -45,7 +45,7 @@ def test_funnel_depth_equals_a_search_of_all_chains(frame, shuffling_spark, even
 def test_follow_ups_are_all_pairs_near_in_time(frame, shuffling_spark, events):
     rows = frame("id int, user int, at timestamp_ntz, step int", events, shuffling_spark)
     effects = rows.where("step = 1").selectExpr("user", "id AS effect", "at AS then")
-    found = follow_ups(rows.where("step = 0"), effects, ["user"], "at", "then", GAP)
+    found = follow_ups(rows.where("step = 0"), effects, ["user"], "id", "at", "then", GAP)
     expected = [(event[0], other[0]) for event in events if event[3] == 0 for other in successors(event, events)]
     assert rows_of(found.select("id", "effect")) == expected
 
