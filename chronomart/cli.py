@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chronomart.catalog import Job, all_jobs
+from chronomart.discovery import Job, all_jobs
 from chronomart.errors import LoadError
 from chronomart.session import local_session
 from chronomart.sources.views import register_views

@@ -37,26 +37,24 @@ def connected_components(nodes: DataFrame, node: str, links: DataFrame, *summari
     merges = []
     links = _store_links(links)
     while not links.isEmpty():
-        both_ways = links.select(F.inline(F.array(F.struct("a", "b"), _link("b", "a"))))
+        both_ways = links.union(links.select("b", "a"))
         merged = materialize(_choose_leaders(both_ways, seed=len(merges)), "leaders")
         merges.append(merged)
         hubs = HotKeys(both_ways, ["a"])
-        links = _store_links(_relabel(_relabel(links, "a", merged, "b", hubs), "b", merged, "a", hubs))
+        links = _relabel(links.withColumn("_original", F.col("a")), "a", merged, spread_by="b", hot=hubs)
+        links = _store_links(_relabel(links, "b", merged, spread_by="_original", hot=hubs))
 
     labelled = nodes.withColumn("_label", F.col(node))
     if merges:
+        # Going back from the last pass keeps every join but the final ones small.
         leaders = merges.pop()
         for earlier in reversed(merges):
-            leaders = _relabel(earlier, "leader", leaders, "node")
-        labelled = materialize(_relabel(labelled, "_label", leaders, node), "components")
+            leaders = _relabel(earlier, "leader", leaders, spread_by="node")
+        labelled = materialize(_relabel(labelled, "_label", leaders, spread_by=node), "components")
     components = labelled.groupBy("_label").agg(F.min(node).alias("component_id"), *summaries)
     return lookup_join(labelled.select(node, "_label"), components, ["_label"], [node]).drop("_label")
 
 
-def _link(a: str, b: str) -> Column:
-    return F.struct(F.col(a).alias("a"), F.col(b).alias("b"))
-
-
 def _store_links(links: DataFrame) -> DataFrame:
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return materialize(ordered.where(F.col("a") != F.col("b")).distinct(), "links")
@@ -77,27 +75,31 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     Rebalancing bounds a task's share by splitting a hub's links; any split gives a right answer.
     """
 
+    # A nested function travels with the task, so executors need not have this package.
     def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
+        held = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
         if not held:
             return
-        ids, ends = np.unique(np.hstack(held), return_inverse=True)
-        ends = ends.reshape(2, -1)
-        ranks = ids.view(np.uint64) + np.uint64(seed)
-        for _ in range(3):
-            ranks = (ranks ^ (ranks >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
+        ends, end_ranks = np.split(np.hstack(held), 2)
+        # Number the nodes in order of rank, so that the smallest number in a tree is its leader.
+        nodes, first_seen, numbers = np.unique(ends, return_index=True, return_inverse=True)
+        ranks = end_ranks.ravel()[first_seen]
         by_rank = np.argsort(ranks)
-        ends = np.argsort(by_rank)[ends]
-        roots = np.arange(len(ids))
-        while ends.size:
-            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        nodes, ranks, open_links = nodes[by_rank], ranks[by_rank], np.argsort(by_rank)[numbers.reshape(2, -1)]
+        # Hang each tree under its smallest neighbour and flatten it, until no link joins two trees.
+        roots = np.arange(len(nodes))
+        while open_links.size:
+            np.minimum.at(roots, open_links.max(axis=0), open_links.min(axis=0))
             while (roots != roots[roots]).any():
                 roots = roots[roots]
-            ends = roots[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        leaders = by_rank[roots]
-        preference = (ranks[leaders] >> np.uint64(1)).view(np.int64)
-        yield pa.record_batch({"node": ids[by_rank], "leader": ids[leaders], "rank": preference})
-
-    proposals = links.hint("rebalance", "a").mapInArrow(join_up, "node bigint, leader bigint, rank bigint")
-    return proposals.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))
+            open_links = roots[open_links]
+            open_links = open_links[:, open_links[0] != open_links[1]]
+        yield pa.record_batch({"node": nodes, "leader": nodes[roots], "rank": ranks[roots]})
+
+    return (
+        links.hint("rebalance", "a")
+        .select("a", "b", *(F.xxhash64(end, F.lit(seed)).alias(f"{end}_rank") for end in "ab"))
+        .mapInArrow(join_up, "node bigint, leader bigint, rank bigint")
+        .groupBy("node")
+        .agg(F.min_by("leader", "rank").alias("leader"))
+    )

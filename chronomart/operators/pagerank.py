@@ -1,14 +1,22 @@
-"""PageRank of members in the graph whose edge weights are their numbers of shared groups."""
+"""PageRank of members in the graph whose edge weights are their numbers of shared groups.
+
+That graph is never built. Each group is a *pot*: a member pays an equal share of its score into each
+of its pots and takes out what they hold in all, so a step is linear in the memberships. What a member
+would thereby take from itself is cancelled by a private pot, from which it takes a negative amount.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.operators.skew import HotKeys, lookup_join
 from chronomart.sources.scratch import materialize
 
-ITERATIONS_PER_CHECKPOINT = 3
+# The scores are written down after this many steps, which bounds both the plan and any recomputation.
+STEPS_PER_WRITE = 4
+
+_POT = ("_pot", "_is_private")
 
 
 def pagerank(
@@ -16,50 +24,53 @@ def pagerank(
 ) -> DataFrame:
     """Each member's ``score`` after ``iterations`` steps from equal scores. The scores sum to 1.
 
-    ``memberships`` has one row per member and group. Members pass their score to their neighbours
-    in proportion to shared groups, and those without neighbours spread it over everyone.
-
-    The weighted graph is never built. Each member pays an equal share into every one of its groups
-    and collects those groups' totals, so a step is linear in the memberships. What a member would
-    collect from itself is cancelled by a private pot, from which it takes a negative amount.
+    ``memberships`` has one row per member and group, both of one type. Members pass their score to
+    their neighbours in proportion to shared groups, and those without any spread it over everyone.
     """
     memberships = materialize(memberships.select(member, group), "memberships")
-    hot_members, hot_groups = HotKeys(memberships, [member]), HotKeys(memberships, [group])
-    sizes = memberships.groupBy(group).agg((F.count("*") - 1).alias("_others"))
-    members = materialize(
-        lookup_join(memberships, sizes, [group], [member], "inner", hot=hot_groups)
-        .groupBy(member)
-        .agg(F.sum("_others").alias("_strength"), F.count("*").alias("_groups")),
-        "strengths",
-    )
+    members = materialize(_strengths(memberships, member, group), "strengths")
     is_isolated = F.col("_strength") == 0
-    count, isolated = members.agg(F.count("*"), F.count_if(is_isolated)).first()
+    everyone, isolated = members.agg(F.greatest(F.count("*"), F.lit(1)), F.count_if(is_isolated)).first()
     linked = members.where(~is_isolated)
+    flows = materialize(_flows(memberships, linked, member, group), "flows")
+    hot_members, hot_pots = HotKeys(flows, [member]), HotKeys(flows, _POT)
 
-    own = F.lit(True).alias("_is_private")
-    shared = lookup_join(memberships, linked, [member], [group], "inner", hot=hot_members).select(
-        member, F.col(group).alias("_pot"), F.lit(False).alias("_is_private"), "_strength", F.lit(1).alias("_take")
-    )
-    private = linked.select(member, F.col(member).alias("_pot"), own, "_strength", (-F.col("_groups")).alias("_take"))
-    flows = materialize(shared.unionByName(private), "flows")
-    pot = ["_pot", "_is_private"]
-    hot_pots = HotKeys(flows, pot)
-
-    # Members without neighbours all hold the same score: what everyone gets before collecting.
-    base = 1 / max(count, 1)
+    # What everyone gets apart from the pots. It is also the whole score of each isolated member.
+    base = 1 / everyone
     scores = linked.select(member, F.lit(base).alias("score"))
-    for iteration in range(1, iterations + 1):
-        base = (1 - damping + damping * isolated * base) / max(count, 1)
-        totals = (
-            lookup_join(flows, scores, [member], pot, "inner", hot=hot_members)
-            .groupBy(*pot)
-            .agg(F.sum(F.col("score") / F.col("_strength")).alias("_total"))
+    for step in range(1, iterations + 1):
+        base = (1 - damping + damping * isolated * base) / everyone
+        pots = (
+            lookup_join(flows, scores, [member], _POT, "inner", hot=hot_members)
+            .groupBy(*_POT)
+            .agg(F.sum(F.col("score") / F.col("_strength")).alias("_held"))
         )
         scores = (
-            lookup_join(flows, totals, pot, [member], "inner", hot=hot_pots)
+            lookup_join(flows, pots, _POT, [member], "inner", hot=hot_pots)
             .groupBy(member)
-            .agg((base + damping * F.sum(F.col("_total") * F.col("_take"))).alias("score"))
+            .agg((base + damping * F.sum(F.col("_held") * F.col("_take"))).alias("score"))
         )
-        if iteration % ITERATIONS_PER_CHECKPOINT == 0:
+        if step % STEPS_PER_WRITE == 0:
             scores = materialize(scores, "scores")
     return scores.unionByName(members.where(is_isolated).select(member, F.lit(base).alias("score")))
+
+
+def _strengths(memberships: DataFrame, member: str, group: str) -> DataFrame:
+    """Per member, the sum of its edge weights and its number of groups."""
+    others = memberships.groupBy(group).agg((F.count("*") - 1).alias("_others"))
+    return (
+        lookup_join(memberships, others, [group], [member], "inner")
+        .groupBy(member)
+        .agg(F.sum("_others").alias("_strength"), F.count("*").alias("_groups"))
+    )
+
+
+def _flows(memberships: DataFrame, members: DataFrame, member: str, group: str) -> DataFrame:
+    """One row per member and pot, with the multiple of the pot's content that the member takes."""
+
+    def flow(rows: DataFrame, pot: str, take: Column) -> DataFrame:
+        is_private = F.lit(pot == member).alias("_is_private")
+        return rows.select(member, "_strength", F.col(pot).alias("_pot"), is_private, take.alias("_take"))
+
+    shared = lookup_join(memberships, members, [member], [group], "inner")
+    return flow(shared, group, F.lit(1)).unionByName(flow(members, member, -F.col("_groups")))

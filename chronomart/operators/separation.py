@@ -2,47 +2,62 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.operators.skew import HotKeys, lookup_join
-from chronomart.sources.scratch import fresh_folder
+from chronomart.sources.scratch import fresh_folder, materialize
+
+# The memberships are cut down to the open members whenever these have become this many times fewer.
+SHRINK_FACTOR = 4
 
 
 def separation(memberships: DataFrame, member: str, group: str, sources: DataFrame) -> DataFrame:
     """Per member, its ``hops`` from the nearest of ``sources`` and the ``via`` member before it.
 
     ``via`` is the smallest linked member one hop nearer. Both are null without a chain.
+    ``memberships`` should be a stored table with one row per member and group, and ``sources`` must
+    be distinct members of it.
 
     A breadth-first search without a depth limit. Each hop goes from members to their groups and on
-    to those groups' members, so a large group costs its size and not its pairs. ``memberships`` is
-    read on every hop and should be a stored table with one row per member and group. Each hop is
-    written once, as a partition of one table, which keeps plans flat however deep the search goes.
+    to those groups' members, so a large group costs its size and not its pairs. Each hop is written
+    once, which keeps plans flat, and the late hops of a long chain read only what is left to search.
     """
-    spark = memberships.sparkSession
     hot_members, hot_groups = HotKeys(memberships, [member]), HotKeys(memberships, [group])
-    folder = fresh_folder(spark, "separation")
+    members = memberships.select(member).distinct()
     found = sources.select(member, F.lit(None).cast(sources.schema[member].dataType).alias("via"))
-    reached_schema = found.withColumn("hops", F.lit(0)).schema
-    hops = 0
-    while True:
+    folder = fresh_folder(memberships.sparkSession, "separation")
+    reader = memberships.sparkSession.read.schema(found.withColumn("hops", F.lit(0)).schema).option("basePath", folder)
+
+    def reached_in(*hop_counts: int) -> DataFrame:
+        return reader.parquet(*(f"{folder}/hops={hops}" for hops in hop_counts if hops >= 0))
+
+    unreached = searchable = members.count()
+    for hops in count():
         found.write.parquet(f"{folder}/hops={hops}")
-        reached = spark.read.schema(reached_schema).parquet(folder)
-        frontier = reached.where(F.col("hops") == hops).select(member)
-        if frontier.isEmpty():
+        frontier = reached_in(hops).select(member)
+        newly_reached = frontier.count()
+        if newly_reached in (0, unreached):
             break
+        if unreached * SHRINK_FACTOR <= searchable:
+            settled = reached_in(*range(hops)).select(member)
+            still_open = lookup_join(memberships, settled, [member], [group], "left_anti", hot=hot_members)
+            memberships, searchable = materialize(still_open, "open-memberships"), unreached
+        unreached -= newly_reached
         entered = (
             lookup_join(memberships, frontier, [member], [group], "left_semi", hot=hot_members)
             .groupBy(group)
             .agg(F.min(member).alias("via"))
         )
+        # Links go both ways, so a neighbour that is not new was reached in the last two hops.
         found = (
             lookup_join(memberships, entered, [group], [member], "inner", hot=hot_groups)
             .groupBy(member)
             .agg(F.min("via").alias("via"))
-            .join(reached.select(member, "hops"), member, "left")
+            .join(reached_in(hops - 1, hops).drop("via"), member, "left")
             .where(F.col("hops").isNull())
             .drop("hops")
         )
-        hops += 1
-    return memberships.select(member).distinct().join(reached, member, "left").select(member, "hops", "via")
+    return members.join(reader.parquet(folder), member, "left").select(member, "hops", "via")

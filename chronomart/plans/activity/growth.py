@@ -45,9 +45,8 @@ def approx_active_users(spark: SparkSession, source_dir: str, warehouse_dir: str
 
     There is an estimate per day, week and month, for each device and for ``all`` of them.
     """
-    active = activity(read_source(spark, source_dir, "user_events")).fillna("unknown", "device")
     sketches = Warehouse(spark, warehouse_dir).table(ACTIVE_USER_SKETCHES)
-    sketches.rebuild(distinct_sketches(active, ["activity_date", "device"], "user_id"))
+    sketches.rebuild(daily_sketches(read_source(spark, source_dir, "user_events")))
     day = F.col("activity_date")
     periods = {"day": day, "week": F.trunc(day, "week"), "month": F.trunc(day, "month")}
     cells = (
@@ -57,3 +56,8 @@ def approx_active_users(spark: SparkSession, source_dir: str, warehouse_dir: str
         .withColumn("device", F.explode(F.array("device", F.lit("all"))))
     )
     return estimate_distinct(cells, ["grain", "period_start", "device"]).withColumnRenamed("estimate", "approx_users")
+
+
+def daily_sketches(events: DataFrame) -> DataFrame:
+    """A sketch of the active users per day and device, from a table or a stream of events."""
+    return distinct_sketches(activity(events).fillna("unknown", "device"), ["activity_date", "device"], "user_id")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +22,14 @@ PAIR_KEY = ("subject_id", "object_id", "edge_type")
 # a sum of 0 from a sum of nothing.
 MEASURES = ("num_games", "subject_points", "subject_scored", "object_points", "object_scored")
 
+# How a moment is written in the name of a partition; such names sort by time.
+STAMP_FORMAT = "%Y-%m-%dT%H%M%S_%f"
+
 PAIR_TOTALS = TableSpec(
     "pair_totals",
     """subject_id bigint, object_id bigint, edge_type string, num_games bigint,
     subject_points double, subject_scored bigint, object_points double, object_scored bigint,
-    merge_action string, loaded_before date""",
+    merge_action string, loaded_before string""",
     partition_by="loaded_before",
     key=PAIR_KEY,
     labels={"edge_type": MEETS.edge_types},
@@ -41,23 +44,22 @@ def graph_pair_edges_merge(
 ) -> DataFrame:
     """Merge new, late and corrected box-score lines into the stored player-to-player edges.
 
-    Each generation of the table is stamped with the first day of loads that it does not cover, so
-    no load is merged twice. Run it once a day's loads are complete. A new table starts from the
-    lines loaded before ``start_before``.
+    Each generation of the table is stamped with the moment up to which it covers the loads, so no
+    load is merged twice. A new table starts from the lines loaded before ``start_before``.
     """
     details = read_source(spark, source_dir, "game_details")
     totals = Warehouse(spark, warehouse_dir).snapshots(PAIR_TOTALS)
     if totals.is_new():
         lines = latest_lines(details.where(F.col("loaded_at") < instant(start_before)), *PAIRING_COLUMNS)
         first = _signed_totals(lines.withColumn("sign", F.lit(1)), details)
-        totals.store(start_before, first.withColumn("merge_action", F.lit("inserted")))
-    covered = totals.latest_period()
-    (available,) = details.agg(F.max("loaded_at").cast("date") + 1).first()
-    if available and available > covered:
-        changes = _signed_totals(_revised_lines(details, covered), details)
-        totals.store(available, _apply(totals.snapshot(covered), changes))
-        covered = available
-    return totals.snapshot(covered).select(
+        totals.store(start_before.strftime(STAMP_FORMAT), first.withColumn("merge_action", F.lit("inserted")))
+    stored = totals.latest_period()
+    uncovered_from = datetime.strptime(stored, STAMP_FORMAT)
+    (last_load,) = details.agg(F.max("loaded_at")).first()
+    if last_load and last_load >= uncovered_from:
+        changes = _signed_totals(_revised_lines(details, uncovered_from), details)
+        totals.store((last_load + datetime.resolution).strftime(STAMP_FORMAT), _apply(totals.snapshot(stored), changes))
+    return totals.snapshot(totals.latest_period()).select(
         F.col("subject_id").cast("string").alias("subject_identifier"),
         F.col("object_id").cast("string").alias("object_identifier"),
         "edge_type",
@@ -66,7 +68,7 @@ def graph_pair_edges_merge(
     )
 
 
-def _revised_lines(details: DataFrame, since: date) -> DataFrame:
+def _revised_lines(details: DataFrame, since: datetime) -> DataFrame:
     """The games with a line loaded ``since``: as they were (sign -1) and as they are (sign 1)."""
     is_new = F.col("loaded_at") >= instant(since)
     games = details.where(is_new).select("game_id").distinct()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.functions.times import instant
+from chronomart.operators.quality import key_violations, require_none
 from chronomart.plans.players import model
 from chronomart.plans.players.model import FIRST_SEASON, LAST_SEASON, PLAYERS
 from chronomart.sources.inputs import read_source
@@ -45,10 +46,11 @@ def players_cumulative_backfill(
     warehouse_dir: str | None = None,
     first_season: int = FIRST_SEASON,
     last_season: int = LAST_SEASON,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Drop the players table and rebuild all its snapshots in one pass over the source."""
+    """Drop the players table and rebuild all its snapshots at once, rather than one after another."""
     seasons = read_source(spark, source_dir, "player_seasons")
-    players = Warehouse(spark, warehouse_dir).snapshots(PLAYERS)
+    players = Warehouse(spark, warehouse_dir).snapshots(PLAYERS, buckets)
     players.rebuild(model.snapshots_as_backfilled(seasons, first_season, last_season))
     return players.read()
 
@@ -59,6 +61,7 @@ def players_cumulative_replay(
     warehouse_dir: str | None = None,
     last_season: int = LAST_SEASON,
     seasons_per_run: int = 15,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Load the players table season after season, from the source's first, and return all of it.
 
@@ -66,15 +69,15 @@ def players_cumulative_replay(
     what that one stored, so the job resumes in the same way after a failure.
     """
     seasons = read_source(spark, source_dir, "player_seasons")
-    # Every row is carried forward, so one check of the last snapshot finds a bad key in any.
-    players = Warehouse(spark, warehouse_dir).snapshots(replace(PLAYERS, key=(), labels={}))
+    # Sound entries give sound snapshots, so one check of the entries replaces one per season.
+    players = Warehouse(spark, warehouse_dir).snapshots(replace(PLAYERS, key=(), labels={}), buckets)
     (first_season,) = seasons.agg(F.min("season")).first()
     if first_season is not None:
         # Laid out by season once, so that no step reads the rows of another.
         entries = materialize(model.season_entries(seasons), "season-entries", "current_season")
+        require_none(key_violations(entries, PLAYERS.key), "the source has conflicting rows for a season")
         while replay(players, entries, first_season, last_season, seasons_per_run):
             pass
-        PLAYERS.check(players.read_partitions([last_season]))
     return players.read().drop("is_active")
 
 
@@ -86,7 +89,8 @@ def replay(players: SnapshotTable, entries: DataFrame, first: int, last: int, at
     due = [season for season in range(first, last + 1) if not players.is_stored(season)][:at_most]
     for season in due:
         previous = players.read_partitions([]) if season == first else players.snapshot(season - 1)
-        players.store(season, model.next_snapshot(previous, entries.where(F.col("current_season") == season)))
+        arrivals = players.align(entries.where(F.col("current_season") == season))
+        players.store(season, model.next_snapshot(previous, arrivals))
     return due
 
 

@@ -23,6 +23,10 @@ class SnapshotTable(Table):
     half-written predecessor and a stopped run knows where to resume.
     """
 
+    def read(self) -> DataFrame:
+        """The rows of all stored periods."""
+        return self.read_partitions(set(filter(self.is_stored, self.partitions())))
+
     def is_stored(self, period: Period) -> bool:
         return self._partition(period).is_complete()
 

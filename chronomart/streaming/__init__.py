@@ -1,12 +1,13 @@
 """Structured Streaming jobs that keep stored tables current.
 
-No row is dropped for being late, so there are no watermarks, and the state lies in tables and not in
-the executors' memory. It is kept in one of two ways:
+No row is dropped for being late, so there are no watermarks and state never expires. Where it is
+kept depends on its size:
 
-* State of the size of a dimension is merged in place, by a rule for which neither order nor
-  repetition matters.
+* State that the calendar bounds is a streaming aggregation, in Spark's state store.
+* State of the size of a dimension is a table that is merged in place, by a rule for which neither
+  order nor repetition matters.
 * State of the size of the facts is a changelog, to which a batch only adds. The published tables are
   recomputed from it, for just the days or entities that the batch changed.
 
-Either way, a batch that is replayed after a failure gives the same tables.
+In every case, a batch that is replayed after a failure gives the same tables.
 """

@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from chronomart.sources.inputs import SOURCE_SCHEMAS, read_source
 from chronomart.sources.warehouse import Warehouse
@@ -24,10 +25,15 @@ ARRIVAL_COLUMNS = {
 
 MAX_BATCH_BYTES = 256 * 2**30
 
+# By default Spark passes over a file that is a week older than the newest it has seen.
+MAX_FILE_AGE = "36500d"
+
 
 class StreamingJob(ABC):
     """Keeps tables of a warehouse current from deliveries of one source table."""
 
+    output_mode = "append"
+
     def __init__(self, warehouse: Warehouse, name: str, source: str):
         self.spark = warehouse.spark
         self.source = source
@@ -35,6 +41,10 @@ class StreamingJob(ABC):
         self.checkpoint = warehouse.folder / f"_streams/{name}/checkpoint"
         self.inbox.create()
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """What the streaming query itself computes before :meth:`merge`; by default nothing."""
+        return stream
+
     @abstractmethod
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch into the stored tables. Merging it again must change nothing."""
@@ -49,17 +59,25 @@ class StreamingJob(ABC):
         if not delivery.is_complete():
             rows.write.parquet(delivery.path, mode="overwrite")
 
-    def catch_up(self, max_batch_bytes: int = MAX_BATCH_BYTES) -> None:
-        """Start the stream from its checkpoint, merge all new files in batches, and stop it."""
-        query = (
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        """Start the stream from its checkpoint, with a trigger such as ``processingTime="1 hour"``."""
+        stream = (
             self.spark.readStream.schema(SOURCE_SCHEMAS[self.source])
-            .options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
+            .options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge=MAX_FILE_AGE)
             .parquet(self.inbox.path)
-            .writeStream.foreachBatch(self.merge)
+        )
+        return (
+            self.transform(stream)
+            .writeStream.outputMode(self.output_mode)
+            .foreachBatch(self.merge)
             .option("checkpointLocation", self.checkpoint.path)
-            .trigger(availableNow=True)
+            .trigger(**trigger)
             .start()
         )
+
+    def catch_up(self) -> None:
+        """Merge all files that are new in the inbox, in batches, and stop."""
+        query = self.start(availableNow=True)
         try:
             query.awaitTermination()
         finally:

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from chronomart.catalog import equivalent_sql
+from chronomart.discovery import equivalent_sql
 from chronomart.errors import ConstraintViolation, MissingSnapshot
 from chronomart.operators.quality import table_diff
 from chronomart.plans.activity.loads import users_cumulative_activity, users_cumulative_prune

@@ -14,6 +14,7 @@ from chronomart.plans.activity.growth import approx_active_users
 from chronomart.plans.actors.network import approx_actor_reach
 from chronomart.plans.facts.lateness import approx_arrival_delay_quantiles
 from chronomart.plans.players.forecast import player_points_forecast
+from chronomart.streaming.sketches import stream_approx_daily_users
 from tests.comparison import rows_of, run_sql
 
 ACTIVE = """
@@ -41,6 +42,11 @@ def test_active_user_estimates_are_within_five_percent(spark, source_dir):
     assert estimates == pytest.approx({row[:3]: row[3] for row in counts}, rel=0.05, abs=2)
 
 
+def test_streamed_daily_user_estimates_are_within_five_percent(spark, source_dir):
+    counts = dict(exact(f"SELECT day, count(DISTINCT user_id) FROM ({ACTIVE}) GROUP BY day", source_dir))
+    assert dict(stream_approx_daily_users(spark, source_dir).collect()) == pytest.approx(counts, rel=0.05, abs=2)
+
+
 def test_costar_estimates_are_within_five_percent(spark, source_dir):
     counts = exact(
         """SELECT a.actorid, count(DISTINCT filmid), count(DISTINCT b.actorid) - 1

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from chronomart.catalog import equivalent_sql
+from chronomart.discovery import equivalent_sql
 from chronomart.sources.inputs import SOURCE_SCHEMAS, read_source
 from chronomart.sources.warehouse import Warehouse
 from chronomart.streaming import dimensions, facts

@@ -115,6 +115,12 @@ def test_without_links_every_node_is_its_own_component(frame):
     assert rows_of(found) == [(1, 1), (2, 2)]
 
 
+def test_separation_follows_a_chain_out_of_a_crowd(frame):
+    casts = {0: range(-60, 1), **{link + 1: [link, link + 1] for link in range(5)}}
+    found = separation(frame(MEMBERSHIP, memberships(casts)), "member", "grp", frame("member bigint", [(-60,)]))
+    assert rows_of(found.where("member >= 0")) == [(0, 1, -60), *((n, n + 1, n - 1) for n in range(1, 6))]
+
+
 def test_separation_takes_the_shortest_chain_and_the_smallest_link(frame):
     casts = {1: [5, 4, 3], 2: [4, 8], 3: [3, 8], 4: [8, 9], 5: [9, 1], 6: [1, 8], 7: [20, 21]}
     found = separation(frame(MEMBERSHIP, memberships(casts)), "member", "grp", frame("member bigint", [(5,)]))

@@ -3,8 +3,8 @@ from __future__ import annotations
 from datetime import date
 from pathlib import Path
 
-from chronomart.catalog import all_jobs
 from chronomart.cli import build_parser, main
+from chronomart.discovery import all_jobs
 from tests.comparison import rows_of
 
 

@@ -11,7 +11,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from chronomart.catalog import all_jobs, equivalent_sql, stores_tables
+from chronomart.discovery import all_jobs, equivalent_sql, stores_tables
 from chronomart.sources.inputs import SOURCE_SCHEMAS
 from tests.building import stored_tables
 from tests.comparison import assert_same_table, run_sql

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from chronomart.catalog import all_jobs, stores_tables
+from chronomart.discovery import all_jobs, stores_tables
 from chronomart.plans.players import model
 from chronomart.sources.inputs import read_source
 from chronomart.sources.warehouse import Warehouse
