@@ -16,11 +16,6 @@ def last_element(items: Column | str) -> Column:
     return F.try_element_at(items, F.lit(-1))
 
 
-def appended(items: Column, more: Column) -> Column:
-    """``items`` followed by ``more``, where a null array counts as an empty one."""
-    return F.coalesce(F.concat(items, more), items, more)
-
-
 def sorted_distinct(value: Column | str) -> Column:
     """Aggregate: the distinct non-null values, ascending."""
     return F.sort_array(F.collect_set(value))

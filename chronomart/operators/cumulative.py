@@ -17,7 +17,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronomart.functions.arrays import appended, first_element, last_element
+from chronomart.functions.arrays import first_element, last_element
 from chronomart.functions.numbers import guarded_ratio
 from chronomart.operators.calendar import Period, periods_between
 
@@ -56,27 +56,22 @@ def advance(previous: DataFrame, entries: DataFrame, shape: Cumulation) -> DataF
 
     Entities without an entry are carried forward, and an empty ``previous`` starts the table.
     """
-    old, new = previous.alias("old"), entries.alias("new")
 
-    def both(name: str) -> tuple[Column, Column]:
-        return F.col(f"old.{name}"), F.col(f"new.{name}")
+    def combined(name: str, both: str) -> str:
+        return f"coalesce({both}, old.{name}, new.{name}) AS {name}"
 
-    def newest(name: str) -> Column:
-        before, now = both(name)
-        return F.coalesce(now, before).alias(name)
-
-    def summed(name: str) -> Column:
-        before, now = both(name)
-        return F.coalesce(before + now, before, now).alias(name)
-
-    period_before, period_now = both(shape.period)
-    return old.join(new, list(shape.keys), "full").select(
-        *shape.keys,
-        *map(newest, shape.attributes),
-        *map(summed, shape.totals),
-        appended(*both(shape.history)).alias(shape.history),
-        F.coalesce(period_now, period_before + 1).alias(shape.period),
-        period_now.isNotNull().alias("is_active"),
+    history, period = shape.history, shape.period
+    return (
+        previous.alias("old")
+        .join(entries.alias("new"), list(shape.keys), "full")
+        .selectExpr(
+            *shape.keys,
+            *(f"coalesce(new.{name}, old.{name}) AS {name}" for name in shape.attributes),
+            *(combined(name, f"old.{name} + new.{name}") for name in shape.totals),
+            combined(history, f"concat(old.{history}, new.{history})"),
+            f"coalesce(new.{period}, old.{period} + 1) AS {period}",
+            f"new.{period} IS NOT NULL AS is_active",
+        )
     )
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SETTINGS_LOCK = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -49,8 +53,20 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once for several actions. Lineage is kept, so lost blocks are recomputed."""
+    """Compute ``rows`` once for several actions. Lineage is kept, so lost blocks are recomputed.
+
+    By default a cached result keeps every shuffle partition, so that a small table would be written
+    as that many tiny files. Spark reads the setting that allows merging them only when it caches.
+    """
+    settings = rows.sparkSession.conf
+    with _SETTINGS_LOCK:
+        before = settings.get(_MERGE_CACHED_PARTITIONS)
+        settings.set(_MERGE_CACHED_PARTITIONS, "true")
+        try:
+            rows.persist()
+        finally:
+            settings.set(_MERGE_CACHED_PARTITIONS, before)
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

@@ -152,7 +152,7 @@ class Table:
         reader = self.spark.read.schema(self.schema)
         if folders:
             reader = reader.option("basePath", self.folder.path)
-        return reader.parquet(*(folder.path for folder in folders)).select(*self.schema.names)
+        return reader.parquet(*(folder.path for folder in folders)).selectExpr(*self.schema.names)
 
     def _existing(self, values: Collection[PartitionValue]) -> list[Folder]:
         return [self._partition(value) for value in self.partitions() if value in values]

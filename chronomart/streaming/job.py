@@ -7,7 +7,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -41,9 +41,13 @@ class StreamingJob(ABC):
         self.checkpoint = warehouse.folder / f"_streams/{name}/checkpoint"
         self.inbox.create()
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """What the streaming query itself computes before :meth:`merge`; by default nothing."""
-        return stream
+    def stream(self, session: SparkSession) -> DataFrame:
+        """The stream whose batches :meth:`merge` gets; by default the rows of the inbox."""
+        return (
+            session.readStream.schema(SOURCE_SCHEMAS[self.source])
+            .options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge=MAX_FILE_AGE)
+            .parquet(self.inbox.path)
+        )
 
     @abstractmethod
     def merge(self, batch: DataFrame, batch_id: int) -> None:
@@ -61,13 +65,8 @@ class StreamingJob(ABC):
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the stream from its checkpoint, with a trigger such as ``processingTime="1 hour"``."""
-        stream = (
-            self.spark.readStream.schema(SOURCE_SCHEMAS[self.source])
-            .options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge=MAX_FILE_AGE)
-            .parquet(self.inbox.path)
-        )
         return (
-            self.transform(stream)
+            self.stream(self.spark)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.merge)
             .option("checkpointLocation", self.checkpoint.path)

@@ -11,6 +11,8 @@ from chronomart.plans.activity.growth import ACTIVE_USER_SKETCHES, daily_sketche
 from chronomart.sources.warehouse import Warehouse
 from chronomart.streaming.job import StreamingJob
 
+STATE_PARTITIONS = 8
+
 STREAMED_SKETCHES = replace(ACTIVE_USER_SKETCHES, name="streamed_active_user_sketches")
 
 
@@ -27,8 +29,11 @@ class ActiveUserSketches(StreamingJob):
         super().__init__(warehouse, "active_user_sketches", "user_events")
         self.sketches = warehouse.table(STREAMED_SKETCHES)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return daily_sketches(stream)
+    def stream(self, session: SparkSession) -> DataFrame:
+        # Spark keeps a state store per shuffle partition, and this little state needs only a few.
+        own_session = session.newSession()
+        own_session.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
+        return daily_sketches(super().stream(own_session))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         self.sketches.rebuild(batch)

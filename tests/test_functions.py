@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from chronomart.functions.arrays import appended, first_element, last_element, sorted_distinct_with_null
+from chronomart.functions.arrays import first_element, last_element, sorted_distinct_with_null
 from chronomart.functions.bitsets import bit_of, word_of
 from chronomart.functions.json_text import is_json_object, json_field, json_object
 from chronomart.functions.numbers import exact_money, guarded_ratio
@@ -49,11 +49,10 @@ def test_only_spaces_are_blank(evaluate):
     assert evaluate(blank_to_null, "string", ["", "  ", " a ", "\t", None]) == [None, None, " a ", "\t", None]
 
 
-def test_array_ends_and_appending_cope_with_nothing(evaluate):
+def test_array_ends_cope_with_nothing(evaluate):
     arrays = [[1, 2], [], None]
     assert evaluate(first_element, "array<int>", arrays) == [1, None, None]
     assert evaluate(last_element, "array<int>", arrays) == [2, None, None]
-    assert evaluate(lambda x: appended(x, F.array(F.lit(3))), "array<int>", arrays) == [[1, 2, 3], [3], [3]]
 
 
 def test_distinct_values_keep_one_null_last(frame):

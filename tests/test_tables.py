@@ -96,6 +96,14 @@ def test_a_broken_constraint_leaves_the_table_as_it_was(warehouse, frame, row, p
     assert data_files(table.folder.path) == files
 
 
+def test_a_small_checked_table_is_one_file_however_many_shuffle_partitions(spark, warehouse_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "300")
+    table = Warehouse(session, warehouse_dir).table(TableSpec("numbers", "id bigint", key=["id"]))
+    table.rebuild(session.range(1000).select((F.col("id") % 500).alias("id")).distinct())
+    assert len(data_files(warehouse_dir)) == 1
+
+
 def test_a_half_written_snapshot_is_not_stored(warehouse, frame):
     table = warehouse.snapshots(PLAIN)
     table.rebuild(frame(COLUMNS, [(1, "a", 1), (1, "a", 2)]))
