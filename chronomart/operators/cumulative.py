@@ -163,18 +163,20 @@ def unnest_history(snapshot: DataFrame, keys: Sequence[str], history: str) -> Da
 
 
 def top_improvers(
-    snapshot: DataFrame, keys: Sequence[str], history: str, measure: str, count: int
+    snapshot: DataFrame, keys: Sequence[str], history: str, measure: str, count: int, skip_unknown: bool = False
 ) -> DataFrame:
     """The ``count`` entities with the highest ratio of their last ``measure`` to their first.
 
-    A first value of 0 counts as 1. Unknown ratios rank first, so that gaps in the data surface, and
-    ties go by key. Adds ``position``, ``first_value``, ``last_value`` and ``ratio``.
+    A first value of 0 counts as 1. Unless they are skipped, unknown ratios rank first, so that gaps in
+    the data surface. Ties go by key. Adds ``position``, ``first_value``, ``last_value`` and ``ratio``.
     """
     ends = snapshot.select(
         *keys,
         first_element(history)[measure].alias("first_value"),
         last_element(history)[measure].alias("last_value"),
     ).withColumn("ratio", guarded_ratio(F.col("last_value"), F.col("first_value")))
+    if skip_unknown:
+        ends = ends.where(F.col("ratio").isNotNull())
     best = ends.orderBy(F.desc_nulls_first("ratio"), *keys).limit(count)
     ranked = best.agg(F.sort_array(F.collect_list(F.struct(-F.col("ratio"), *ends.columns))).alias("_best"))
     return ranked.select(F.posexplode("_best").alias("_index", "_row")).select(

@@ -30,11 +30,19 @@ def players_history_unnest(
 
 
 def players_top_improvers(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, season: int = 2001, count: int = 10
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    season: int = 2001,
+    count: int = 10,
+    skip_unknown: bool = False,
 ) -> DataFrame:
-    """Rank the players whose points per game grew most from their first season to their latest."""
+    """Rank the players whose points per game grew most from their first season to their latest.
+
+    Players without points in one of those seasons come first, unless ``skip_unknown``.
+    """
     snapshot = _snapshot(spark, source_dir, warehouse_dir, season)
-    best = cumulative.top_improvers(snapshot, ["player_name"], "season_stats", "pts", count)
+    best = cumulative.top_improvers(snapshot, ["player_name"], "season_stats", "pts", count, skip_unknown)
     return best.withColumnsRenamed(
         {"first_value": "first_season_point", "last_value": "last_season_point", "ratio": "improvement_percent"}
     )

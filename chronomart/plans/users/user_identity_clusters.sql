@@ -7,9 +7,13 @@ WITH RECURSIVE mentions AS (
            ]) AS identifier
     FROM crm_contacts
 ),
-links AS (
-    SELECT DISTINCT a.contact_id AS near, b.contact_id AS far
-    FROM mentions AS a JOIN mentions AS b USING (identifier)
+spokes AS (
+    SELECT contact_id, min(contact_id) OVER (PARTITION BY identifier) AS hub
+    FROM mentions
+    WHERE identifier IS NOT NULL
+),
+links(near, far) AS (
+    SELECT unnest([contact_id, hub]), unnest([hub, contact_id]) FROM spokes
 ),
 labels(contact_id, label) USING KEY (contact_id) AS (
     SELECT DISTINCT contact_id, contact_id FROM crm_contacts

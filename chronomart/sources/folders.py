@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 # The file that Spark's output committer leaves in a folder once a write has succeeded.
@@ -31,20 +33,19 @@ class Folder:
         system, path = self._resolve()
         system.mkdirs(path)
 
-    def names(self) -> list[str]:
-        """The names of the files and folders directly inside."""
-        system, path = self._resolve()
-        return [entry.getPath().getName() for entry in system.listStatus(path)]
-
-    def any_data_file(self) -> str | None:
-        """The name of one data file directly inside, found without listing the rest."""
+    def names(self) -> Iterator[str]:
+        """The names of the files and folders directly inside, listed only as far as they are read."""
         system, path = self._resolve()
         entries = system.listStatusIterator(path)
         while entries.hasNext():
-            name = entries.next().getPath().getName()
-            if not name.startswith(("_", ".")):
-                return name
-        return None
+            yield entries.next().getPath().getName()
+
+    def is_empty(self) -> bool:
+        return not any(self.names())
+
+    def any_data_file(self) -> str | None:
+        """The name of one data file directly inside."""
+        return next((name for name in self.names() if not name.startswith(("_", "."))), None)
 
     def is_complete(self) -> bool:
         """Whether the last write to this folder ran to its end."""

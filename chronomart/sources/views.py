@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from chronomart.sources.folders import Folder
 from chronomart.sources.inputs import SOURCE_SCHEMAS, read_source
+from chronomart.sources.warehouse import Warehouse
 
 
 def register_views(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> None:
@@ -14,12 +15,11 @@ def register_views(spark: SparkSession, source_dir: str, warehouse_dir: str | No
     for name in SOURCE_SCHEMAS:
         if (Folder(spark, source_dir) / f"{name}.parquet").exists():
             read_source(spark, source_dir, name).createOrReplaceTempView(name)
-    for name in Folder(spark, warehouse_dir).names() if warehouse_dir else []:
-        if name.startswith(("_", ".")):
-            continue
-        try:
-            spark.read.parquet(f"{warehouse_dir}/{name}").createOrReplaceTempView(name)
-        except AnalysisException as error:
-            # A table that was created but never written has no file to take a schema from.
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
+    if warehouse_dir:
+        for name, table in Warehouse(spark, warehouse_dir).stored_tables().items():
+            try:
+                spark.read.parquet(table.folder.path).createOrReplaceTempView(name)
+            except AnalysisException as error:
+                # A partitioned table without rows has no file to take a schema from.
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise

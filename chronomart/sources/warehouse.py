@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,15 @@ from chronomart.sources.tables import Table, TableSpec
 # The empty sub-folder by which a warehouse is known.
 WAREHOUSE_MARKER = "_chronomart"
 
+_TABLE_FOLDER = re.compile(r"(?P<table>[^_.].*?)(_in_(?P<buckets>\d+)_buckets)?")
+
+
+class StoredTable(NamedTuple):
+    """Where a table lies, and its number of buckets if it is clustered."""
+
+    folder: Folder
+    buckets: int | None
+
 
 class Warehouse:
     """A folder of tables. Without a ``root`` it is a new folder in the shared checkpoint folder.
@@ -28,10 +38,10 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, root or fresh_folder(spark, "warehouse"))
         self.folder.create()
-        contents = self.folder.names()
-        if contents and WAREHOUSE_MARKER not in contents:
+        marker = self.folder / WAREHOUSE_MARKER
+        if not (self.folder.is_empty() or marker.exists()):
             raise NotAWarehouse(f"{root} holds files that this library did not write")
-        (self.folder / WAREHOUSE_MARKER).create()
+        marker.create()
 
     def table(self, spec: TableSpec) -> Table:
         """A table that is written as a whole or by partition."""
@@ -43,11 +53,11 @@ class Warehouse:
         Files of different bucket counts cannot be mixed. So the count is part of the folder's name,
         and a table keeps the layout that it was created with.
         """
-        stored = (re.fullmatch(rf"{spec.name}(?:_in_(\d+)_buckets)?", name) for name in self.folder.names())
-        layouts = [int(match[1] or 0) for match in stored if match and (self.folder / match[0]).names()]
-        if buckets and layouts and buckets not in layouts:
-            raise LoadError(f"{spec.name} is already stored, and not in {buckets} buckets")
-        buckets = buckets or max(layouts, default=0)
+        stored = self.stored_tables().get(spec.name)
+        if stored:
+            if buckets and buckets != stored.buckets:
+                raise LoadError(f"{spec.name} is already stored, and not in {buckets} buckets")
+            buckets = stored.buckets
         if buckets:
             return ClusteredSnapshotTable(self.folder / f"{spec.name}_in_{buckets}_buckets", spec, buckets)
         return SnapshotTable(self.folder / spec.name, spec)
@@ -55,3 +65,11 @@ class Warehouse:
     def entities(self, spec: TableSpec, shards: int | None = None) -> EntityTable:
         """A table of current state, into which changes are merged."""
         return EntityTable(self.folder / spec.name, spec, shards)
+
+    def stored_tables(self) -> dict[str, StoredTable]:
+        """The tables that have been written to, by name."""
+        return {
+            match["table"]: StoredTable(self.folder / name, int(match["buckets"]) if match["buckets"] else None)
+            for name in self.folder.names()
+            if (match := _TABLE_FOLDER.fullmatch(name)) and not (self.folder / name).is_empty()
+        }

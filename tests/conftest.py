@@ -18,8 +18,13 @@ from tests.building import arrow_table, write_sources
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    catalog_dir = str(tmp_path_factory.mktemp("catalog"))
-    session = local_session(settings={"spark.driver.memory": "6g", "spark.sql.warehouse.dir": catalog_dir})
+    settings = {
+        "spark.driver.memory": "6g",
+        # Thousands of tiny jobs do not repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+    }
+    session = local_session(settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

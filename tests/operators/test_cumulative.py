@@ -85,6 +85,12 @@ def test_unknown_improvement_ranks_first_and_zero_counts_as_one(entries):
     assert rows_of(best.select("position", "name", "ratio")) == [(1, "d", None), (2, "c", 12.0), (3, "a", 2.5)]
 
 
+def test_unknown_improvement_can_be_skipped(entries):
+    snapshot = cumulative.snapshot_at(entries, SHAPE, 2002)
+    best = cumulative.top_improvers(snapshot, ["name"], "history", "pts", 1, skip_unknown=True)
+    assert rows_of(best) == [(1, "c", 0, 12, 12.0)]
+
+
 def test_pruning_keeps_an_entity_that_is_exactly_at_the_limit(frame):
     snapshot = frame("id int, idle int", [(1, 30), (2, 31), (3, 0)])
     deleted = frame("id int", [(3,), (3,), (9,)])

@@ -3,6 +3,8 @@ from __future__ import annotations
 from datetime import date
 from pathlib import Path
 
+import pytest
+
 from chronomart.cli import build_parser, main
 from chronomart.discovery import all_jobs
 from tests.comparison import rows_of
@@ -19,10 +21,11 @@ def test_job_parameters_become_typed_options():
     assert parse("graph_player_pagerank").damping == 0.85
 
 
-def test_load_then_query_with_sql_then_be_refused(spark, sources, warehouse_dir, tmp_path, capsys):
+@pytest.mark.parametrize("layout", [[], ["--buckets", "2"]], ids=["plain", "clustered"])
+def test_load_then_query_with_sql_then_be_refused(spark, sources, warehouse_dir, tmp_path, capsys, layout):
     seasons = [{"player_name": "a", "season": 2000, "pts": 21.0}]
     folders = ["--source-dir", sources(player_seasons=seasons), "--warehouse-dir", warehouse_dir]
-    assert main(["players_cumulative_load", *folders]) == 0
+    assert main(["players_cumulative_load", *folders, *layout]) == 0
     assert "star" in capsys.readouterr().out
 
     query = "SELECT current_season, season FROM players JOIN player_seasons USING (player_name)"
