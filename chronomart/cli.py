@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 import typing
 from collections.abc import Sequence
@@ -21,6 +22,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. Returns 1 if a load was refused."""
     options = vars(build_parser().parse_args(arguments))
     job, cores, output, shown = (options.pop(name) for name in ("job", "local", "output", "show"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("chronomart").setLevel(logging.INFO)
     spark = local_session(cores) if cores else SparkSession.builder.getOrCreate()
     try:
         result = job(spark, **options)

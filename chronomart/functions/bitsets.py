@@ -14,3 +14,9 @@ def word_of(number: Column) -> Column:
 def bit_of(number: Column) -> Column:
     """A word with only the number's bit set. ``bit_or`` unites words and ``bit_count`` counts them."""
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, F.lit(64)).cast("int"))
+
+
+def run_length(word: Column, position: Column) -> Column:
+    """How many bits in a row are set from ``position`` upward. The top two bits must be clear."""
+    rest = F.call_function("shiftright", word, position)
+    return F.bit_count(rest.bitwiseAND(F.bitwise_not(rest + 1)))

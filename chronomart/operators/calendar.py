@@ -29,16 +29,18 @@ def occurring_periods(rows: DataFrame, period: str) -> list[Period]:
     return sorted(value for (value,) in distinct.collect())
 
 
-def with_adjacent_periods(rows: DataFrame, source: DataFrame, period: str) -> DataFrame:
-    """Add ``_period_before`` and ``_period_after``: the nearest periods that occur in ``source``."""
-    periods = source.select(period).distinct().agg(F.sort_array(F.collect_list(period)).alias("_all"))
-    calendar = periods.select("_all", F.posexplode("_all").alias("_index", period)).select(
-        period,
-        F.get("_all", F.col("_index") - 1).alias("_period_before"),
-        F.get("_all", F.col("_index") + 1).alias("_period_after"),
-    )
-    # One row per period, however many entities there are.
-    return rows.join(F.broadcast(calendar), period)
+def with_adjacent_periods(spans: DataFrame, start: str, end: str, periods: DataFrame) -> DataFrame:
+    """Add the nearest of ``periods`` on either side of a span, as ``_period_before`` and ``_period_after``.
+
+    ``periods`` has one column, in which the start and the end of every span occur.
+    """
+    ordered = periods.toDF("_period").distinct().agg(F.sort_array(F.collect_list("_period")).alias("_all"))
+    calendar = ordered.select("_all", F.posexplode("_all").alias("_index", "_period"))
+    for edge, step, name in ((start, -1, "_period_before"), (end, 1, "_period_after")):
+        neighbors = calendar.select(F.col("_period").alias(edge), F.get("_all", F.col("_index") + step).alias(name))
+        # One row per period, however many entities there are.
+        spans = spans.join(F.broadcast(neighbors), edge)
+    return spans
 
 
 def in_window(time: str, start: date | datetime, end: date | datetime) -> Column:

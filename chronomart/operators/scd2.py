@@ -1,7 +1,8 @@
 """Type-2 slowly changing dimensions: one row per run of unchanged attributes.
 
 A version's start and end are both inclusive. In every comparison null equals only null, so the
-values A, null, A make three versions.
+values A, null, A make three versions. Snapshots may hold exact copies of a row, but not two different
+rows for one entity and period.
 """
 
 from __future__ import annotations
@@ -12,12 +13,16 @@ from enum import Enum
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
+from chronomart.functions.bitsets import bit_of, run_length
 from chronomart.functions.comparison import all_of
 from chronomart.operators.calendar import Period, with_adjacent_periods
-from chronomart.operators.dedup import distinct_by_entity
 from chronomart.operators.skew import HotKeys, lookup_join
 
+# The periods whose presence fits one bigint, with room to add 1 to it.
+BLOCK_PERIODS = 62
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -38,8 +43,8 @@ class Dimension:
     end: str = "end_date"
 
     def in_order(self) -> WindowSpec:
-        """A window over an entity's snapshot rows, oldest first."""
-        return Window.partitionBy(*self.keys).orderBy(self.period)
+        """A window over an entity's versions or stretches, oldest first."""
+        return Window.partitionBy(*self.keys).orderBy(self.start)
 
 
 class Gaps(Enum):
@@ -50,55 +55,64 @@ class Gaps(Enum):
     SPLIT_ON_MISSED_SNAPSHOT = "only if other entities have rows in that period"
 
 
-def timelines(snapshots: DataFrame, dimension: Dimension) -> DataFrame:
-    """Keys, period and tracked columns without exact copies: the input of the operators here."""
-    narrow = snapshots.select(*dimension.keys, dimension.period, *dimension.tracked)
-    return distinct_by_entity(narrow, dimension.keys)
+def stretches(snapshots: DataFrame, dimension: Dimension) -> DataFrame:
+    """Reduce snapshots to spans of consecutive periods in which an entity had the same values.
 
+    The periods of each entity and set of values are gathered into bitmaps. That is a plain hash
+    aggregation, in which copies vanish before the shuffle, and it leaves the windows that follow a
+    few rows per entity instead of one per period. A stretch also ends where its bitmap does.
+    """
+    keys, tracked, period = dimension.keys, dimension.tracked, F.col(dimension.period)
+    is_date = isinstance(snapshots.schema[dimension.period].dataType, DateType)
+    position = F.pmod(F.unix_date(period) if is_date else period, F.lit(BLOCK_PERIODS))
+    present, offset = F.col("_present"), F.col("_offset")
+    beginnings = present.bitwiseAND(F.bitwise_not(F.shiftleft(present, 1)))
+    start = F.col("_block") + offset
+    end = start + (run_length(present, offset) - 1)
+    return (
+        snapshots.groupBy(*keys, *tracked, (period - position).alias("_block"))
+        .agg(F.bit_or(bit_of(position)).alias("_present"))
+        .withColumn("_offset", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_PERIODS - 1))))
+        .where(F.bit_get(beginnings, offset) == 1)
+        .select(*keys, *tracked, start.alias(dimension.start), end.alias(dimension.end))
+    )
 
-def differs_from_previous(columns: Sequence[str], dimension: Dimension) -> Column:
-    """Whether any of ``columns`` differs from the entity's previous row; false on its first."""
-    window = dimension.in_order()
-    same = all_of(F.col(name).eqNullSafe(F.lag(name).over(window)) for name in columns)
-    return F.lag(dimension.period).over(window).isNotNull() & ~same
 
+def differs_from_previous(columns: Sequence[str], window: WindowSpec) -> Column:
+    """Whether any of ``columns`` differs from the row before in ``window``; false on a first row."""
+    same = all_of(F.col(name).eqNullSafe(F.lag(name).over(window)) for name in columns)
+    return (F.row_number().over(window) > 1) & ~same
 
-def change_streaks(rows: DataFrame, dimension: Dimension) -> DataFrame:
-    """Add ``change_indicator`` and its running sum ``streak_number``, which counts from 0."""
-    changed = differs_from_previous(dimension.tracked, dimension)
-    so_far = dimension.in_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flagged = rows.withColumn("change_indicator", changed.cast("int"))
-    return flagged.withColumn("streak_number", F.sum("change_indicator").over(so_far))
 
+def change_streaks(snapshots: DataFrame, dimension: Dimension) -> DataFrame:
+    """Per entity and period, a ``change_indicator`` and its running sum ``streak_number``, from 0."""
+    period, start = F.col(dimension.period), F.col(dimension.start)
+    indicator = (F.col("_changed") & (period == start)).cast("int")
+    return (
+        _with_streaks(stretches(snapshots, dimension), dimension)
+        .withColumn(dimension.period, F.explode(F.sequence(start, dimension.end)))
+        .select(*dimension.keys, period, indicator.alias("change_indicator"), "streak_number")
+    )
 
-def scd2_backfill(
-    rows: DataFrame,
-    dimension: Dimension,
-    gaps: Gaps = Gaps.BRIDGE,
-    snapshots: DataFrame | None = None,
-) -> DataFrame:
-    """The whole history of ``rows``, which have one row per entity and period, in one shuffle.
 
-    ``snapshots`` is where to look up which periods have a snapshot, if that is cheaper than in
-    ``rows``.
-    """
-    window, period = dimension.in_order(), F.col(dimension.period)
-    previous = F.lag(period).over(window)
-    opens = previous.isNull() | differs_from_previous(dimension.tracked, dimension)
+def scd2_backfill(snapshots: DataFrame, dimension: Dimension, gaps: Gaps = Gaps.BRIDGE) -> DataFrame:
+    """The whole history of ``snapshots``."""
+    window, start, end = dimension.in_order(), F.col(dimension.start), F.col(dimension.end)
+    spans = stretches(snapshots, dimension)
+    previous_end = F.lag(end).over(window)
+    opens = previous_end.isNull() | differs_from_previous(dimension.tracked, window)
     if gaps is Gaps.SPLIT_ON_MISSED_PERIOD:
-        opens |= previous != period - 1
+        opens |= previous_end != start - 1
     elif gaps is Gaps.SPLIT_ON_MISSED_SNAPSHOT:
-        rows = with_adjacent_periods(rows, snapshots or rows, dimension.period)
-        opens |= previous != F.col("_period_before")
+        spans = with_adjacent_periods(spans, dimension.start, dimension.end, snapshots.select(dimension.period))
+        opens |= previous_end != F.col("_period_before")
     always = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    openings = rows.withColumns(
-        {"_opens": opens, "_previous": previous, "_last": F.max(period).over(always)}
+    openings = spans.withColumns(
+        {"_opens": opens, "_previous_end": previous_end, "_last_end": F.max(end).over(always)}
     ).where("_opens")
-    # A version ends at the row before the next one opens.
-    end = F.coalesce(F.lead("_previous").over(window), F.col("_last"))
-    return openings.select(
-        *dimension.keys, *dimension.tracked, period.alias(dimension.start), end.alias(dimension.end)
-    )
+    # A version ends with the stretch before the next one opens.
+    version_end = F.coalesce(F.lead("_previous_end").over(window), F.col("_last_end"))
+    return openings.select(*dimension.keys, *dimension.tracked, start, version_end.alias(dimension.end))
 
 
 def classify_changes(
@@ -139,25 +153,6 @@ def scd2_increment(
     return merged.unionByName(history.where(F.col(end) != as_of).select(*merged.columns))
 
 
-def _compare(history: DataFrame, snapshot: DataFrame, dimension: Dimension, as_of: Period) -> DataFrame:
-    keys, tracked, start, end = dimension.keys, dimension.tracked, dimension.start, dimension.end
-    period = F.col(dimension.period)
-    open_versions = history.where(F.col(end) == as_of).select(
-        *keys, F.struct(*tracked, start, end).alias("_stored")
-    )
-    sightings = snapshot.select(
-        *keys, F.struct(*tracked, period.alias(start), period.alias(end)).alias("_seen")
-    )
-    stored, seen = F.col("_stored"), F.col("_seen")
-    change_class = (
-        F.when(stored.isNull(), "new")
-        .when(seen.isNull(), "missing")
-        .when(all_of(stored[name].eqNullSafe(seen[name]) for name in tracked), "unchanged")
-        .otherwise("changed")
-    )
-    return open_versions.join(sightings, list(keys), "full").withColumn("change_class", change_class)
-
-
 def scd2_merge_unordered(history: DataFrame, rows: DataFrame, dimension: Dimension) -> DataFrame:
     """Merge snapshot ``rows`` of any periods, late or repeated, into a history that bridges gaps.
 
@@ -166,15 +161,12 @@ def scd2_merge_unordered(history: DataFrame, rows: DataFrame, dimension: Dimensi
     split it exactly, and they grow with the gaps rather than with the periods.
     """
     keys, tracked, start, end = dimension.keys, dimension.tracked, dimension.start, dimension.end
-    spans = history.select(*keys, *tracked, F.inline("spans")).unionByName(
-        scd2_backfill(rows, dimension, Gaps.SPLIT_ON_MISSED_PERIOD)
-    )
-    by_start = Dimension(keys, start, tracked)
-    window = by_start.in_order()
+    spans = history.select(*keys, *tracked, F.inline("spans")).unionByName(stretches(rows, dimension))
+    window = dimension.in_order()
     covered_until = F.max(end).over(window.rowsBetween(Window.unboundedPreceding, -1))
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        change_streaks(spans.withColumn("_after_gap", F.col(start) - 1 > covered_until), by_start)
+        _with_streaks(spans.withColumn("_after_gap", F.col(start) - 1 > covered_until), dimension)
         .withColumn("_span", F.count_if("_after_gap").over(so_far))
         .groupBy(*keys, *tracked, "streak_number", "_span")
         .agg(F.min(start).alias(start), F.max(end).alias(end))
@@ -197,10 +189,9 @@ def open_ended(history: DataFrame, dimension: Dimension, as_of: Period | Column)
 
 def overlapping_versions(history: DataFrame, dimension: Dimension) -> DataFrame:
     """The versions that have not ended when their entity's next one starts; empty if all is well."""
-    by_start = Window.partitionBy(*dimension.keys).orderBy(dimension.start)
     end, next_start = F.col(dimension.end), F.col("_next_start")
     return (
-        history.withColumn("_next_start", F.lead(dimension.start).over(by_start))
+        history.withColumn("_next_start", F.lead(dimension.start).over(dimension.in_order()))
         .where(next_start.isNotNull() & (end.isNull() | (end >= next_start)))
         .drop("_next_start")
     )
@@ -239,3 +230,31 @@ def headcount(history: DataFrame, dimension: Dimension) -> DataFrame:
         .groupBy(period, *dimension.tracked)
         .agg(F.sum("count").alias("entity_count"), F.sum(starting).alias("started_count"))
     )
+
+
+def _compare(history: DataFrame, snapshot: DataFrame, dimension: Dimension, as_of: Period) -> DataFrame:
+    keys, tracked, start, end = dimension.keys, dimension.tracked, dimension.start, dimension.end
+    period = F.col(dimension.period)
+    open_versions = history.where(F.col(end) == as_of).select(
+        *keys, F.struct(*tracked, start, end).alias("_stored")
+    )
+    sightings = (
+        snapshot.select(*keys, period, *tracked)
+        .distinct()
+        .select(*keys, F.struct(*tracked, period.alias(start), period.alias(end)).alias("_seen"))
+    )
+    stored, seen = F.col("_stored"), F.col("_seen")
+    change_class = (
+        F.when(stored.isNull(), "new")
+        .when(seen.isNull(), "missing")
+        .when(all_of(stored[name].eqNullSafe(seen[name]) for name in tracked), "unchanged")
+        .otherwise("changed")
+    )
+    return open_versions.join(sightings, list(keys), "full").withColumn("change_class", change_class)
+
+
+def _with_streaks(spans: DataFrame, dimension: Dimension) -> DataFrame:
+    window = dimension.in_order()
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flagged = spans.withColumn("_changed", differs_from_previous(dimension.tracked, window))
+    return flagged.withColumn("streak_number", F.count_if("_changed").over(so_far))

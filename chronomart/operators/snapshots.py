@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronomart.functions.numbers import sum_or_zero
 from chronomart.operators.calendar import Period, with_adjacent_periods
-from chronomart.operators.dedup import last_per_key
-from chronomart.operators.scd2 import Dimension, differs_from_previous, timelines
+from chronomart.operators.dedup import distinct_by_entity, last_per_key
+from chronomart.operators.scd2 import Dimension, differs_from_previous, scd2_backfill, stretches
 
 
 def latest_snapshot(snapshots: DataFrame, period: str, as_of: Period) -> DataFrame:
@@ -46,16 +46,15 @@ def scd3(snapshots: DataFrame, dimension: Dimension) -> DataFrame:
 
     Adds ``first_period``, and ``last_change``, which is null if the values never changed.
     """
-    period, tracked = dimension.period, dimension.tracked
+    start, tracked = dimension.start, dimension.tracked
     return (
-        timelines(snapshots, dimension)
-        .withColumn("_changed", differs_from_previous(tracked, dimension))
+        scd2_backfill(snapshots, dimension)
         .groupBy(*dimension.keys)
         .agg(
-            F.min(period).alias("first_period"),
-            *(F.min_by(name, period).alias(f"original_{name}") for name in tracked),
-            *(F.max_by(name, period).alias(f"current_{name}") for name in tracked),
-            F.max(F.when(F.col("_changed"), F.col(period))).alias("last_change"),
+            F.min(start).alias("first_period"),
+            *(F.min_by(name, start).alias(f"original_{name}") for name in tracked),
+            *(F.max_by(name, start).alias(f"current_{name}") for name in tracked),
+            F.nullif(F.max(start), F.min(start)).alias("last_change"),
         )
     )
 
@@ -66,22 +65,22 @@ def change_feed(snapshots: DataFrame, dimension: Dimension) -> DataFrame:
     A delete is dated by the first snapshot that lacks the entity and carries its last values. One
     window per entity stands in for a full join of every snapshot with the one before.
     """
-    window, period = dimension.in_order(), F.col(dimension.period)
+    window, start, end = dimension.in_order(), dimension.start, dimension.end
     before, after = F.col("_period_before"), F.col("_period_after")
-    stayed = F.coalesce(F.lag(period).over(window) == before, F.lit(False))
-    arrival = F.when(~stayed, "insert").when(differs_from_previous(dimension.tracked, dimension), "update")
-    departure = F.when(~F.lead(period).over(window).eqNullSafe(after), "delete")
+    stayed = F.coalesce(F.lag(end).over(window) == before, F.lit(False))
+    arrival = F.when(~stayed, "insert").when(differs_from_previous(dimension.tracked, window), "update")
+    departure = F.when(~F.lead(start).over(window).eqNullSafe(after), "delete")
 
     def change(when: Column, operation: str) -> Column:
         return F.struct(when.alias("change_period"), F.col(operation).alias("operation"))
 
     return (
-        with_adjacent_periods(timelines(snapshots, dimension), snapshots, dimension.period)
+        with_adjacent_periods(stretches(snapshots, dimension), start, end, snapshots.select(dimension.period))
         .withColumns({"_arrival": arrival, "_departure": departure})
         .where(F.coalesce("_arrival", "_departure").isNotNull())
         .select(
             *dimension.keys,
-            F.inline(F.array(change(period, "_arrival"), change(after, "_departure"))),
+            F.inline(F.array(change(F.col(start), "_arrival"), change(after, "_departure"))),
             *dimension.tracked,
         )
         .where(F.col("operation").isNotNull())
@@ -96,11 +95,12 @@ def apply_changes(feed: DataFrame, dimension: Dimension, as_of: Period) -> DataF
 
 def change_rates(snapshots: DataFrame, dimension: Dimension) -> DataFrame:
     """Per tracked column, how often it changes and how many snapshot rows a version replaces."""
-    tracked = dimension.tracked
-    flags = timelines(snapshots, dimension).select(
-        *dimension.keys, *(differs_from_previous([name], dimension).alias(name) for name in tracked)
+    keys, tracked = dimension.keys, dimension.tracked
+    window = Window.partitionBy(*keys).orderBy(dimension.period)
+    flags = distinct_by_entity(snapshots.select(*keys, dimension.period, *tracked), keys).select(
+        *keys, *(differs_from_previous([name], window).alias(name) for name in tracked)
     )
-    per_entity = flags.groupBy(*dimension.keys).agg(
+    per_entity = flags.groupBy(*keys).agg(
         F.count("*").alias("_rows"), *(F.count_if(name).alias(name) for name in tracked)
     )
     changes = F.col("_changes")

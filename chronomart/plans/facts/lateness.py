@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Collection
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.functions.comparison import is_among
 from chronomart.functions.times import seconds_between
-from chronomart.operators.calendar import occurring_periods
 from chronomart.operators.sketches import approx_percentiles
 from chronomart.plans.facts.events import event_date, first_deliveries
 from chronomart.sources.inputs import read_source
@@ -29,22 +29,22 @@ def late_facts_restatement(
 ) -> DataFrame:
     """Correct the stored daily metrics for late events, and show each number before and after.
 
-    A day is published ``grace_hours`` after its end, from the events received until then. A new
-    table first gets those published numbers. Only the days with late events are then replaced.
+    A day is published ``grace_hours`` after its end, from the events received until then. Days that
+    are not stored yet first get those numbers. Only the days with late events are then replaced.
     """
     events = read_source(spark, source_dir, "user_events")
     counts = materialize(_counts(events, timedelta(days=1, hours=grace_hours)), "daily-counts")
+    metrics = Warehouse(spark, warehouse_dir).table(DAILY_METRICS)
 
-    def version(name: str) -> DataFrame:
-        return counts.withColumnsRenamed({f"{name}_events": "events", f"{name}_users": "users"})
+    def store(version: str, days: Collection[date]) -> None:
+        numbers = counts.withColumnsRenamed({f"{version}_events": "events", f"{version}_users": "users"})
+        metrics.replace_partitions(days, numbers.where(is_among(F.col("event_date"), days) & (F.col("events") > 0)))
 
-    metrics = Warehouse(spark, warehouse_dir).table(DAILY_METRICS)
-    if not metrics.is_built():
-        metrics.rebuild(version("published").where(F.col("events") > 0))
-    corrections = counts.where(F.col("restated_events") > F.col("published_events"))
-    late_days = occurring_periods(corrections, "event_date")
-    metrics.replace_partitions(late_days, version("restated").where(is_among(F.col("event_date"), late_days)))
-    return corrections
+    is_corrected = F.col("restated_events") > F.col("published_events")
+    has_late_events = dict(counts.groupBy("event_date").agg(F.bool_or(is_corrected)).collect())
+    store("published", has_late_events.keys() - metrics.partitions())
+    store("restated", [day for day, is_late in has_late_events.items() if is_late])
+    return counts.where(is_corrected)
 
 
 def approx_arrival_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -104,13 +104,16 @@ def players_late_rows_restatement(
     """Repair the players table for source rows loaded on or after ``late_from``.
 
     Returns the number of seasons and the class of every restated row, before and after. A new table
-    is first built from the rows that were loaded in time.
+    is first built through ``last_season``, from the rows that were loaded in time. Any other is
+    repaired through its own last snapshot.
     """
-    seasons = read_source(spark, source_dir, "player_seasons").where(F.col("season") <= last_season)
+    seasons = read_source(spark, source_dir, "player_seasons")
     is_late = F.col("loaded_at") >= instant(late_from)
     players = Warehouse(spark, warehouse_dir).snapshots(PLAYERS)
     if players.is_new():
         players.rebuild(model.snapshots_as_loaded(seasons.where(~is_late), last_season))
+    else:
+        last_season = players.latest_period()
     return restate(players, seasons, seasons.where(is_late), last_season)
 
 

@@ -13,7 +13,7 @@ from chronomart.operators import scd2
 from chronomart.operators.calendar import occurring_periods
 from chronomart.operators.quality import require_none
 from chronomart.plans.history import merge_generation
-from chronomart.plans.users.model import PROFILE, PROFILE_COLUMNS, open_profile_history, profile_history, tracking
+from chronomart.plans.users.model import PROFILE, PROFILE_COLUMNS, open_profile_history, tracking
 from chronomart.sources.inputs import read_source
 from chronomart.sources.scratch import cached
 from chronomart.sources.snapshot_tables import SnapshotTable
@@ -51,8 +51,7 @@ def user_scd2_daily_merge(
     if history.is_new():
         start = dates[max(len(dates) - 1 - merged_dumps, 0)]
         early = dumps.where(F.col("snapshot_date") <= start)
-        gaps = scd2.Gaps.SPLIT_ON_MISSED_SNAPSHOT
-        history.store(start, scd2.scd2_backfill(scd2.timelines(early, PROFILE), PROFILE, gaps, early))
+        history.store(start, scd2.scd2_backfill(early, PROFILE, scd2.Gaps.SPLIT_ON_MISSED_SNAPSHOT))
     merged_until = history.latest_period()
     for day in dates:
         if day > merged_until:
@@ -63,27 +62,25 @@ def user_scd2_daily_merge(
 def merge_dump(history: SnapshotTable, dumps: DataFrame, dump_dates: Sequence[date], day: date) -> None:
     """Merge the dump of ``day``. Refuses unless the dump before it has been merged."""
     previous = max((known for known in (*dump_dates, *history.partitions()) if known < day), default=day - ONE_DAY)
-    dump = scd2.timelines(dumps.where(F.col("snapshot_date") == day), PROFILE)
-    merge_generation(history, PROFILE, dump, previous, day)
+    merge_generation(history, PROFILE, dumps.where(F.col("snapshot_date") == day), previous, day)
 
 
 def user_scd2_change_classes(spark: SparkSession, source_dir: str, dump_date: date = date(2024, 3, 10)) -> DataFrame:
     """Preview the merge of one dump: class every version up to the day before, and every newcomer."""
     dumps = read_source(spark, source_dir, "user_snapshots")
-    history = profile_history(dumps.where(F.col("snapshot_date") < dump_date))
-    dump = scd2.timelines(dumps.where(F.col("snapshot_date") == dump_date), PROFILE)
+    history = scd2.scd2_backfill(dumps.where(F.col("snapshot_date") < dump_date), PROFILE)
+    dump = dumps.where(F.col("snapshot_date") == dump_date)
     return scd2.classify_changes(history, dump, PROFILE, dump_date - ONE_DAY)
 
 
 def user_change_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flag each daily row that differs from the user's previous one, and number the streaks."""
-    rows = scd2.timelines(read_source(spark, source_dir, "user_snapshots"), PROFILE)
-    return scd2.change_streaks(rows, PROFILE).drop(*PROFILE.tracked)
+    return scd2.change_streaks(read_source(spark, source_dir, "user_snapshots"), PROFILE)
 
 
 def scd2_daily_headcount(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the users in each country on every day, from the history, so lost dumps leave no hole."""
     residence = tracking("country")
-    rows = scd2.timelines(read_source(spark, source_dir, "user_snapshots"), residence)
-    counts = scd2.headcount(scd2.scd2_backfill(rows, residence), residence)
+    history = scd2.scd2_backfill(read_source(spark, source_dir, "user_snapshots"), residence)
+    counts = scd2.headcount(history, residence)
     return counts.withColumnsRenamed({"snapshot_date": "as_of_date", "entity_count": "user_count"})

@@ -29,7 +29,8 @@ USER_MASTER = TableSpec(
 def user_dimension_upsert(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge each user's newest support-desk record into the stored user dimension.
 
-    A new table is first filled with each user's latest dump row.
+    A new table is first filled with each user's latest dump row. ``merge_action`` says what the last
+    merge that touched a row's shard did with the row.
     """
     dimension = Warehouse(spark, warehouse_dir).entities(USER_DIMENSION)
     if not dimension.is_built():

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.operators.dedup import last_per_key
-from chronomart.operators.scd2 import Dimension, open_ended, scd2_backfill, timelines
+from chronomart.operators.scd2 import Dimension, open_ended, scd2_backfill
 from chronomart.operators.snapshots import scd1
 
 USER_ATTRIBUTES = ("email", "birthday", "favorite_food", "phone_os", "job_title", "country", "heart_rate")
@@ -23,14 +23,9 @@ def tracking(*attributes: str) -> Dimension:
 PROFILE = tracking("favorite_food", "phone_os", "job_title", "country")
 
 
-def profile_history(dumps: DataFrame) -> DataFrame:
-    """The type-2 history of all dumps. Missing days do not end a version."""
-    return scd2_backfill(timelines(dumps, PROFILE), PROFILE)
-
-
 def open_profile_history(dumps: DataFrame) -> DataFrame:
-    """The same, with no end to the versions that reach the last dump."""
-    return open_ended(profile_history(dumps), PROFILE, dumps.select(F.max("snapshot_date")).scalar())
+    """The type-2 history of all dumps, with no end to the versions that reach the last of them."""
+    return open_ended(scd2_backfill(dumps, PROFILE), PROFILE, dumps.select(F.max("snapshot_date")).scalar())
 
 
 def latest_values(dumps: DataFrame, *attributes: str) -> DataFrame:

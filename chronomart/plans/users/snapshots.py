@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from chronomart.operators import snapshots
 from chronomart.operators.calendar import occurring_periods
-from chronomart.operators.scd2 import timelines
+from chronomart.operators.scd2 import scd2_backfill
 from chronomart.plans.layouts import compare_layouts
-from chronomart.plans.users.model import PROFILE, PROFILE_COLUMNS, USER_ATTRIBUTES, profile_history, tracking
+from chronomart.plans.users.model import PROFILE, PROFILE_COLUMNS, USER_ATTRIBUTES, tracking
 from chronomart.sources.inputs import SOURCE_SCHEMAS, read_source
 from chronomart.sources.tables import TableSpec
 from chronomart.sources.warehouse import Warehouse
@@ -93,9 +93,9 @@ def user_history_layout_sizes(spark: SparkSession, source_dir: str, warehouse_di
     """Store the users' profiles as daily snapshots, as a change feed and as type 2, and compare sizes."""
     dumps = _dumps(spark, source_dir)
     layouts = {
-        "daily_snapshots": (DAILY_PROFILES, timelines(dumps, PROFILE)),
+        "daily_snapshots": (DAILY_PROFILES, dumps.select("user_id", "snapshot_date", *PROFILE.tracked).distinct()),
         "change_feed": (USER_CHANGES, snapshots.change_feed(dumps, PROFILE)),
-        "type_2": (PROFILE_VERSIONS, profile_history(dumps)),
+        "type_2": (PROFILE_VERSIONS, scd2_backfill(dumps, PROFILE)),
     }
     return compare_layouts(Warehouse(spark, warehouse_dir), layouts)
 

@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 # The file that Spark's output committer leaves in a folder once a write has succeeded.
 SUCCESS_MARKER = "_SUCCESS"
 
+# The writer option that asks for that file, even where the cluster has turned it off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class Folder:
     """A folder on HDFS, an object store or the local disk."""

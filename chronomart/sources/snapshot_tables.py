@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
@@ -15,6 +16,8 @@ from chronomart.operators.calendar import Period
 from chronomart.sources.folders import Folder
 from chronomart.sources.tables import Table, TableSpec
 
+logger = logging.getLogger(__name__)
+
 
 class SnapshotTable(Table):
     """A table with one partition per period.
@@ -55,6 +58,7 @@ class SnapshotTable(Table):
         stamped = self._typed(rows.withColumn(name, F.lit(period)))
         with self._checked(stamped):
             self._write_partition(self._partition(period), stamped.drop(name))
+        logger.info("stored %s of %s", period, self.folder.path)
 
     def align(self, rows: DataFrame) -> DataFrame:
         """Partition ``rows`` as the stored snapshots are, if these follow a rule."""

@@ -6,6 +6,7 @@ running a load twice gives the same table as running it once.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
@@ -18,9 +19,11 @@ from pyspark.sql.types import DateType, IntegralType, StructType
 
 from chronomart.functions.comparison import is_among
 from chronomart.operators.quality import enforce_constraints
-from chronomart.sources.folders import Folder
+from chronomart.sources.folders import MARK_SUCCESS, Folder
 from chronomart.sources.scratch import cached
 
+logger = logging.getLogger(__name__)
+
 PartitionValue = int | date | str | None
 
 # Up to this many partitions, every task writes its own file to each. More are gathered first.
@@ -104,6 +107,7 @@ class Table:
     def rebuild(self, rows: DataFrame) -> None:
         """Check ``rows``, then drop the table and create it anew from them."""
         self._overwrite(self._typed(rows), "static", gather=self.spec.partition_by is not None)
+        logger.info("rebuilt %s", self.folder.path)
 
     def replace_partitions(self, values: Collection[PartitionValue], rows: DataFrame) -> None:
         """Check ``rows``, then make them the whole content of the partitions ``values``.
@@ -123,6 +127,7 @@ class Table:
         for partition, old_file in old_files:
             if old_file and (partition / old_file).exists():
                 self._write_partition(partition, self._scan([]).drop(name))
+        logger.info("replaced %d partitions of %s", len(values), self.folder.path)
 
     def _overwrite(self, rows: DataFrame, mode: str, gather: bool) -> None:
         with self._checked(rows):
@@ -146,7 +151,7 @@ class Table:
         self._writer(rows).save(partition.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("parquet").mode("overwrite").options(**self.spec.write_options)
+        return rows.write.format("parquet").mode("overwrite").options(**MARK_SUCCESS, **self.spec.write_options)
 
     def _scan(self, folders: Sequence[Folder]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronomart.functions.arrays import sorted_distinct
-from chronomart.operators.scd2 import scd2_merge_unordered, timelines
+from chronomart.operators.scd2 import scd2_merge_unordered
 from chronomart.plans.activity.model import activity
 from chronomart.plans.graph.box_scores import LINE_KEY
 from chronomart.plans.users.model import PROFILE, PROFILE_COLUMNS, latest_contacts
@@ -100,7 +100,7 @@ class UserVersions(StreamingJob):
         is_latest = F.col("start_date") == F.max("start_date").over(Window.partitionBy("user_id"))
 
         def combine(stored: DataFrame) -> DataFrame:
-            return scd2_merge_unordered(stored, timelines(batch, PROFILE), PROFILE).withColumn("is_latest", is_latest)
+            return scd2_merge_unordered(stored, batch, PROFILE).withColumn("is_latest", is_latest)
 
         self.versions.merge(batch, combine)
 

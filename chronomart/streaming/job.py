@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chronomart.sources.folders import MARK_SUCCESS
 from chronomart.sources.inputs import SOURCE_SCHEMAS, read_source
 from chronomart.sources.warehouse import Warehouse
 
@@ -61,7 +62,7 @@ class StreamingJob(ABC):
         """Put ``rows`` into a folder of the inbox, unless that delivery is already complete."""
         delivery = self.inbox / name
         if not delivery.is_complete():
-            rows.write.parquet(delivery.path, mode="overwrite")
+            rows.write.options(**MARK_SUCCESS).parquet(delivery.path, mode="overwrite")
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the stream from its checkpoint, with a trigger such as ``processingTime="1 hour"``."""

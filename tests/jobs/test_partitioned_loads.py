@@ -54,10 +54,10 @@ def test_only_days_with_late_events_are_restated(spark, sources, warehouse, ware
     punctual = [purchase(1, 1), purchase(2, 2)]
     assert late_facts_restatement(spark, sources(user_events=punctual), warehouse_dir).isEmpty()
     first_day = data_files(f"{warehouse_dir}/daily_event_metrics/event_date=2024-02-01")
-    late_retry, late_event = purchase(1, 1, received=9), purchase(3, 2, received=9)
-    late_facts_restatement(spark, sources(user_events=[*punctual, late_retry, late_event]), warehouse_dir)
+    late_retry, late_event, new_day = purchase(1, 1, received=9), purchase(3, 2, received=9), purchase(4, 9)
+    late_facts_restatement(spark, sources(user_events=[*punctual, late_retry, late_event, new_day]), warehouse_dir)
     metrics = warehouse.table(DAILY_METRICS).read().select("event_date", "events")
-    assert rows_of(metrics) == [(date(2024, 2, 1), 1), (date(2024, 2, 2), 2)]
+    assert rows_of(metrics) == [(date(2024, 2, 1), 1), (date(2024, 2, 2), 2), (date(2024, 2, 9), 1)]
     assert first_day and first_day < data_files(warehouse_dir)
 
 

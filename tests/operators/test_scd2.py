@@ -47,10 +47,18 @@ def test_a_value_that_returns_starts_a_new_version(frame):
 @pytest.mark.parametrize("gaps", list(Gaps))
 def test_backfill_finds_the_runs_of_every_course(frame, gaps):
     rows = sightings(*COURSES)
-    history = scd2.scd2_backfill(scd2.timelines(frame(ROW, rows * 2), DIMENSION), DIMENSION, gaps)
+    history = scd2.scd2_backfill(frame(ROW, rows * 2), DIMENSION, gaps)
     assert rows_of(history) == runs_of(rows, split_on_gaps=gaps is not Gaps.BRIDGE)
 
 
+@pytest.mark.parametrize("gaps", [Gaps.BRIDGE, Gaps.SPLIT_ON_MISSED_PERIOD])
+def test_long_runs_are_whole_across_bitmaps_and_below_period_zero(frame, gaps):
+    dice = Random(2)
+    courses = ["".join(dice.choice("AB0-") * dice.choice([1, 2, 61, 62, 63, 130]) for _ in range(8)) for _ in range(20)]
+    rows = [(str(number), period - 200, value) for number, c in enumerate(courses) for _, period, value in sightings(c)]
+    assert rows_of(scd2.scd2_backfill(frame(ROW, rows), DIMENSION, gaps)) == runs_of(rows, gaps is not Gaps.BRIDGE)
+
+
 def test_a_lost_snapshot_is_nobodys_absence(frame):
     history = scd2.scd2_backfill(frame(ROW, sightings("A-AA", "A--A")), DIMENSION, Gaps.SPLIT_ON_MISSED_SNAPSHOT)
     assert rows_of(history.drop("value")) == [("A--A", 1, 1), ("A--A", 4, 4), ("A-AA", 1, 4)]
@@ -68,7 +76,7 @@ def test_unordered_merges_equal_a_backfill_for_every_course(frame):
     arrivals = Random(3).sample(rows, len(rows)) + rows[::7]
     history = frame(f"{VERSION}, spans array<struct<start: int, end: int>>", [])
     for batch in (arrivals[0::3], arrivals[1::3], arrivals[2::3], arrivals[0::3]):
-        history = scd2.scd2_merge_unordered(history, scd2.timelines(frame(ROW, batch), DIMENSION), DIMENSION)
+        history = scd2.scd2_merge_unordered(history, frame(ROW, batch), DIMENSION)
     assert rows_of(history.drop("spans")) == runs_of(rows, split_on_gaps=False)
     assert rows_of(history.select("key", "value", F.inline("spans"))) == runs_of(rows, split_on_gaps=True)
 

@@ -58,10 +58,8 @@ def test_no_job_joins_without_a_key_or_leaves_the_jvm(job_plan, name):
         "player_season_spine",
         "players_history_unnest",
         "players_top_improvers",
-        "user_change_streaks",
         "user_scd0",
         "user_scd1",
-        "user_scd3",
     ],
 )
 def test_work_per_entity_takes_one_shuffle_after_a_partial_aggregate(job_plan, name):
@@ -70,6 +68,15 @@ def test_work_per_entity_takes_one_shuffle_after_a_partial_aggregate(job_plan, n
     assert "partial_" in plan
 
 
+@pytest.mark.parametrize("name", ["user_change_streaks", "user_scd3"])
+def test_histories_shuffle_bitmaps_and_then_spans_but_never_snapshot_rows(job_plan, name):
+    plan = job_plan(name)
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*", plan, re.MULTILINE)
+    assert len(shuffled) == 2
+    assert "partial_bit_or" in plan
+    assert not any("snapshot_date" in columns for columns in shuffled)
+
+
 def test_a_backfill_takes_one_shuffle_and_no_join(spark, awkward_dir, plan_of):
     plan = plan_of(model.snapshots_as_backfilled(read_source(spark, awkward_dir, "player_seasons"), 1996, 2022))
     assert shuffles(plan) == 1
