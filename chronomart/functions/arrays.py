@@ -16,6 +16,24 @@ def last_element(items: Column | str) -> Column:
     return F.try_element_at(items, F.lit(-1))
 
 
+def array_sum(numbers: Column, sum_type: str) -> Column:
+    """The sum of an array's non-null numbers as ``sum_type``; 0 if there are none."""
+    return F.aggregate(F.array_compact(numbers), F.lit(0).cast(sum_type), lambda total, number: total + number)
+
+
+def consecutive_run_lengths(ascending: Column) -> Column:
+    """The lengths of the unbroken runs among distinct ascending integers: [3, 4, 7] gives [2, 1]."""
+
+    def extend(so_far: Column, number: Column) -> Column:
+        lengths = so_far["lengths"]
+        longer = F.array_append(F.slice(lengths, 1, F.size(lengths) - 1), last_element(lengths) + 1)
+        grown = F.when(number == so_far["last"] + 1, longer).otherwise(F.array_append(lengths, 1))
+        return F.struct(number.alias("last"), grown.alias("lengths"))
+
+    nothing = F.struct(F.lit(None).cast("int").alias("last"), F.array().cast("array<int>").alias("lengths"))
+    return F.aggregate(ascending, nothing, extend)["lengths"]
+
+
 def sorted_distinct(value: Column | str) -> Column:
     """Aggregate: the distinct non-null values, ascending."""
     return F.sort_array(F.collect_set(value))

@@ -33,24 +33,14 @@ def funnel_depth(
     """
     hot = hot or hot_slots(events, keys, time, max_gap)
     slotted = events.withColumn("_slot", time_slot(F.col(time), max_gap))
-    moment, is_own_slot = F.col(time), F.col("_back") == 0
+    # Going back from the last step, each event learns the depth of the best chain that starts at it.
     chained = slotted.where(steps[-1]).withColumn("depth", F.lit(1))
-    for later_steps, step in enumerate(reversed(steps[:-1]), start=1):
-        bounds, depth = [], F.lit(1)
-        for needed in range(1, later_steps + 1):
-            usable = F.col("depth") >= needed
-            latest, earliest = f"_latest_{needed}", f"_earliest_{needed}"
-            bounds.append(F.max(F.when(usable & is_own_slot, moment)).alias(latest))
-            bounds.append(F.min(F.when(usable & ~is_own_slot, moment)).alias(earliest))
-            continues = (F.col(latest) > moment) | (F.col(earliest) <= moment + F.lit(max_gap))
-            depth = F.when(continues, needed + 1).otherwise(depth)
-        successors = (
-            chained.withColumn("_back", F.explode(F.array(F.lit(0), F.lit(1))))
-            .groupBy(*keys, (F.col("_slot") - F.col("_back")).alias("_slot"))
-            .agg(*bounds)
-        )
+    for deepest, step in enumerate(reversed(steps[:-1]), start=1):
+        depths = range(1, deepest + 1)
+        successors = _successor_times(chained, keys, time, depths)
         joined = lookup_join(slotted.where(step), successors, [*keys, "_slot"], [event_id], hot=hot)
-        chained = joined.select(*slotted.columns, depth.alias("depth"))
+        continued = [F.when(_has_successor(F.col(time), depth, max_gap), depth + 1) for depth in depths]
+        chained = joined.select(*slotted.columns, F.greatest(F.lit(1), *continued).alias("depth"))
     return chained.drop("_slot")
 
 
@@ -107,3 +97,22 @@ def conversion_by_variant(
         )
         .withColumn("conversion_rate", F.col("converted") / F.col("exposed"))
     )
+
+
+def _successor_times(events: DataFrame, keys: Sequence[str], time: str, depths: Sequence[int]) -> DataFrame:
+    """Per entity, slot and least depth: the latest event of that slot and the earliest of the next."""
+    moment, slots_ahead = F.col(time), F.col("_slots_ahead")
+    bounds = []
+    for depth in depths:
+        deep_enough = F.col("depth") >= depth
+        bounds.append(F.max(F.when(deep_enough & (slots_ahead == 0), moment)).alias(f"_latest_{depth}"))
+        bounds.append(F.min(F.when(deep_enough & (slots_ahead == 1), moment)).alias(f"_next_{depth}"))
+    return (
+        events.withColumn("_slots_ahead", F.explode(F.lit([0, 1])))
+        .groupBy(*keys, (F.col("_slot") - slots_ahead).alias("_slot"))
+        .agg(*bounds)
+    )
+
+
+def _has_successor(moment: Column, depth: int, max_gap: timedelta) -> Column:
+    return (F.col(f"_latest_{depth}") > moment) | (F.col(f"_next_{depth}") <= moment + F.lit(max_gap))

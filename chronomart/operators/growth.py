@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.arrays import first_element
@@ -68,7 +68,7 @@ def weekly_retention(histories: DataFrame, last_date: date) -> DataFrame:
     """
     cohort = F.trunc(first_element("dates_active"), "week")
 
-    def week_number(day):
+    def week_number(day: Column) -> Column:
         return F.floor(F.datediff(day, "cohort_week") / 7).cast("int")
 
     dates = F.filter("dates_active", lambda day: day <= last_date)

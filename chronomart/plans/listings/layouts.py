@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronomart.functions.arrays import first_element, last_element
+from chronomart.functions.arrays import array_sum, first_element, last_element
 from chronomart.operators.dedup import last_per_key
 from chronomart.operators.packing import in_entity_order, pack_array, pack_map
 from chronomart.operators.scd2 import Dimension, Gaps, scd2_backfill
@@ -78,7 +78,7 @@ def listing_cheapest_stays(spark: SparkSession, source_dir: str, stay_nights: in
     bookable = F.filter("nights", lambda night: night["is_available"] & night["price_cents"].isNotNull())
     stay = F.col("stay")
     check_in = first_element(stay)["night"]
-    total = F.aggregate(stay["price_cents"], F.lit(0).cast("bigint"), lambda so_far, price: so_far + price)
+    total = array_sum(stay["price_cents"], "bigint")
     return (
         _nested(_quotes(spark, source_dir))
         .select("listing_id", bookable.alias("bookable"))

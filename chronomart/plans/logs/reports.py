@@ -23,6 +23,7 @@ def log_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
         )
         .count()
     )
+    # One line of an action is accepted, on its first day. The rest of a tally are duplicates or rejects.
     accepted = (reason.isNull() & (day == F.min(day).over(Window.partitionBy("action_id")))).cast("bigint")
     outcomes = F.create_map(
         F.lit("accepted"), "accepted", F.coalesce(reason, F.lit("duplicate")), count - F.col("accepted")

@@ -6,9 +6,10 @@ warehouse it computes the snapshot from the source.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chronomart.functions.arrays import array_sum, consecutive_run_lengths
 from chronomart.functions.numbers import sum_or_zero
 from chronomart.operators import cumulative
 from chronomart.operators.dedup import distinct_by_entity
@@ -54,30 +55,19 @@ def player_career_summary(
     """Sum up each career from its one snapshot row: totals, best season, longest run, comebacks."""
     stats = F.col("season_stats")
     scored = F.filter(stats, lambda played: played["pts"].isNotNull())
-
-    def total(seasons: Column, measure, zero: Column) -> Column:
-        return F.aggregate(seasons, zero, lambda so_far, played: so_far + F.coalesce(measure(played), zero))
-
-    def games(seasons: Column) -> Column:
-        return total(seasons, lambda played: played["gp"], F.lit(0).cast("bigint"))
-
-    points = total(scored, lambda played: played["pts"].cast("double") * played["gp"], F.lit(0.0))
-    # Within a run of consecutive seasons, a season minus its position in the list is constant.
-    run_ids = F.transform(stats["season"], lambda played, position: played - position)
-    runs = F.array_distinct("run_ids")
-    run_lengths = F.transform(runs, lambda run: F.size("run_ids") - F.size(F.array_remove("run_ids", run)))
+    points = F.transform(scored, lambda played: played["pts"].cast("double") * played["gp"])
     best_position = F.array_position(stats["pts"], F.array_max(stats["pts"])).cast("int")
     return (
         _snapshot(spark, source_dir, warehouse_dir, season)
-        .withColumn("run_ids", run_ids)
+        .withColumn("runs", consecutive_run_lengths(stats["season"]))
         .select(
             "player_name",
             F.size(stats).alias("seasons_played"),
-            games(stats).alias("total_games"),
-            F.try_divide(points, games(scored)).alias("career_pts"),
+            array_sum(stats["gp"], "bigint").alias("total_games"),
+            F.try_divide(array_sum(points, "double"), array_sum(scored["gp"], "bigint")).alias("career_pts"),
             F.element_at(stats["season"], best_position).alias("best_season"),
-            F.array_max(run_lengths).alias("longest_run"),
-            (F.size(runs) - 1).alias("comebacks"),
+            F.array_max("runs").alias("longest_run"),
+            (F.size("runs") - 1).alias("comebacks"),
         )
     )
 

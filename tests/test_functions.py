@@ -6,7 +6,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from chronomart.functions.arrays import first_element, last_element, sorted_distinct_with_null
+from chronomart.functions.arrays import (
+    array_sum,
+    consecutive_run_lengths,
+    first_element,
+    last_element,
+    sorted_distinct_with_null,
+)
 from chronomart.functions.bitsets import bit_of, word_of
 from chronomart.functions.json_text import is_json_object, json_field, json_object
 from chronomart.functions.numbers import exact_money, guarded_ratio
@@ -55,6 +61,14 @@ def test_array_ends_cope_with_nothing(evaluate):
     assert evaluate(last_element, "array<int>", arrays) == [2, None, None]
 
 
+def test_an_array_sum_skips_nulls_and_does_not_overflow(evaluate):
+    assert evaluate(lambda x: array_sum(x, "bigint"), "array<int>", [[2**31 - 1, None, 1], []]) == [2**31, 0]
+
+
+def test_run_lengths(evaluate):
+    assert evaluate(consecutive_run_lengths, "array<int>", [[3, 4, 7, 9, 10, 11], [5], []]) == [[2, 1, 3], [1], []]
+
+
 def test_distinct_values_keep_one_null_last(frame):
     values = frame("x int", [(2,), (None,), (1,), (2,), (None,)])
     assert values.agg(sorted_distinct_with_null(F.col("x"))).first()[0] == [1, 2, None]
