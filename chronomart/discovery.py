@@ -37,8 +37,12 @@ def stores_tables(job: Job) -> bool:
 
 def equivalent_sql(job: Job) -> str | None:
     """DuckDB SQL for the job's result with its default parameters, if SQL can state it."""
-    package = job.__module__.rpartition(".")[0]
-    file = resources.files(package) / f"{job.__name__}.sql"
+    return sql_beside(job, job.__name__)
+
+
+def sql_beside(job: Job, name: str) -> str | None:
+    """The text of ``<name>.sql`` in the job's package, if there is such a file."""
+    file = resources.files(job.__module__.rpartition(".")[0]) / f"{name}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
 
 

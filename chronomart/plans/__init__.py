@@ -4,5 +4,6 @@ A job takes a Spark session and the folder of the source tables, and returns a D
 stores tables also takes ``warehouse_dir``; without one it works in a new folder below
 ``spark.checkpoint.dir``. Dates and seasons are parameters and never come from the clock.
 
-A ``.sql`` file beside a job states the job's result in plain SQL, for the tests to compare with.
+A ``.sql`` file beside a job states in plain SQL the job's result, or the truth that the job
+estimates. The tests compare the job with it.
 """

@@ -58,15 +58,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     By default a cached result keeps every shuffle partition, so that a small table would be written
     as that many tiny files. Spark reads the setting that allows merging them only when it caches.
     """
-    settings = rows.sparkSession.conf
-    with _SETTINGS_LOCK:
-        before = settings.get(_MERGE_CACHED_PARTITIONS)
-        settings.set(_MERGE_CACHED_PARTITIONS, "true")
-        try:
-            rows.persist()
-        finally:
-            settings.set(_MERGE_CACHED_PARTITIONS, before)
+    with _setting(rows.sparkSession, _MERGE_CACHED_PARTITIONS, "true"):
+        rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    with _SETTINGS_LOCK:
+        before = spark.conf.get(name, None)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)

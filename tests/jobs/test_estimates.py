@@ -9,17 +9,14 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from chronomart.discovery import sql_beside
 from chronomart.plans.activity.churn import user_churn_model
 from chronomart.plans.activity.growth import approx_active_users
 from chronomart.plans.actors.network import approx_actor_reach
 from chronomart.plans.facts.lateness import approx_arrival_delay_quantiles
 from chronomart.plans.players.forecast import player_points_forecast
 from chronomart.streaming.sketches import stream_approx_daily_users
-from tests.comparison import rows_of, run_sql
-
-ACTIVE = """
-    SELECT user_id, event_time::DATE AS day, coalesce(device, 'unknown') AS device FROM user_events
-    WHERE event_type IN ('login', 'click', 'purchase') AND user_id IS NOT NULL AND event_time IS NOT NULL"""
+from tests.comparison import in_order, rows_of, run_sql
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -27,40 +24,30 @@ def source_dir(request, data_dir, awkward_dir):
     return awkward_dir if request.param == "awkward" else str(data_dir / "sf0.1")
 
 
-def exact(sql, source_dir):
-    return [tuple(row.values()) for row in run_sql(sql, source_dir).to_pylist()]
+def exact(job, name, source_dir):
+    return in_order(tuple(row.values()) for row in run_sql(sql_beside(job, name), source_dir).to_pylist())
 
 
 def test_active_user_estimates_are_within_five_percent(spark, source_dir):
-    counts = exact(
-        f"""SELECT grain, date_trunc(grain, day)::DATE, shown, count(DISTINCT user_id)
-        FROM (SELECT *, unnest([device, 'all']) AS shown FROM ({ACTIVE})), unnest(['day', 'week', 'month']) g(grain)
-        GROUP BY ALL""",
-        source_dir,
-    )
+    counts = exact(approx_active_users, "exact_active_users", source_dir)
     estimates = {row[:3]: row[3] for row in rows_of(approx_active_users(spark, source_dir))}
     assert estimates == pytest.approx({row[:3]: row[3] for row in counts}, rel=0.05, abs=2)
 
 
 def test_streamed_daily_user_estimates_are_within_five_percent(spark, source_dir):
-    counts = dict(exact(f"SELECT day, count(DISTINCT user_id) FROM ({ACTIVE}) GROUP BY day", source_dir))
+    cells = exact(approx_active_users, "exact_active_users", source_dir)
+    counts = {day: users for grain, day, device, users in cells if (grain, device) == ("day", "all")}
     assert dict(stream_approx_daily_users(spark, source_dir).collect()) == pytest.approx(counts, rel=0.05, abs=2)
 
 
 def test_costar_estimates_are_within_five_percent(spark, source_dir):
-    counts = exact(
-        """SELECT a.actorid, count(DISTINCT filmid), count(DISTINCT b.actorid) - 1
-        FROM actor_films a JOIN actor_films b USING (filmid) GROUP BY 1""",
-        source_dir,
-    )
+    counts = exact(approx_actor_reach, "exact_costar_counts", source_dir)
     estimates = {row[:2]: row[2] for row in rows_of(approx_actor_reach(spark, source_dir))}
     assert estimates == pytest.approx({row[:2]: row[2] for row in counts}, rel=0.05, abs=2)
 
 
 def test_delay_percentiles_are_within_a_fifth_of_a_percent_in_rank(shuffling_spark, source_dir):
-    sql = """SELECT coalesce(device, 'unknown'), list_sort(list((epoch_us(received_at) - epoch_us(event_time)) / 1e6))
-        FROM user_events WHERE event_time IS NOT NULL GROUP BY 1"""
-    delays = dict(exact(sql, source_dir))
+    delays = dict(exact(approx_arrival_delay_quantiles, "sorted_arrival_delays", source_dir))
     estimates = rows_of(approx_arrival_delay_quantiles(shuffling_spark, source_dir))
     assert [row[:3] for row in estimates] == [(d, p, len(delays[d])) for d in sorted(delays) for p in (50, 90, 95, 99)]
     for device, percentile, count, estimate in estimates:
@@ -75,13 +62,7 @@ def area_under_curve(scores, outcomes):
 
 
 def test_the_churn_model_ranks_users_at_least_about_as_well_as_idle_days(spark, data_dir):
-    truth = exact(
-        f"""SELECT user_id, min(age) FILTER (age >= 0) AS idle, NOT bool_or(age BETWEEN -14 AND -1)
-        FROM (SELECT user_id, DATE '2024-02-25' - day AS age FROM ({ACTIVE}))
-        GROUP BY user_id HAVING idle < 14 ORDER BY user_id""",
-        data_dir / "sf0.1",
-    )
-    users, idle_days, outcomes = zip(*truth)
+    users, idle_days, outcomes = zip(*exact(user_churn_model, "churn_outcomes", data_dir / "sf0.1"))
     scored_users, probabilities, churned = zip(*rows_of(user_churn_model(spark, str(data_dir / "sf0.1"))))
     assert (scored_users, churned) == (users, outcomes)
     assert 0 <= min(probabilities) and max(probabilities) <= 1
@@ -117,12 +98,8 @@ def test_the_forecast_covers_every_scorer_and_does_not_depend_on_the_future(spar
     known = pq.read_table(f"{awkward_dir}/player_seasons.parquet", filters=[("season", "<=", 2021)])
     with_future = rows_of(player_points_forecast(spark, awkward_dir))
     without = rows_of(player_points_forecast(spark, sources(player_seasons=known.to_pylist())))
-    assert [(name, last, actual) for name, last, _, actual in with_future] == exact(
-        """SELECT DISTINCT player_name, now.pts AS last_pts, next.pts AS actual_pts
-        FROM player_seasons now LEFT JOIN (FROM player_seasons WHERE season = 2022) next USING (player_name)
-        WHERE now.season = 2021 AND now.pts IS NOT NULL ORDER BY 1""",
-        awkward_dir,
-    )
+    scorers = exact(player_points_forecast, "points_of_last_two_seasons", awkward_dir)
+    assert [(name, last, actual) for name, last, _, actual in with_future] == scorers
     assert all(row[2] >= 0 for row in with_future)
     assert [row[2] for row in with_future] == pytest.approx([row[2] for row in without])
 
