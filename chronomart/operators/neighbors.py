@@ -2,35 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronomart.functions.bitsets import bit_of, word_of
 from chronomart.functions.numbers import sum_or_zero
 from chronomart.operators.skew import HotKeys, lookup_join
+from chronomart.sources.scratch import materialize
+
+# Members are numbered within ranges of about a million ids.
+ID_RANGE_BITS = 20
 
 # 2**13 registers: a standard error of about 1.2%, and at most 4 KB for a sketch.
 REACH_PRECISION = 13
 
 
-def neighbor_counts(
-    memberships: DataFrame, member: str, group: str, side: str, hot: HotKeys | None = None
-) -> DataFrame:
+def neighbor_counts(memberships: DataFrame, member: str, group: str, side: str) -> DataFrame:
     """Per member, its exact ``same_side_count``, ``other_side_count`` and ``neighbor_count``.
 
-    ``memberships`` has one row per integer member and group. Two members of a group are on the same
-    side if ``side`` is equal and not null. ``hot`` are the groups with very many members.
+    ``memberships`` should be a stored table with one row per integer member and group. Two members
+    of a group are on the same side if ``side`` is equal and not null.
 
-    The roster of each side is a sparse bitmap, one row per 64 consecutive ids. A member's
+    The roster of each side is a sparse bitmap, with one row per word of 64 members. A member's
     neighbours are the bitwise or of the rosters it met, so one row stands for up to 64 pairs and
     neither a roster nor a neighbourhood is ever gathered in one place.
     """
-    word, bit = word_of(F.col(member)), bit_of(F.col(member))
-    rosters = memberships.groupBy(group, F.col(side).alias("_side"), word.alias("_word")).agg(
-        F.bit_or(bit).alias("_bits")
+    seated = lookup_join(memberships.select(member, group, side), _seats(memberships, member, side), [member], [group])
+    rosters = seated.groupBy(group, F.col(side).alias("_side"), F.col("_own_word").alias("_word")).agg(
+        F.bit_or("_own_bit").alias("_bits")
     )
-    met = lookup_join(memberships.select(member, group, side), rosters, [group], [member], "inner", hot=hot)
-    others = F.col("_bits").bitwiseAND(F.when(F.col("_word") == word, F.bitwise_not(bit)).otherwise(-1))
+    met = lookup_join(seated, rosters, [group], [member], "inner", hot=HotKeys(memberships, [group]))
+    not_self = F.when(F.col("_word") == F.col("_own_word"), F.bitwise_not("_own_bit")).otherwise(-1)
+    others = F.col("_bits").bitwiseAND(not_self)
     same_side = F.col(side) == F.col("_side")
     masks = {
         "same_side_count": F.when(same_side, others).otherwise(0),
@@ -64,6 +67,24 @@ def approx_neighbor_counts(
     )
 
 
+def _seats(memberships: DataFrame, member: str, side: str) -> DataFrame:
+    """Give each member a bit in a word, such that members of one side tend to share their words.
+
+    Members are numbered per side and range of ids, which bounds the window however large a side
+    is. A word is named after its smallest member.
+    """
+    block = ["_home", "_id_range"]
+    number = F.row_number().over(Window.partitionBy(*block).orderBy(member))
+    seats = (
+        memberships.groupBy(member)
+        .agg(F.min(side).alias("_home"))
+        .withColumn("_id_range", F.shiftright(member, ID_RANGE_BITS))
+        .withColumns({"_index": word_of(number), "_own_bit": bit_of(number)})
+        .select(member, F.min(member).over(Window.partitionBy(*block, "_index")).alias("_own_word"), "_own_bit")
+    )
+    return materialize(seats, "seats")
+
+
 def _sketchable(identifier: Column) -> Column:
     # Sketches skip the empty string, which is an identifier like any other.
     return F.xxhash64(identifier)

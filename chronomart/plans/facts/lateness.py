@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chronomart.functions.comparison import is_among
 from chronomart.functions.times import seconds_between
 from chronomart.operators.sketches import approx_percentiles
-from chronomart.plans.facts.events import event_date, first_deliveries
+from chronomart.plans.facts.events import event_date, events_between, first_deliveries
 from chronomart.sources.inputs import read_source
 from chronomart.sources.scratch import materialize
 from chronomart.sources.tables import TableSpec
@@ -25,14 +25,25 @@ DAILY_METRICS = TableSpec(
 
 
 def late_facts_restatement(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, grace_hours: int = 2
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    grace_hours: int = 2,
+    start: date | None = None,
+    end: date | None = None,
 ) -> DataFrame:
     """Correct the stored daily metrics for late events, and show each number before and after.
 
     A day is published ``grace_hours`` after its end, from the events received until then. Days that
     are not stored yet first get those numbers. Only the days with late events are then replaced.
+    ``start`` and ``end`` together limit the run to a window of days.
     """
-    events = read_source(spark, source_dir, "user_events")
+    deliveries = read_source(spark, source_dir, "user_events")
+    columns = (event_date(), "event_type", "user_id")
+    if start or end:
+        events = events_between(deliveries, start, end, *columns)
+    else:
+        events = first_deliveries(deliveries, *columns, where=F.col("event_time").isNotNull())
     counts = materialize(_counts(events, timedelta(days=1, hours=grace_hours)), "daily-counts")
     metrics = Warehouse(spark, warehouse_dir).table(DAILY_METRICS)
 
@@ -60,8 +71,7 @@ def _counts(events: DataFrame, closes_after: timedelta) -> DataFrame:
     """Events and users per day and type, both as published and with the late events."""
     is_punctual = F.col("received_at") < F.col("event_date").cast("timestamp_ntz") + F.lit(closes_after)
     return (
-        first_deliveries(events, event_date(), "event_type", "user_id", where=F.col("event_time").isNotNull())
-        .groupBy("event_date", "event_type", "user_id")
+        events.groupBy("event_date", "event_type", "user_id")
         .agg(F.count_if(is_punctual).alias("punctual"), F.count("*").alias("all"))
         .groupBy("event_date", "event_type")
         .agg(

@@ -11,6 +11,7 @@ from chronomart.functions.comparison import all_of
 from chronomart.functions.times import instant
 from chronomart.operators.skew import lookup_join
 from chronomart.plans.graph.box_scores import LINE_KEY, PAIRING_COLUMNS, latest_lines, meetings
+from chronomart.plans.graph.loads import StoredGraph
 from chronomart.plans.graph.model import MEETS
 from chronomart.sources.inputs import read_source
 from chronomart.sources.tables import TableSpec
@@ -41,11 +42,13 @@ def graph_pair_edges_merge(
     source_dir: str,
     warehouse_dir: str | None = None,
     start_before: date = date(2022, 1, 1),
+    publish: bool = False,
 ) -> DataFrame:
     """Merge new, late and corrected box-score lines into the stored player-to-player edges.
 
     Each generation of the table is stamped with the moment up to which it covers the loads, so no
-    load is merged twice. A new table starts from the lines loaded before ``start_before``.
+    load is merged twice. A new table starts from the lines loaded before ``start_before``. With
+    ``publish``, the result also replaces these edges in the warehouse's graph.
     """
     details = read_source(spark, source_dir, "game_details")
     totals = Warehouse(spark, warehouse_dir).snapshots(PAIR_TOTALS)
@@ -59,13 +62,17 @@ def graph_pair_edges_merge(
     if last_load and last_load >= uncovered_from:
         changes = _signed_totals(_revised_lines(details, uncovered_from), details)
         totals.store((last_load + datetime.resolution).strftime(STAMP_FORMAT), _apply(totals.snapshot(stored), changes))
-    return totals.snapshot(totals.latest_period()).select(
+    edges = totals.snapshot(totals.latest_period()).select(
         F.col("subject_id").cast("string").alias("subject_identifier"),
         F.col("object_id").cast("string").alias("object_identifier"),
         "edge_type",
-        *(value.alias(name) for name, value in _reported("").items()),
+        *(value.alias(name) for name, value in _reported().items()),
         "merge_action",
     )
+    if publish:
+        graph = StoredGraph(spark, warehouse_dir)
+        graph.put_edges(MEETS, MEETS.build(edges, "subject_identifier", "object_identifier"))
+    return edges
 
 
 def _revised_lines(details: DataFrame, since: datetime) -> DataFrame:
@@ -87,6 +94,7 @@ def _revised_lines(details: DataFrame, since: datetime) -> DataFrame:
 
 
 def _signed_totals(lines: DataFrame, details: DataFrame) -> DataFrame:
+    """Per edge, what the games add to its measures, or with sign -1 take from them."""
     sign = F.col("sign")
     measures = [F.sum(sign).alias("num_games")]
     for end in ("subject", "object"):
@@ -100,7 +108,7 @@ def _apply(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Add ``changes`` to the stored totals. An edge that no game supports any more is dropped."""
     old = stored.select(*PAIR_KEY, *(F.col(name).alias(f"old_{name}") for name in MEASURES))
     summed = {name: F.coalesce(F.col(f"old_{name}") + F.col(name), f"old_{name}", name) for name in MEASURES}
-    is_same = all_of(a.eqNullSafe(b) for a, b in zip(_reported("old_").values(), _reported("").values()))
+    is_same = all_of(a.eqNullSafe(b) for a, b in zip(_reported("old_").values(), _reported().values()))
     action = F.when(F.col("old_num_games").isNull(), "inserted").when(is_same, "kept").otherwise("updated")
     return (
         old.join(changes, list(PAIR_KEY), "full")
@@ -110,7 +118,7 @@ def _apply(stored: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def _reported(prefix: str) -> dict[str, Column]:
+def _reported(prefix: str = "") -> dict[str, Column]:
     """An edge's three numbers as readers see them: points are null without any scored game."""
     numbers = {"num_games": F.col(f"{prefix}num_games")}
     for end in ("subject", "object"):

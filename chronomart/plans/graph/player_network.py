@@ -11,16 +11,17 @@ from chronomart.operators.pagerank import pagerank
 from chronomart.operators.skew import HotKeys
 from chronomart.plans.graph.box_scores import LINE_KEY, latest_lines, meetings, pair_totals
 from chronomart.sources.inputs import read_source
+from chronomart.sources.scratch import materialize
 
 
 def graph_player_degrees(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count each player's games, teams, distinct teammates and distinct opponents."""
     details = read_source(spark, source_dir, "game_details")
-    lines = latest_lines(details, "team_id", "team_abbreviation")
+    lines = materialize(latest_lines(details, "team_id", "team_abbreviation"), "lines")
     played = lines.groupBy("player_id").agg(
         F.count("*").alias("game_count"), F.count_distinct("team_id").alias("team_count")
     )
-    met = neighbor_counts(lines, "player_id", "game_id", "team_abbreviation", HotKeys(details, ["game_id"]))
+    met = neighbor_counts(lines, "player_id", "game_id", "team_abbreviation")
     return played.join(met, "player_id").withColumnsRenamed(
         {"same_side_count": "teammate_count", "other_side_count": "opponent_count"}
     )

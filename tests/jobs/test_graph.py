@@ -85,3 +85,10 @@ def test_merges_withdraw_corrected_games_and_take_no_load_twice(spark, sources,
     stored = data_files(warehouse_dir)
     assert merge(corrected) == expected
     assert data_files(warehouse_dir) == stored
+
+
+def test_a_published_merge_equals_a_full_load(spark, sources, warehouse_dir, graph_dir):
+    arrivals = [*LINES[:-1], {**LINES[-1], "loaded_at": datetime(2020, 1, 9)}]
+    graph_pair_edges_merge(spark, sources(game_details=arrivals), warehouse_dir, date(2020, 1, 2), publish=True)
+    merged, loaded = (MEETS.read(loads.StoredGraph(spark, root).edges.read()) for root in (warehouse_dir, graph_dir))
+    assert rows_of(merged) == rows_of(loaded)

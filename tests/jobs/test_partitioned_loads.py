@@ -13,6 +13,7 @@ from chronomart.plans.facts.business_metrics import warehouse_metrics_run
 from chronomart.plans.facts.campaigns import bounded_window_metrics
 from chronomart.plans.facts.lateness import DAILY_METRICS, late_facts_restatement
 from chronomart.plans.facts.loads import facts_partition_overwrite
+from chronomart.plans.facts.reduced import user_monthly_metric_arrays
 from chronomart.plans.listings.layouts import listing_layout_sizes, listing_nights_sorted_write
 from chronomart.plans.logs.loads import QUARANTINE, facts_from_logs
 from chronomart.plans.users.erasure import user_erasure
@@ -61,6 +62,20 @@ def test_only_days_with_late_events_are_restated(spark, sources, warehouse, ware
     assert first_day and first_day < data_files(warehouse_dir)
 
 
+def test_a_restatement_can_be_limited_to_a_window(spark, sources):
+    source_dir = sources(user_events=[purchase(1, 1, received=9), purchase(2, 2, received=9)])
+    restated = late_facts_restatement(spark, source_dir, start=date(2024, 2, 2), end=date(2024, 2, 3))
+    assert rows_of(restated) == [(date(2024, 2, 2), "purchase", 0, 1, 0, 1)]
+
+
+def test_loading_days_into_the_monthly_arrays_leaves_the_other_days(spark, sources, warehouse_dir):
+    other_user = {**purchase(9, 2), "user_id": 2}
+    user_monthly_metric_arrays(spark, sources(user_events=[purchase(1, 1), purchase(2, 2), other_user]), warehouse_dir)
+    corrected = sources(user_events=[purchase(2, 3), purchase(3, 3), purchase(4, 4)])
+    months = user_monthly_metric_arrays(spark, corrected, warehouse_dir, date(2024, 2, 2), date(2024, 2, 4))
+    assert rows_of(months) == [(1, date(2024, 2, 1), [1, 0, 2] + [0] * 26, [100, 0, 200] + [0] * 26)]
+
+
 def test_invalid_lines_are_quarantined_and_hide_no_retry(spark, sources, warehouse, warehouse_dir):
     # The messages, two of them broken, are made up for this test.
     messages = ['{"ACT":"run"', '{"ACT":"run","TS":0}', '{"ACT":" RUN","TS":"1704067200500","QTY":"-7"}']
