@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 SHARDS_PER_PARTITION = 4
 MIN_SHARD_ROWS = 100
 
+# What to spread raw Parquet rows by: it tells even exact copies apart, and is the same on a retry.
+FILE_POSITION = ("_metadata.file_name", "_metadata.row_index")
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle of this session starts with."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.comparison import all_of
 from chronomart.functions.times import instant
-from chronomart.operators.skew import lookup_join
+from chronomart.operators.skew import FILE_POSITION, lookup_join
 from chronomart.plans.graph.box_scores import LINE_KEY, PAIRING_COLUMNS, latest_lines, meetings
 from chronomart.plans.graph.loads import StoredGraph
 from chronomart.plans.graph.model import MEETS
@@ -85,7 +85,7 @@ def _revised_lines(details: DataFrame, since: datetime) -> DataFrame:
 
     versions = F.array(version(-1, F.when(~is_new, F.col("loaded_at"))), version(1, F.col("loaded_at")))
     return (
-        lookup_join(details, games, ["game_id"], ["player_id", "loaded_at"], "left_semi")
+        lookup_join(details, games, ["game_id"], FILE_POSITION, "left_semi")
         .groupBy(*LINE_KEY)
         .agg(versions.alias("versions"))
         .select(*LINE_KEY, F.inline("versions"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.times import instant
 from chronomart.operators.quality import key_violations, require_none
+from chronomart.operators.skew import FILE_POSITION, lookup_join
 from chronomart.plans.players import model
 from chronomart.plans.players.model import FIRST_SEASON, LAST_SEASON, PLAYERS
 from chronomart.sources.inputs import read_source
@@ -128,9 +129,10 @@ def restate(players: SnapshotTable, seasons: DataFrame, late_rows: DataFrame, la
     )
     (earliest,) = affected.agg(F.coalesce(F.min("late_season"), F.lit(last + 1))).first()
     window = range(earliest, last + 1)
-    is_affected = F.col("player_name") == F.col("late_player")
-    is_restated = is_affected & (F.col("current_season") >= F.col("late_season"))
-    recomputed = model.snapshots_as_loaded(seasons.join(affected, is_affected, "left_semi"), last)
+    is_restated = (F.col("player_name") == F.col("late_player")) & (F.col("current_season") >= F.col("late_season"))
+    names = affected.select(F.col("late_player").alias("player_name"))
+    careers = lookup_join(seasons, names, ["player_name"], FILE_POSITION, "left_semi")
+    recomputed = model.snapshots_as_loaded(careers, last)
     restated = materialize(recomputed.join(affected, is_restated, "left_semi"), "restated-players")
     stored, key = players.read_partitions(window), list(PLAYERS.key)
 

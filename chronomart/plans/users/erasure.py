@@ -11,7 +11,7 @@ from chronomart.concurrency import run_together
 from chronomart.functions.comparison import is_among
 from chronomart.operators.calendar import occurring_periods
 from chronomart.operators.merge import union_all
-from chronomart.operators.skew import lookup_join
+from chronomart.operators.skew import FILE_POSITION, lookup_join
 from chronomart.sources.inputs import SOURCE_SCHEMAS, read_source
 from chronomart.sources.scratch import materialize
 from chronomart.sources.tables import Table, TableSpec
@@ -49,8 +49,7 @@ def erase_users(table: Table, requests: DataFrame) -> DataFrame:
     """Rewrite the partitions that hold a requested user, and count the rows before and after."""
     day = table.spec.partition_by
     deleted = requests.select("user_id", F.lit(True).alias("is_deleted")).distinct()
-    stored = table.read()
-    flagged = lookup_join(stored, deleted, ["user_id"], spread_by=stored.columns)
+    flagged = lookup_join(table.read(), deleted, ["user_id"], spread_by=FILE_POSITION)
     is_deleted = F.col("is_deleted").isNotNull()
     audit = materialize(
         flagged.groupBy(day).agg(

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from chronomart.operators.dedup import first_per_key, last_per_key
-from chronomart.operators.skew import HotKeys, is_broadcastable, lookup_join
+from chronomart.operators.skew import FILE_POSITION, HotKeys, is_broadcastable, lookup_join
+from chronomart.sources.scratch import materialize
 from tests.comparison import rows_of
 
 
@@ -30,13 +31,32 @@ def test_a_salted_join_equals_the_plain_one(shuffling_spark, how):
     assert rows_of(salted) == rows_of(facts.join(labels, "key", how).select(salted.columns))
 
 
-def test_no_task_gets_the_whole_hot_key(spark):
+@pytest.fixture(scope="module")
+def fixed_tasks(spark):
+    """A session in which every join is a shuffle into 32 tasks."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "32")
-    joined = lookup_join(skewed_facts(session), dimension(session).where("label < 500"), ["key"], ["id"])
-    assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 24_000 / 10
+    return session
+
+
+def largest_share(rows):
+    counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)
+
+
+def test_no_task_gets_the_whole_hot_key(fixed_tasks):
+    facts, labels = skewed_facts(fixed_tasks), dimension(fixed_tasks).where("label < 500")
+    assert largest_share(facts.join(labels, "key", "left")) > 1 / 3
+    assert largest_share(lookup_join(facts, labels, ["key"], ["id"])) < 1 / 10
+
+
+def test_exact_copies_are_spread_by_their_position(fixed_tasks):
+    copies, labels = materialize(skewed_facts(fixed_tasks).drop("id"), "copies"), dimension(fixed_tasks)
+    joined = lookup_join(copies, labels.where("label < 500"), ["key"], FILE_POSITION)
+    assert joined.columns == ["key", "label"]
+    assert largest_share(joined) < 1 / 10
 
 
 def test_keys_are_not_counted_for_a_side_that_is_broadcast(spark):
