@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.operators.skew import HotKeys, lookup_join
-from chronomart.sources.scratch import materialize
+from chronomart.scratch import materialize
 
 
 def star_links(memberships: DataFrame, member: str, group: Sequence[str], hot: HotKeys | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chronomart.functions.bitsets import bit_of, word_of
 from chronomart.functions.numbers import sum_or_zero
 from chronomart.operators.skew import HotKeys, lookup_join
-from chronomart.sources.scratch import materialize
+from chronomart.scratch import materialize
 
 # Members are numbered within ranges of about a million ids.
 ID_RANGE_BITS = 20

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.operators.skew import HotKeys, lookup_join
-from chronomart.sources.scratch import materialize
+from chronomart.scratch import materialize
 
 # The scores are written down after this many steps, which bounds both the plan and any recomputation.
 STEPS_PER_WRITE = 4

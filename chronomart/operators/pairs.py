@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.operators.skew import lookup_join, shuffle_partitions
-from chronomart.sources.scratch import materialize
+from chronomart.scratch import materialize
 
 # A tile holds two blocks, and so yields about a quarter of a million pairs at most.
 BLOCK_MEMBERS = 500

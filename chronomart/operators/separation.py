@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.operators.skew import HotKeys, lookup_join
-from chronomart.sources.scratch import fresh_folder, materialize
+from chronomart.scratch import fresh_folder, materialize
 
 # The memberships are cut down to the open members whenever these have become this many times fewer.
 SHRINK_FACTOR = 4

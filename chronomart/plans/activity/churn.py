@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.plans.activity.model import activity_histories
-from chronomart.sources.scratch import materialize
+from chronomart.scratch import materialize
 
 # A user is at risk if active in this many days up to a cutoff, and churns if idle for as many after.
 HORIZON_DAYS = 14

@@ -9,8 +9,8 @@ from chronomart.operators.neighbors import approx_neighbor_counts
 from chronomart.operators.pairs import group_sizes, member_pairs
 from chronomart.operators.separation import separation
 from chronomart.operators.skew import HotKeys
+from chronomart.scratch import materialize
 from chronomart.sources.inputs import read_source
-from chronomart.sources.scratch import materialize
 
 
 def actor_costar_edges(spark: SparkSession, source_dir: str) -> DataFrame:

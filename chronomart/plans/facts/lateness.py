@@ -12,8 +12,8 @@ from chronomart.functions.comparison import is_among
 from chronomart.functions.times import seconds_between
 from chronomart.operators.sketches import approx_percentiles
 from chronomart.plans.facts.events import event_date, events_between, first_deliveries
+from chronomart.scratch import materialize
 from chronomart.sources.inputs import read_source
-from chronomart.sources.scratch import materialize
 from chronomart.sources.tables import TableSpec
 from chronomart.sources.warehouse import Warehouse
 

@@ -10,8 +10,8 @@ from chronomart.operators.neighbors import neighbor_counts
 from chronomart.operators.pagerank import pagerank
 from chronomart.operators.skew import HotKeys
 from chronomart.plans.graph.box_scores import LINE_KEY, latest_lines, meetings, pair_totals
+from chronomart.scratch import materialize
 from chronomart.sources.inputs import read_source
-from chronomart.sources.scratch import materialize
 
 
 def graph_player_degrees(spark: SparkSession, source_dir: str) -> DataFrame:

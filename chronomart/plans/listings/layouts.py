@@ -12,8 +12,8 @@ from chronomart.operators.dedup import last_per_key
 from chronomart.operators.packing import in_entity_order, pack_array, pack_map
 from chronomart.operators.scd2 import Dimension, Gaps, scd2_backfill
 from chronomart.plans.layouts import compare_layouts
+from chronomart.scratch import cached
 from chronomart.sources.inputs import read_source
-from chronomart.sources.scratch import cached
 from chronomart.sources.tables import TableSpec
 from chronomart.sources.warehouse import Warehouse
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from chronomart.concurrency import run_together
 from chronomart.operators.dedup import first_per_key
 from chronomart.plans.logs.parsing import ACTIONS, parse_lines
+from chronomart.scratch import cached
 from chronomart.sources.inputs import read_source
-from chronomart.sources.scratch import cached
 from chronomart.sources.tables import TableSpec
 from chronomart.sources.warehouse import Warehouse
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from chronomart.operators.cumulative import unnest_history
 from chronomart.plans.players.model import snapshot_of
+from chronomart.scratch import materialize
 from chronomart.sources.inputs import read_source
-from chronomart.sources.scratch import materialize
 
 
 def player_points_forecast(spark: SparkSession, source_dir: str, season: int = 2021) -> DataFrame:

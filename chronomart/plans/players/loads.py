@@ -13,8 +13,8 @@ from chronomart.operators.quality import key_violations, require_none
 from chronomart.operators.skew import FILE_POSITION, lookup_join
 from chronomart.plans.players import model
 from chronomart.plans.players.model import FIRST_SEASON, LAST_SEASON, PLAYERS
+from chronomart.scratch import materialize
 from chronomart.sources.inputs import read_source
-from chronomart.sources.scratch import materialize
 from chronomart.sources.snapshot_tables import SnapshotTable
 from chronomart.sources.warehouse import Warehouse
 

@@ -12,8 +12,8 @@ from chronomart.functions.comparison import is_among
 from chronomart.operators.calendar import occurring_periods
 from chronomart.operators.merge import union_all
 from chronomart.operators.skew import FILE_POSITION, lookup_join
+from chronomart.scratch import materialize
 from chronomart.sources.inputs import SOURCE_SCHEMAS, read_source
-from chronomart.sources.scratch import materialize
 from chronomart.sources.tables import Table, TableSpec
 from chronomart.sources.warehouse import Warehouse
 

@@ -14,8 +14,8 @@ from chronomart.operators.calendar import occurring_periods
 from chronomart.operators.quality import require_none
 from chronomart.plans.history import merge_generation
 from chronomart.plans.users.model import PROFILE, PROFILE_COLUMNS, open_profile_history, tracking
+from chronomart.scratch import cached
 from chronomart.sources.inputs import read_source
-from chronomart.sources.scratch import cached
 from chronomart.sources.snapshot_tables import SnapshotTable
 from chronomart.sources.tables import TableSpec
 from chronomart.sources.warehouse import Warehouse

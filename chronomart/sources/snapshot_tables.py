@@ -97,9 +97,9 @@ class SnapshotTable(Table):
 class ClusteredSnapshotTable(SnapshotTable):
     """Snapshots in Spark's bucketed layout, so that the next load joins them without a shuffle.
 
-    Only the new period's rows then cross the network, and not everyone's whole history. Spark reads
-    and writes buckets only through its catalog, so each call registers a folder as an external table
-    for its duration. The session must be allowed to do that.
+    Only the new period's rows and the keys to check then cross the network, and not everyone's whole
+    history. Spark reads and writes buckets only through its catalog, so each call registers a folder
+    as an external table for its duration. The session must be allowed to do that.
     """
 
     def __init__(self, folder: Folder, spec: TableSpec, buckets: int):

@@ -19,8 +19,8 @@ from pyspark.sql.types import DateType, IntegralType, StructType
 
 from chronomart.functions.comparison import is_among
 from chronomart.operators.quality import enforce_constraints
+from chronomart.scratch import cached
 from chronomart.sources.folders import MARK_SUCCESS, Folder
-from chronomart.sources.scratch import cached
 
 logger = logging.getLogger(__name__)
 

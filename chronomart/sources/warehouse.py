@@ -8,9 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from chronomart.errors import LoadError, NotAWarehouse
+from chronomart.scratch import fresh_folder
 from chronomart.sources.entity_tables import EntityTable
 from chronomart.sources.folders import Folder
-from chronomart.sources.scratch import fresh_folder
 from chronomart.sources.snapshot_tables import ClusteredSnapshotTable, SnapshotTable
 from chronomart.sources.tables import Table, TableSpec
 

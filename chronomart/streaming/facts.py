@@ -15,7 +15,7 @@ from chronomart.operators.funnel import follow_ups
 from chronomart.plans.facts.events import event_date, is_type
 from chronomart.plans.logs import loads as logs
 from chronomart.plans.logs.parsing import parse_lines
-from chronomart.sources.scratch import cached
+from chronomart.scratch import cached
 from chronomart.sources.tables import TableSpec
 from chronomart.sources.warehouse import Warehouse
 from chronomart.streaming.changelog import Changelog

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chronomart.operators.dedup import first_per_key, last_per_key
 from chronomart.operators.skew import FILE_POSITION, HotKeys, is_broadcastable, lookup_join
-from chronomart.sources.scratch import materialize
+from chronomart.scratch import materialize
 from tests.comparison import rows_of
 
 

@@ -10,7 +10,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from chronomart.errors import ConstraintViolation, LoadError, MissingSnapshot, NotAWarehouse
-from chronomart.sources.scratch import materialize, shared_folder
+from chronomart.scratch import materialize, shared_folder
 from chronomart.sources.tables import TableSpec
 from chronomart.sources.warehouse import Warehouse
 from tests.building import data_files
