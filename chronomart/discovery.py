@@ -30,11 +30,6 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
-def stores_tables(job: Job) -> bool:
-    """Whether the job writes to a warehouse. Reports at most read one."""
-    return "warehouse_dir" in inspect.signature(job).parameters and not job.__module__.endswith(".reports")
-
-
 def equivalent_sql(job: Job) -> str | None:
     """DuckDB SQL for the job's result with its default parameters, if SQL can state it."""
     return sql_beside(job, job.__name__)

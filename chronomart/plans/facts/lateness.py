@@ -20,7 +20,10 @@ from chronomart.sources.warehouse import Warehouse
 DELAY_PERCENTILES = (50, 90, 95, 99)
 
 DAILY_METRICS = TableSpec(
-    "daily_event_metrics", "event_date date, event_type string, events bigint, users bigint", partition_by="event_date"
+    "daily_event_metrics",
+    "event_date date, event_type string, events bigint, users bigint",
+    partition_by="event_date",
+    small_partitions=True,
 )
 
 

@@ -45,6 +45,8 @@ class TableSpec:
         key: Columns that are never null and together unique.
         required: Other columns that are never null.
         labels: The allowed values of each enumerated column.
+        small_partitions: Whether a partition stays small however large the sources are, as a day
+            of aggregated metrics does.
         write_options: Options for Spark's Parquet writer.
     """
 
@@ -55,6 +57,7 @@ class TableSpec:
     key: Sequence[str] = ()
     required: Sequence[str] = ()
     labels: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    small_partitions: bool = False
     write_options: Mapping[str, str] = field(default_factory=dict)
 
     @property
@@ -131,8 +134,14 @@ class Table:
 
     def _overwrite(self, rows: DataFrame, mode: str, gather: bool) -> None:
         with self._checked(rows):
-            # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-            self._save(rows.hint("rebalance", self.spec.partition_by) if gather else rows, mode)
+            self._save(self._gathered(rows) if gather else rows, mode)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Arrange for one file per small partition, and for several tasks per large one."""
+        if self.spec.small_partitions:
+            # Rebalancing would merge them all into one task, which opens their files one by one.
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.spec.partition_by)
+        return rows.hint("rebalance", self.spec.partition_by)
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST(`{c.name}` AS {c.dataType.simpleString()})" for c in self.schema))

@@ -29,6 +29,7 @@ HOURLY_METRICS = TableSpec(
     "hourly_metrics",
     "hour_start timestamp_ntz, event_type string, event_count bigint, amount_cents bigint, event_date date",
     partition_by="event_date",
+    small_partitions=True,
 )
 NOTIFICATION_CLICKS = TableSpec(
     "notification_clicks",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Mapping, Sequence
 from pathlib import Path
 
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chronomart.discovery import Job
 from chronomart.sources.inputs import SOURCE_SCHEMAS
 
 
@@ -28,6 +30,11 @@ def write_sources(folder: Path, tables: Mapping[str, Sequence[dict]]) -> str:
     return str(folder)
 
 
+def stores_tables(job: Job) -> bool:
+    """Whether the job writes to a warehouse. Reports at most read one."""
+    return "warehouse_dir" in inspect.signature(job).parameters and not job.__module__.endswith(".reports")
+
+
 def data_files(folder: str | Path) -> set[Path]:
     """The Parquet files below a folder. Every write gives its files new names."""
     return set(Path(folder).rglob("*.parquet"))

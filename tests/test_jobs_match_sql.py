@@ -11,9 +11,9 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from chronomart.discovery import all_jobs, equivalent_sql, stores_tables
+from chronomart.discovery import all_jobs, equivalent_sql
 from chronomart.sources.inputs import SOURCE_SCHEMAS
-from tests.building import stored_tables
+from tests.building import stored_tables, stores_tables
 from tests.comparison import assert_same_table, run_sql
 
 JOBS = all_jobs()

@@ -7,10 +7,11 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from chronomart.discovery import all_jobs, stores_tables
+from chronomart.discovery import all_jobs
 from chronomart.plans.players import model
 from chronomart.sources.inputs import read_source
 from chronomart.sources.warehouse import Warehouse
+from tests.building import stores_tables
 from tests.comparison import rows_of
 
 JOBS = all_jobs()
