@@ -1,4 +1,4 @@
-"""Pairs of members of the same group, for results that are themselves one row per pair.
+"""Pairs of members of the same group, for results that need a number for each pair.
 
 Anything that only summarises an entity's neighbours (degrees, components, distances, centrality)
 works on the memberships instead and never comes here.

@@ -55,7 +55,7 @@ def graph_pair_edges_merge(
     if totals.is_new():
         lines = latest_lines(details.where(F.col("loaded_at") < instant(start_before)), *PAIRING_COLUMNS)
         first = _signed_totals(lines.withColumn("sign", F.lit(1)), details)
-        totals.store(start_before.strftime(STAMP_FORMAT), first.withColumn("merge_action", F.lit("inserted")))
+        totals.store(start_before.strftime(STAMP_FORMAT), first.withColumn("merge_action", F.lit("kept")))
     stored = totals.latest_period()
     uncovered_from = datetime.strptime(stored, STAMP_FORMAT)
     (last_load,) = details.agg(F.max("loaded_at")).first()

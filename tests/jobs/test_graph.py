@@ -72,6 +72,7 @@ def test_merges_withdraw_corrected_games_and_take_no_load_twice(spark, sources,
     def merge(lines):
         return rows_of(graph_pair_edges_merge(spark, sources(game_details=lines), warehouse_dir, date(2020, 1, 2)))
 
+    assert {edge[-1] for edge in merge(LINES)} == {"kept"}
     reloaded = [*LINES, line(1, 3, "Y", None, loaded=2)]
     assert {edge[-1] for edge in merge(reloaded)} == {"kept"}
 
