@@ -7,17 +7,25 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.bitsets import bit_of, word_of
 from chronomart.functions.numbers import sum_or_zero
+from chronomart.operators.dedup import last_per_key
 from chronomart.operators.skew import HotKeys, lookup_join
 from chronomart.scratch import materialize
 
+# A group with more members than this is a crowd.
+CROWD_SIZE = 500
+
 # Members are numbered within ranges of about a million ids.
 ID_RANGE_BITS = 20
 
 # 2**13 registers: a standard error of about 1.2%, and at most 4 KB for a sketch.
 REACH_PRECISION = 13
 
+_COUNTS = ("same_side_count", "other_side_count", "neighbor_count")
+
 
-def neighbor_counts(memberships: DataFrame, member: str, group: str, side: str) -> DataFrame:
+def neighbor_counts(
+    memberships: DataFrame, member: str, group: str, side: str, crowd_size: int = CROWD_SIZE
+) -> DataFrame:
     """Per member, its exact ``same_side_count``, ``other_side_count`` and ``neighbor_count``.
 
     ``memberships`` should be a stored table with one row per integer member and group. Two members
@@ -25,27 +33,22 @@ def neighbor_counts(memberships: DataFrame, member: str, group: str, side: str)
 
     The roster of each side is a sparse bitmap, with one row per word of 64 members. A member's
     neighbours are the bitwise or of the rosters it met, so one row stands for up to 64 pairs and
-    neither a roster nor a neighbourhood is ever gathered in one place.
+    neither a roster nor a neighbourhood is ever gathered in one place. A member's largest group
+    above ``crowd_size`` is not expanded at all: it counts by its size, and the member's other
+    groups add only those whom it lacks.
     """
-    seated = lookup_join(memberships.select(member, group, side), _seats(memberships, member, side), [member], [group])
-    rosters = seated.groupBy(group, F.col(side).alias("_side"), F.col("_own_word").alias("_word")).agg(
-        F.bit_or("_own_bit").alias("_bits")
-    )
-    met = lookup_join(seated, rosters, [group], [member], "inner", hot=HotKeys(memberships, [group]))
-    not_self = F.when(F.col("_word") == F.col("_own_word"), F.bitwise_not("_own_bit")).otherwise(-1)
-    others = F.col("_bits").bitwiseAND(not_self)
-    same_side = F.col(side) == F.col("_side")
-    masks = {
-        "same_side_count": F.when(same_side, others).otherwise(0),
-        "other_side_count": F.when(same_side, 0).otherwise(others),
-        "neighbor_count": others,
-    }
-    return (
-        met.groupBy(member, "_word")
-        .agg(*(F.bit_or(mask).alias(name) for name, mask in masks.items()))
-        .groupBy(member)
-        .agg(*(sum_or_zero(F.bit_count(name)).alias(name) for name in masks))
-    )
+    memberships = memberships.select(member, group, side).toDF("member", "group", "side")
+    seated = lookup_join(memberships, _seats(memberships), ["member"], ["group"])
+    rosters = seated.groupBy("group", "side", "word").agg(F.bit_or("bit").alias("bits"))
+    crowds = materialize(memberships.groupBy("group").count().where(F.col("count") > crowd_size), "crowds")
+    hot_groups = HotKeys(memberships, ["group"])
+    if crowds.isEmpty():
+        counts = _bit_counts(_met(seated, rosters, hot_groups))
+    else:
+        largest = materialize(_largest_crowds(memberships, crowds), "largest-crowds")
+        elsewhere = _met(seated.join(largest, ["member", "group"], "left_anti"), rosters, hot_groups)
+        counts = _bit_counts(_outside(elsewhere, largest, rosters)).unionByName(largest.select("member", *_COUNTS))
+    return counts.groupBy(F.col("member").alias(member)).agg(*(sum_or_zero(name).alias(name) for name in _COUNTS))
 
 
 def approx_neighbor_counts(
@@ -67,24 +70,62 @@ def approx_neighbor_counts(
     )
 
 
-def _seats(memberships: DataFrame, member: str, side: str) -> DataFrame:
+def _seats(memberships: DataFrame) -> DataFrame:
     """Give each member a bit in a word, such that members of one side tend to share their words.
 
     Members are numbered per side and range of ids, which bounds the window however large a side
     is. A word is named after its smallest member.
     """
-    block = ["_home", "_id_range"]
-    number = F.row_number().over(Window.partitionBy(*block).orderBy(member))
+    block = ["home", "id_range"]
+    number = F.row_number().over(Window.partitionBy(*block).orderBy("member"))
     seats = (
-        memberships.groupBy(member)
-        .agg(F.min(side).alias("_home"))
-        .withColumn("_id_range", F.shiftright(member, ID_RANGE_BITS))
-        .withColumns({"_index": word_of(number), "_own_bit": bit_of(number)})
-        .select(member, F.min(member).over(Window.partitionBy(*block, "_index")).alias("_own_word"), "_own_bit")
+        memberships.groupBy("member")
+        .agg(F.min("side").alias("home"))
+        .withColumn("id_range", F.shiftright("member", ID_RANGE_BITS))
+        .withColumns({"index": word_of(number), "bit": bit_of(number)})
+        .select("member", F.min("member").over(Window.partitionBy(*block, "index")).alias("word"), "bit")
     )
     return materialize(seats, "seats")
 
 
+def _met(seated: DataFrame, rosters: DataFrame, hot_groups: HotKeys) -> DataFrame:
+    """Per member and word, a bitmap for each of the three kinds of neighbour."""
+    own = seated.withColumnsRenamed({"side": "own_side", "word": "own_word"})
+    not_self = F.when(F.col("word") == F.col("own_word"), F.bitwise_not("bit")).otherwise(-1)
+    others, same_side = F.col("bits").bitwiseAND(not_self), F.col("side") == F.col("own_side")
+    masks = (F.when(same_side, others).otherwise(0), F.when(same_side, 0).otherwise(others), others)
+    return (
+        lookup_join(own, rosters, ["group"], ["member"], "inner", hot=hot_groups)
+        .groupBy("member", "word")
+        .agg(*(F.bit_or(mask).alias(name) for name, mask in zip(_COUNTS, masks)))
+    )
+
+
+def _largest_crowds(memberships: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Each member's membership of its largest crowd, with its three counts within that crowd."""
+    crowded = lookup_join(memberships, crowds, ["group"], ["member"], "inner")
+    sides = crowded.groupBy("group", "side").agg(F.count("*").alias("side_size"))
+    size, side_size = F.col("count"), F.coalesce("side_size", F.lit(1))
+    largest = last_per_key(crowded, ["member"], ["count", "group"])
+    counts = dict(zip(_COUNTS, (side_size - 1, size - side_size, size - 1)))
+    return lookup_join(largest, sides, ["group", "side"], ["member"]).withColumns(counts)
+
+
+def _outside(met: DataFrame, largest: DataFrame, rosters: DataFrame) -> DataFrame:
+    """Clear from the bitmaps those whom the member's largest crowd has already counted."""
+    whole_groups = rosters.groupBy("group", "word").agg(F.bit_or("bits").alias("group_bits"))
+    rows = lookup_join(met, largest.select("member", "group", "side"), ["member"], ["word"])
+    rows = lookup_join(rows, whole_groups, ["group", "word"], ["member"])
+    rows = lookup_join(rows, rosters, ["group", "side", "word"], ["member"])
+    own_side, everyone = F.coalesce("bits", F.lit(0)), F.coalesce("group_bits", F.lit(0))
+    counted = zip(_COUNTS, (own_side, everyone.bitwiseXOR(own_side), everyone))
+    return rows.withColumns({name: F.col(name).bitwiseAND(F.bitwise_not(mask)) for name, mask in counted})
+
+
+def _bit_counts(met: DataFrame) -> DataFrame:
+    return met.select("member", *(F.bit_count(name).alias(name) for name in _COUNTS))
+
+
 def _sketchable(identifier: Column) -> Column:
     # Sketches skip the empty string, which is an identifier like any other.
     return F.xxhash64(identifier)

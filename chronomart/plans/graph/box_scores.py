@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.operators.dedup import last_per_key
@@ -29,23 +29,24 @@ def latest_lines(details: DataFrame, *columns: str) -> DataFrame:
     return last_per_key(narrow, LINE_KEY, ["loaded_at"]).drop("loaded_at")
 
 
-def meetings(
-    lines: DataFrame,
-    details: DataFrame,
-    game: Sequence[str] = ("game_id",),
-    orient_by: Sequence[str] = ("player_name", "player_id"),
-) -> DataFrame:
+def pair_edge_type(same_team: Column) -> Column:
+    """The type of the edge between two players of a game."""
+    return F.when(same_team, "shares_team").otherwise("plays_against").alias("edge_type")
+
+
+def meetings(lines: DataFrame, details: DataFrame, game: Sequence[str] = ("game_id",)) -> DataFrame:
     """One row per two players of a game, with their ``edge_type`` and the points of each.
 
     ``lines`` come from the raw ``details``. Players of an unknown team count as opponents. The id
     breaks ties between names, so namesakes and nameless players meet too.
     """
     same_team = F.col("subject.team_abbreviation") == F.col("object.team_abbreviation")
-    return member_pairs(lines, game, orient_by, group_sizes(details, ["game_id"], ["player_id"])).select(
+    sizes = group_sizes(details, ["game_id"], ["player_id"])
+    return member_pairs(lines, game, ["player_name", "player_id"], sizes).select(
         *game,
         F.col("subject.player_id").alias("subject_id"),
         F.col("object.player_id").alias("object_id"),
-        F.when(same_team, "shares_team").otherwise("plays_against").alias("edge_type"),
+        pair_edge_type(same_team),
         F.col("subject.pts").alias("subject_pts"),
         F.col("object.pts").alias("object_pts"),
     )

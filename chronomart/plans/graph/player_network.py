@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.operators.components import connected_components, star_links
 from chronomart.operators.neighbors import neighbor_counts
 from chronomart.operators.pagerank import pagerank
+from chronomart.operators.pairs import group_sizes
 from chronomart.operators.skew import HotKeys
-from chronomart.plans.graph.box_scores import LINE_KEY, latest_lines, meetings, pair_totals
+from chronomart.operators.top_neighbors import top_neighbors
+from chronomart.plans.graph.box_scores import LINE_KEY, latest_lines, pair_edge_type
 from chronomart.scratch import materialize
 from chronomart.sources.inputs import read_source
 
@@ -30,25 +32,17 @@ def graph_player_degrees(spark: SparkSession, source_dir: str) -> DataFrame:
 def graph_top_neighbors(spark: SparkSession, source_dir: str, count: int = 3) -> DataFrame:
     """Rank each player's most frequent teammates and opponents, with the points of both."""
     details = read_source(spark, source_dir, "game_details")
-    lines = latest_lines(details, "team_abbreviation", "pts")
-
-    def seen_from(own: str, other: str) -> Column:
-        return F.struct(
-            F.col(f"{own}_id").alias("player_id"),
-            F.col(f"{other}_id").alias("neighbor_id"),
-            F.col(f"{own}_points").alias("player_points"),
-            F.col(f"{other}_points").alias("neighbor_points"),
-        )
-
-    both_views = F.array(seen_from("subject", "object"), seen_from("object", "subject"))
-    # Spark applies a limit on the rank before the shuffle as well, so a hub sends few rows.
-    ranking = Window.partitionBy("player_id", "edge_type").orderBy(F.desc("num_games"), "neighbor_id")
-    return (
-        pair_totals(meetings(lines, details, orient_by=["player_id"]))
-        .select("edge_type", "num_games", F.inline(both_views))
-        .withColumn("position", F.row_number().over(ranking))
-        .where(F.col("position") <= count)
-        .select("player_id", "edge_type", "position", "neighbor_id", "num_games", "player_points", "neighbor_points")
+    roles = {"game_id": "group", "player_id": "member", "team_abbreviation": "side", "pts": "score"}
+    lines = latest_lines(details, "team_abbreviation", "pts").withColumnsRenamed(roles)
+    sizes = group_sizes(details.withColumnsRenamed(roles), ["group"], ["member"])
+    return top_neighbors(lines, sizes, count).select(
+        F.col("member").alias("player_id"),
+        pair_edge_type(F.col("same_side")),
+        "position",
+        F.col("neighbor").alias("neighbor_id"),
+        F.col("meetings").alias("num_games"),
+        F.col("score").alias("player_points"),
+        F.col("neighbor_score").alias("neighbor_points"),
     )
 
 

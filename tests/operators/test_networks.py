@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from chronomart.operators.components import connected_components
 from chronomart.operators.neighbors import approx_neighbor_counts, neighbor_counts
 from chronomart.operators.pagerank import pagerank
-from chronomart.operators.pairs import member_pairs
+from chronomart.operators.pairs import group_sizes, member_pairs
 from chronomart.operators.separation import separation
+from chronomart.operators.top_neighbors import top_neighbors
 from tests.comparison import in_order, rows_of
 
 MEMBERSHIP = "grp bigint, member bigint"
@@ -68,7 +69,8 @@ def test_null_is_lowest_when_orienting_a_pair(frame):
     assert rows_of(pairs.select("subject.id", "object.id")) == [(1, 9), (2, 1), (2, 9)]
 
 
-def test_neighbor_counts_are_exact(frame, shuffling_spark, groups):
+@pytest.mark.parametrize("crowd_size", [3, 40, 500], ids=["many crowds", "one crowd", "no crowd"])
+def test_neighbor_counts_are_exact(frame, shuffling_spark, groups, crowd_size):
     dice = Random(6)
     sides = {membership: dice.choice(["x", "y", None]) for membership in memberships(groups)}
     met = defaultdict(set)
@@ -77,7 +79,30 @@ def test_neighbor_counts_are_exact(frame, shuffling_spark, groups):
             met[a, sides[group, a] is not None and sides[group, a] == sides[group, b]].add(b)
     expected = [(m, len(met[m, True]), len(met[m, False]), len(met[m, True] | met[m, False])) for m in weights(groups)]
     rows = frame(f"{MEMBERSHIP}, side string", [(*key, side) for key, side in sides.items()], shuffling_spark)
-    assert rows_of(neighbor_counts(rows, "member", "grp", "side")) == sorted(expected)
+    assert rows_of(neighbor_counts(rows, "member", "grp", "side", crowd_size)) == sorted(expected)
+
+
+@pytest.mark.parametrize("crowd_size", [3, 40, 500], ids=["many crowds", "two crowds", "no crowd"])
+def test_top_neighbors_do_not_depend_on_what_counts_as_a_crowd(frame, groups, crowd_size):
+    dice, groups = Random(8), {**groups, 200: range(-20, 60)}
+    lines = {
+        (group, member): ("x" if member < -70 else dice.choice(["x", "y", "z", None]), dice.randrange(9))
+        for group, member in memberships(groups)
+    }
+    met = defaultdict(lambda: defaultdict(list))
+    for group, members in groups.items():
+        for a, b in permutations(members, 2):
+            (side, score), (other_side, other_score) = lines[group, a], lines[group, b]
+            met[a, side is not None and side == other_side][b].append((score, other_score))
+    expected = [
+        (*viewer, position, neighbor, len(games[neighbor]), *map(sum, zip(*games[neighbor])))
+        for viewer, games in met.items()
+        for position, neighbor in enumerate(sorted(games, key=lambda other: (-len(games[other]), other))[:3], start=1)
+    ]
+    rows = frame("group bigint, member bigint, side string, score int", [(*key, *line) for key, line in lines.items()])
+    found = top_neighbors(rows, group_sizes(rows, ["group"], ["member"]), 3, crowd_size)
+    columns = ["member", "same_side", "position", "neighbor", "meetings", "score", "neighbor_score"]
+    assert rows_of(found.select(columns)) == sorted(expected)
 
 
 def test_reach_through_a_huge_group_is_estimated_closely(shuffling_spark):
