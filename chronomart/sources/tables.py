@@ -163,9 +163,10 @@ class Table:
         return rows.write.format("parquet").mode("overwrite").options(**MARK_SUCCESS, **self.spec.write_options)
 
     def _scan(self, folders: Sequence[Folder]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
-        if folders:
-            reader = reader.option("basePath", self.folder.path)
+        if not folders:
+            # The limit tells the optimizer that there is nothing to compute.
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*(folder.path for folder in folders)).selectExpr(*self.schema.names)
 
     def _existing(self, values: Collection[PartitionValue]) -> list[Folder]:
