@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 # A hot key is cut into shards of about a quarter of an average shuffle partition.
 SHARDS_PER_PARTITION = 4
 MIN_SHARD_ROWS = 100
+# Keys are counted in buckets this much smaller than a shard, so that few light keys share a hot bucket.
+BUCKETS_PER_SHARD = 16
 
 # What to spread raw Parquet rows by: it tells even exact copies apart, and is the same on a retry.
 FILE_POSITION = ("_metadata.file_name", "_metadata.row_index")
@@ -40,26 +42,29 @@ class HotKeys:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._rows = rows
         self._keys = keys
+        self._pieces = SHARDS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
 
     @cached_property
     def shards(self) -> dict[int, int]:
-        """The number of shards that each hot key needs, by the key's hash, heaviest first.
+        """The number of shards that each hot bucket of keys needs, heaviest first.
 
-        A key is hot if it holds more than 1/n of the rows, so fewer than n can be, where n follows
-        from the number of shuffle partitions and not from the data. Null is a key like any other.
+        One scan counts the rows in a fixed number of hash buckets, so that little is shuffled however
+        many keys there are. A bucket is hot if it holds more than 1/n of the rows, so fewer than n can
+        be, where n follows from the number of shuffle partitions. Null is a key like any other.
         """
-        pieces = SHARDS_PER_PARTITION * shuffle_partitions(self._rows.sparkSession)
-        total = self._rows.select(F.count("*")).scalar()
-        weight = F.count("*") / F.greatest(total / pieces, F.lit(MIN_SHARD_ROWS))
-        weights = self._rows.groupBy(F.xxhash64(*self._keys)).agg(weight.alias("weight"))
-        hot = sorted(weights.where(F.col("weight") > 1).collect(), key=lambda key: -key.weight)
-        return {digest: math.ceil(weight) for digest, weight in hot}
+        buckets, counts = self._rows.groupBy(self._bucket(self._keys)).count().toArrow().to_pydict().values()
+        shard_rows = max(sum(counts) / self._pieces, MIN_SHARD_ROWS)
+        hot = sorted(((count, bucket) for bucket, count in zip(buckets, counts) if count > shard_rows), reverse=True)
+        return {bucket: math.ceil(count / shard_rows) for count, bucket in hot}
 
     def shard_count(self, keys: Sequence[str]) -> Column:
-        """The number of shards of the key in the columns ``keys``: 1 unless it is hot."""
-        digest = F.xxhash64(*keys)
+        """The number of shards of the key in the columns ``keys``: 1 unless its bucket is hot."""
+        bucket = self._bucket(keys)
         counts = F.create_map(*(F.lit(number) for entry in self.shards.items() for number in entry))
-        return F.when(digest.isin(*self.shards), counts[digest]).otherwise(1)
+        return F.when(bucket.isin(*self.shards), counts[bucket]).otherwise(1)
+
+    def _bucket(self, keys: Sequence[str]) -> Column:
+        return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS_PER_SHARD * self._pieces))
 
 
 def lookup_join(
