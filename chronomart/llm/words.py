@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chronomart.llm.arrays import binary_rows, bounded_slices, extend_hashes, flat_bytes, offsets_of, scramble
+from chronomart.llm.arrays import binary_rows, bounded_slices, extend_hashes, flat_bytes, scramble
 
 SPACES = " \t\n\x0b\x0c\r"
 SPACE = r"[\x20\x09-\x0D]"
@@ -27,6 +27,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def valid_text() -> Column:
+    """The ``text`` column as kernels get it: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+
+
 def text_slices(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
     """Runs of whole texts of about ``SLICE_BYTES``, with their place in the batch. Null becomes empty."""
     texts = texts.fill_null("")
@@ -98,3 +103,9 @@ def word_hashes(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word."""
     spelled = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(words))
+
+
+def code_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all the words, and the number of them in each word."""
+    spelled = flat_bytes(words)[0].tobytes().decode()
+    return np.frombuffer(spelled.encode("utf-32-le"), np.uint32), pc.utf8_length(words).to_numpy()
