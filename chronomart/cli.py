@@ -7,7 +7,7 @@ import inspect
 import logging
 import sys
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +18,9 @@ from chronomart.session import local_session
 from chronomart.sources.views import register_views
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 1 if a load was refused."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
+    """Run one of ``jobs``, by default those of the warehouse. Returns 1 if a load was refused."""
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, cores, output, shown = (options.pop(name) for name in ("job", "local", "output", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("chronomart").setLevel(logging.INFO)
@@ -43,10 +43,10 @@ def sql(spark: SparkSession, source_dir: str, query: str, warehouse_dir: str | N
     return spark.sql(query)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chronomart", description="Dimensional and fact modelling on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted({**all_jobs(), "sql": sql}.items()):
+    for name, job in sorted((jobs or {**all_jobs(), "sql": sql}).items()):
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)

@@ -5,8 +5,9 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,12 +17,16 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every public function from ``(spark, source_dir)`` and optional parameters to a DataFrame."""
-    modules = [
+    """The batch and streaming jobs of the warehouse."""
+    return jobs_in(
         importlib.import_module(found.name)
         for package in (plans, streaming)
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
-    ]
+    )
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """Every public function from ``(spark, source_dir)`` and optional parameters to a DataFrame."""
     return {
         name: function
         for module in modules
