@@ -35,7 +35,7 @@ def measure_texts(docs: DataFrame, kernel: TextKernel, columns: str) -> DataFram
             for _, texts in text_slices(batch):
                 yield pa.RecordBatch.from_pydict(kernel(texts), arrow_schema).to_struct_array()
 
-    result = _spare_name(docs)
+    result = spare_name(docs)
     measured = docs.withColumn(result, F.arrow_udf(measure, schema)(valid_text()))
     return measured.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
 
@@ -45,11 +45,11 @@ def join_results(docs: DataFrame, results: DataFrame, how: str, key: Column, onc
 
     With ``once``, a repeated document takes part one time; its copies are dropped before the shuffle.
     """
-    name = _spare_name(docs)
+    name = spare_name(docs, results)
     added = [column for column in results.columns if column != "document"]
     keyed = docs.withColumn(name, key).drop(*added)
     if once:
-        copy = _spare_name(keyed)
+        copy = spare_name(keyed)
         numbered = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(name).orderBy(name)))
         keyed = numbered.where(F.col(copy) == 1).drop(copy)
     return keyed.join(results.withColumnRenamed("document", name), name, how).drop(name)
@@ -88,5 +88,6 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def _spare_name(docs: DataFrame) -> str:
-    return "_" * (1 + max(map(len, docs.columns)))
+def spare_name(*tables: DataFrame) -> str:
+    """A column name that none of the tables uses."""
+    return "_" * (1 + max(len(name) for table in tables for name in table.columns))

@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.llm.frames import document_key, join_results, let
-from chronomart.llm.words import SPACES, word_count
+from chronomart.llm.frames import document_key, join_results, let, spare_name
+from chronomart.llm.words import SPACES, WORD, word_count
 from chronomart.operators.skew import HotKeys, lookup_join
 from chronomart.scratch import materialize
 
@@ -27,21 +27,28 @@ class RunLength:
     lines: int = 3
     words: int = 50
 
+    @property
+    def window_lines(self) -> int:
+        """The most lines of a window: at least two, so that windows span the blank lines within a run."""
+        return max(self.lines, 2)
+
     def is_reached_by(self, stretch: Column) -> Column:
         words = F.aggregate(stretch, F.lit(0).cast("long"), lambda total, line: total + line["words"])
         return (F.size(stretch) >= self.lines) | (words >= self.words)
 
 
-def remove_repeated_runs(docs: DataFrame, shortest: RunLength = RunLength()) -> DataFrame:
+def remove_repeated_runs(
+    docs: DataFrame, shortest: RunLength = RunLength(), report_as: str = "removed_lines"
+) -> DataFrame:
     """Delete from ``text`` every run of lines that also begins at an earlier place of the corpus.
 
     Places are ordered by ``doc_id``, null first, and then by line, so a text's own repeats go too and
     the first occurrence of every line stays. Lines are compared by a 64-bit hash, without their outer
     white space. Blank lines do not interrupt a run, and go with it if they lie inside.
 
-    Returns every input row, with the numbers (from 0) of its ``removed_lines``. A null text stays null,
-    and a text that loses all its lines becomes empty. Rows equal in id and text are one document: they
-    do not repeat each other, and all get the same result.
+    Returns every input row, with the numbers (from 0) of its removed lines in the column ``report_as``.
+    A null text stays null, and a text that loses all its lines becomes empty. Rows equal in id and text
+    are one document: they do not repeat each other, and all get the same result.
     """
     fingerprints = let(_lines(F.col("text")), lambda lines: _winnow(lines, shortest))
     positions = materialize(docs.select(document_key(), F.inline(fingerprints)), "line-fingerprints")
@@ -51,17 +58,24 @@ def remove_repeated_runs(docs: DataFrame, shortest: RunLength = RunLength()) ->
     later = _later_copies(materialize(_extend(matched, shortest), "line-windows"))
 
     numbers = F.flatten(F.collect_set(F.sequence("first", "last")))
-    removals = later.groupBy("document").agg(F.sort_array(F.array_distinct(numbers)).alias("removed_lines"))
+    removals = later.groupBy("document").agg(F.sort_array(F.array_distinct(numbers)).alias(report_as))
     marked = join_results(docs, materialize(removals, "line-removals"), "left", document_key())
-    removed = F.col("removed_lines")
+    removed = F.col(report_as)
     return marked.withColumns(
         {
             "text": F.when(removed.isNull(), F.col("text")).otherwise(_without_lines(F.col("text"), removed)),
-            "removed_lines": F.coalesce(removed, F.array()),
+            report_as: F.coalesce(removed, F.array()),
         }
     )
 
 
+def drop_repeated_runs(docs: DataFrame, shortest: RunLength = RunLength()) -> DataFrame:
+    """``docs`` without the later copies of runs, and without the documents that this leaves with no word."""
+    removed = spare_name(docs)
+    cleaned = remove_repeated_runs(docs, shortest, removed)
+    return cleaned.where((F.size(removed) == 0) | F.col("text").rlike(WORD)).drop(removed)
+
+
 def _lines(text: Column) -> Column:
     def describe(line: Column, number: Column) -> Column:
         digest = F.xxhash64(F.btrim(line, F.lit(SPACES)))
@@ -72,7 +86,7 @@ def _lines(text: Column) -> Column:
 
 def _winnow(lines: Column, shortest: RunLength) -> Column:
     """The lines that are the rightmost minimum of a window, each with the lines of all such windows."""
-    distances = range(1, shortest.lines)
+    distances = range(1, shortest.window_lines)
 
     def unbroken(conditions: list[Column]) -> Column:
         holds = F.array(*(F.coalesce(condition, F.lit(False)) for condition in conditions), F.lit(False))
@@ -91,8 +105,8 @@ def _extend(positions: DataFrame, shortest: RunLength) -> DataFrame:
     """Grow each position both ways into every window whose minimum it is."""
     steps = [
         F.struct(F.lit(left).alias("left"), F.lit(right).alias("right"))
-        for left in range(shortest.lines)
-        for right in range(shortest.lines - left)
+        for left in range(shortest.window_lines)
+        for right in range(shortest.window_lines - left)
     ]
     at, left, right, window = map(F.col, ("at", "left", "right", "window"))
     return (

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronomart.llm.frames import document_key, hash_stripe, join_results, let, quotient, with_offsets
+from chronomart.llm.frames import document_key, hash_stripe, join_results, let, quotient, spare_name, with_offsets
 from chronomart.llm.words import SPACE, WORD, word_count
 from chronomart.operators.skew import lookup_join, shuffle_partitions
 from chronomart.scratch import materialize
@@ -103,11 +103,11 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     stretches = F.sort_array(F.collect_list(F.struct("first_word", "n_words")))
     partial = F.when(F.sum("n_words") < F.col("size"), stretches)
     copies = mix.spans.groupBy("document", "position", "size", "epoch").agg(partial.alias("stretches"))
-    rows = docs.select("doc_id", "text", "source", F.struct("*").withField("text", F.lit("")).alias("row"))
-    joined = join_results(rows, copies.select("document", "stretches"), "inner", document_key("source"), once=True)
-    stretches, text = F.col("stretches"), F.col("text")
-    taken = F.when(stretches.isNull(), text).otherwise(F.concat_ws("", _cut(text, stretches)))
-    return joined.select(F.inline(F.array(F.col("row").withField("text", taken))))
+    name, text = spare_name(docs), F.col("text")
+    wanted = copies.select("document", F.col("stretches").alias(name))
+    joined = join_results(docs, wanted, "inner", document_key("source"), once=True)
+    taken = F.when(F.col(name).isNull(), text).otherwise(F.concat_ws("", _cut(text, F.col(name))))
+    return joined.withColumn("text", taken).drop(name)
 
 
 def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
