@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronomart.llm.line_dedup import remove_repeated_runs
+from chronomart.llm.line_dedup import drop_repeated_runs
 from chronomart.llm.mixing import mixed_documents, plan_mix
 from chronomart.llm.packing import cut_documents, pack_pieces
 from chronomart.llm.quality_rules import default_vocabularies, drop_low_quality
 from chronomart.llm.queries import END_ID, cyclic_weights, read_table, training_vocabulary
 from chronomart.llm.simhash import drop_near_duplicates
-from chronomart.llm.words import WORD
 from chronomart.scratch import materialize
 
 # Every id of the training vocabulary fits into two bytes.
@@ -30,9 +29,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of runs of lines, and the documents that this leaves without a word."""
-    cleaned = remove_repeated_runs(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")))
-    kept = cleaned.where((F.size("removed_lines") == 0) | F.col("text").rlike(WORD))
-    return _with_lengths(kept.select(F.inline(F.array(F.col("row").withField("text", F.col("text"))))))
+    return _with_lengths(drop_repeated_runs(docs))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
