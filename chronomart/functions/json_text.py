@@ -23,9 +23,11 @@ def is_json_object(text: Column) -> Column:
 
     ``from_json`` stops reading after the first value and keeps what it got from cut-off text. So
     the text is put in an envelope that ends in a seal, and only passes if the parser finds one
-    object and then reaches the seal.
+    object and then reaches the seal, with no further key between them.
     """
     seal = F.xxhash64(text)
     envelope = F.concat(F.lit('{"body":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
     opened = F.from_json(envelope, "body array<struct<>>, seal bigint", _STRICT_SYNTAX)
-    return opened.eqNullSafe(F.struct(F.array(F.struct()).alias("body"), seal.alias("seal")))
+    is_sealed = opened.eqNullSafe(F.struct(F.array(F.struct()).alias("body"), seal.alias("seal")))
+    # Only a closing bracket can break out of the envelope, so most texts are spared the second parse.
+    return is_sealed & (~text.contains("]") | (F.size(F.json_object_keys(envelope)) == 2))

@@ -16,13 +16,13 @@ def classify_tier(
 ) -> Column:
     """The label of the first threshold that ``score`` strictly exceeds, else the last label.
 
-    A null score exceeds nothing and so gets the last label.
+    A score that is null or not a number exceeds nothing, and so gets the last label.
     """
     if len(labels) != len(thresholds) + 1:
         raise ValueError("give one label per threshold, and one for the rest")
     if list(thresholds) != sorted(thresholds, reverse=True):
         raise ValueError("thresholds must descend")
-    tier = F.when(score > thresholds[0], labels[0])
-    for threshold, label in zip(thresholds[1:], labels[1:]):
+    tier = F.when(F.isnan(score), labels[-1])
+    for threshold, label in zip(thresholds, labels):
         tier = tier.when(score > threshold, label)
     return tier.otherwise(labels[-1])

@@ -33,8 +33,8 @@ def evaluate(frame, shuffling_spark):
 
 
 def test_a_score_on_a_threshold_falls_into_the_lower_tier(evaluate):
-    tiers = evaluate(lambda x: classify_tier(x, (20, 15, 10)), "float", [20.1, 20.0, 15.0, 10.0, None])
-    assert tiers == ["star", "good", "average", "bad", "bad"]
+    tiers = evaluate(lambda x: classify_tier(x, (20, 15, 10)), "float", [20.1, 20.0, 15.0, 10.0, None, float("nan")])
+    assert tiers == ["star", "good", "average", "bad", "bad", "bad"]
 
 
 @pytest.mark.parametrize("thresholds", [(10, 15, 20), (20, 15)])
@@ -89,7 +89,7 @@ def test_only_one_whole_object_is_a_json_object(evaluate):
     # The broken messages are made up for this test.
     good = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a":1,"a":2}']
     bad = [None, "", "null", "1", '"x"', "[{}]", "{", "{}{}", "{},{}", "{} x", "{}]}", '{}],"seal":1}', "{'a':1}"]
-    bad += ['{"a":1,}', '{"a":NaN}', '{"a":{"b":tru}}', '{"a":"\\q"}']
+    bad += ['{}],"x":[1', '{}],"body":[{}', '{"a":1,}', '{"a":NaN}', '{"a":{"b":tru}}', '{"a":"\\q"}']
     assert evaluate(is_json_object, "string", good + bad) == [True] * len(good) + [False] * len(bad)
 
 
