@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.bitsets import bit_of, word_of
 from chronomart.functions.numbers import sum_or_zero
-from chronomart.operators.dedup import last_per_key
+from chronomart.operators.cohorts import Cohorts
 from chronomart.operators.skew import HotKeys, lookup_join
 from chronomart.scratch import materialize
 
@@ -33,9 +33,9 @@ def neighbor_counts(
 
     The roster of each side is a sparse bitmap, with one row per word of 64 members. A member's
     neighbours are the bitwise or of the rosters it met, so one row stands for up to 64 pairs and
-    neither a roster nor a neighbourhood is ever gathered in one place. A member's largest group
-    above ``crowd_size`` is not expanded at all: it counts by its size, and the member's other
-    groups add only those whom it lacks.
+    neither a roster nor a neighbourhood is ever gathered in one place. Groups above ``crowd_size``
+    are not expanded at all: they count by the sizes of their sides and cohorts, and a member's
+    ordinary groups add only those whom its crowds lack.
     """
     memberships = memberships.select(member, group, side).toDF("member", "group", "side")
     seated = lookup_join(memberships, _seats(memberships), ["member"], ["group"])
@@ -45,9 +45,11 @@ def neighbor_counts(
     if crowds.isEmpty():
         counts = _bit_counts(_met(seated, rosters, hot_groups))
     else:
-        largest = materialize(_largest_crowds(memberships, crowds), "largest-crowds")
-        elsewhere = _met(seated.join(largest, ["member", "group"], "left_anti"), rosters, hot_groups)
-        counts = _bit_counts(_outside(elsewhere, largest, rosters)).unionByName(largest.select("member", *_COUNTS))
+        crowded = lookup_join(memberships, crowds, ["group"], ["member"], "left_semi", hot=hot_groups)
+        crowded, rosters = materialize(crowded, "crowded"), materialize(rosters, "rosters")
+        ordinary = lookup_join(seated, crowds, ["group"], ["member"], "left_anti", hot=hot_groups)
+        elsewhere = materialize(_met(ordinary, rosters, hot_groups), "ordinary-neighbours")
+        counts = _bit_counts(_outside(elsewhere, crowded, rosters)).unionByName(_in_crowds(crowded))
     return counts.groupBy(F.col("member").alias(member)).agg(*(sum_or_zero(name).alias(name) for name in _COUNTS))
 
 
@@ -101,25 +103,45 @@ def _met(seated: DataFrame, rosters: DataFrame, hot_groups: HotKeys) -> DataFram
     )
 
 
-def _largest_crowds(memberships: DataFrame, crowds: DataFrame) -> DataFrame:
-    """Each member's membership of its largest crowd, with its three counts within that crowd."""
-    crowded = lookup_join(memberships, crowds, ["group"], ["member"], "inner")
-    sides = crowded.groupBy("group", "side").agg(F.count("*").alias("side_size"))
-    size, side_size = F.col("count"), F.coalesce("side_size", F.lit(1))
-    largest = last_per_key(crowded, ["member"], ["count", "group"])
-    counts = dict(zip(_COUNTS, (side_size - 1, size - side_size, size - 1)))
-    return lookup_join(largest, sides, ["group", "side"], ["member"]).withColumns(counts)
+def _in_crowds(crowded: DataFrame) -> DataFrame:
+    """Rows whose counts add up, per member, to the distinct neighbours that it has in crowds.
+
+    Two members can meet in several crowds only if both are regulars, that is, in more than one. Such
+    pairs are counted by cohort, and all others by the sizes of a crowd and its sides.
+    """
+    cohorts = Cohorts(crowded)
+    marked = materialize(crowded.join(cohorts.members, "member", "left"), "crowd-seats")
+    is_regular = F.col("cohort").isNotNull()
+    sized = marked
+    for keys, name in ((["group"], "in_group"), (["group", "side"], "on_side")):
+        sizes = marked.groupBy(*keys).agg(F.count("*").alias("everyone"), F.count_if(~is_regular).alias("visitors"))
+        others = F.coalesce(F.when(is_regular, F.col("visitors")).otherwise(F.col("everyone") - 1), F.lit(0))
+        sized = lookup_join(sized, sizes, keys, ["member"], hot=HotKeys(marked, keys))
+        sized = sized.withColumn(name, others).drop("everyone", "visitors")
+    once = sized.select("member", "on_side", F.col("in_group") - F.col("on_side"), "in_group").toDF("member", *_COUNTS)
+
+    same_side, others = F.col("same_side"), F.col("size") - (F.col("cohort") == F.col("other")).cast("int")
+    ways = dict(zip(_COUNTS, (same_side, ~same_side, F.lit(True))))
+    per_cohort = (
+        cohorts.meetings()
+        .groupBy("cohort", "other")
+        .agg(*(F.max(F.when(met, others)).alias(name) for name, met in ways.items()))
+        .groupBy("cohort")
+        .agg(*(sum_or_zero(name).alias(name) for name in _COUNTS))
+    )
+    return once.unionByName(lookup_join(cohorts.members, per_cohort, ["cohort"], ["member"]).drop("cohort"))
 
 
-def _outside(met: DataFrame, largest: DataFrame, rosters: DataFrame) -> DataFrame:
-    """Clear from the bitmaps those whom the member's largest crowd has already counted."""
+def _outside(met: DataFrame, crowded: DataFrame, rosters: DataFrame) -> DataFrame:
+    """Clear from the bitmaps those whom any crowd of the member has already counted."""
     whole_groups = rosters.groupBy("group", "word").agg(F.bit_or("bits").alias("group_bits"))
-    rows = lookup_join(met, largest.select("member", "group", "side"), ["member"], ["word"])
+    rows = lookup_join(met, crowded, ["member"], ["word"])
     rows = lookup_join(rows, whole_groups, ["group", "word"], ["member"])
     rows = lookup_join(rows, rosters, ["group", "side", "word"], ["member"])
     own_side, everyone = F.coalesce("bits", F.lit(0)), F.coalesce("group_bits", F.lit(0))
     counted = zip(_COUNTS, (own_side, everyone.bitwiseXOR(own_side), everyone))
-    return rows.withColumns({name: F.col(name).bitwiseAND(F.bitwise_not(mask)) for name, mask in counted})
+    left = (F.bit_and(F.col(name).bitwiseAND(F.bitwise_not(mask))).alias(name) for name, mask in counted)
+    return rows.groupBy("member", "word").agg(*left)
 
 
 def _bit_counts(met: DataFrame) -> DataFrame:

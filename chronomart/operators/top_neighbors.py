@@ -2,8 +2,8 @@
 
 Ties go to the smaller id. So of all those whom a member met just once, in one crowd, only the few
 with the smallest ids can rank. Meetings in crowds are therefore looked up only for pairs that can:
-those that also met in an ordinary group, those of members who are both in several crowds, and each
-member with the smallest ids of its crowd.
+those that also met in an ordinary group, each member with the smallest ids of its crowds, and each
+member of several crowds with the few whom its cohort meets most.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chronomart.operators.cohorts import Cohorts
 from chronomart.operators.merge import union_all
 from chronomart.operators.neighbors import CROWD_SIZE
 from chronomart.operators.pairs import member_pairs
@@ -41,41 +42,44 @@ def top_neighbors(memberships: DataFrame, sizes: DataFrame, count: int, crowd_si
     totals = _from_both_ends(_added_up(_all_meetings(memberships_by("left_anti"), crowds)))
     if not crowds.isEmpty():
         totals, crowded = materialize(totals, "ordinary-pairs"), materialize(memberships_by("left_semi"), "crowded")
-        candidates = union_all(
-            pairs.select(*_PAIR) for pairs in (totals, _among_regulars(crowded), _with_smallest_ids(crowded, count))
-        )
+        possible = (totals, _among_regulars(crowded, count), _with_smallest_ids(crowded, count))
+        candidates = union_all(pairs.select(*_PAIR) for pairs in possible)
         totals = _added_up(totals.unionByName(_meetings_of(candidates.distinct(), crowded)))
     # Spark applies a limit on the rank before the shuffle as well, so a hub sends few rows.
     ranking = Window.partitionBy("member", "same_side").orderBy(F.desc("meetings"), "neighbor")
     return totals.withColumn("position", F.row_number().over(ranking)).where(F.col("position") <= count)
 
 
-def _among_regulars(crowded: DataFrame) -> DataFrame:
-    """The pairs that meet in a crowd and whose members are each in several crowds."""
-    regulars = crowded.groupBy("member").count().where(F.col("count") > 1).select("member")
-    their_memberships = lookup_join(crowded, regulars, ["member"], ["group"], "left_semi")
-    return _from_both_ends(_added_up(_all_meetings(their_memberships)))
+def _among_regulars(crowded: DataFrame, count: int) -> DataFrame:
+    """Pairs that include, for each member of several crowds, the ``count`` others like it that it meets most."""
+    cohorts = Cohorts(crowded)
+    # One more than needed, as the member itself may be among them.
+    fronts = _first(cohorts.members, ["cohort"], count + 1, "member").toDF("neighbor", "other")
+    met = lookup_join(cohorts.meetings(), fronts, ["other"], ["cohort"], "inner")
+    best = _first(met, ["cohort", "same_side"], count + 1, F.desc("meetings"), "neighbor")
+    return lookup_join(cohorts.members, best, ["cohort"], ["member"], "inner", F.col("member") != F.col("neighbor"))
 
 
 def _with_smallest_ids(crowded: DataFrame, count: int) -> DataFrame:
     """Pairs that include, for each member, the ``count`` smallest ids on its side and off it."""
 
-    def smallest(rows: DataFrame, within: Sequence[str], kept: int) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*within).orderBy("member"))
-        return rows.withColumn("_place", place).where(F.col("_place") <= kept).drop("_place")
-
     def paired_with(front: DataFrame, keys: Sequence[str]) -> DataFrame:
         neighbors = front.select(*keys, F.col("member").alias("neighbor"))
         return lookup_join(crowded, neighbors, keys, ["member"], "inner", F.col("member") != F.col("neighbor"))
 
     # One more than needed, as the member itself may be among them.
-    per_side = smallest(crowded, ["group", "side"], count + 1)
+    per_side = _first(crowded, ["group", "side"], count + 1, "member")
     # Twice as many, as up to half of them may be on the member's own side.
-    per_group = smallest(per_side, ["group"], 2 * (count + 1))
+    per_group = _first(per_side, ["group"], 2 * (count + 1), "member")
     return paired_with(per_side, ["group", "side"]).unionByName(paired_with(per_group, ["group"]))
 
 
-def _all_meetings(memberships: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+def _first(rows: DataFrame, within: Sequence[str], kept: int, *order: str | Column) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") <= kept).drop("_place")
+
+
+def _all_meetings(memberships: DataFrame, sizes: DataFrame) -> DataFrame:
     return _as_meetings(member_pairs(memberships, ["group"], ["member"], sizes))
 
 

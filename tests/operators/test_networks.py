@@ -105,6 +105,20 @@ def test_top_neighbors_do_not_depend_on_what_counts_as_a_crowd(frame, groups, cr
     assert rows_of(found.select(columns)) == sorted(expected)
 
 
+def test_two_crowds_of_the_same_members_are_never_paired(spark):
+    """Pairing them would take two and a half billion rows."""
+    member = F.col("id") % 50_000
+    rows = spark.range(100_000).select(F.floor(F.col("id") / 50_000), member, (member % 2).cast("string"), F.lit(1))
+    rows = rows.toDF("group", "member", "side", "score")
+    counts = neighbor_counts(rows, "member", "group", "side")
+    assert rows_of(counts.groupBy(counts.columns[1:]).count()) == [(24_999, 25_000, 49_999, 50_000)]
+    best = top_neighbors(rows, group_sizes(rows, ["group"], ["member"]), 1).groupBy("same_side", "neighbor", "meetings")
+    assert rows_of(best.count()) == [
+        *((False, neighbor, 2, 25_000) for neighbor in (0, 1)),
+        *((True, neighbor, 2, 24_999 if neighbor < 2 else 1) for neighbor in range(4)),
+    ]
+
+
 def test_reach_through_a_huge_group_is_estimated_closely(shuffling_spark):
     crowd = shuffling_spark.range(20_000).select(F.lit(0).alias("grp"), F.col("id").alias("member"))
     estimates = approx_neighbor_counts(crowd, "member", "grp").select("approx_neighbors").distinct()
