@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+MAX_AT_ONCE = 8
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Return the results of ``actions`` in order, or raise the first error once all have ended.
 
     The actions inherit the caller's job group and tags, so cancelling the caller cancels them.
     """
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

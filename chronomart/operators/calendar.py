@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronomart.functions.times import as_datetime, instant
+from chronomart.functions.times import as_datetime, days_between, instant
 
 Period = int | date
 
 
+def period_range(first: Period, last: Period) -> list[Period]:
+    """Every period from ``first`` through ``last``."""
+    return days_between(first, last) if isinstance(first, date) else list(range(first, last + 1))
+
+
 def periods_between(first: Column, last: Column) -> Column:
     """The array of periods from ``first`` through ``last``; null if ``last`` is the earlier."""
     return F.when(first <= last, F.sequence(first, last))
@@ -29,6 +35,11 @@ def occurring_periods(rows: DataFrame, period: str) -> list[Period]:
     return sorted(value for (value,) in distinct.collect())
 
 
+def rows_per_period(rows: DataFrame, period: str | Column) -> dict[Period, int]:
+    """The number of rows in each non-null period."""
+    return {value: count for value, count in rows.groupBy(period).count().collect() if value is not None}
+
+
 def with_adjacent_periods(spans: DataFrame, start: str, end: str, periods: DataFrame) -> DataFrame:
     """Add the nearest of ``periods`` on either side of a span, as ``_period_before`` and ``_period_after``.
 
@@ -58,3 +69,11 @@ def in_window(time: str, start: date | datetime, end: date | datetime) -> Column
 def bounded_window(rows: DataFrame, time: str, start: date | datetime, end: date | datetime) -> DataFrame:
     """The rows :func:`in_window`. The bounds are pushed down to the scan."""
     return rows.where(in_window(time, start, end))
+
+
+def arrival_windows(time: str, cutoffs: Sequence[date]) -> list[Column]:
+    """Conditions that deal rows to successive loads: one up to each of the ascending ``cutoffs``, then the rest."""
+    if list(cutoffs) != sorted(cutoffs):
+        raise ValueError("the cutoffs of loads must ascend")
+    before = [F.lit(False), *(F.col(time) < instant(cutoff) for cutoff in cutoffs), F.lit(True)]
+    return [~earlier & this for earlier, this in zip(before, before[1:])]

@@ -77,20 +77,17 @@ def advance(previous: DataFrame, entries: DataFrame, shape: Cumulation) -> DataF
 
 def snapshot_at(entries: DataFrame, shape: Cumulation, period: Period) -> DataFrame:
     """The snapshot of ``period``, from all entries up to it, in one aggregation."""
-    when = F.col(shape.period)
-    batches = F.sort_array(F.collect_list(F.struct(shape.period, shape.history)))
-    newest = [F.max_by(a, F.when(F.col(a).isNotNull(), when)).alias(a) for a in shape.attributes]
-    return (
-        entries.where(when <= period)
-        .groupBy(*shape.keys)
-        .agg(
-            *newest,
-            *(F.sum(name).alias(name) for name in shape.totals),
-            F.flatten(batches[shape.history]).alias(shape.history),
-            (F.max(when) == period).alias("is_active"),
-        )
-        .withColumn(shape.period, F.lit(period))
-    )
+    return _gathered(entries.where(F.col(shape.period) <= period).withColumn("_snapshot", F.lit(period)), shape)
+
+
+def spread_backfill(entries: DataFrame, shape: Cumulation, last: Period | Column) -> DataFrame:
+    """What :func:`backfill` gives, with each snapshot of an entity built by a task of its own.
+
+    Every entry is shuffled once for each snapshot that holds it, so this is for the few entities
+    whose histories are too long for one task to write all their copies.
+    """
+    holders = periods_between(F.col(shape.period), F.col("_last"))
+    return _gathered(entries.withColumn("_last", F.lit(last)).withColumn("_snapshot", F.explode(holders)), shape)
 
 
 def backfill(
@@ -203,3 +200,21 @@ def prune(
     """Drop the ``deleted`` entities, and those whose column ``idle`` exceeds ``max_idle``."""
     recent = snapshot.where(F.col(idle) <= max_idle)
     return recent.join(deleted.select(*keys).distinct(), list(keys), "left_anti")
+
+
+def _gathered(entries: DataFrame, shape: Cumulation) -> DataFrame:
+    """Aggregate entries into the snapshot that their column ``_snapshot`` names."""
+    when = F.col(shape.period)
+    batches = F.sort_array(F.collect_list(F.struct(shape.period, shape.history)))
+    newest = [F.max_by(a, F.when(F.col(a).isNotNull(), when)).alias(a) for a in shape.attributes]
+    return (
+        entries.groupBy(*shape.keys, "_snapshot")
+        .agg(
+            *newest,
+            *(F.sum(name).alias(name) for name in shape.totals),
+            F.flatten(batches[shape.history]).alias(shape.history),
+            (F.max(when) == F.col("_snapshot")).alias("is_active"),
+        )
+        .withColumn(shape.period, F.col("_snapshot"))
+        .drop("_snapshot")
+    )

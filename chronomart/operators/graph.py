@@ -72,6 +72,11 @@ def as_subjects(vertices: DataFrame) -> DataFrame:
     return vertices.withColumnsRenamed(dict(zip(VERTEX_KEY, SUBJECT_KEY)))
 
 
+def as_objects(vertices: DataFrame) -> DataFrame:
+    """Vertices with their key renamed, ready to be joined to their incoming edges."""
+    return vertices.withColumnsRenamed(dict(zip(VERTEX_KEY, OBJECT_KEY)))
+
+
 def vertex_counts(vertices: DataFrame) -> DataFrame:
     """The number of vertices of each type."""
     return vertices.groupBy("type").agg(F.count("*").alias("row_count"))
@@ -94,8 +99,7 @@ def summarize_outgoing(vertices: DataFrame, edges: DataFrame, *aggregates: Colum
 
 def dangling_edges(vertices: DataFrame, edges: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The edges whose object is not a vertex. ``hot`` are the objects with very many edges."""
-    objects = vertices.select(*VERTEX_KEY).toDF(*OBJECT_KEY)
-    return lookup_join(edges, objects, OBJECT_KEY, SUBJECT_KEY, "left_anti", hot=hot)
+    return lookup_join(edges, as_objects(vertices.select(*VERTEX_KEY)), OBJECT_KEY, SUBJECT_KEY, "left_anti", hot=hot)
 
 
 def _encode(properties: str) -> Column:

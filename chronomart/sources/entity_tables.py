@@ -1,52 +1,135 @@
-"""Tables of current state, which are changed in place entity by entity."""
+"""Tables that change a little at a time, so that a change should cost only its own rows.
+
+Each version is written as a new part beside the earlier ones and counts once that write has run to its
+end. A failure therefore loses nothing, and writing a version again is harmless. Every eighth version
+absorbs the seven parts before it, every 64th the seven such parts before that, and so on. Readers thus
+open few parts, and a row is rewritten a logarithmic number of times. Absorbed parts are left in place.
+"""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from chronomart.operators.ranges import within_range_of
+from chronomart.operators.skew import lookup_join
+from chronomart.scratch import materialize
 from chronomart.sources.folders import Folder
-from chronomart.sources.tables import Table, TableSpec
+from chronomart.sources.snapshot_tables import SnapshotTable
+from chronomart.sources.tables import RowFilter, TableSpec, admit_all
+
+PARTS_PER_TIER = 8
+
+# The note that says how to read a folder of an entity table.
+LAYOUT_NOTE = "entities"
+
+
+def live_parts(version: int) -> list[int]:
+    """The parts that together hold the versions from 0 through this one, newest first."""
+    parts = []
+    while version >= 0:
+        parts.append(version)
+        covered = 1
+        while (version + 1) % (covered * PARTS_PER_TIER) == 0:
+            covered *= PARTS_PER_TIER
+        version -= covered
+    return parts
+
+
+class VersionedTable:
+    """A table to which consecutive versions add rows. Parts are sorted by ``spec.entity``."""
+
+    def __init__(self, folder: Folder, spec: TableSpec, admit: RowFilter = admit_all):
+        self.folder = folder
+        self.entity = list(spec.entity)
+        self.admit = admit
+        columns = f"{spec.columns}, written_in bigint, part bigint"
+        self._parts = SnapshotTable(folder, replace(spec, columns=columns, partition_by="part"))
+
+    def latest_version(self) -> int:
+        """The last version that is completely stored; -1 for a new table."""
+        latest = self._parts.latest_period()
+        return -1 if latest is None else latest
+
+    def written_by(self, version: int) -> DataFrame:
+        """The rows that this version wrote."""
+        return self._parts.snapshot(version).where(F.col("written_in") == version).drop("part")
+
+    def written_through(self, version: int) -> DataFrame:
+        """The rows that the versions through this one wrote, each with its ``written_in``."""
+        return self._parts.snapshots(live_parts(version)).drop("part")
+
+    def written_for(self, keys: DataFrame, version: int, spread_by: Sequence[str] = ()) -> DataFrame:
+        """Those of them that match a row of ``keys``. Files outside its first column's range are skipped.
+
+        If a key can have very many rows, ``spread_by`` names columns that vary among them.
+        """
+        rows = self.written_through(version)
+        if version < 0:
+            return rows
+        in_range = rows.where(within_range_of(keys, keys.columns[0]))
+        if spread_by:
+            return lookup_join(in_range, keys.distinct(), keys.columns, spread_by, "left_semi")
+        return in_range.join(keys.distinct(), keys.columns, "left_semi")
+
+    def append(self, version: int, rows: DataFrame) -> None:
+        """Store ``rows`` as what this version adds to the one before."""
+        rows = self.admit(rows).withColumn("written_in", F.lit(version))
+        if absorbed := set(live_parts(version - 1)) - set(live_parts(version)):
+            earlier = self._parts.snapshots(absorbed).drop("part")
+            rows = self._compacted(earlier.unionByName(rows.select(earlier.columns)).repartitionByRange(*self.entity))
+        self._parts.store(version, rows.sortWithinPartitions(*self.entity))
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return rows
 
-MAX_SHARDS = 1024
-_SHARD_PREFIX = "shard_of_"
 
+class EntityTable(VersionedTable):
+    """Current state: a version replaces all the rows of each entity that it writes."""
 
-class EntityTable(Table):
-    """A table that is partitioned into shards by a hash of the entity. A shard may be many files.
+    def __init__(self, folder: Folder, spec: TableSpec, admit: RowFilter = admit_all):
+        super().__init__(folder, replace(spec, columns=f"{spec.columns}, is_row boolean"), admit)
+        self.columns = StructType.fromDDL(spec.columns).names
+        self._layout = {"name": spec.name, "columns": spec.columns, "entity": self.entity}
 
-    A new table gets ``shards``, by default one per core of the cluster. The count is part of the
-    partition column's name, so later runs keep to it on a cluster of any size.
-    """
+    def read(self, *bookkeeping: str) -> DataFrame:
+        """The current rows; ``written_in`` can be asked for as well."""
+        version = self.latest_version()
+        return self._current(self.written_through(version), version, *bookkeeping)
 
-    def __init__(self, folder: Folder, spec: TableSpec, shards: int | None):
-        folder.create()
-        stored = (re.match(rf"{_SHARD_PREFIX}(\d+)=", name) for name in folder.names())
-        wanted = shards or min(folder.spark.sparkContext.defaultParallelism, MAX_SHARDS)
-        self.shards = next((int(match[1]) for match in stored if match), wanted)
-        self._shard = F.pmod(F.xxhash64(*spec.entity), F.lit(self.shards)).cast("int")
-        name = f"{_SHARD_PREFIX}{self.shards}"
-        super().__init__(folder, replace(spec, columns=f"{spec.columns}, {name} int", partition_by=name))
+    def rows_for(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows, by default the current ones, that match ``keys``: some or all columns of the entity."""
+        version = self.latest_version() if version is None else version
+        return self._current(self.written_for(keys, version), version)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the shards of the entities in ``changes`` by ``combine`` of their stored rows."""
-        touched = self._shards_of(changes)
-        self.replace_partitions(touched, combine(self.read_partitions(touched)))
+    def put(self, version: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
+        """Make ``rows`` those of their entities. The entities in ``cleared`` lose theirs, even without new ones."""
+        rows = rows.select(*self.columns, F.lit(True).alias("is_row"))
+        if cleared is not None:
+            markers = cleared.select(*self.entity, F.lit(False).alias("is_row")).distinct()
+            rows = rows.unionByName(markers, allowMissingColumns=True)
+        if version == 0:
+            self.folder.write_note(LAYOUT_NOTE, self._layout)
+        self.append(version, rows)
 
-    def refresh(self, changes: DataFrame, whole_table: DataFrame) -> None:
-        """Replace the shards of the entities in ``changes`` by their part of ``whole_table``."""
-        touched = self._shards_of(changes)
-        self.replace_partitions(touched, whole_table.where(self._shard.isin(touched)))
+    def merge(self, version: int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the entities in ``changes`` by ``combine`` of their rows in the version before."""
+        self.put(version, combine(self.rows_for(changes.select(self.entity), version - 1)))
 
-    def _shards_of(self, rows: DataFrame) -> list[int]:
-        return [shard for (shard,) in rows.select(self._shard).distinct().collect()]
+    def update(self, rows: DataFrame) -> None:
+        """Put ``rows`` as the next version, unless there are none."""
+        rows = materialize(self.admit(rows.select(self.columns)), "changes")
+        if not rows.isEmpty():
+            self.put(self.latest_version() + 1, rows)
 
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        return super()._typed(rows.withColumn(self.spec.partition_by, self._shard))
+    def _current(self, rows: DataFrame, version: int, *bookkeeping: str) -> DataFrame:
+        newest = self._compacted(rows) if len(live_parts(version)) > 1 else rows
+        return newest.where("is_row").select(*self.columns, *bookkeeping)
 
-    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
-        return super()._scan(folders).drop(self.spec.partition_by)
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.entity).orderBy(F.desc("written_in")))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
+from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 # The file that Spark's output committer leaves in a folder once a write has succeeded.
 SUCCESS_MARKER = "_SUCCESS"
@@ -32,6 +35,10 @@ class Folder:
         system, path = self._resolve()
         return system.exists(path)
 
+    def is_folder(self) -> bool:
+        system, path = self._resolve()
+        return system.getFileStatus(path).isDirectory()
+
     def create(self) -> None:
         system, path = self._resolve()
         system.mkdirs(path)
@@ -58,6 +65,31 @@ class Folder:
         system, marker = (self / SUCCESS_MARKER)._resolve()
         system.createNewFile(marker)
 
+    def read_parquet(self, **options: bool) -> DataFrame | None:
+        """The rows below this folder, in the schema of its files; ``None`` if it has no file."""
+        try:
+            return self.spark.read.parquet(self.path, **options)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return None
+
+    def note(self, name: str) -> dict:
+        """A few facts about the folder's data; none if they were never written, or not to the end."""
+        system, path = (self / f"_notes/{name}.json")._resolve()
+        if not system.exists(path):
+            return {}
+        with closing(system.open(path)) as file:
+            try:
+                return json.loads(file.readAllBytes())
+            except json.JSONDecodeError:
+                return {}
+
+    def write_note(self, name: str, facts: dict) -> None:
+        system, path = (self / f"_notes/{name}.json")._resolve()
+        with closing(system.create(path, True)) as file:
+            file.write(json.dumps(facts).encode())
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

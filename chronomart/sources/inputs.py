@@ -37,6 +37,7 @@ SOURCE_SCHEMAS = {
         email string, phone string, birthday date, job_title string, country string,
         remarks string""",
     "user_deletions": "user_id bigint, requested_at timestamp_ntz, reason string",
+    "user_dump_arrivals": "delivery_id bigint, snapshot_date date, arrived_at timestamp_ntz",
     "listing_nights": """
         listing_id bigint, night date, price_cents int, is_available boolean,
         updated_at timestamp_ntz""",

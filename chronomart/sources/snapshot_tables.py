@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from chronomart.errors import MissingSnapshot
-from chronomart.operators.calendar import Period
+from chronomart.operators.calendar import Period, period_range
 from chronomart.sources.folders import Folder
-from chronomart.sources.tables import Table, TableSpec
+from chronomart.sources.tables import RowFilter, Table, TableSpec
 
 logger = logging.getLogger(__name__)
 
@@ -41,25 +41,48 @@ class SnapshotTable(Table):
         """Whether no period is stored yet."""
         return self.latest_period() is None
 
-    def snapshot(self, period: Period) -> DataFrame:
-        """The rows of one period. Raises :class:`MissingSnapshot` unless it is stored."""
+    def snapshot(self, period: Period | None) -> DataFrame:
+        """The rows of one period, or no rows for ``None``. Raises :class:`MissingSnapshot` unless it is stored."""
+        if period is None:
+            return self._scan([])
         self._require(period)
         return self._read_period(period)
 
-    def snapshots_through(self, period: Period) -> DataFrame:
-        """The rows of all periods up to this one. Raises :class:`MissingSnapshot` unless all are stored."""
-        periods = {period, *(earlier for earlier in self.partitions() if earlier < period)}
+    def snapshots(self, periods: Collection[Period]) -> DataFrame:
+        """The rows of several periods. Raises :class:`MissingSnapshot` unless all are stored."""
         self._require(*periods)
-        return self.read_partitions(periods)
+        return self._scan([self._partition(period) for period in periods])
+
+    def snapshots_through(self, period: Period) -> DataFrame:
+        """The rows of every period from the table's first to this one, of which none may be absent."""
+        return self.snapshots(period_range(min([period, *self.partitions()]), period))
+
+    def store(self, period: Period, rows: DataFrame, note: dict | None = None, settled: DataFrame | None = None) -> None:
+        """Stamp ``rows`` with the period, check them and make them its snapshot.
 
-    def store(self, period: Period, rows: DataFrame) -> None:
-        """Stamp ``rows`` with the period, check them and make them its snapshot."""
-        name = self.spec.partition_by
+        Args:
+            note: What the snapshot was made from, so that a later run can tell whether it is out of date.
+            settled: Further rows, which an earlier write has checked and which cannot clash with ``rows``.
+        """
+        name, partition = self.spec.partition_by, self._partition(period)
         stamped = self._typed(rows.withColumn(name, F.lit(period)))
         with self._checked(stamped):
-            self._write_partition(self._partition(period), stamped.drop(name))
+            if settled is not None:
+                stamped = stamped.unionByName(self._typed(settled))
+            if self.folder.note(str(period)):
+                self.write_note(period, {})
+            self._write_partition(partition, stamped.drop(name))
+        if note:
+            self.write_note(period, note)
         logger.info("stored %s of %s", period, self.folder.path)
 
+    def note(self, period: Period) -> dict:
+        """What was noted about a period; nothing unless it is stored."""
+        return self.folder.note(str(period)) if self.is_stored(period) else {}
+
+    def write_note(self, period: Period, note: dict) -> None:
+        self.folder.write_note(str(period), note)
+
     def align(self, rows: DataFrame) -> DataFrame:
         """Partition ``rows`` as the stored snapshots are, if these follow a rule."""
         return rows
@@ -102,8 +125,8 @@ class ClusteredSnapshotTable(SnapshotTable):
     as an external table for its duration. The session must be allowed to do that.
     """
 
-    def __init__(self, folder: Folder, spec: TableSpec, buckets: int):
-        super().__init__(folder, spec)
+    def __init__(self, folder: Folder, spec: TableSpec, admit: RowFilter, buckets: int):
+        super().__init__(folder, spec, admit)
         self.buckets = buckets
 
     def align(self, rows: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -25,6 +25,7 @@ from chronomart.sources.folders import MARK_SUCCESS, Folder
 logger = logging.getLogger(__name__)
 
 PartitionValue = int | date | str | None
+RowFilter = Callable[[DataFrame], DataFrame]
 
 # Up to this many partitions, every task writes its own file to each. More are gathered first.
 FEW_PARTITIONS = 4
@@ -69,14 +70,26 @@ class TableSpec:
         if self.has_constraints:
             enforce_constraints(rows, self.name, self.key, self.required, self.labels)
 
+    def unchecked(self) -> TableSpec:
+        """The same table without its constraints, for a writer that has ensured them by other means."""
+        return replace(self, key=(), required=(), labels={})
+
+
+def admit_all(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class Table:
-    """A declared table at its location. Opening it creates it, empty, if it does not exist."""
+    """A declared table at its location. Opening it creates it, empty, if it does not exist.
 
-    def __init__(self, folder: Folder, spec: TableSpec):
+    Every write first passes its rows through ``admit``.
+    """
+
+    def __init__(self, folder: Folder, spec: TableSpec, admit: RowFilter = admit_all):
         self.spark = folder.spark
         self.folder = folder
         self.spec = spec
+        self.admit = admit
         self.schema = StructType.fromDDL(spec.columns)
         folder.create()
 
@@ -119,6 +132,16 @@ class Table:
         ``rows`` may read the partitions they replace: the old files stay until the new ones are
         complete.
         """
+        self._replace(values, rows)
+
+    def rewrite_partitions(self, values: Collection[PartitionValue]) -> None:
+        """Write these partitions again, with the rows that are still admitted. Complete ones stay so."""
+        complete = [partition for partition in self._existing(values) if partition.is_complete()]
+        self._replace(values, self.read_partitions(values))
+        for partition in complete:
+            partition.mark_complete()
+
+    def _replace(self, values: Collection[PartitionValue], rows: DataFrame) -> None:
         if not values:
             return
         name = self.spec.partition_by
@@ -144,7 +167,7 @@ class Table:
         return rows.hint("rebalance", self.spec.partition_by)
 
     def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"CAST(`{c.name}` AS {c.dataType.simpleString()})" for c in self.schema))
+        return self.admit(rows.selectExpr(*(f"CAST(`{c.name}` AS {c.dataType.simpleString()})" for c in self.schema)))
 
     @contextmanager
     def _checked(self, rows: DataFrame) -> Iterator[None]:

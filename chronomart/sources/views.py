@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from chronomart.sources.entity_tables import LAYOUT_NOTE, EntityTable
 from chronomart.sources.folders import Folder
 from chronomart.sources.inputs import SOURCE_SCHEMAS, read_source
+from chronomart.sources.tables import TableSpec
 from chronomart.sources.warehouse import Warehouse
 
 
@@ -16,10 +17,7 @@ def register_views(spark: SparkSession, source_dir: str, warehouse_dir: str | No
         if (Folder(spark, source_dir) / f"{name}.parquet").exists():
             read_source(spark, source_dir, name).createOrReplaceTempView(name)
     if warehouse_dir:
-        for name, table in Warehouse(spark, warehouse_dir).stored_tables().items():
-            try:
-                spark.read.parquet(table.folder.path).createOrReplaceTempView(name)
-            except AnalysisException as error:
-                # A partitioned table without rows has no file to take a schema from.
-                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                    raise
+        for name, (folder, _) in Warehouse(spark, warehouse_dir).stored_tables().items():
+            layout = folder.note(LAYOUT_NOTE)
+            if rows := EntityTable(folder, TableSpec(**layout)).read() if layout else folder.read_parquet():
+                rows.createOrReplaceTempView(name)

@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from chronomart.errors import LoadError, NotAWarehouse
+from chronomart.operators.skew import lookup_join
 from chronomart.scratch import fresh_folder
-from chronomart.sources.entity_tables import EntityTable
+from chronomart.sources.entity_tables import EntityTable, VersionedTable
 from chronomart.sources.folders import Folder
 from chronomart.sources.snapshot_tables import ClusteredSnapshotTable, SnapshotTable
 from chronomart.sources.tables import Table, TableSpec
@@ -17,6 +18,12 @@ from chronomart.sources.tables import Table, TableSpec
 # The empty sub-folder by which a warehouse is known.
 WAREHOUSE_MARKER = "_chronomart"
 
+STREAMS_FOLDER = "_streams"
+
+# The names under which a table or a raw log refers to a user.
+USER_COLUMNS = ("user_id", "uid")
+BARRED_USERS = TableSpec("_erasure/barred_users", "user_id bigint", entity=["user_id"])
+
 _TABLE_FOLDER = re.compile(r"(?P<table>[^_.].*?)(_in_(?P<buckets>\d+)_buckets)?")
 
 
@@ -27,11 +34,18 @@ class StoredTable(NamedTuple):
     buckets: int | None
 
 
+def user_column(rows: DataFrame) -> str | None:
+    """The column that says whose data a row is, if there is one."""
+    return next((name for name in USER_COLUMNS if name in rows.columns), None)
+
+
 class Warehouse:
     """A folder of tables. Without a ``root`` it is a new folder in the shared checkpoint folder.
 
     Loads overwrite tables, so ``root`` must be new, empty or a warehouse already. A mistyped path
     then cannot cost anyone else their files.
+
+    Once a user is barred, no table of the warehouse takes that user's rows again, whichever job writes.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -45,7 +59,7 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """A table that is written as a whole or by partition."""
-        return Table(self.folder / spec.name, spec)
+        return Table(self.folder / spec.name, spec, self.admit)
 
     def snapshots(self, spec: TableSpec, buckets: int | None = None) -> SnapshotTable:
         """A table of one full copy per period. With ``buckets``, a new one is clustered by entity.
@@ -59,12 +73,30 @@ class Warehouse:
                 raise LoadError(f"{spec.name} is already stored, and not in {buckets} buckets")
             buckets = stored.buckets
         if buckets:
-            return ClusteredSnapshotTable(self.folder / f"{spec.name}_in_{buckets}_buckets", spec, buckets)
-        return SnapshotTable(self.folder / spec.name, spec)
+            return ClusteredSnapshotTable(self.folder / f"{spec.name}_in_{buckets}_buckets", spec, self.admit, buckets)
+        return SnapshotTable(self.folder / spec.name, spec, self.admit)
 
-    def entities(self, spec: TableSpec, shards: int | None = None) -> EntityTable:
+    def entities(self, spec: TableSpec) -> EntityTable:
         """A table of current state, into which changes are merged."""
-        return EntityTable(self.folder / spec.name, spec, shards)
+        return EntityTable(self.folder / spec.name, spec, self.admit)
+
+    def versions(self, spec: TableSpec) -> VersionedTable:
+        """A table to which numbered batches only add."""
+        return VersionedTable(self.folder / spec.name, spec, self.admit)
+
+    def bar(self, users: DataFrame) -> None:
+        """Record the ``user_id`` of ``users``, and nothing else about them, so as to refuse their rows."""
+        barred = EntityTable(self.folder / BARRED_USERS.name, BARRED_USERS)
+        barred.update(users.select("user_id").dropna().distinct().join(barred.read(), "user_id", "left_anti"))
+
+    def admit(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without those of barred users."""
+        is_affected = user_column(rows) and (self.folder / BARRED_USERS.name).exists()
+        return self._against_the_bar(rows, "left_anti") if is_affected else rows
+
+    def barred_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows of barred users."""
+        return self._against_the_bar(rows, "left_semi")
 
     def stored_tables(self) -> dict[str, StoredTable]:
         """The tables that have been written to, by name."""
@@ -73,3 +105,7 @@ class Warehouse:
             for name in self.folder.names()
             if (match := _TABLE_FOLDER.fullmatch(name)) and not (self.folder / name).is_empty()
         }
+
+    def _against_the_bar(self, rows: DataFrame, how: str) -> DataFrame:
+        user, barred = user_column(rows), EntityTable(self.folder / BARRED_USERS.name, BARRED_USERS)
+        return lookup_join(rows, barred.read().toDF(user), [user], rows.columns, how)

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 
 from chronomart.errors import ConstraintViolation, LoadError, MissingSnapshot, NotAWarehouse
 from chronomart.scratch import materialize, shared_folder
+from chronomart.sources.entity_tables import live_parts
 from chronomart.sources.tables import TableSpec
+from chronomart.sources.views import register_views
 from chronomart.sources.warehouse import Warehouse
-from tests.building import data_files
+from tests.building import data_files, stored_tables
 from tests.comparison import rows_of
 
 COLUMNS = "id int, label string, day int"
@@ -126,15 +129,32 @@ def test_a_clustered_table_keeps_its_buckets_through_every_kind_of_write(warehou
         warehouse.snapshots(spec, buckets=5)
 
 
-def test_a_merge_rewrites_only_the_shards_of_the_changed_entities(spark, warehouse):
-    spec = TableSpec("state", "id bigint", entity=["id"])
-    warehouse.entities(spec, shards=5).rebuild(spark.range(100))
-    table = warehouse.entities(spec, shards=16)
-    before, newcomer = data_files(table.folder.path), spark.range(100, 101)
-    table.merge(newcomer, newcomer.union)
-    assert table.shards == 5
-    assert len(before - data_files(table.folder.path)) == 1
-    assert rows_of(table.read()) == [(n,) for n in range(101)]
+def test_an_absent_period_is_not_bridged(warehouse, frame):
+    table = warehouse.snapshots(PLAIN)
+    table.rebuild(frame(COLUMNS, [(1, "a", 1), (1, "a", 3)]))
+    with pytest.raises(MissingSnapshot, match="2 is not stored"):
+        table.snapshots_through(3)
+
+
+def test_a_version_writes_only_its_entities_and_a_failed_one_loses_nothing(spark, warehouse, warehouse_dir):
+    table = warehouse.entities(TableSpec("state", "id bigint, value bigint", entity=["id"]))
+    table.put(0, spark.range(100).withColumn("value", F.lit(0)))
+    for version in range(1, 11):
+        table.merge(version, spark.range(version, version + 2), lambda rows: rows.withColumn("value", rows.value + 1))
+    table.put(11, table.read().limit(0), cleared=spark.range(12, 100))
+    expected = [(0, 0), (1, 1), *((entity, 2) for entity in range(2, 11)), (11, 1)]
+    with pytest.raises(SparkRuntimeException, match="made to fail"):
+        table.merge(12, spark.range(5), lambda rows: rows.withColumn("value", F.raise_error("made to fail")))
+
+    register_views(spark, "no-sources", warehouse_dir)
+    assert rows_of(table.read()) == rows_of(spark.table("state")) == expected
+    written = Counter(stored_tables(warehouse_dir)["state"]["part"].to_pylist())
+    assert [written[part] for part in range(11)] == [100, 2, 2, 2, 2, 2, 2, 100, 2, 2, 2]
+
+
+def test_readers_open_few_parts_however_many_versions():
+    assert live_parts(73) == [73, 72, 71, 63]
+    assert max(len(live_parts(version)) for version in range(4096)) == 28
 
 
 def test_the_footprint_is_that_of_the_files(spark, warehouse):
