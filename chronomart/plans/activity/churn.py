@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -16,20 +15,17 @@ from chronomart.scratch import materialize
 # A user is at risk if active in this many days up to a cutoff, and churns if idle for as many after.
 HORIZON_DAYS = 14
 
-# The number of weekly cutoffs to learn from.
-TRAINING_CUTOFFS = 3
-
 
 def user_churn_model(spark: SparkSession, source_dir: str, cutoff: date = date(2024, 2, 25)) -> DataFrame:
     """Give each user at risk on ``cutoff`` a churn probability, beside what really happened.
 
-    A logistic regression learns from earlier cutoffs whose outcomes were all known by ``cutoff``.
+    A logistic regression learns from every weekly cutoff whose outcomes were all known by ``cutoff``.
     With nothing to learn from, every probability is one half.
     """
     horizon = timedelta(days=HORIZON_DAYS)
     histories = materialize(activity_histories(spark, source_dir, cutoff + horizon), "activity-histories")
-    training = _examples(histories, [cutoff - horizon - timedelta(weeks=n) for n in range(TRAINING_CUTOFFS)])
-    at_risk = _examples(histories, [cutoff])
+    training = _examples(histories, _weekly_cutoffs(cutoff - horizon))
+    at_risk = _examples(histories, F.lit([cutoff]))
     if training.isEmpty():
         scored = at_risk.withColumn("churn_probability", F.lit(0.5))
     else:
@@ -40,7 +36,17 @@ def user_churn_model(spark: SparkSession, source_dir: str, cutoff: date = date(2
     return scored.select("user_id", "churn_probability", "churned")
 
 
-def _examples(histories: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+def _weekly_cutoffs(last: date) -> Column:
+    """The dates, whole weeks before ``last`` or that itself, on which the user was at risk."""
+
+    def following(day: Column) -> Column:
+        first = F.date_add(day, F.pmod(F.datediff(F.lit(last), day), F.lit(7)))
+        return F.array(*(F.date_add(first, days) for days in range(0, HORIZON_DAYS, 7)))
+
+    return F.filter(F.array_distinct(F.flatten(F.transform("dates_active", following))), lambda day: day <= last)
+
+
+def _examples(histories: DataFrame, cutoffs: Column) -> DataFrame:
     """Per cutoff and user at risk, ``features`` of the past and whether the user then ``churned``."""
     ages, past = F.col("ages"), F.col("past")
 
@@ -52,7 +58,7 @@ def _examples(histories: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     overdue = idle_days * F.size(past) / (tenure - idle_days + 7)
     features = [idle_days, F.log1p(idle_days), F.log1p(overdue), *(F.log1p(active_days(n)) for n in (7, 14, 28))]
     return (
-        histories.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
+        histories.withColumn("cutoff", F.explode(cutoffs))
         .withColumn("ages", F.transform("dates_active", lambda day: F.datediff("cutoff", day)))
         .withColumn("past", F.filter(ages, lambda age: age >= 0))
         .where(idle_days < HORIZON_DAYS)

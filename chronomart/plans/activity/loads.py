@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.functions.arrays import first_element, last_element
@@ -13,16 +13,20 @@ from chronomart.functions.times import ONE_DAY, instant
 from chronomart.operators.calendar import bounded_window
 from chronomart.operators.cumulative import Cumulation, advance, prune
 from chronomart.plans.activity.model import LAST_DATE, activity, activity_histories
+from chronomart.plans.quality.source_checks import require_ready
 from chronomart.sources.inputs import read_source
 from chronomart.sources.tables import TableSpec
 from chronomart.sources.warehouse import Warehouse
 
 ACTIVE_DATES = Cumulation(["user_id"], "snapshot_date", "dates_active")
 
+# The numbered loads that added and last changed a row; null where a plain daily load did.
+LOAD_COLUMNS = ("added_in_load", "changed_in_load")
+
 ALL_USERS = TableSpec(
     "all_users",
     """user_id bigint, first_active_date date, last_active_date date, dates_active array<date>,
-    days_since_active int, is_active boolean, snapshot_date date""",
+    days_since_active int, is_active boolean, snapshot_date date, added_in_load int, changed_in_load int""",
     partition_by="snapshot_date",
     entity=["user_id"],
 )
@@ -37,17 +41,21 @@ def users_cumulative_activity(
     warehouse_dir: str | None = None,
     day: date = LAST_DATE,
     buckets: int | None = None,
+    require_inputs: bool = False,
 ) -> DataFrame:
     """Advance the table of all users by one day and return the stored snapshot.
 
     It reads only the snapshot before and that day's events. A new table first gets that earlier
     snapshot from the source; in any other it has to be there. With ``buckets`` a new table is
-    clustered by user, and the step does not shuffle the stored histories.
+    clustered by user, and the step does not shuffle the stored histories. With ``require_inputs``, a day
+    whose events are missing or underfilled is refused.
     """
+    if require_inputs:
+        require_ready(spark, source_dir, day, ["user_events"])
     users = Warehouse(spark, warehouse_dir).snapshots(ALL_USERS, buckets)
     eve = day - ONE_DAY
     if users.is_new():
-        users.store(eve, users.align(_described(activity_histories(spark, source_dir, eve), eve)))
+        users.store(eve, users.align(described(activity_histories(spark, source_dir, eve), eve)))
     events = bounded_window(read_source(spark, source_dir, "user_events"), "event_time", day, day + ONE_DAY)
     entries = (
         activity(events)
@@ -55,8 +63,8 @@ def users_cumulative_activity(
         .distinct()
         .withColumns({"snapshot_date": F.lit(day), "dates_active": F.array(F.lit(day))})
     )
-    users.store(day, _described(advance(users.snapshot(eve), users.align(entries), ACTIVE_DATES), day))
-    return users.snapshot(day)
+    users.store(day, described(advance(users.snapshot(eve), users.align(entries), ACTIVE_DATES), day))
+    return users.snapshot(day).drop(*LOAD_COLUMNS)
 
 
 def users_cumulative_prune(
@@ -74,7 +82,7 @@ def users_cumulative_prune(
     requests = read_source(spark, source_dir, "user_deletions")
     deleted = requests.where(F.col("requested_at") < instant(day + ONE_DAY))
     users = Warehouse(spark, warehouse_dir).snapshots(ALL_USERS)
-    snapshot = _described(activity_histories(spark, source_dir, day), day) if users.is_new() else users.snapshot(day)
+    snapshot = described(activity_histories(spark, source_dir, day), day) if users.is_new() else users.snapshot(day)
     users.replace_partitions([day], prune(snapshot, deleted, ["user_id"], "days_since_active", max_idle_days))
     return users.snapshot(day).select("user_id", "dates_active", "days_since_active")
 
@@ -97,7 +105,8 @@ def users_activity_bitmasks(spark: SparkSession, source_dir: str, warehouse_dir:
     return months.read().withColumns({"active_days": F.bit_count(mask), "streaks": F.bit_count(streak_starts)})
 
 
-def _described(histories: DataFrame, day: date) -> DataFrame:
+def described(histories: DataFrame, day: date | Column) -> DataFrame:
+    """Complete each user's ``dates_active`` to a row of the snapshot of ``day``."""
     last_active = last_element("dates_active")
     return histories.withColumns(
         {
@@ -106,5 +115,6 @@ def _described(histories: DataFrame, day: date) -> DataFrame:
             "days_since_active": F.datediff(F.lit(day), last_active),
             "is_active": last_active == day,
             "snapshot_date": F.lit(day),
+            **{name: F.lit(None) for name in LOAD_COLUMNS if name not in histories.columns},
         }
     )

@@ -1,9 +1,9 @@
--- Actors per year through 1982 and pair of consecutive states.
+-- Actors per year and pair of consecutive states.
 WITH credits AS (
     SELECT DISTINCT * FROM actor_films
 ),
 spine AS (
-    SELECT actorid, unnest(generate_series(min(year), 1982))::INT AS current_year
+    SELECT actorid, unnest(generate_series(min(year), (SELECT max(year) FROM credits)))::INT AS current_year
     FROM credits
     GROUP BY actorid
 ),

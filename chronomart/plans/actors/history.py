@@ -57,11 +57,15 @@ def actors_scd_increment(
     return history.snapshot(year)
 
 
-def actor_class_transitions(spark: SparkSession, source_dir: str, last_year: int = 1982) -> DataFrame:
-    """Count per year the moves between quality classes, into a year without films and back."""
-    credits = read_source(spark, source_dir, "actor_films").where(F.col("year") <= last_year)
+def actor_class_transitions(spark: SparkSession, source_dir: str, last_year: int | None = None) -> DataFrame:
+    """Count per year the moves between quality classes, into a year without films and back.
+
+    ``last_year`` is by default the last that has a film.
+    """
+    credits = read_source(spark, source_dir, "actor_films")
+    last = last_year or credits.select(F.max("year")).scalar()
     state = F.when(F.col("is_active"), F.col("quality_class")).otherwise("inactive")
-    moves = state_transitions(model.all_snapshots(credits, last_year), ["actor_id"], "current_year", state)
+    moves = state_transitions(model.all_snapshots(credits, last), ["actor_id"], "current_year", state)
     return moves.withColumnsRenamed({"current_year": "year", "entity_count": "actor_count"})
 
 

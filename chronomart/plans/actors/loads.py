@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronomart.operators.skew import HotKeys
 from chronomart.plans.actors import model
 from chronomart.plans.actors.model import ACTORS, FILMOGRAPHY
 from chronomart.sources.inputs import read_source
@@ -37,5 +38,5 @@ def actors_cumulative_backfill(spark: SparkSession, source_dir: str, warehouse_d
     """Rebuild all snapshots of the actors table, through the last year that has a film."""
     credits = read_source(spark, source_dir, "actor_films")
     actors = Warehouse(spark, warehouse_dir).snapshots(ACTORS)
-    actors.rebuild(model.all_snapshots(credits, credits.select(F.max("year")).scalar()))
+    actors.rebuild(model.all_snapshots(credits, credits.select(F.max("year")).scalar(), HotKeys(credits, ["actorid"])))
     return actors.read().drop(*FILMOGRAPHY.totals)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from chronomart.functions.tiers import TIER_LABELS, classify_tier
 from chronomart.operators import cumulative
 from chronomart.operators.cumulative import Cumulation
+from chronomart.operators.skew import HotKeys
 from chronomart.sources.tables import TableSpec
 
 # Mean ratings above which an actor is a star, good or average.
@@ -47,9 +48,16 @@ def next_snapshot(previous: DataFrame, entries: DataFrame) -> DataFrame:
     return _classified(cumulative.advance(previous, entries, FILMOGRAPHY))
 
 
-def all_snapshots(credits: DataFrame, last: int | Column) -> DataFrame:
-    """All snapshots through the year ``last``, as loading year after year gives them."""
-    return _classified(cumulative.backfill(year_entries(credits), FILMOGRAPHY, last))
+def all_snapshots(credits: DataFrame, last: int | Column, prolific: HotKeys | None = None) -> DataFrame:
+    """All snapshots through the year ``last``, as loading year after year gives them.
+
+    The snapshots of the ``prolific`` actors, the hot keys of ``actorid``, are spread over tasks by year.
+    """
+    if not (prolific and prolific.shards):
+        return _classified(cumulative.backfill(year_entries(credits), FILMOGRAPHY, last))
+    is_prolific = prolific.shard_count(["actorid"]) > 1
+    spread = cumulative.spread_backfill(year_entries(credits.where(is_prolific)), FILMOGRAPHY, last)
+    return all_snapshots(credits.where(~is_prolific), last).unionByName(_classified(spread))
 
 
 def year_entries(credits: DataFrame) -> DataFrame:

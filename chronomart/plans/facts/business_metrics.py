@@ -8,11 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronomart.errors import MissingInput
 from chronomart.functions.times import ONE_DAY
 from chronomart.operators.calendar import bounded_window, in_window
 from chronomart.operators.cube import metric_cube
 from chronomart.plans.facts.events import first_deliveries, is_type
+from chronomart.plans.quality.source_checks import require_ready
 from chronomart.plans.users.model import latest_values
 from chronomart.sources.inputs import read_source
 from chronomart.sources.tables import TableSpec
@@ -44,31 +44,34 @@ def warehouse_metrics_run(
 ) -> DataFrame:
     """Compute users, buyers and revenue per country and phone system, per country and in total.
 
-    Each stage stores its table for ``run_date`` and the next one reads that. A stage that is stored
-    already is skipped, unless ``redo``, so a stopped run resumes where it was. An input without rows
-    for ``run_date`` is logged, or refused if ``require_inputs``.
+    Each stage stores its table for ``run_date`` and the next one reads that. A stage is skipped if it
+    was stored with the same parameters and as many input rows, unless ``redo``, so a stopped run resumes
+    where it was. An input without rows for ``run_date`` is logged. With ``require_inputs``, one that is
+    missing or underfilled is refused.
     """
-    dumps = read_source(spark, source_dir, "user_snapshots")
+    dumps = read_source(spark, source_dir, "user_snapshots").where(F.col("snapshot_date") <= run_date)
     events = read_source(spark, source_dir, "user_events")
+    if require_inputs:
+        require_ready(spark, source_dir, run_date)
     for name in inputs_lacking(run_date, dumps, events):
-        if require_inputs:
-            raise MissingInput(f"{name} has no rows for {run_date}")
         logger.warning("%s has no rows for %s", name, run_date)
 
     warehouse = Warehouse(spark, warehouse_dir)
     master, cube, metrics = map(warehouse.snapshots, (USER_SEGMENTS, REVENUE_CUBE, BUSINESS_METRICS))
     is_counted = is_type("purchase") & in_window("event_time", revenue_from, run_date + ONE_DAY)
     purchases = first_deliveries(events, "user_id", "amount_cents", where=is_counted)
+    of_users = {"dump_rows": dumps.count()}
+    of_revenue = of_users | {"deliveries": events.count(), "revenue_from": str(revenue_from)}
     stages = (
-        (master, lambda: latest_values(dumps.where(F.col("snapshot_date") <= run_date), *SEGMENTS)),
-        (cube, lambda: revenue_cube(master.snapshot(run_date), purchases)),
-        (metrics, lambda: business_metrics(cube.snapshot(run_date))),
+        (master, of_users, lambda: latest_values(dumps, *SEGMENTS)),
+        (cube, of_revenue, lambda: revenue_cube(master.snapshot(run_date), purchases)),
+        (metrics, of_revenue, lambda: business_metrics(cube.snapshot(run_date))),
     )
-    for table, compute in stages:
+    for table, made_from, compute in stages:
         # Once a stage has been written, those after it are out of date.
-        redo = redo or not table.is_stored(run_date)
+        redo = redo or table.note(run_date) != made_from
         if redo:
-            table.store(run_date, compute())
+            table.store(run_date, compute(), made_from)
     return metrics.snapshot(run_date).drop("run_date")
 
 

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.functions.numbers import sum_or_zero
+from chronomart.operators.calendar import bounded_window
+from chronomart.operators.ranges import within_range_of
 from chronomart.operators.scd2 import scd2_lookup
 from chronomart.operators.skew import HotKeys, lookup_join
+from chronomart.plans.daily_facts import merge_facts
 from chronomart.plans.facts.events import event_date, first_deliveries
 from chronomart.plans.users.model import PROFILE, latest_values, open_profile_history
 from chronomart.sources.inputs import read_source
@@ -18,26 +23,36 @@ WIDE_EVENT_FACTS = TableSpec(
     "wide_event_facts",
     """event_id bigint, user_id bigint, event_type string, event_time timestamp_ntz,
     campaign_id bigint, amount_cents bigint, campaign_name string, channel string, category string,
-    country string, phone_os string""",
+    country string, phone_os string, received_at timestamp_ntz, event_date date""",
+    partition_by="event_date",
 )
 
 
-def facts_denormalize(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store each event with its campaign's attributes and those that its user had on that day."""
-    events = read_source(spark, source_dir, "user_events")
+def facts_denormalize(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """Store each event, by day, with its campaign's attributes and those that its user had on that day.
+
+    ``start`` and ``end`` together limit the run to the events that arrived in that window. Only days
+    with a new or changed fact are rewritten.
+    """
+    deliveries = read_source(spark, source_dir, "user_events").select("*", event_date())
     campaigns = read_source(spark, source_dir, "campaigns")
-    user_days = (
-        read_source(spark, source_dir, "user_snapshots")
-        .select("user_id", F.col("snapshot_date").alias("event_date"), "country", "phone_os")
-        .distinct()
-    )
-    facts = first_deliveries(events, "user_id", "event_type", "event_time", "campaign_id", "amount_cents")
-    facts, deliveries = facts.select("*", event_date()), events.select("*", event_date())
+    dumps = read_source(spark, source_dir, "user_snapshots")
+    user_days = dumps.select("user_id", F.col("snapshot_date").alias("event_date"), "country", "phone_os").distinct()
+    if start or end:
+        deliveries = bounded_window(deliveries, "received_at", start, end)
+        user_days = user_days.where(within_range_of(deliveries, "event_date"))
+    facts = first_deliveries(deliveries, "user_id", "event_type", "event_time", "event_date", "campaign_id", "amount_cents")
     for dimension, keys in ((user_days, ["user_id", "event_date"]), (campaigns, ["campaign_id"])):
         facts = lookup_join(facts, dimension, keys, ["event_id"], hot=HotKeys(deliveries, keys))
     table = Warehouse(spark, warehouse_dir).table(WIDE_EVENT_FACTS)
-    table.rebuild(facts)
-    return table.read()
+    merge_facts(table, facts, "event_id", ["received_at"], refresh=True)
+    return table.read().drop("received_at", "event_date")
 
 
 def facts_scd2_lookup(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chronomart.operators.calendar import in_window
 from chronomart.operators.dedup import first_per_key
+from chronomart.operators.ranges import within_range_of
 
 
 def first_deliveries(events: DataFrame, *columns: str | Column, where: Column | None = None) -> DataFrame:
@@ -31,8 +32,7 @@ def events_between(events: DataFrame, start: date, end: date, *columns: str | Co
     the whole table's.
     """
     inside = in_window("event_time", start, end)
-    low, high = events.where(inside).agg(F.min("event_id"), F.max("event_id")).first()
-    return first_deliveries(events.where(F.col("event_id").between(low, high)), *columns, where=inside)
+    return first_deliveries(events.where(within_range_of(events.where(inside), "event_id")), *columns, where=inside)
 
 
 def event_date() -> Column:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.comparison import is_among
 from chronomart.functions.times import seconds_between
+from chronomart.operators.calendar import occurring_periods
+from chronomart.operators.quality import table_diff
 from chronomart.operators.sketches import approx_percentiles
 from chronomart.plans.facts.events import event_date, events_between, first_deliveries
 from chronomart.scratch import materialize
@@ -38,7 +40,8 @@ def late_facts_restatement(
     """Correct the stored daily metrics for late events, and show each number before and after.
 
     A day is published ``grace_hours`` after its end, from the events received until then. Days that
-    are not stored yet first get those numbers. Only the days with late events are then replaced.
+    are not stored yet first get those numbers. Then only the days whose stored numbers are wrong are
+    replaced: those with late events, and those that an earlier run saw before they were over.
     ``start`` and ``end`` together limit the run to a window of days.
     """
     deliveries = read_source(spark, source_dir, "user_events")
@@ -50,15 +53,16 @@ def late_facts_restatement(
     counts = materialize(_counts(events, timedelta(days=1, hours=grace_hours)), "daily-counts")
     metrics = Warehouse(spark, warehouse_dir).table(DAILY_METRICS)
 
-    def store(version: str, days: Collection[date]) -> None:
-        numbers = counts.withColumnsRenamed({f"{version}_events": "events", f"{version}_users": "users"})
-        metrics.replace_partitions(days, numbers.where(is_among(F.col("event_date"), days) & (F.col("events") > 0)))
+    def numbers(version: str, days: Collection[date]) -> DataFrame:
+        renamed = counts.withColumnsRenamed({f"{version}_events": "events", f"{version}_users": "users"})
+        return renamed.where(is_among(F.col("event_date"), days) & (F.col("events") > 0)).select(metrics.schema.names)
 
-    is_corrected = F.col("restated_events") > F.col("published_events")
-    has_late_events = dict(counts.groupBy("event_date").agg(F.bool_or(is_corrected)).collect())
-    store("published", has_late_events.keys() - metrics.partitions())
-    store("restated", [day for day, is_late in has_late_events.items() if is_late])
-    return counts.where(is_corrected)
+    days = occurring_periods(counts, "event_date")
+    unpublished = set(days) - set(metrics.partitions())
+    metrics.replace_partitions(unpublished, numbers("published", unpublished))
+    outdated = occurring_periods(table_diff(metrics.read_partitions(days), numbers("restated", days)), "event_date")
+    metrics.replace_partitions(outdated, numbers("restated", outdated))
+    return counts.where(F.col("restated_events") > F.col("published_events"))
 
 
 def approx_arrival_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

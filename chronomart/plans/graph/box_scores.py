@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chronomart.operators.dedup import last_per_key
 from chronomart.operators.pairs import group_sizes, member_pairs
+from chronomart.sources.entity_tables import EntityTable
 from chronomart.sources.inputs import read_source
 
 LINE_KEY = ("game_id", "player_id")
@@ -29,6 +30,13 @@ def latest_lines(details: DataFrame, *columns: str) -> DataFrame:
     return last_per_key(narrow, LINE_KEY, ["loaded_at"]).drop("loaded_at")
 
 
+def newer_lines(details: DataFrame, stored: EntityTable) -> DataFrame:
+    """The last loaded line per game and player, unless ``stored`` has that or a later one."""
+    known = stored.rows_for(details.select("game_id")).select(*LINE_KEY, F.col("loaded_at").alias("_known"))
+    compared = last_per_key(details, LINE_KEY, ["loaded_at"]).join(known, list(LINE_KEY), "left")
+    return compared.where(F.col("_known").isNull() | (F.col("loaded_at") > F.col("_known"))).drop("_known")
+
+
 def pair_edge_type(same_team: Column) -> Column:
     """The type of the edge between two players of a game."""
     return F.when(same_team, "shares_team").otherwise("plays_against").alias("edge_type")
@@ -37,8 +45,8 @@ def pair_edge_type(same_team: Column) -> Column:
 def meetings(lines: DataFrame, details: DataFrame, game: Sequence[str] = ("game_id",)) -> DataFrame:
     """One row per two players of a game, with their ``edge_type`` and the points of each.
 
-    ``lines`` come from the raw ``details``. Players of an unknown team count as opponents. The id
-    breaks ties between names, so namesakes and nameless players meet too.
+    The games are sized on ``details``, stored rows that hold the ``lines``. Players of an unknown team
+    count as opponents. The id breaks ties between names, so namesakes and nameless players meet too.
     """
     same_team = F.col("subject.team_abbreviation") == F.col("object.team_abbreviation")
     sizes = group_sizes(details, ["game_id"], ["player_id"])

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.functions.comparison import all_of
 from chronomart.functions.times import instant
-from chronomart.operators.skew import FILE_POSITION, lookup_join
-from chronomart.plans.graph.box_scores import LINE_KEY, PAIRING_COLUMNS, latest_lines, meetings
+from chronomart.operators.dedup import last_per_key
+from chronomart.plans.graph.box_scores import LINE_KEY, PAIRING_COLUMNS, meetings, newer_lines
 from chronomart.plans.graph.loads import StoredGraph
 from chronomart.plans.graph.model import MEETS
+from chronomart.scratch import materialize
+from chronomart.sources.entity_tables import EntityTable
 from chronomart.sources.inputs import read_source
 from chronomart.sources.tables import TableSpec
 from chronomart.sources.warehouse import Warehouse
@@ -23,18 +25,21 @@ PAIR_KEY = ("subject_id", "object_id", "edge_type")
 # a sum of 0 from a sum of nothing.
 MEASURES = ("num_games", "subject_points", "subject_scored", "object_points", "object_scored")
 
-# How a moment is written in the name of a partition; such names sort by time.
-STAMP_FORMAT = "%Y-%m-%dT%H%M%S_%f"
-
 PAIR_TOTALS = TableSpec(
     "pair_totals",
     """subject_id bigint, object_id bigint, edge_type string, num_games bigint,
     subject_points double, subject_scored bigint, object_points double, object_scored bigint,
-    merge_action string, loaded_before string""",
-    partition_by="loaded_before",
+    merge_action string""",
+    entity=PAIR_KEY,
     key=PAIR_KEY,
     labels={"edge_type": MEETS.edge_types},
 )
+COUNTED_LINES = TableSpec(
+    "counted_lines",
+    """game_id bigint, player_id bigint, loaded_at timestamp_ntz, player_name string,
+    team_abbreviation string, pts float""",
+    entity=LINE_KEY,
+)
 
 
 def graph_pair_edges_merge(
@@ -43,31 +48,33 @@ def graph_pair_edges_merge(
     warehouse_dir: str | None = None,
     start_before: date = date(2022, 1, 1),
     publish: bool = False,
+    loaded_from: date | None = None,
 ) -> DataFrame:
     """Merge new, late and corrected box-score lines into the stored player-to-player edges.
 
-    Each generation of the table is stamped with the moment up to which it covers the loads, so no
-    load is merged twice. A new table starts from the lines loaded before ``start_before``. With
-    ``publish``, the result also replaces these edges in the warehouse's graph.
+    The lines that the edges count are stored too, so the source need hold only what is new, and
+    ``loaded_from`` can limit it to that. A new table starts from the lines loaded before
+    ``start_before``. ``merge_action`` says what the last merge did with an edge. With ``publish``, the
+    result also replaces these edges in the warehouse's graph.
     """
-    details = read_source(spark, source_dir, "game_details")
-    totals = Warehouse(spark, warehouse_dir).snapshots(PAIR_TOTALS)
-    if totals.is_new():
-        lines = latest_lines(details.where(F.col("loaded_at") < instant(start_before)), *PAIRING_COLUMNS)
-        first = _signed_totals(lines.withColumn("sign", F.lit(1)), details)
-        totals.store(start_before.strftime(STAMP_FORMAT), first.withColumn("merge_action", F.lit("kept")))
-    stored = totals.latest_period()
-    uncovered_from = datetime.strptime(stored, STAMP_FORMAT)
-    (last_load,) = details.agg(F.max("loaded_at")).first()
-    if last_load and last_load >= uncovered_from:
-        changes = _signed_totals(_revised_lines(details, uncovered_from), details)
-        totals.store((last_load + datetime.resolution).strftime(STAMP_FORMAT), _apply(totals.snapshot(stored), changes))
-    edges = totals.snapshot(totals.latest_period()).select(
-        F.col("subject_id").cast("string").alias("subject_identifier"),
-        F.col("object_id").cast("string").alias("object_identifier"),
-        "edge_type",
-        *(value.alias(name) for name, value in _reported().items()),
-        "merge_action",
+    details = read_source(spark, source_dir, "game_details").select(*LINE_KEY, "loaded_at", *PAIRING_COLUMNS)
+    if loaded_from:
+        details = details.where(F.col("loaded_at") >= instant(loaded_from))
+    totals, counted = map(Warehouse(spark, warehouse_dir).entities, (PAIR_TOTALS, COUNTED_LINES))
+    if counted.latest_version() < 0:
+        merge_lines(totals, counted, details.where(F.col("loaded_at") < instant(start_before)))
+    merge_lines(totals, counted, details)
+    was_merged = F.col("written_in") == max(totals.latest_version(), 1)
+    edges = (
+        totals.read("written_in")
+        .where(F.col("num_games") > 0)
+        .select(
+            F.col("subject_id").cast("string").alias("subject_identifier"),
+            F.col("object_id").cast("string").alias("object_identifier"),
+            "edge_type",
+            *(value.alias(name) for name, value in _reported().items()),
+            F.when(was_merged, F.col("merge_action")).otherwise("kept").alias("merge_action"),
+        )
     )
     if publish:
         graph = StoredGraph(spark, warehouse_dir)
@@ -75,25 +82,24 @@ def graph_pair_edges_merge(
     return edges
 
 
-def _revised_lines(details: DataFrame, since: datetime) -> DataFrame:
-    """The games with a line loaded ``since``: as they were (sign -1) and as they are (sign 1)."""
-    is_new = F.col("loaded_at") >= instant(since)
-    games = details.where(is_new).select("game_id").distinct()
-
-    def version(sign: int, loaded_at: Column) -> Column:
-        return F.max_by(F.struct(*PAIRING_COLUMNS, F.lit(sign).alias("sign")), loaded_at)
-
-    versions = F.array(version(-1, F.when(~is_new, F.col("loaded_at"))), version(1, F.col("loaded_at")))
-    return (
-        lookup_join(details, games, ["game_id"], FILE_POSITION, "left_semi")
-        .groupBy(*LINE_KEY)
-        .agg(versions.alias("versions"))
-        .select(*LINE_KEY, F.inline("versions"))
-        .where(F.col("sign").isNotNull())
-    )
-
+def merge_lines(totals: EntityTable, counted: EntityTable, details: DataFrame) -> None:
+    """Pair again the games in which ``details`` has something new, and write only their edges.
 
-def _signed_totals(lines: DataFrame, details: DataFrame) -> DataFrame:
+    The lines are recorded last. A merge that stops before that is made again, as the same version.
+    """
+    before = counted.latest_version()
+    new = materialize(newer_lines(details, counted), "new-lines")
+    if before >= 0 and new.isEmpty():
+        return
+    as_counted = counted.rows_for(new.select("game_id"))
+    as_revised = last_per_key(as_counted.unionByName(new), LINE_KEY, ["loaded_at"])
+    both = as_counted.withColumn("sign", F.lit(-1)).unionByName(as_revised.withColumn("sign", F.lit(1)))
+    changes = materialize(_signed_totals(materialize(both, "revised-games")), "edge-changes")
+    totals.merge(before + 1, changes, lambda stored: _apply(stored, changes))
+    counted.put(before + 1, new)
+
+
+def _signed_totals(lines: DataFrame) -> DataFrame:
     """Per edge, what the games add to its measures, or with sign -1 take from them."""
     sign = F.col("sign")
     measures = [F.sum(sign).alias("num_games")]
@@ -101,21 +107,16 @@ def _signed_totals(lines: DataFrame, details: DataFrame) -> DataFrame:
         points = F.col(f"{end}_pts")
         measures.append(F.sum(sign * F.coalesce(points, F.lit(0.0))).alias(f"{end}_points"))
         measures.append(F.sum(sign * points.isNotNull().cast("int")).alias(f"{end}_scored"))
-    return meetings(lines, details, game=["game_id", "sign"]).groupBy(*PAIR_KEY).agg(*measures)
+    return meetings(lines, lines, game=["game_id", "sign"]).groupBy(*PAIR_KEY).agg(*measures)
 
 
 def _apply(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Add ``changes`` to the stored totals. An edge that no game supports any more is dropped."""
-    old = stored.select(*PAIR_KEY, *(F.col(name).alias(f"old_{name}") for name in MEASURES))
-    summed = {name: F.coalesce(F.col(f"old_{name}") + F.col(name), f"old_{name}", name) for name in MEASURES}
+    """Add ``changes`` to the stored totals. An edge that no game supports any more is left with 0 games."""
+    old = stored.where(F.col("num_games") > 0).select(*PAIR_KEY, *(F.col(n).alias(f"old_{n}") for n in MEASURES))
+    summed = {name: F.coalesce(F.col(f"old_{name}") + F.col(name), name) for name in MEASURES}
     is_same = all_of(a.eqNullSafe(b) for a, b in zip(_reported("old_").values(), _reported().values()))
     action = F.when(F.col("old_num_games").isNull(), "inserted").when(is_same, "kept").otherwise("updated")
-    return (
-        old.join(changes, list(PAIR_KEY), "full")
-        .withColumns(summed)
-        .where(F.col("num_games") > 0)
-        .withColumn("merge_action", action)
-    )
+    return changes.join(old, list(PAIR_KEY), "left").withColumns(summed).withColumn("merge_action", action)
 
 
 def _reported(prefix: str = "") -> dict[str, Column]:

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from chronomart.concurrency import run_together
 from chronomart.operators.graph import EdgeKind, VertexKind, element_counts
 from chronomart.plans.graph import model
+from chronomart.plans.graph.box_scores import PAIRING_COLUMNS, latest_lines
 from chronomart.plans.graph.model import EDGES, GAME, MEETS, PLAYER, PLAYS_IN, PLAYS_ON, TEAM, VERTICES
+from chronomart.scratch import materialize
 from chronomart.sources.inputs import read_source
 from chronomart.sources.warehouse import Warehouse
 
@@ -35,10 +37,18 @@ def graph_build(spark: SparkSession, source_dir: str, warehouse_dir: str | None
     """Build the graph from games, box scores and teams, and count its stored elements by type."""
     graph = StoredGraph(spark, warehouse_dir)
     games, details, teams = model.sources(spark, source_dir)
+
+    def put_all_edges() -> None:
+        lines = materialize(latest_lines(details, *PAIRING_COLUMNS, "start_position", "team_id"), "lines")
+        run_together(
+            spark,
+            lambda: graph.put_edges(MEETS, model.pair_edges(details, lines)),
+            lambda: graph.put_edges(PLAYS_IN, model.plays_in_edges(details, lines)),
+        )
+
     run_together(
         spark,
-        lambda: graph.put_edges(MEETS, model.pair_edges(details)),
-        lambda: graph.put_edges(PLAYS_IN, model.plays_in_edges(details)),
+        put_all_edges,
         lambda: graph.put_vertices(PLAYER, model.player_vertices(details)),
         lambda: graph.put_vertices(GAME, model.game_vertices(games)),
         lambda: graph.put_vertices(TEAM, model.team_vertices(teams)),

@@ -78,9 +78,9 @@ def team_vertices(teams: DataFrame) -> DataFrame:
     return TEAM.build(teams.distinct().withColumnRenamed("yearfounded", "year_founded"), "team_id")
 
 
-def plays_in_edges(details: DataFrame) -> DataFrame:
-    """One edge from each player to each of their games."""
-    lines = latest_lines(details, "start_position", "pts", "team_id", "team_abbreviation")
+def plays_in_edges(details: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """One edge from each player to each of their games. ``lines`` are the latest ones, if they are at hand."""
+    lines = lines or latest_lines(details, "start_position", "pts", "team_id", "team_abbreviation")
     return PLAYS_IN.build(lines, "player_id", "game_id")
 
 
@@ -95,7 +95,7 @@ def plays_on_edges(details: DataFrame) -> DataFrame:
     return PLAYS_ON.build(spells, "player_id", "team_id")
 
 
-def pair_edges(details: DataFrame) -> DataFrame:
+def pair_edges(details: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """One edge per two players who met, for teammates and for opponents, in one direction only."""
-    totals = pair_totals(meetings(latest_lines(details, *PAIRING_COLUMNS), details))
+    totals = pair_totals(meetings(lines or latest_lines(details, *PAIRING_COLUMNS), lines or details))
     return MEETS.build(totals, "subject_id", "object_id")

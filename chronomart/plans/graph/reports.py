@@ -1,4 +1,4 @@
-"""One-hop questions, answered from the graph's vertices, edges and JSON properties.
+"""Questions of a hop or two, answered from the graph's vertices, edges and JSON properties.
 
 With a ``warehouse_dir`` a report reads the graph that is stored there. Without one it derives the
 elements it needs from the sources.
@@ -14,6 +14,7 @@ from chronomart.functions.numbers import guarded_ratio
 from chronomart.operators.graph import (
     OBJECT_KEY,
     SUBJECT_KEY,
+    as_objects,
     as_subjects,
     dangling_edges,
     summarize_outgoing,
@@ -23,7 +24,7 @@ from chronomart.operators.merge import union_all
 from chronomart.operators.skew import HotKeys, lookup_join
 from chronomart.plans.graph import model
 from chronomart.plans.graph.loads import StoredGraph
-from chronomart.plans.graph.model import MEETS, PLAYER, PLAYS_IN
+from chronomart.plans.graph.model import GAME, MEETS, PLAYER, PLAYS_IN, TEAM
 from chronomart.sources.inputs import read_source
 
 
@@ -92,6 +93,45 @@ def graph_dangling_edges(spark: SparkSession, source_dir: str, warehouse_dir: st
     )
 
 
+def graph_player_team_records(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Walk from players through their games to teams, for each player's wins and scoring with every team."""
+    if warehouse_dir:
+        (vertices, edges), hot_games, hot_teams = _stored(spark, warehouse_dir), None, None
+    else:
+        games, details, teams = model.sources(spark, source_dir)
+        vertices = union_all([model.game_vertices(games), model.player_vertices(details), model.team_vertices(teams)])
+        edges = model.plays_in_edges(details)
+        hot_games = HotKeys(_vertex_keys(details, "game_id", "game"), ["identifier", "type"])
+        hot_teams = HotKeys(_vertex_keys(details, "team_id", "team"), ["identifier", "type"])
+    results = as_objects(GAME.read(vertices)).select(*OBJECT_KEY, "winning_team", F.lit(True).alias("is_known"))
+    lines = lookup_join(PLAYS_IN.read(edges), results, OBJECT_KEY, SUBJECT_KEY, hot=hot_games)
+    won = F.col("team_id").eqNullSafe(F.col("winning_team"))
+    records = (
+        lines.groupBy(*SUBJECT_KEY, "team_id")
+        .agg(
+            F.count("team_id").alias("game_count"),
+            F.count("is_known").alias("known_games"),
+            F.count_if(won).alias("wins"),
+            F.try_divide(F.count_if(won), F.count("is_known")).alias("win_rate"),
+            F.avg(F.when(won, F.col("pts"))).alias("mean_points_won"),
+            F.avg(F.when(F.col("is_known") & ~won, F.col("pts"))).alias("mean_points_other"),
+        )
+        # Lines without a team go here, since an earlier filter would parse their properties twice.
+        .where(F.col("game_count") > 0)
+    )
+    to_teams = records.withColumns(dict(zip(OBJECT_KEY, (F.col("team_id").cast("string"), F.lit(TEAM.type)))))
+    nicknames = as_objects(TEAM.read(vertices)).select(*OBJECT_KEY, "nickname")
+    return (
+        lookup_join(to_teams, nicknames, OBJECT_KEY, SUBJECT_KEY, hot=hot_teams)
+        .join(as_subjects(PLAYER.read(vertices)).select(*SUBJECT_KEY, "player_name"), list(SUBJECT_KEY), "left")
+        .select(
+            F.col("subject_identifier").cast("bigint").alias("player_id"),
+            *("team_id", "player_name", "nickname"),
+            *records.drop(*SUBJECT_KEY, "team_id").columns,
+        )
+    )
+
+
 def _stored(spark: SparkSession, warehouse_dir: str) -> tuple[DataFrame, DataFrame]:
     graph = StoredGraph(spark, warehouse_dir)
     return graph.vertices.read(), graph.edges.read()

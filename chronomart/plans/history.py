@@ -7,6 +7,7 @@ nothing, and a merge that fails leaves every earlier generation as it was.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chronomart.operators.calendar import Period
 from chronomart.operators.scd2 import Dimension, scd2_increment
@@ -20,4 +21,6 @@ def merge_generation(
 
     Raises :class:`~chronomart.errors.MissingSnapshot` if that generation is not stored.
     """
-    history.store(period, scd2_increment(history.snapshot(previous), snapshot, dimension, previous))
+    stored, is_open = history.snapshot(previous), F.col(dimension.end) == previous
+    merged = scd2_increment(stored.where(is_open), snapshot, dimension, previous)
+    history.store(period, merged, settled=stored.where(~is_open))

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.concurrency import run_together
+from chronomart.operators.calendar import bounded_window
 from chronomart.operators.dedup import first_per_key
+from chronomart.plans.daily_facts import merge_facts
 from chronomart.plans.logs.parsing import ACTIONS, parse_lines
 from chronomart.scratch import cached
 from chronomart.sources.inputs import read_source
@@ -31,25 +35,42 @@ ACTION_FACTS = TableSpec(
 QUARANTINE = TableSpec(
     "log_quarantine",
     """rec_id bigint, received_at timestamp_ntz, src_host string, action_id bigint, user_id bigint,
-    msg string, reason string""",
+    msg string, reason string, received_on date""",
+    partition_by="received_on",
 )
 
 
-def facts_from_logs(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def facts_from_logs(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
     """Store one clean fact per action, by day, and quarantine the invalid lines with their reason.
 
+    ``start`` and ``end`` together limit the run to the lines that arrived in that window. Stored facts
+    stay, whether or not the source still has their lines.
+    """
+    logs, warehouse = read_source(spark, source_dir, "raw_logs"), Warehouse(spark, warehouse_dir)
+    load_lines(warehouse, bounded_window(logs, "rcv_ts", start, end) if start or end else logs)
+    return warehouse.table(ACTION_FACTS).read().select(*FACT_COLUMNS)
+
+
+def load_lines(warehouse: Warehouse, logs: DataFrame) -> None:
+    """Merge raw lines into the facts and the quarantine.
+
     Lines are validated before they are deduplicated, so a broken first attempt does not hide a
     good retry.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
     facts, quarantine = warehouse.table(ACTION_FACTS), warehouse.table(QUARANTINE)
-    with cached(parse_lines(read_source(spark, source_dir, "raw_logs"))) as lines:
+    with cached(parse_lines(logs)) as lines:
+        first_lines = first_per_key(valid_lines(lines), ACTION_FACTS.key, ARRIVAL_ORDER)
         run_together(
-            spark,
-            lambda: facts.rebuild(first_per_key(valid_lines(lines), ACTION_FACTS.key, ARRIVAL_ORDER)),
-            lambda: quarantine.rebuild(rejected_lines(lines)),
+            warehouse.spark,
+            lambda: merge_facts(facts, first_lines, "action_id", ARRIVAL_ORDER),
+            lambda: merge_facts(quarantine, rejected_lines(lines), "rec_id", ["received_at"]),
         )
-    return facts.read().select(*FACT_COLUMNS)
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
@@ -59,5 +80,5 @@ def valid_lines(lines: DataFrame) -> DataFrame:
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The parsed lines that fail a check."""
-    return lines.where(F.col("reason").isNotNull())
+    """The parsed lines that fail a check, with the day of their arrival."""
+    return lines.where(F.col("reason").isNotNull()).withColumn("received_on", F.col("received_at").cast("date"))

@@ -1,7 +1,7 @@
 """The type-2 history of each player's scoring class and activity.
 
-It is derived from the players table of the same warehouse. Where there is none, the snapshots that
-it needs are computed from the source.
+It starts in ``FIRST_SEASON``, and is derived from whichever players table of the same warehouse
+reaches further. Where there is none, the snapshots that it needs are computed from the source.
 """
 
 from __future__ import annotations
@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from chronomart.functions.tiers import TIER_LABELS
 from chronomart.operators.scd2 import Dimension, scd2_backfill
 from chronomart.plans.history import merge_generation
-from chronomart.plans.players.model import FIRST_SEASON, PLAYERS, snapshot_of, snapshots_as_backfilled
+from chronomart.plans.players import model
+from chronomart.plans.players.model import BACKFILLED_PLAYERS, FIRST_SEASON, PLAYERS
 from chronomart.sources.inputs import read_source
+from chronomart.sources.snapshot_tables import SnapshotTable
 from chronomart.sources.tables import TableSpec
 from chronomart.sources.warehouse import Warehouse
 
@@ -56,17 +58,20 @@ def player_scd_increment(
     return history.snapshot(season)
 
 
+def _stored_players(warehouse: Warehouse) -> SnapshotTable | None:
+    tables = [table for table in map(warehouse.snapshots, (BACKFILLED_PLAYERS, PLAYERS)) if not table.is_new()]
+    return max(tables, key=SnapshotTable.latest_period, default=None)
+
+
 def _whole_history(warehouse: Warehouse, source_dir: str, last: int) -> DataFrame:
-    players = warehouse.snapshots(PLAYERS)
-    if players.is_new():
-        seasons = read_source(warehouse.spark, source_dir, "player_seasons").where(F.col("season") <= last)
-        return scd2_backfill(snapshots_as_backfilled(seasons, FIRST_SEASON, last, attributes=False), PLAYER_STATE)
-    return scd2_backfill(players.snapshots_through(last), PLAYER_STATE)
+    if players := _stored_players(warehouse):
+        return scd2_backfill(model.starting_from(players.snapshots_through(last), FIRST_SEASON), PLAYER_STATE)
+    seasons = read_source(warehouse.spark, source_dir, "player_seasons").where(F.col("season") <= last)
+    return scd2_backfill(model.snapshots_as_backfilled(seasons, FIRST_SEASON, last, attributes=False), PLAYER_STATE)
 
 
 def _snapshot(warehouse: Warehouse, source_dir: str, season: int) -> DataFrame:
-    players = warehouse.snapshots(PLAYERS)
-    if players.is_new():
-        seasons = read_source(warehouse.spark, source_dir, "player_seasons")
-        return snapshot_of(seasons, season, attributes=False, first=FIRST_SEASON)
-    return players.snapshot(season)
+    if players := _stored_players(warehouse):
+        return model.starting_from(players.snapshot(season), FIRST_SEASON)
+    seasons = read_source(warehouse.spark, source_dir, "player_seasons")
+    return model.starting_from(model.snapshot_of(seasons, season, attributes=False), FIRST_SEASON)

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.functions.times import instant
+from chronomart.operators.calendar import rows_per_period
+from chronomart.operators.cumulative import unnest_history
 from chronomart.operators.quality import key_violations, require_none
 from chronomart.operators.skew import FILE_POSITION, lookup_join
 from chronomart.plans.players import model
-from chronomart.plans.players.model import FIRST_SEASON, LAST_SEASON, PLAYERS
+from chronomart.plans.players.model import BACKFILLED_PLAYERS, FIRST_SEASON, LAST_SEASON, PLAYERS
+from chronomart.plans.replay import replay_in_runs
 from chronomart.scratch import materialize
 from chronomart.sources.inputs import read_source
 from chronomart.sources.snapshot_tables import SnapshotTable
@@ -49,9 +51,13 @@ def players_cumulative_backfill(
     last_season: int = LAST_SEASON,
     buckets: int | None = None,
 ) -> DataFrame:
-    """Drop the players table and rebuild all its snapshots at once, rather than one after another."""
+    """Drop the backfilled players table and rebuild all its snapshots at once, not one after another.
+
+    Its histories start in ``first_season`` and its attributes never change, so it is kept apart from
+    the table that the seasonal loads write and the reports read.
+    """
     seasons = read_source(spark, source_dir, "player_seasons")
-    players = Warehouse(spark, warehouse_dir).snapshots(PLAYERS, buckets)
+    players = Warehouse(spark, warehouse_dir).snapshots(BACKFILLED_PLAYERS, buckets)
     players.rebuild(model.snapshots_as_backfilled(seasons, first_season, last_season))
     return players.read()
 
@@ -67,32 +73,24 @@ def players_cumulative_replay(
     """Load the players table season after season, from the source's first, and return all of it.
 
     The work is done in runs of ``seasons_per_run``. A run knows nothing of the one before except
-    what that one stored, so the job resumes in the same way after a failure.
+    what that one stored, so the job resumes in the same way after a failure. Rows that have come late
+    since are loaded from their season on.
     """
     seasons = read_source(spark, source_dir, "player_seasons")
     # Sound entries give sound snapshots, so one check of the entries replaces one per season.
-    players = Warehouse(spark, warehouse_dir).snapshots(replace(PLAYERS, key=(), labels={}), buckets)
-    (first_season,) = seasons.agg(F.min("season")).first()
-    if first_season is not None:
-        # Laid out by season once, so that no step reads the rows of another.
-        entries = materialize(model.season_entries(seasons), "season-entries", "current_season")
-        require_none(key_violations(entries, PLAYERS.key), "the source has conflicting rows for a season")
-        while replay(players, entries, first_season, last_season, seasons_per_run):
-            pass
-    return players.read().drop("is_active")
-
+    players = Warehouse(spark, warehouse_dir).snapshots(PLAYERS.unchecked(), buckets)
+    # Laid out by season once, so that no step reads the rows of another.
+    entries = materialize(model.season_entries(seasons), "season-entries", "current_season")
+    require_none(key_violations(entries, PLAYERS.key), "the source has conflicting rows for a season")
 
-def replay(players: SnapshotTable, entries: DataFrame, first: int, last: int, at_most: int) -> list[int]:
-    """Load the earliest ``at_most`` seasons of ``first..last`` that are not stored; return them.
-
-    Season ``first`` starts from nothing, and each other from the stored snapshot before it.
-    """
-    due = [season for season in range(first, last + 1) if not players.is_stored(season)][:at_most]
-    for season in due:
-        previous = players.read_partitions([]) if season == first else players.snapshot(season - 1)
+    def next_snapshot(previous: int | None, season: int) -> DataFrame:
         arrivals = players.align(entries.where(F.col("current_season") == season))
-        players.store(season, model.next_snapshot(previous, arrivals))
-    return due
+        return model.next_snapshot(players.snapshot(previous), arrivals)
+
+    sizes = rows_per_period(seasons, "season")
+    first_season = min([*sizes, *players.partitions()], default=last_season + 1)
+    replay_in_runs({players: next_snapshot}, range(first_season, last_season + 1), sizes, seasons_per_run)
+    return players.read().drop("is_active")
 
 
 def players_late_rows_restatement(
@@ -119,12 +117,14 @@ def players_late_rows_restatement(
 
 
 def restate(players: SnapshotTable, seasons: DataFrame, late_rows: DataFrame, last: int) -> DataFrame:
-    """Recompute the players that have ``late_rows``, each from its earliest late season on.
+    """Recompute the players whose history lacks some ``late_rows``, each from the earliest of those on.
 
     Other players are copied as they are, and snapshots before the earliest late season stay unread.
     """
+    held = unnest_history(players.read_partitions([last]), ["player_name"], "season_stats")
+    lacking = late_rows.select("player_name", "season").distinct().join(held, ["player_name", "season"], "left_anti")
     affected = materialize(
-        late_rows.groupBy(F.col("player_name").alias("late_player")).agg(F.min("season").alias("late_season")),
+        lacking.groupBy(F.col("player_name").alias("late_player")).agg(F.min("season").alias("late_season")),
         "late-players",
     )
     (earliest,) = affected.agg(F.coalesce(F.min("late_season"), F.lit(last + 1))).first()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ PLAYERS = TableSpec(
     key=("player_name", "current_season"),
     labels={"scoring_class": TIER_LABELS},
 )
+# A backfill cuts histories at its first season and fixes the attributes, so its rows mean something else.
+BACKFILLED_PLAYERS = replace(PLAYERS, name="backfilled_players")
 
 
 def scoring_class(points: Column) -> Column:
@@ -52,13 +56,16 @@ def season_entries(seasons: DataFrame, attributes: bool = True) -> DataFrame:
     )
 
 
-def snapshot_of(seasons: DataFrame, season: int, attributes: bool = True, first: int | None = None) -> DataFrame:
-    """One snapshot, straight from the source rows. Seasons before ``first`` stay out of the history."""
+def snapshot_of(seasons: DataFrame, season: int, attributes: bool = True) -> DataFrame:
+    """One snapshot, straight from the source rows."""
     entries = season_entries(seasons.where(F.col("season") <= season), attributes)
-    snapshot = cumulative.snapshot_at(entries, _shape(entries), season)
-    if first is not None:
-        snapshot = snapshot.withColumn("season_stats", F.filter("season_stats", lambda s: s["season"] >= first))
-    return _classified(snapshot)
+    return _classified(cumulative.snapshot_at(entries, _shape(entries), season))
+
+
+def starting_from(snapshots: DataFrame, first: int) -> DataFrame:
+    """The snapshots from ``first`` on, classed as if the seasons before it had not been played."""
+    recent = F.filter("season_stats", lambda played: played["season"] >= first)
+    return _classified(snapshots.where(F.col("current_season") >= first).withColumn("season_stats", recent))
 
 
 def next_snapshot(previous: DataFrame, entries: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chronomart.errors import MissingInput
 from chronomart.operators import quality
 from chronomart.operators.merge import union_all
 from chronomart.sources.inputs import read_source
@@ -33,6 +35,9 @@ SOURCE_LABELS = {
 # For each daily source, the column that dates a row and the column whose distinct values count.
 DAILY_SOURCES = {"user_snapshots": ("snapshot_date", "user_id"), "user_events": ("event_time", "event_id")}
 
+# How far a load looks back to learn how large a complete day is.
+COMPARED_DAYS = timedelta(days=14)
+
 
 def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report every key value of the sources that repeats or holds a null."""
@@ -64,13 +69,24 @@ def partition_readiness(
     min_share: float = 0.5,
 ) -> DataFrame:
     """Say for each day which daily sources are missing or underfilled, and whether loads may run."""
-
-    def report(table: str, dated_by: str, key: str) -> DataFrame:
-        rows = read_source(spark, source_dir, table).select(F.col(dated_by).cast("date").alias("partition_date"), key)
-        status = quality.partition_status(rows, "partition_date", key, first_date, last_date, min_share)
-        return status.select(F.lit(table).alias("table_name"), "*")
-
     all_ready = F.bool_and(F.col("status") == "ready").over(Window.partitionBy("partition_date"))
-    return union_all(report(table, *columns) for table, columns in DAILY_SOURCES.items()).withColumn(
-        "may_run", all_ready
-    )
+    reports = (_status(spark, source_dir, table, first_date, last_date, min_share) for table in DAILY_SOURCES)
+    return union_all(reports).withColumn("may_run", all_ready)
+
+
+def require_ready(
+    spark: SparkSession, source_dir: str, day: date, tables: Iterable[str] = DAILY_SOURCES, min_share: float = 0.5
+) -> None:
+    """Raise :class:`MissingInput` if a daily source is missing on ``day``, or underfilled against the days before."""
+    for table in tables:
+        recent = _status(spark, source_dir, table, day - COMPARED_DAYS, day, min_share)
+        status = recent.where(F.col("partition_date") == day).first().status
+        if status != "ready":
+            raise MissingInput(f"{table} is {status} on {day}")
+
+
+def _status(spark: SparkSession, source_dir: str, table: str, first: date, last: date, min_share: float) -> DataFrame:
+    dated_by, key = DAILY_SOURCES[table]
+    rows = read_source(spark, source_dir, table).select(F.col(dated_by).cast("date").alias("partition_date"), key)
+    status = quality.partition_status(rows, "partition_date", key, first, last, min_share)
+    return status.select(F.lit(table).alias("table_name"), "*")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,25 @@ from pyspark.sql import functions as F
 
 from chronomart.concurrency import run_together
 from chronomart.functions.comparison import is_among
+from chronomart.functions.times import ONE_DAY, instant
 from chronomart.operators.calendar import occurring_periods
 from chronomart.operators.merge import union_all
 from chronomart.operators.skew import FILE_POSITION, lookup_join
+from chronomart.plans.activity.loads import ALL_USERS
+from chronomart.plans.activity.model import activity
+from chronomart.plans.activity.restatement import take_activity
+from chronomart.plans.users.history import USER_VERSIONS
+from chronomart.plans.users.master import USER_MASTER, master_users
+from chronomart.plans.users.model import CONTACT_COLUMNS, latest_contacts, open_profile_history
+from chronomart.plans.users.snapshots import USERS_BY_MONTH, store_months
 from chronomart.scratch import materialize
+from chronomart.sources.erasing import erase_everywhere
 from chronomart.sources.inputs import SOURCE_SCHEMAS, read_source
 from chronomart.sources.tables import Table, TableSpec
 from chronomart.sources.warehouse import Warehouse
 
+CURRENT_CONTACTS = TableSpec("current_contacts", CONTACT_COLUMNS)
+
 # The sources that hold personal data, and the column that dates their rows.
 PERSONAL_SOURCES = {"user_snapshots": "snapshot_date", "crm_contacts": "updated_at"}
 
@@ -25,7 +37,8 @@ def user_erasure(spark: SparkSession, source_dir: str, warehouse_dir: str | None
     """Erase every user with a deletion request from the stored dumps and support-desk records.
 
     Returns what went from each daily partition. The warehouse gets its working copies on the first
-    run; the sources themselves are never changed.
+    run; the sources themselves are never changed. The users also go from everything else in the
+    warehouse, and are barred from it.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     requests = read_source(spark, source_dir, "user_deletions")
@@ -37,7 +50,61 @@ def user_erasure(spark: SparkSession, source_dir: str, warehouse_dir: str | None
             table.rebuild(read_source(spark, source_dir, name).withColumn("partition_date", day))
         return erase_users(table, requests).select(F.lit(name).alias("table_name"), "*")
 
-    return union_all(run_together(spark, *(partial(erase_from, name) for name in PERSONAL_SOURCES)))
+    report = union_all(run_together(spark, *(partial(erase_from, name) for name in PERSONAL_SOURCES)))
+    erase_everywhere(warehouse, requests)
+    return report
+
+
+def warehouse_erasure(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    built_as_of: date = date(2024, 3, 3),
+    advance_to: date = date(2024, 3, 10),
+) -> DataFrame:
+    """Erase every user with a deletion request from the whole warehouse, then advance its user tables.
+
+    Returns for each of five derived tables what it held, what went, and what it holds in the end.
+    A warehouse without them first gets them as of ``built_as_of``.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    requests = read_source(spark, source_dir, "user_deletions")
+    if not warehouse.table(CURRENT_CONTACTS).is_built():
+        derive_user_tables(warehouse, source_dir, built_as_of)
+
+    def stored_rows() -> DataFrame:
+        """A row per stored row, and one without a user for each table, so that empty tables are reported."""
+        nobody = spark.range(1).select(F.lit(None).cast("bigint").alias("user_id"))
+        users = {name: table.read().select("user_id") for name, table in _derived_tables(warehouse).items()}
+        return union_all(rows.union(nobody).withColumn("table_name", F.lit(name)) for name, rows in users.items())
+
+    erased = requests.select("user_id", F.col("user_id").alias("erased")).distinct()
+    before = stored_rows().join(erased, "user_id", "left").groupBy("table_name")
+    audit = before.agg(
+        F.count("user_id").alias("rows_before"),
+        F.count("erased").alias("rows_erased"),
+        F.count_distinct("erased").alias("users_erased"),
+    )
+    audit = materialize(audit, "erasure-audit")
+    erase_everywhere(warehouse, requests)
+    derive_user_tables(warehouse, source_dir, advance_to)
+    return audit.join(stored_rows().groupBy("table_name").agg(F.count("user_id").alias("rows_final")), "table_name")
+
+
+def derive_user_tables(warehouse: Warehouse, source_dir: str, as_of: date) -> None:
+    """Bring the derived tables to what the source rows dated through ``as_of`` give."""
+    spark, end = warehouse.spark, instant(as_of + ONE_DAY)
+    dumps = read_source(spark, source_dir, "user_snapshots").where(F.col("snapshot_date") <= as_of)
+    contacts = read_source(spark, source_dir, "crm_contacts").where(F.col("updated_at") < end)
+    events = read_source(spark, source_dir, "user_events").where(F.col("event_time") < end)
+    run_together(
+        spark,
+        lambda: take_activity(warehouse.snapshots(ALL_USERS), activity(events), as_of),
+        lambda: warehouse.table(USER_MASTER).rebuild(master_users(dumps, contacts)),
+        lambda: warehouse.table(USER_VERSIONS).rebuild(open_profile_history(dumps)),
+        lambda: store_months(warehouse.table(USERS_BY_MONTH), dumps),
+    )
+    warehouse.table(CURRENT_CONTACTS).rebuild(latest_contacts(contacts))
 
 
 def working_copy(source: str) -> TableSpec:
@@ -67,3 +134,14 @@ def erase_users(table: Table, requests: DataFrame) -> DataFrame:
         .fillna(0, "rows_after")
         .select(day, "rows_before", "rows_erased", "rows_after", "users_erased")
     )
+
+
+def _derived_tables(warehouse: Warehouse) -> dict[str, Table]:
+    """The tables that an erasure reports on, by their names in the report."""
+    return {
+        "user_master": warehouse.table(USER_MASTER),
+        "current_contacts": warehouse.table(CURRENT_CONTACTS),
+        "users_by_month": warehouse.table(USERS_BY_MONTH),
+        "user_history": warehouse.table(USER_VERSIONS),
+        "all_users": warehouse.snapshots(ALL_USERS),
+    }

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.times import ONE_DAY
 from chronomart.operators import scd2
-from chronomart.operators.calendar import occurring_periods
+from chronomart.operators.calendar import rows_per_period
 from chronomart.operators.quality import require_none
 from chronomart.plans.history import merge_generation
+from chronomart.plans.replay import replay_in_runs
 from chronomart.plans.users.model import PROFILE, PROFILE_COLUMNS, open_profile_history, tracking
 from chronomart.scratch import cached
 from chronomart.sources.inputs import read_source
@@ -36,27 +37,34 @@ def user_scd2_open_ended(spark: SparkSession, source_dir: str, warehouse_dir: st
 
 
 def user_scd2_daily_merge(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, merged_dumps: int = 3
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    merged_dumps: int = 3,
+    only_dump: date | None = None,
 ) -> DataFrame:
     """Bring the stored type-2 dimension up to the last dump, one dump at a time.
 
     A user who is missing from a dump starts a new version on return. A new table starts from a
-    backfill of all but the last ``merged_dumps`` dumps; any other resumes after its last generation.
+    backfill of all but the last ``merged_dumps`` dumps. Any other resumes at the earliest dump that is
+    new, late or has grown. With ``only_dump``, just that one is merged.
     """
     dumps = read_source(spark, source_dir, "user_snapshots")
     history = Warehouse(spark, warehouse_dir).snapshots(USER_HISTORY)
-    dates = occurring_periods(dumps, "snapshot_date")
-    if not dates:
-        return history.read_partitions([])
-    if history.is_new():
-        start = dates[max(len(dates) - 1 - merged_dumps, 0)]
-        early = dumps.where(F.col("snapshot_date") <= start)
-        history.store(start, scd2.scd2_backfill(early, PROFILE, scd2.Gaps.SPLIT_ON_MISSED_SNAPSHOT))
-    merged_until = history.latest_period()
-    for day in dates:
-        if day > merged_until:
-            merge_dump(history, dumps, dates, day)
-    return history.snapshot(history.latest_period())
+    sizes, dump_date = rows_per_period(dumps, "snapshot_date"), F.col("snapshot_date")
+
+    def next_generation(previous: date | None, day: date) -> DataFrame:
+        if previous is None:
+            return scd2.scd2_backfill(dumps.where(dump_date <= day), PROFILE, scd2.Gaps.SPLIT_ON_MISSED_SNAPSHOT)
+        return scd2.scd2_increment(history.snapshot(previous), dumps.where(dump_date == day), PROFILE, previous)
+
+    if only_dump:
+        merge_dump(history, dumps, list(sizes), only_dump)
+    elif sizes:
+        start = min(history.partitions() or sorted(sizes)[-1 - merged_dumps :])
+        days = sorted({*history.partitions(), *(day for day in sizes if day >= start)})
+        replay_in_runs({history: next_generation}, days, sizes)
+    return history.snapshot(only_dump or history.latest_period())
 
 
 def merge_dump(history: SnapshotTable, dumps: DataFrame, dump_dates: Sequence[date], day: date) -> None:

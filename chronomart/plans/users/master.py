@@ -9,6 +9,7 @@ from chronomart.functions.text import normalized
 from chronomart.operators.components import connected_components, star_links
 from chronomart.operators.merge import master_records, upsert
 from chronomart.plans.users.model import latest_contacts, latest_values
+from chronomart.scratch import materialize
 from chronomart.sources.inputs import read_source
 from chronomart.sources.tables import TableSpec
 from chronomart.sources.warehouse import Warehouse
@@ -29,40 +30,43 @@ USER_MASTER = TableSpec(
 def user_dimension_upsert(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge each user's newest support-desk record into the stored user dimension.
 
-    A new table is first filled with each user's latest dump row. ``merge_action`` says what the last
-    merge that touched a row's shard did with the row.
+    A new table is first filled with each user's latest dump row. Only records that are not yet in it are
+    written. ``merge_action`` is ``kept`` for a row that still comes from the dumps.
     """
     dimension = Warehouse(spark, warehouse_dir).entities(USER_DIMENSION)
-    if not dimension.is_built():
+    if dimension.latest_version() < 0:
         users = latest_values(read_source(spark, source_dir, "user_snapshots"), *SHARED_ATTRIBUTES)
-        dimension.rebuild(users.withColumn("merge_action", F.lit("kept")))
+        dimension.put(0, users.withColumn("merge_action", F.lit("kept")))
     contacts = read_source(spark, source_dir, "crm_contacts").drop("full_name", "phone", "remarks")
-    source = latest_contacts(contacts).select("user_id", *SHARED_ATTRIBUTES)
-    dimension.merge(contacts, lambda stored: upsert(stored.drop("merge_action"), source, ["user_id"]))
+    source = materialize(latest_contacts(contacts).select("user_id", *SHARED_ATTRIBUTES), "latest-contacts")
+    stored = dimension.rows_for(source.select("user_id"))
+    news = source.subtract(stored.where(F.col("merge_action") != "kept").drop("merge_action"))
+    merged = upsert(stored.drop("merge_action"), news, ["user_id"])
+    dimension.update(merged.where(F.col("merge_action") != "kept"))
     return dimension.read()
 
 
 def user_master_data(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store one row per user: the latest dump row, its gaps filled from ever older desk records."""
-    dumped = latest_values(read_source(spark, source_dir, "user_snapshots"), *SHARED_ATTRIBUTES)
-    contacts = read_source(spark, source_dir, "crm_contacts").where(F.col("user_id").isNotNull())
-    candidates = dumped.withColumn("is_dump", F.lit(True)).unionByName(
-        contacts.withColumn("is_dump", F.lit(False)), allowMissingColumns=True
-    )
     master = Warehouse(spark, warehouse_dir).table(USER_MASTER)
-    master.rebuild(
-        master_records(
-            candidates,
-            ["user_id"],
-            [*SHARED_ATTRIBUTES, "full_name", "phone"],
-            ["is_dump", "updated_at", "contact_id"],
-            F.bool_or("is_dump").alias("in_snapshots"),
-            F.count("contact_id").alias("contact_count"),
-        )
-    )
+    master.rebuild(master_users(*(read_source(spark, source_dir, name) for name in ("user_snapshots", "crm_contacts"))))
     return master.read()
 
 
+def master_users(dumps: DataFrame, contacts: DataFrame) -> DataFrame:
+    """The rows of the master table."""
+    dumped = latest_values(dumps, *SHARED_ATTRIBUTES).withColumn("is_dump", F.lit(True))
+    recorded = contacts.where(F.col("user_id").isNotNull()).withColumn("is_dump", F.lit(False))
+    return master_records(
+        dumped.unionByName(recorded, allowMissingColumns=True),
+        ["user_id"],
+        [*SHARED_ATTRIBUTES, "full_name", "phone"],
+        ["is_dump", "updated_at", "contact_id"],
+        F.bool_or("is_dump").alias("in_snapshots"),
+        F.count("contact_id").alias("contact_count"),
+    )
+
+
 def user_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group the support-desk records that a chain of shared accounts, emails or phones connects."""
     contacts = read_source(spark, source_dir, "crm_contacts")

@@ -2,16 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date, datetime
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronomart.functions.times import ONE_DAY, as_datetime
+from chronomart.operators.calendar import rows_per_period
 from chronomart.operators.dedup import last_per_key
 from chronomart.operators.scd2 import Dimension, open_ended, scd2_backfill
 from chronomart.operators.snapshots import scd1
+from chronomart.sources.inputs import read_source
 
 USER_ATTRIBUTES = ("email", "birthday", "favorite_food", "phone_os", "job_title", "country", "heart_rate")
 
 PROFILE_COLUMNS = "user_id bigint, favorite_food string, phone_os string, job_title string, country string"
+CONTACT_COLUMNS = """user_id bigint, contact_id bigint, updated_at timestamp_ntz, full_name string, email string,
+    phone string, birthday date, job_title string, country string"""
+
+
+class Dump(NamedTuple):
+    """When a daily dump reached the warehouse, and its size."""
+
+    arrived_at: datetime
+    rows: int
+
+
+def dump_arrivals(spark: SparkSession, source_dir: str) -> dict[date, Dump]:
+    """Each dump that has rows. It arrived with its first delivery or, if none is logged, as its day ended."""
+    deliveries = read_source(spark, source_dir, "user_dump_arrivals")
+    logged = dict(deliveries.groupBy("snapshot_date").agg(F.min("arrived_at").cast("string")).collect())
+    return {
+        day: Dump(datetime.fromisoformat(logged[day]) if day in logged else as_datetime(day + ONE_DAY), rows)
+        for day, rows in rows_per_period(read_source(spark, source_dir, "user_snapshots"), "snapshot_date").items()
+    }
 
 
 def tracking(*attributes: str) -> Dimension:

@@ -14,7 +14,7 @@ from chronomart.operators.scd2 import scd2_backfill
 from chronomart.plans.layouts import compare_layouts
 from chronomart.plans.users.model import PROFILE, PROFILE_COLUMNS, USER_ATTRIBUTES, tracking
 from chronomart.sources.inputs import SOURCE_SCHEMAS, read_source
-from chronomart.sources.tables import TableSpec
+from chronomart.sources.tables import Table, TableSpec
 from chronomart.sources.warehouse import Warehouse
 
 USERS_BY_MONTH = TableSpec(
@@ -32,7 +32,13 @@ def user_monthly_snapshots(
 
     ``months``, given by any of their days, limits the run to replacing those.
     """
-    dumps = _dumps(spark, source_dir)
+    table = Warehouse(spark, warehouse_dir).table(USERS_BY_MONTH)
+    store_months(table, _dumps(spark, source_dir), months)
+    return table.read()
+
+
+def store_months(table: Table, dumps: DataFrame, months: Sequence[date] = ()) -> None:
+    """Replace the ``months``, by default all that have a dump, with the last dump of each."""
     last_dumps = {day.replace(day=1): day for day in occurring_periods(dumps, "snapshot_date")}
     due = [month.replace(day=1) for month in months] or list(last_dumps)
     copies = (
@@ -40,9 +46,7 @@ def user_monthly_snapshots(
         .distinct()
         .withColumn("snapshot_month", F.trunc("snapshot_date", "month"))
     )
-    table = Warehouse(spark, warehouse_dir).table(USERS_BY_MONTH)
     table.replace_partitions(due, copies)
-    return table.read()
 
 
 def user_latest_snapshot(spark: SparkSession, source_dir: str, as_of: date = date(2024, 2, 11)) -> DataFrame:

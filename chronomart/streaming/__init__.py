@@ -4,10 +4,9 @@ No row is dropped for being late, so there are no watermarks and state never exp
 kept depends on its size:
 
 * State that the calendar bounds is a streaming aggregation, in Spark's state store.
-* State of the size of a dimension is a table that is merged in place, by a rule for which neither
-  order nor repetition matters.
-* State of the size of the facts is a changelog, to which a batch only adds. The published tables are
-  recomputed from it, for just the days or entities that the batch changed.
+* State of the size of a dimension is an entity table, to which a batch writes the entities it changes.
+* State of the size of the facts is a changelog, to which a batch only adds. The published tables take
+  the batch's signed changes, or are recomputed for just the days or entities that those touch.
 
 In every case, a batch that is replayed after a failure gives the same tables.
 """

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chronomart.operators.dedup import ranking
 from chronomart.sources.tables import TableSpec
@@ -13,7 +14,7 @@ from chronomart.sources.warehouse import Warehouse
 
 
 class Changelog:
-    """Which row counts for each key, as a table with one partition of changes per batch.
+    """Which row counts for each key, as a versioned table of each batch's changes.
 
     A row that starts to count is recorded with ``sign`` 1. If it displaces another, that one is
     recorded again with ``sign`` -1. Sums over the counting rows are therefore signed sums over the
@@ -35,17 +36,18 @@ class Changelog:
         order_by: Sequence[str],
         choose: Callable[[Column, Column], Column] = F.min_by,
     ):
-        self.table = warehouse.snapshots(TableSpec(name, f"{columns}, sign int, batch_id bigint", "batch_id"))
-        self.columns = self.table.schema.names[:-2]
+        self.table = warehouse.versions(TableSpec(name, f"{columns}, sign int", entity=key))
+        self.columns = StructType.fromDDL(columns).names
         self.key = list(key)
         self.order_by = order_by
         self.choose = choose
 
     def record(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store and return what the batch changes. That depends only on the batches before it."""
-        contenders = batch.select(*self.columns, F.lit(True).alias("is_new"))
-        if batch_id > 0:
-            contenders = contenders.unionByName(self._rivals(batch, batch_id).withColumn("is_new", F.lit(False)))
+        rivals = self.table.written_for(batch.select(self.key), batch_id - 1)
+        contenders = batch.select(*self.columns, F.lit(True).alias("is_new")).unionByName(
+            rivals.select(*self.columns, F.lit(False).alias("is_new"))
+        )
         row, order = F.struct(*self.columns), ranking(self.order_by)
         before, after = F.col("before"), F.col("after")
         signed = F.array(before.withField("sign", F.lit(-1)), after.withField("sign", F.lit(1)))
@@ -59,21 +61,10 @@ class Changelog:
             .select(F.inline(signed))
             .where(F.col("sign").isNotNull())
         )
-        self.table.store(batch_id, changes)
-        return self.table.snapshot(batch_id)
-
-    def signed_rows(self, batch_id: int) -> DataFrame:
-        """All changes through that batch."""
-        return self.table.read_partitions(range(batch_id + 1))
+        self.table.append(batch_id, changes)
+        return self.table.written_by(batch_id)
 
-    def counting_rows(self, batch_id: int, where: Column) -> DataFrame:
-        """The rows that count after that batch and satisfy ``where``."""
-        net = self.signed_rows(batch_id).where(where).groupBy(*self.columns).agg(F.sum("sign").alias("sign"))
+    def counting_rows(self, signed_rows: DataFrame) -> DataFrame:
+        """Of some rows of the log, those that have not been displaced."""
+        net = signed_rows.groupBy(*self.columns).agg(F.sum("sign").alias("sign"))
         return net.where(F.col("sign") > 0).drop("sign")
-
-    def _rivals(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The earlier rows of the batch's keys. Files outside its range of ids are skipped."""
-        leading = F.col(self.key[0])
-        low, high = batch.agg(F.min(leading), F.max(leading)).first()
-        in_range = self.signed_rows(batch_id - 1).where(leading.between(low, high))
-        return in_range.join(batch.select(self.key).distinct(), self.key, "left_semi").select(self.columns)

@@ -9,18 +9,13 @@ from chronomart.functions.arrays import sorted_distinct
 from chronomart.operators.scd2 import scd2_merge_unordered
 from chronomart.plans.activity.model import activity
 from chronomart.plans.graph.box_scores import LINE_KEY
-from chronomart.plans.users.model import PROFILE, PROFILE_COLUMNS, latest_contacts
+from chronomart.plans.users.model import CONTACT_COLUMNS, PROFILE, PROFILE_COLUMNS, latest_contacts
 from chronomart.sources.tables import TableSpec
 from chronomart.sources.warehouse import Warehouse
 from chronomart.streaming.changelog import Changelog
 from chronomart.streaming.job import StreamingJob
 
-CURRENT_CONTACTS = TableSpec(
-    "current_contacts",
-    """user_id bigint, contact_id bigint, updated_at timestamp_ntz, full_name string, email string,
-    phone string, birthday date, job_title string, country string""",
-    entity=["user_id"],
-)
+STREAMED_CONTACTS = TableSpec("streamed_contacts", CONTACT_COLUMNS, entity=["user_id"])
 USER_ACTIVITY = TableSpec(
     "user_activity",
     """user_id bigint, dates_active array<date>, active_days int, first_seen timestamp_ntz,
@@ -33,6 +28,9 @@ STREAMED_USER_VERSIONS = TableSpec(
     spans array<struct<start_date: date, end_date: date>>""",
     entity=["user_id"],
 )
+PLAYER_SCORE_COUNTS = TableSpec(
+    "player_score_counts", "player_id bigint, player_name string, pts float, games bigint", entity=["player_id"]
+)
 PLAYER_TOTALS = TableSpec(
     "player_totals",
     "player_id bigint, player_name string, number_of_games bigint, total_points double, max_points float",
@@ -45,10 +43,11 @@ class CurrentContacts(StreamingJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "current_contacts", "crm_contacts")
-        self.contacts = warehouse.entities(CURRENT_CONTACTS)
+        self.contacts = warehouse.entities(STREAMED_CONTACTS)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self.contacts.merge(batch, lambda stored: latest_contacts(stored.unionByName(batch.select(stored.columns))))
+        records = batch.select(self.contacts.columns)
+        self.contacts.merge(batch_id, records, lambda stored: latest_contacts(stored.unionByName(records)))
 
     def read(self) -> DataFrame:
         return self.contacts.read()
@@ -83,7 +82,7 @@ class UserActivity(StreamingJob):
                 .withColumn("active_days", F.size("dates_active"))
             )
 
-        self.users.merge(active, combine)
+        self.users.merge(batch_id, active, combine)
 
     def read(self) -> DataFrame:
         return self.users.read()
@@ -102,7 +101,7 @@ class UserVersions(StreamingJob):
         def combine(stored: DataFrame) -> DataFrame:
             return scd2_merge_unordered(stored, batch, PROFILE).withColumn("is_latest", is_latest)
 
-        self.versions.merge(batch, combine)
+        self.versions.merge(batch_id, batch, combine)
 
     def read(self) -> DataFrame:
         return self.versions.read().drop("spans")
@@ -111,24 +110,28 @@ class UserVersions(StreamingJob):
 class PlayerTotals(StreamingJob):
     """Keeps one vertex per player, over the latest line of each of the player's games.
 
-    A correction can lower a maximum, so the shards of the players that a batch changes are totalled
-    anew. That reads the log, but neither shuffles nor rewrites its lines.
+    A correction can lower a maximum, so the job also keeps each player's number of games per name and
+    score. A batch adds its signed changes to those, and totals only the players that it touched.
     """
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "player_totals", "game_details")
         columns = "game_id bigint, player_id bigint, loaded_at timestamp_ntz, player_name string, pts float"
         self.log = Changelog(warehouse, "box_score_changes", columns, LINE_KEY, ["loaded_at"], F.max_by)
+        self.counts = warehouse.entities(PLAYER_SCORE_COUNTS)
         self.players = warehouse.entities(PLAYER_TOTALS)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        changes = self.log.record(batch, batch_id)
+        changes = self.log.record(batch, batch_id).withColumnRenamed("sign", "games").select(self.counts.columns)
         games = F.col("games")
+
+        def combine(stored: DataFrame) -> DataFrame:
+            scores = stored.unionByName(changes).groupBy("player_id", "player_name", "pts")
+            return scores.agg(F.sum(games).alias("games")).where(games > 0)
+
+        self.counts.merge(batch_id, changes, combine)
         totals = (
-            self.log.signed_rows(batch_id)
-            .groupBy("player_id", "player_name", "pts")
-            .agg(F.sum("sign").alias("games"))
-            .where(games > 0)
+            self.counts.written_by(batch_id)
             .groupBy("player_id")
             .agg(
                 F.max("player_name").alias("player_name"),
@@ -137,7 +140,7 @@ class PlayerTotals(StreamingJob):
                 F.max("pts").alias("max_points"),
             )
         )
-        self.players.refresh(changes, totals)
+        self.players.put(batch_id, totals)
 
     def read(self) -> DataFrame:
         return self.players.read()

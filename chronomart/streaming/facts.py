@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.functions.comparison import is_among
 from chronomart.functions.numbers import sum_or_zero
-from chronomart.functions.times import ONE_DAY, hour_start
+from chronomart.functions.times import hour_start
 from chronomart.operators.calendar import occurring_periods
 from chronomart.operators.funnel import follow_ups
-from chronomart.plans.facts.events import event_date, is_type
+from chronomart.operators.skew import lookup_join
+from chronomart.plans.facts.events import is_type
 from chronomart.plans.logs import loads as logs
 from chronomart.plans.logs.parsing import parse_lines
-from chronomart.scratch import cached
+from chronomart.scratch import cached, materialize
 from chronomart.sources.tables import TableSpec
 from chronomart.sources.warehouse import Warehouse
 from chronomart.streaming.changelog import Changelog
@@ -27,15 +28,14 @@ STREAMED_QUARANTINE = TableSpec(
 )
 HOURLY_METRICS = TableSpec(
     "hourly_metrics",
-    "hour_start timestamp_ntz, event_type string, event_count bigint, amount_cents bigint, event_date date",
-    partition_by="event_date",
-    small_partitions=True,
+    "hour_start timestamp_ntz, event_type string, event_count bigint, amount_cents bigint",
+    entity=["hour_start"],
 )
 NOTIFICATION_CLICKS = TableSpec(
     "notification_clicks",
     """sent_event_id bigint, click_event_id bigint, notification_id bigint, user_id bigint,
-    campaign_id bigint, sent_at timestamp_ntz, clicked_at timestamp_ntz, event_date date""",
-    partition_by="event_date",
+    campaign_id bigint, sent_at timestamp_ntz, clicked_at timestamp_ntz""",
+    entity=["sent_event_id"],
 )
 
 CLICK_WINDOW = timedelta(minutes=5)
@@ -55,40 +55,42 @@ class ActionFacts(StreamingJob):
             self.quarantine.store(batch_id, logs.rejected_lines(lines))
             changes = self.log.record(logs.valid_lines(lines), batch_id)
         days = occurring_periods(changes, "occurred_on")
-        self.facts.replace_partitions(days, self.log.counting_rows(batch_id, is_among(F.col("occurred_on"), days)))
+        of_days = self.log.table.written_through(batch_id).where(is_among(F.col("occurred_on"), days))
+        self.facts.replace_partitions(days, self.log.counting_rows(of_days))
 
     def read(self) -> DataFrame:
         return self.facts.read().select(*logs.FACT_COLUMNS)
 
 
 class HourlyMetrics(StreamingJob):
-    """Keeps events and amounts per hour and type, and recounts the days that a batch changes."""
+    """Keeps events and amounts per hour and type, by adding each batch's signed changes to their hours."""
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "hourly_metrics", "user_events")
         self.log = _first_deliveries(warehouse, "counted_event_changes", "amount_cents bigint")
-        self.metrics = warehouse.table(HOURLY_METRICS)
+        self.metrics = warehouse.entities(HOURLY_METRICS)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        days = occurring_periods(self.log.record(batch.select("*", event_date()), batch_id), "event_date")
-        sign = F.col("sign")
+        timed = self.log.record(batch, batch_id).where(F.col("event_time").isNotNull())
+        sign, count = F.col("sign"), F.col("event_count")
+        changes = timed.select(hour_start(F.col("event_time")), "event_type", sign, sign * F.col("amount_cents"))
+        changes = changes.toDF(*self.metrics.columns)
         hours = (
-            self.log.signed_rows(batch_id)
-            .where(is_among(F.col("event_date"), days))
-            .groupBy("event_date", hour_start(F.col("event_time")).alias("hour_start"), "event_type")
-            .agg(F.sum(sign).alias("event_count"), sum_or_zero(sign * F.col("amount_cents")).alias("amount_cents"))
-            .where(F.col("event_count") > 0)
+            self.metrics.rows_for(changes.select("hour_start"), batch_id - 1)
+            .unionByName(changes)
+            .groupBy("hour_start", "event_type")
+            .agg(F.sum(count).alias("event_count"), sum_or_zero("amount_cents").alias("amount_cents"))
         )
-        self.metrics.replace_partitions(days, hours)
+        self.metrics.put(batch_id, hours.where(count > 0), cleared=changes.where(count < 0))
 
     def read(self) -> DataFrame:
-        return self.metrics.read().drop("event_date")
+        return self.metrics.read()
 
 
 class NotificationClicks(StreamingJob):
-    """Keeps the clicks that match a notification, under the day of that notification.
+    """Keeps the clicks that match each sending of a notification.
 
-    The days around a batch's changes are matched anew. Unlike adding matches, that also withdraws
+    The notifications that a batch touches are matched anew. Unlike adding matches, that also withdraws
     those of a retry which an earlier delivery has since displaced.
     """
 
@@ -96,26 +98,29 @@ class NotificationClicks(StreamingJob):
         super().__init__(warehouse, "notification_clicks", "user_events")
         columns = "notification_id bigint, user_id bigint, campaign_id bigint"
         self.log = _first_deliveries(warehouse, "notification_event_changes", columns)
-        self.matches = warehouse.table(NOTIFICATION_CLICKS)
+        self.matches = warehouse.entities(NOTIFICATION_CLICKS)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        days = set(occurring_periods(self.log.record(batch.select("*", event_date()), batch_id), "event_date"))
-        # A click just after midnight belongs to a notification of the day before.
-        sent_days = days | {day - ONE_DAY for day in days - {date.min}}
-        click_days = sent_days | {day + ONE_DAY for day in sent_days - {date.max}}
-
-        def events(event_type: str, on_days: set[date]) -> DataFrame:
-            return self.log.counting_rows(batch_id, is_type(event_type) & is_among(F.col("event_date"), on_days))
-
-        sent = events("sent", sent_days).withColumnsRenamed({"event_id": "sent_event_id", "event_time": "sent_at"})
-        clicks = events("click", click_days).select(
+        can_match = is_type("sent", "click")
+        changes = self.log.record(batch, batch_id).where(can_match)
+        touched = self.log.table.written_for(changes.select("notification_id"), batch_id, spread_by=["event_id"])
+        touched = materialize(touched.where(can_match), "notification-events")
+        events = self.log.counting_rows(touched)
+        sent = events.where(is_type("sent")).withColumnsRenamed({"event_id": "sent_event_id", "event_time": "sent_at"})
+        clicks = events.where(is_type("click")).select(
             "notification_id", F.col("event_id").alias("click_event_id"), F.col("event_time").alias("clicked_at")
         )
         matched = follow_ups(sent, clicks, ["notification_id"], "sent_event_id", "sent_at", "clicked_at", CLICK_WINDOW)
-        self.matches.replace_partitions(sent_days, matched)
+        # Only a notification that has lost an event can lose a match.
+        shrunk = changes.where(F.col("sign") < 0).select("notification_id").distinct()
+        at_risk = lookup_join(touched.where(is_type("sent")), shrunk, ["notification_id"], ["event_id"], "left_semi")
+        # A sending that has moved to another notification in an earlier batch keeps its matches there.
+        current = at_risk.groupBy("event_id").agg(F.sum("sign").alias("sign"), F.max("written_in").alias("written_in"))
+        cleared = current.where((F.col("sign") > 0) | (F.col("written_in") == batch_id))
+        self.matches.put(batch_id, matched, cleared.withColumnRenamed("event_id", "sent_event_id"))
 
     def read(self) -> DataFrame:
-        return self.matches.read().drop("event_date")
+        return self.matches.read()
 
 
 def stream_facts_from_logs(
@@ -141,5 +146,5 @@ def stream_notification_clicks(
 
 def _first_deliveries(warehouse: Warehouse, name: str, more_columns: str) -> Changelog:
     """The log of each event's first delivery. One without a time or a type can displace a retry too."""
-    columns = "event_id bigint, received_at timestamp_ntz, event_time timestamp_ntz, event_date date, event_type string"
+    columns = "event_id bigint, received_at timestamp_ntz, event_time timestamp_ntz, event_type string"
     return Changelog(warehouse, name, f"{columns}, {more_columns}", ["event_id"], ["received_at"])

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chronomart.operators.calendar import rows_per_period
 from chronomart.sources.folders import MARK_SUCCESS
 from chronomart.sources.inputs import SOURCE_SCHEMAS, read_source
-from chronomart.sources.warehouse import Warehouse
+from chronomart.sources.warehouse import STREAMS_FOLDER, Warehouse
 
 # The column that says when a row of each streamed source became available.
 ARRIVAL_COLUMNS = {
@@ -38,8 +39,9 @@ class StreamingJob(ABC):
     def __init__(self, warehouse: Warehouse, name: str, source: str):
         self.spark = warehouse.spark
         self.source = source
-        self.inbox = warehouse.folder / f"_streams/{name}/inbox"
-        self.checkpoint = warehouse.folder / f"_streams/{name}/checkpoint"
+        self.admit = warehouse.admit
+        self.inbox = warehouse.folder / STREAMS_FOLDER / name / "inbox"
+        self.checkpoint = warehouse.folder / STREAMS_FOLDER / name / "checkpoint"
         self.inbox.create()
 
     def stream(self, session: SparkSession) -> DataFrame:
@@ -62,7 +64,7 @@ class StreamingJob(ABC):
         """Put ``rows`` into a folder of the inbox, unless that delivery is already complete."""
         delivery = self.inbox / name
         if not delivery.is_complete():
-            rows.write.options(**MARK_SUCCESS).parquet(delivery.path, mode="overwrite")
+            self.admit(rows).write.options(**MARK_SUCCESS).parquet(delivery.path, mode="overwrite")
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the stream from its checkpoint, with a trigger such as ``processingTime="1 hour"``."""
@@ -92,7 +94,7 @@ class StreamingJob(ABC):
         """
         rows = read_source(self.spark, source_dir, self.source)
         day = F.col(ARRIVAL_COLUMNS[self.source]).cast("date")
-        for first, last, count in _even_spans(dict(rows.groupBy(day).count().collect()), deliveries):
+        for first, last, count in _even_spans(rows_per_period(rows, day), deliveries):
             self.deliver(f"{first}-to-{last}-{count}-rows", rows.where(day.between(str(first), str(last))))
             self.catch_up()
         return self.read()

@@ -40,6 +40,7 @@ BROKEN_MESSAGES = [
     '{"ACT":"run","TS":1704067200000',
     '{"ACT":"run","TS":1704067200000} and more',
     '{"ACT":"run","TS":1704067200000}{}',
+    '{"ACT":"run","TS":"2024-01-03 07:15:00"}],"x":[1',
     "{'ACT':'run','TS':1704067200000}",
     '{"ACT":"run","ctx":{"dev":tv},"TS":1704067200000}',
 ]
@@ -231,7 +232,14 @@ def _users(dice: Dice) -> dict[str, list[dict]]:
     def request(_):
         return {"user_id": dice.skewed(80), "requested_at": dice.choice(EDGES)}
 
+    # By a dump's place in the list: the first is late, two come together, one twice, and the others are not logged.
+    arrivals = [(0, EDGES[1]), (2, EDGES[1]), (3, EDGES[8]), (5, EDGES[4]), (5, EDGES[5]), (7, EDGES[6]), (10, EDGES[9])]
+    deliveries = [*((dump_days[place], at) for place, at in arrivals), (date(2024, 3, 20), EDGES[2])]
+
     return {
+        "user_dump_arrivals": [
+            {"delivery_id": number, "snapshot_date": day, "arrived_at": at} for number, (day, at) in enumerate(deliveries)
+        ],
         "user_snapshots": dice.table(dump_row, 1000, "user_id", "snapshot_date", copies=500),
         "crm_contacts": dice.table(contact, 400, "contact_id"),
         "user_deletions": dice.table(request, 20, "user_id", "requested_at", copies=5),

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from chronomart.discovery import equivalent_sql
-from chronomart.errors import ConstraintViolation, MissingSnapshot
+from chronomart.errors import ConstraintViolation, MissingInput, MissingSnapshot
 from chronomart.operators.quality import table_diff
 from chronomart.plans.activity.loads import users_cumulative_activity, users_cumulative_prune
 from chronomart.plans.actors.history import actors_scd_increment
@@ -16,6 +16,7 @@ from chronomart.plans.actors.loads import actors_cumulative_backfill, actors_cum
 from chronomart.plans.players import loads, model
 from chronomart.plans.players.history import PLAYER_HISTORY, player_scd_increment
 from chronomart.plans.players.model import PLAYERS
+from chronomart.plans.players.reports import players_history_unnest
 from chronomart.plans.users.history import USER_HISTORY, merge_dump, user_scd2_daily_merge
 from chronomart.sources.inputs import read_source
 from tests.building import data_files
@@ -46,7 +47,7 @@ def test_a_load_builds_on_the_stored_snapshot_and_leaves_it_alone(spark, sources
 
 def test_a_season_without_its_predecessor_is_refused(spark, sources, warehouse_dir):
     source_dir = sources(player_seasons=SEASONS)
-    loads.players_cumulative_backfill(spark, source_dir, warehouse_dir, 2000, 2001)
+    loads.players_cumulative_replay(spark, source_dir, warehouse_dir, last_season=2001)
     with pytest.raises(MissingSnapshot, match="2002"):
         loads.players_cumulative_load(spark, source_dir, warehouse_dir, 2003)
 
@@ -88,6 +89,20 @@ def test_a_restated_table_equals_a_rebuild(spark, sources, warehouse, warehouse_
     assert table_diff(warehouse.snapshots(PLAYERS).read(), rebuilt).isEmpty()
     assert early and early < data_files(warehouse_dir)
 
+    restated = data_files(warehouse_dir)
+    assert loads.players_late_rows_restatement(spark, source_dir, warehouse_dir, 2003).isEmpty()
+    assert data_files(warehouse_dir) == restated
+
+
+def test_a_backfill_does_not_pass_its_shortened_histories_off_as_whole_ones(spark, sources, warehouse_dir):
+    source_dir = sources(player_seasons=[played("a", 1995, 1), played("a", 2000, 2), played("a", 2001, 3, 2024)])
+    loads.players_cumulative_backfill(spark, source_dir, warehouse_dir, 1996, 2001)
+    with pytest.raises(MissingSnapshot):
+        players_history_unnest(spark, source_dir, warehouse_dir)
+    report = loads.players_late_rows_restatement(spark, source_dir, warehouse_dir, 2001)
+    assert rows_of(report) == [("a", 2001, 2, 3, "bad", "bad")]
+    assert rows_of(players_history_unnest(spark, source_dir, warehouse_dir).select("season")) == [(1995,), (2000,), (2001,)]
+
 
 def test_each_history_generation_is_stored_beside_the_last(spark, sources, warehouse, warehouse_dir):
     player_scd_increment(spark, sources(player_seasons=SEASONS), warehouse_dir, 2002)
@@ -125,6 +140,19 @@ def test_daily_merges_resume_from_the_stored_history_alone(spark, sources, wareh
     assert stored < data_files(warehouse_dir)
 
 
+def test_a_late_dump_splits_a_version_unless_the_dumps_after_it_are_gone(spark, sources, warehouse_dir):
+    user_scd2_daily_merge(spark, sources(user_snapshots=dumps(1, 2, 4)), warehouse_dir)
+    late = [{**dumps(3)[0], "country": "There"}]
+    with pytest.raises(MissingInput, match="2024-01-04"):
+        user_scd2_daily_merge(spark, sources(user_snapshots=late), warehouse_dir)
+    history = user_scd2_daily_merge(spark, sources(user_snapshots=dumps(1, 2, 4, 5) + late), warehouse_dir)
+    assert sorted((row.start_date.day, row.end_date.day, row.country) for row in history.collect()) == [
+        (1, 2, "Here"),
+        (3, 3, "There"),
+        (4, 5, "Here"),
+    ]
+
+
 def test_a_dump_can_be_merged_again_but_not_before_its_predecessor(spark, sources, warehouse, warehouse_dir):
     merged = rows_of(user_scd2_daily_merge(spark, sources(user_snapshots=dumps(1, 2)), warehouse_dir))
     history, dates = warehouse.snapshots(USER_HISTORY), [date(2024, 1, day) for day in (1, 2, 3, 4)]

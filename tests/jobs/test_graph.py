@@ -7,7 +7,7 @@ import pytest
 from chronomart.plans.graph import loads, reports
 from chronomart.plans.graph.increments import graph_pair_edges_merge
 from chronomart.plans.graph.model import MEETS, PLAYER
-from tests.building import data_files
+from tests.building import data_files, stored_tables
 from tests.comparison import rows_of
 
 
@@ -59,6 +59,8 @@ def test_reports_need_only_the_stored_graph(spark, graph_dir):
 
     assert rows_of(report(reports.graph_vertex_counts)) == [("game", 1), ("player", 3), ("team", 1)]
     assert [tuple(row) for row in report(reports.graph_player_max_points).collect()] == [("a", 20), ("b", 0)]
+    records = report(reports.graph_player_team_records).select("player_name", "team_id", "game_count", "known_games")
+    assert rows_of(records) == [("a", 1, 2, 1), ("b", 1, 1, 1), ("b", 2, 1, 0), ("c", 2, 1, 1)]
     ratios = report(reports.graph_neighbor_profile).select("player_name", "games_per_point")
     assert rows_of(ratios) == [("b", 2.0), ("b", 2.0), ("c", None), ("c", None)]
 
@@ -88,6 +90,13 @@ def test_merges_withdraw_corrected_games_and_take_no_load_twice(spark, sources,
     assert data_files(warehouse_dir) == stored
 
 
+def test_the_rest_of_a_load_is_merged_on_its_own_and_rewrites_only_its_game(spark, sources, warehouse_dir):
+    graph_pair_edges_merge(spark, sources(game_details=LINES[:-1]), warehouse_dir)
+    edges = graph_pair_edges_merge(spark, sources(game_details=LINES[-1:]), warehouse_dir)
+    assert [edge[-1] for edge in rows_of(edges)] == ["inserted", "kept", "kept", "kept"]
+    assert sorted(stored_tables(warehouse_dir)["pair_totals"]["part"].to_pylist()) == [0, 0, 0, 1]
+
+
 def test_a_published_merge_equals_a_full_load(spark, sources, warehouse_dir, graph_dir):
     arrivals = [*LINES[:-1], {**LINES[-1], "loaded_at": datetime(2020, 1, 9)}]
     graph_pair_edges_merge(spark, sources(game_details=arrivals), warehouse_dir, date(2020, 1, 2), publish=True)

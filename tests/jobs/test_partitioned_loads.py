@@ -101,6 +101,16 @@ def test_a_metrics_run_resumes_between_stages(spark, sources, warehouse_dir):
     assert not metrics & data_files(warehouse_dir)
 
 
+def test_a_metrics_run_is_redone_for_new_input_and_for_another_window(spark, sources, warehouse_dir):
+    def revenue(purchases, since=1):
+        source_dir = sources(user_snapshots=[dumped(1, 2, 5)], user_events=[purchase(day, day) for day in purchases])
+        return warehouse_metrics_run(spark, source_dir, warehouse_dir, date(2024, 2, 5), date(2024, 2, since)).first()
+
+    assert revenue([3]).revenue_cents == 100
+    assert revenue([3, 4, 5]).revenue_cents == 300
+    assert revenue([3, 4, 5], since=4).revenue_cents == 200
+
+
 def test_a_metrics_run_reports_an_input_that_lacks_its_date(spark, sources, caplog):
     source_dir = sources(user_snapshots=[dumped(1, 2, 4)], user_events=[purchase(1, 5)])
     with pytest.raises(MissingInput, match="user_snapshots"):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
@@ -14,7 +15,7 @@ from chronomart.sources.inputs import SOURCE_SCHEMAS, read_source
 from chronomart.sources.warehouse import Warehouse
 from chronomart.streaming import dimensions, facts
 from chronomart.streaming.changelog import Changelog
-from tests.building import data_files
+from tests.building import data_files, stored_tables
 from tests.comparison import assert_same_table, rows_of, run_sql
 
 STREAMS = {
@@ -77,7 +78,7 @@ def test_an_event_that_moves_to_another_day_is_recounted_despite_a_failure_betwe
     job = facts.HourlyMetrics(warehouse)
     first, second, third = (datetime(2024, 1, day) for day in (1, 2, 3))
     job.merge(batch((1, "login", second, third), (2, "login", third, third)), 0)
-    untouched = data_files(f"{job.metrics.folder.path}/event_date=2024-01-03")
+    untouched = data_files(job.metrics.folder.path)
     earlier_delivery = batch((1, "login", first, first))
 
     job.log.record = then_fail(job.log.record)
@@ -99,6 +100,25 @@ def test_a_match_across_midnight_is_found_and_can_be_withdrawn(warehouse, batch)
     assert job.read().isEmpty()
 
 
+def test_a_sending_that_has_moved_to_another_notification_keeps_its_match_there(warehouse, batch):
+    job, other = facts.NotificationClicks(warehouse), {"notification_id": F.lit(2).cast("bigint")}
+    sent, clicked, much_later = datetime(2024, 1, 1, 12), datetime(2024, 1, 1, 12, 1), datetime(2024, 6, 1)
+    job.merge(batch((1, "sent", sent, much_later), (2, "click", clicked, much_later)), 0)
+    job.merge(batch((1, "sent", sent, sent), (3, "click", clicked, clicked)).withColumns(other), 1)
+    job.merge(batch((2, "login", clicked, clicked)), 2)
+    assert rows_of(job.read().select("sent_event_id", "click_event_id")) == [(1, 3)]
+
+
+def test_equal_batches_write_equally_many_rows_apart_from_compaction(warehouse, warehouse_dir, frame):
+    job = dimensions.PlayerTotals(warehouse)
+    for game in range(10):
+        lines = [{"game_id": game, "player_id": p, "pts": 2.0, "loaded_at": datetime(2024, 1, 1)} for p in (0, game + 1)]
+        job.merge(frame(SOURCE_SCHEMAS["game_details"], lines), game)
+    assert rows_of(job.read())[:2] == [(0, None, 10, 20, 2), (1, None, 1, 2, 2)]
+    for table in stored_tables(warehouse_dir).values():
+        assert {rows for part, rows in Counter(table["part"].to_pylist()).items() if part != 7} == {2}
+
+
 def test_a_batch_adds_only_its_changes_to_the_log(warehouse, batch):
     log = Changelog(warehouse, "changes", SOURCE_SCHEMAS["user_events"], ["event_id"], ["received_at"])
     early, late = datetime(2024, 1, 1), datetime(2024, 1, 9)

@@ -1,18 +1,21 @@
 """Every job that SQL can state returns what its SQL returns.
 
 The jobs run on the sample data, and on awkward tables in a session that broadcasts nothing. On the
-latter, a job that stores tables runs twice, and the second run must leave them as they were.
+latter, a job that stores tables runs twice, and the second run must leave them as they were. A job that
+builds on what it has stored must also end up the same if it first sees only a part of its sources.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import date, datetime
 
 import pytest
 
 from chronomart.discovery import all_jobs, equivalent_sql
 from chronomart.sources.inputs import SOURCE_SCHEMAS
+from tests.awkward_data import awkward_tables
 from tests.building import stored_tables, stores_tables
 from tests.comparison import assert_same_table, run_sql
 
@@ -23,6 +26,17 @@ WRITERS = [name for name, job in JOBS.items() if stores_tables(job)]
 # Small jobs mostly wait for each other's stages, so several run at a time.
 CONCURRENT_JOBS = 6
 
+# These build on stored state, and return that state. Streams have their own tests, and the two steps
+# that must take their stored starting point as it is (player history, pruning) are left out.
+RETURN_STATE = """
+    actors_cumulative_load actors_history_replay actors_scd_increment daily_loads_gated facts_denormalize
+    facts_from_logs facts_late_dimension_repair facts_outlive_logs facts_partition_overwrite
+    graph_pair_edges_merge players_cumulative_load players_cumulative_replay user_dimension_upsert
+    user_monthly_metric_arrays user_scd2_bitemporal user_scd2_daily_merge users_cumulative_activity
+    users_late_events_restatement warehouse_metrics_run""".split()
+# These return what a run changed, so their tables are compared instead.
+RETURN_CHANGES = ["late_facts_restatement", "players_late_rows_restatement", "warehouse_erasure"]
+
 
 def started(request, run: Callable[[str], object]) -> Iterator[dict[str, Future]]:
     """Start ``run`` for the job of every selected test that uses the calling fixture."""
@@ -53,6 +67,32 @@ def awkward_runs(request, shuffling_spark, awkward_dir, tmp_path_factory):
     yield from started(request, run)
 
 
+@pytest.fixture(scope="module")
+def runs_after_a_part(request, spark, sources, awkward_dir, tmp_path_factory):
+    """The part lacks a middle dump, half a day of events, half of the last load of lines, and the like."""
+    whole, root = awkward_tables(seed=1), tmp_path_factory.mktemp("warehouses")
+    last_load = max(line["loaded_at"] for line in whole["game_details"])
+    night = (datetime(2024, 3, 10, 1), datetime(2024, 3, 10, 12))
+    held_back = {
+        "user_snapshots": lambda row: row["snapshot_date"] == date(2024, 3, 8),
+        "user_events": lambda row: row["event_time"] and night[0] < row["event_time"] < night[1],
+        "game_details": lambda row: row["loaded_at"] == last_load and row["player_id"] % 2,
+        "raw_logs": lambda row: row["rcv_ts"].month == 2 and row["rec_id"] % 2,
+        "crm_contacts": lambda row: row["updated_at"] > night[0],
+        "player_seasons": lambda row: row["season"] == 2001 and row["loaded_at"].year >= 2023,
+        "actor_films": lambda row: row["year"] == 1982 and row["filmid"][-1] in "02468",
+    }
+    part = {name: [row for row in whole[name] if not is_held(row)] for name, is_held in held_back.items()}
+    assert all(0 < len(part[name]) < len(whole[name]) for name in part)
+    part_dir = sources(**whole | part)
+
+    def run(name: str):
+        JOBS[name](spark, part_dir, str(root / name))
+        return JOBS[name](spark, awkward_dir, str(root / name)).toArrow(), stored_tables(root / name)
+
+    yield from started(request, run)
+
+
 @pytest.fixture(scope="module")
 def empty_runs(request, spark, sources):
     source_dir = sources(**{table: [] for table in SOURCE_SCHEMAS})
@@ -75,14 +115,23 @@ def test_on_awkward_data(name, awkward_runs, awkward_dir):
 def test_a_rerun_changes_no_table(name, awkward_runs):
     _, once, twice = awkward_runs[name].result()
     assert once and once.keys() == twice.keys()
-    # What the first upsert inserted, the second one finds and reports as updated.
-    bookkeeping = ["merge_action"] if name == "user_dimension_upsert" else []
     for table in once:
-        assert_same_table(twice[table].drop_columns(bookkeeping), once[table].drop_columns(bookkeeping))
+        assert_same_table(twice[table], once[table])
+
+
+@pytest.mark.parametrize("name", RETURN_STATE + RETURN_CHANGES)
+def test_a_part_and_then_the_whole_equals_a_fresh_load(name, awkward_runs, runs_after_a_part):
+    (fresh, fresh_tables, _), (result, tables) = awkward_runs[name].result(), runs_after_a_part[name].result()
+    if name in RETURN_CHANGES:
+        for table in fresh_tables:
+            assert_same_table(tables[table], fresh_tables[table])
+    else:
+        numbers = [column for column in fresh.column_names if column != "merge_action"]
+        assert_same_table(result.select(numbers), fresh.select(numbers))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_sources_give_no_rows_but_those_per_day_or_layout(name, empty_runs):
-    per_day = {"active_users_rolling": 70, "partition_readiness": 2 * 71}
-    per_layout = {"listing_layout_sizes": 3, "user_history_layout_sizes": 3}
-    assert empty_runs[name].result() == (per_day | per_layout).get(name, 0)
+def test_empty_sources_give_no_rows_but_those_per_day_or_table(name, empty_runs):
+    per_day = {"active_users_rolling": 70, "partition_readiness": 2 * 71, "daily_loads_gated": 2 * 71}
+    per_table = {"listing_layout_sizes": 3, "user_history_layout_sizes": 3, "warehouse_erasure": 5}
+    assert empty_runs[name].result() == (per_day | per_table).get(name, 0)
