@@ -13,7 +13,7 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronomart.llm.arrays import binary_rows
@@ -22,6 +22,7 @@ from chronomart.llm.packing import stored_ids
 from chronomart.llm.vocabularies import Vocabulary
 from chronomart.operators.skew import shuffle_partitions
 from chronomart.scratch import materialize
+from chronomart.sources.folders import Folder
 
 BLOCK_TOKENS = 4 << 20
 
@@ -65,34 +66,54 @@ def count_tokens(
     Returns its ``file``, its ``ordinal`` and ``start`` there (both from 0) and its ``n_tokens``, without
     the separator. Two separators in a row enclose a document of no tokens. Ids after a file's last
     separator are a document that is not ``terminated``; bytes too few for a last id are ignored.
+
+    Each task reads just its blocks, through Arrow. In a store that only Spark can open, a task reads a
+    whole file instead, which must then be under 2 GB.
     """
     files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
     blocks = (
-        files.select(F.col("path").alias("file"), quotient(F.col("length"), id_bytes).alias("file_tokens"))
+        files.select(F.col("path").alias("file"), quotient(F.col("length"), id_bytes).alias("file_tokens"), "content")
         .where(F.col("file_tokens") > 0)
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("file_tokens") - 1, F.lit(block_tokens))))
-        .repartition(shuffle_partitions(spark), "file", "block")
     )
+    if _arrow_can_open(Folder(spark, path).uri()):
+        blocks = blocks.drop("content").repartition(shuffle_partitions(spark), "file", "block")
+    else:
+        first_byte = (F.col("block") * id_bytes + 1).cast("int")
+        blocks = blocks.withColumn("content", F.substring("content", first_byte, block_tokens * id_bytes))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, row in enumerate(batch.to_pylist()):
+            for row in batch.to_pylist():
                 start, stop = row["block"], min(row["block"] + block_tokens, row["file_tokens"])
-                ids = _read_ids(row["file"], start, stop, id_bytes)
+                content = row.pop("content", None) or _read_bytes(row["file"], start * id_bytes, stop * id_bytes)
+                ids = np.frombuffer(content, f"<u{id_bytes}", stop - start)
                 ends = start + np.flatnonzero(ids == separator)
                 if stop == row["file_tokens"] and ids[-1] != separator:
                     ends = np.append(ends, stop)
-                yield batch[at : at + 1].append_column("ends", pa.array([ends], pa.list_(pa.int64())))
+                yield pa.RecordBatch.from_pylist([row | {"ends": ends}])
 
     scanned = blocks.mapInArrow(scan, "file string, file_tokens long, block long, ends array<long>")
     return _stitch(materialize(scanned, "separators"))
 
 
-def _read_ids(file: str, start: int, stop: int, id_bytes: int) -> np.ndarray:
-    scheme, _, location = file.partition(":")
-    system, path = FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(location, safe='/:@')}")
+def _arrow_location(uri: str) -> tuple[FileSystem, str]:
+    scheme, _, location = uri.partition(":")
+    return FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(location, safe='/:@')}")
+
+
+def _arrow_can_open(uri: str) -> bool:
+    try:
+        _arrow_location(uri)
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
+def _read_bytes(file: str, start: int, stop: int) -> bytes:
+    system, path = _arrow_location(file)
     with system.open_input_file(path) as opened:
-        return np.frombuffer(opened.read_at((stop - start) * id_bytes, start * id_bytes), f"<u{id_bytes}")
+        return opened.read_at(stop - start, start)
 
 
 def _stitch(blocks: DataFrame) -> DataFrame:
@@ -106,7 +127,7 @@ def _stitch(blocks: DataFrame) -> DataFrame:
         F.coalesce(F.max("last_end").over(earlier), F.lit(-1)).alias("carried_end"),
     )
 
-    def document(end, at):
+    def document(end: Column, at: Column) -> Column:
         start = F.coalesce(F.get("ends", at - 1), "carried_end") + 1
         return F.struct(
             (F.col("first_ordinal") + at).alias("ordinal"),

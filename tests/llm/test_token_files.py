@@ -29,6 +29,13 @@ def test_documents_are_stitched_across_blocks(shuffling_spark, tmp_path, id_byte
     ]
 
 
+def test_files_in_a_store_that_only_spark_reads_are_scanned_too(spark, tmp_path):
+    np.array([1, 2, 3, SEPARATOR, 4, 5], "<u2").tofile(tmp_path / "tokens.bin")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tokens.link./mounted", tmp_path.as_uri())
+    found = count_tokens(spark, "viewfs://tokens/mounted", SEPARATOR, block_tokens=2)
+    assert rows_of(found.drop("file")) == [(0, 0, 3, True), (1, 4, 2, False)]
+
+
 def test_written_files_hold_exactly_the_ids_and_scan_back(spark, documents, tmp_path):
     path, folder = vocabulary_file("byte_bpe_50k.json"), tmp_path / "tokens"
     library = Tokenizer.from_file(path)
