@@ -42,8 +42,11 @@ def quantise(vectors: DataFrame, scale: float, column: str = "embedding") -> Dat
 
 
 def build_index(vectors: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Slice quantised vectors into blocks: their sorted ``vec_ids``, each component's least value
-    in ``minima``, and the ``slices`` of what the components exceed it by. Needs no shuffle."""
+    """Slice quantised vectors into blocks, without a shuffle.
+
+    A block has its sorted ``vec_ids``, each component's least value in ``minima``, and the ``slices``
+    of what the components exceed that by.
+    """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,7 +76,8 @@ def top_k(index: DataFrame, queries: DataFrame, k: int, block_queries: int = BLO
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for vec_ids, minima, slices, asked in zip(*batch.columns):
-                yield _search_block(vec_ids.values.to_numpy(), minima.values.to_numpy(), slices.as_buffer(), asked.values, k)
+                block = vec_ids.values.to_numpy(), minima.values.to_numpy(), slices.as_py()
+                yield _search_block(*block, asked.values, k)
 
     partitions = shuffle_partitions(index.sparkSession)
     queries = materialize(queries.groupBy("vec_id").agg(F.min("components").alias("components")), "queries")
@@ -97,8 +101,8 @@ def top_k(index: DataFrame, queries: DataFrame, k: int, block_queries: int = BLO
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _search_block(vec_ids: np.ndarray, minima: np.ndarray, stored: pa.Buffer, asked: pa.Array, k: int) -> pa.RecordBatch:
-    slices = np.frombuffer(stored.to_pybytes(), np.uint64).reshape(-1, len(minima), math.ceil(len(vec_ids) / 64))
+def _search_block(vec_ids: np.ndarray, minima: np.ndarray, stored: bytes, asked: pa.Array, k: int) -> pa.RecordBatch:
+    slices = np.frombuffer(stored, np.uint64).reshape(-1, len(minima), math.ceil(len(vec_ids) / 64))
     # A negative weight counts the complement of its component; the last term is zero, for padding.
     terms = np.concatenate([slices, ~slices, np.zeros_like(slices[:, :1])], axis=1)
     query_ids, weights = asked.field("vec_id").to_numpy(), _dense(asked.field("components"), len(minima))
@@ -155,7 +159,7 @@ def _best_rows(sums: np.ndarray, eligible: np.ndarray, k: int) -> tuple[np.ndarr
         certain = np.where(too_many, certain, ahead)
         tied = tied & np.where(too_many, digit, ~digit)
     # The rows still tied have exactly the k-th score. They lie in order of their ids, so the first ones win.
-    certain, tied = (np.unpackbits(rows.view(np.uint8), axis=1, bitorder="little").view(bool) for rows in (certain, tied))
+    certain, tied = np.unpackbits(np.stack([certain, tied]).view(np.uint8), axis=-1, bitorder="little").view(bool)
     return np.nonzero(certain | (tied & (certain.sum(axis=1, keepdims=True) + tied.cumsum(axis=1) <= k)))
 
 

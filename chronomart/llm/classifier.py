@@ -27,6 +27,10 @@ ECHO_DISTANCES = (1, 2, 3)
 # The first rows of the embedding table belong to the end token and the echoes.
 N_MARKERS = 1 + len(ECHO_DISTANCES)
 
+# A text's distinct rows of the embedding table, and their weights.
+Bag = tuple[np.ndarray, np.ndarray]
+BAG_COLUMNS = "rows binary, weights binary"
+
 
 @dataclass(frozen=True)
 class Training:
@@ -68,8 +72,8 @@ def train_classifier(docs: DataFrame, labels: DataFrame, n_classes: int, trainin
     present = usable.distinct().join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = present.orderBy(*order).limit(training.max_examples)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    bagged = measure_texts(texts, partial(bags_of_features, bucket_bits=training.bucket_bits), "rows binary, weights binary")
-    bags = materialize(bagged.drop("text").distinct(), "examples")
+    featurise = partial(bags_of_features, bucket_bits=training.bucket_bits)
+    bags = materialize(measure_texts(texts, featurise, BAG_COLUMNS).drop("text").distinct(), "examples")
 
     sizes = bags.groupBy("doc_id", "label").agg(F.sum(2 * F.length("rows")).alias("size"))
     so_far = sizes.withColumn("size", F.sum("size").over(Window.orderBy(*order)))
@@ -93,7 +97,7 @@ def classify(docs: DataFrame, model: Classifier) -> DataFrame:
     return measure_texts(docs, predict, "probabilities array<double>")
 
 
-def fit(features: list[tuple[np.ndarray, np.ndarray]], labels: list[int], n_classes: int, training: Training) -> Classifier:
+def fit(features: list[Bag], labels: list[int], n_classes: int, training: Training) -> Classifier:
     """Stochastic gradient descent on the cross-entropy, with a learning rate that falls to zero."""
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((N_MARKERS + (1 << training.bucket_bits), training.dimensions), np.float32)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -145,7 +145,7 @@ def _bit_matrix(batch: pa.RecordBatch) -> np.ndarray:
     return np.unpackbits(batch["fingerprint"].to_numpy().view(np.uint8), bitorder="little").reshape(-1, BITS)
 
 
-def _summed(fingerprints: DataFrame, count, size: int) -> np.ndarray:
+def _summed(fingerprints: DataFrame, count: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
     """The sum over all rows of ``count``, which maps a bit matrix to ``size`` numbers."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,7 +204,8 @@ def _tiled(entries: DataFrame, tile_rows: int) -> DataFrame:
     """Lay a grid over each crowded bucket: a probe visits one row of it, a fingerprint one column."""
     is_probe = F.col("is_probe")
     grids = entries.groupBy("bucket").agg(
-        F.ceil(F.count_if(is_probe) / tile_rows).alias("rows"), F.ceil(F.count_if(~is_probe) / tile_rows).alias("columns")
+        F.ceil(F.count_if(is_probe) / tile_rows).alias("rows"),
+        F.ceil(F.count_if(~is_probe) / tile_rows).alias("columns"),
     )
     crowded = materialize(grids.where(F.greatest("rows", "columns") > 1), "crowded-buckets")
     rows, columns = F.greatest("rows", F.lit(1)), F.greatest("columns", F.lit(1))

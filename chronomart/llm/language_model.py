@@ -12,7 +12,7 @@ in its shards, and the probes travel to them. Both ways give the same scores.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -187,7 +187,7 @@ class _Scorer:
     n_tokens: int
     n_types: int
 
-    def score(self, doc_ids: pa.Array, texts: pa.Array, look_up) -> pa.RecordBatch:
+    def score(self, doc_ids: pa.Array, texts: pa.Array, look_up: Callable) -> pa.RecordBatch:
         """Score texts, given a function that answers for their sorted distinct n-grams."""
         grams = _Grams.of(texts, self.smoothing.order)
         distinct, places = np.unique(grams.keys, return_inverse=True)
@@ -251,7 +251,8 @@ def _score_at_the_shards(texts: DataFrame, model: LanguageModel, scorer: _Scorer
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, some in text_slices(batch["text"]):
-                yield pa.record_batch([pa.repeat(batch["row"][rows.start], len(some)), batch["doc_id"][rows], some], names)
+                name = pa.repeat(batch["row"][rows.start], len(some))
+                yield pa.record_batch({"bundle": name, "doc_id": batch["doc_id"][rows], "text": some})
 
     def ask(rows: pa.Table) -> pa.Table:
         keys = np.sort(_Grams.of(rows["text"].combine_chunks(), scorer.smoothing.order).keys, axis=None)
@@ -279,7 +280,6 @@ def _score_at_the_shards(texts: DataFrame, model: LanguageModel, scorer: _Scorer
         found = _numbers(levels, np.uint8), _numbers(exact, np.int64)
         return pa.table(scorer.score(rows["doc_id"].combine_chunks(), rows["text"].combine_chunks(), lambda _: found))
 
-    names = ["bundle", "doc_id", "text"]
     numbered = texts.withColumn("row", F.monotonically_increasing_id())
     bundles = materialize(numbered.mapInArrow(bundle, "bundle long, doc_id long, text string"), "bundles")
     questions = bundles.groupBy("bundle").applyInArrow(ask, "shard long, bundle long, keys binary")

@@ -90,9 +90,8 @@ def words_taken(mix: Mix) -> DataFrame:
     row = ["origin", "position", "document"]
     taken = mix.spans.groupBy(*row).agg(F.sum("n_words").alias("taken"))
     described = lookup_join(mix.documents, mix.targets, ["origin"], ["position", "document"])
-    return described.join(taken, row, "left").select(
-        "document.doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "origin.source"
-    )
+    reported = described.join(taken, row, "left").fillna(0, "taken")
+    return reported.select("document.doc_id", "size", "source_size", "target", "taken", "origin.source")
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:

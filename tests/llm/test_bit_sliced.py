@@ -21,7 +21,9 @@ def brute_force(vectors: list[tuple[int, list[float]]], k: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("spread", "block_rows", "block_queries"), [(0.02, 64, 512), (1.0, 37, 40), (1e7, 8192, 512)], ids=["ties", "blocks", "huge"]
+    ("spread", "block_rows", "block_queries"),
+    [(0.02, 64, 512), (1.0, 37, 40), (1e7, 8192, 512)],
+    ids=["ties", "blocks", "huge"],
 )
 def test_results_equal_brute_force(frame, shuffling_spark, spread, block_rows, block_queries):
     dice = Random(3)

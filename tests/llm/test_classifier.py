@@ -34,7 +34,8 @@ def model(documents, labels):
 
 def test_unseen_texts_get_their_class(model, documents):
     dice = Random(10)
-    found = rows_of(classify(documents([sample(dice, doc % 3) for doc in range(60)]), model).select("doc_id", "probabilities"))
+    unseen = documents([sample(dice, doc % 3) for doc in range(60)])
+    found = rows_of(classify(unseen, model).select("doc_id", "probabilities"))
     assert all(chances[doc % 3] > 0.7 for doc, chances in found)
 
 

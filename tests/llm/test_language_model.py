@@ -32,7 +32,8 @@ def brute_force_score(text: str | None, training: list[str | None], smoothing: S
 
     def grams(some: str | None) -> list[list[tuple]]:
         padded = [END, *tokens_of(some)]
-        return [[tuple(padded[end - n : end]) for n in range(1, min(smoothing.order, end) + 1)] for end in range(2, len(padded) + 1)]
+        ends = range(2, len(padded) + 1)
+        return [[tuple(padded[end - n : end]) for n in range(1, min(smoothing.order, end) + 1)] for end in ends]
 
     exact = Counter(gram for known in training for ending in grams(known) for gram in ending)
     counts = Counter({gram: (3 * 2 ** (count.bit_length() - 1) - 1) / 2 for gram, count in exact.items()})
@@ -80,7 +81,8 @@ def test_unseen_text_scores_above_the_baseline_and_above_its_own_shuffle(documen
     dice = Random(5)
     model = train_language_model(documents([chained(dice, 200) for _ in range(50)]))
     text = chained(dice, 200)
-    ordered, shuffled = sorted(score_documents(documents([text, " ".join(dice.sample(text.split(), 200))]), model).collect())
+    unseen = documents([text, " ".join(dice.sample(text.split(), 200))])
+    ordered, shuffled = sorted(score_documents(unseen, model).collect())
     assert shuffled.score < ordered.base_score < 0.6 * ordered.base_score < ordered.score
 
 

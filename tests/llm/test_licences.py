@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import re
+from itertools import takewhile
+from operator import eq
 from random import Random
 
 from hypothesis import given
@@ -19,12 +21,17 @@ def licence_words(text: str | None) -> list[str]:
 
 
 def phrase_places(text: str | None) -> list[tuple[str, int]]:
-    words, phrases = licence_words(text), [(label, licence_words(phrase)) for label, phrase in PHRASES]
-    return [(label, at) for label, phrase in phrases for at in range(len(words)) if words[at : at + len(phrase)] == phrase]
+    words = licence_words(text)
+    return [
+        (label, at)
+        for label, phrase in ((label, licence_words(phrase)) for label, phrase in PHRASES)
+        for at in range(len(words))
+        if words[at : at + len(phrase)] == phrase
+    ]
 
 
 def common_suffix(left: list[int], right: list[int]) -> int:
-    return next(n for n in range(min(len(left), len(right)), -1, -1) if left[len(left) - n :] == right[len(right) - n :])
+    return sum(takewhile(bool, map(eq, reversed(left), reversed(right))))
 
 
 @given(st.lists(TOKENS, max_size=4), TOKENS)
@@ -47,7 +54,7 @@ def test_a_chain_keeps_the_order_of_the_template_and_counts_no_word_twice():
 
 def test_phrases_are_found_at_every_place(documents):
     dice = Random(15)
-    fragments = ["CC", "by", "cc-BY", "General Public", "License", "licenseé", "all rights", "reserved.", "_", "GNU", "\n"]
+    fragments = "CC|by|cc-BY|General Public|License|licenseé|all rights|reserved.|_|GNU|\n".split("|")
     texts = [*ODD_TEXTS, "ends in cc", "by starts", *(" ".join(dice.choices(fragments, k=30)) for _ in range(60))]
     for text, row in zip(texts, sorted(scan_licences(documents(texts)).collect()), strict=True):
         assert (row.n_words, list(map(tuple, row.phrases))) == (len(licence_words(text)), phrase_places(text))

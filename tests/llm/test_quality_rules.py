@@ -29,9 +29,11 @@ def base_measures(text: str | None) -> tuple[int, ...]:
 def test_measures_equal_brute_force(documents):
     dice, path = Random(13), vocabulary_file("piece_bpe_32k.model")
     fragments = ["a ", "a ", "a ", "é# ", "\n", "<b>\n"]
-    texts = [*ODD_TEXTS, "a " * 8, "a " * 9, *("".join(dice.choices(fragments, k=dice.randrange(70))) for _ in range(80))]
+    texts = [*ODD_TEXTS, "a " * 8, "a " * 9]
+    texts += ["".join(dice.choices(fragments, k=dice.randrange(70))) for _ in range(80)]
     library = sentencepiece.SentencePieceProcessor(model_file=path)
-    for text, row in zip(texts, sorted(measure_quality(documents(texts), [open_vocabulary(path)]).collect()), strict=True):
+    measured = measure_quality(documents(texts), [open_vocabulary(path)])
+    for text, row in zip(texts, sorted(measured.collect()), strict=True):
         assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == base_measures(text)
         ids = [token for word in words_of(text) for token in library.encode(word)]
         equal_pairs = sum(count * (count - 1) for count in Counter(ids).values())
@@ -41,8 +43,10 @@ def test_measures_equal_brute_force(documents):
 
 
 def test_a_text_has_the_script_of_most_of_its_letters(documents):
-    texts = {"привет, мир ok": "cyrillic", "été 2024 100000": "latin", "これは本です": "han", "12 + 3": "none", "ሰላም": "other"}
-    assert dict(rows_of(measure_quality(documents(list(texts)), default_vocabularies()).select("text", "script"))) == texts
+    texts = {"привет, мир ok": "cyrillic", "été 2024 100000": "latin", "12 + 3": "none"}
+    texts |= {"これは本です": "han", "ሰላም": "other"}
+    measured = measure_quality(documents(list(texts)), default_vocabularies())
+    assert dict(rows_of(measured.select("text", "script"))) == texts
 
 
 def test_junk_is_rejected_and_each_language_is_held_to_its_own_bands(documents):

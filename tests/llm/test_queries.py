@@ -39,10 +39,9 @@ CLASHING = """document row fingerprint score n_words kept reasons script size or
 def write_tables(folder, texts: list[str | None]) -> str:
     """Tables in which the last row is repeated, the first has no id, and other columns are often null."""
     ids = [None, *range(1, len(texts)), len(texts) - 1] if texts else []
+    docs = [(doc, texts[doc], "xx", f"s{doc % 3}") if doc else (None, texts[0], None, None) for doc in ids]
     tables = {
-        "documents": arrow_table(
-            DOCUMENT_COLUMNS, [(doc, texts[doc or 0], "xx" if doc else None, f"s{doc % 3}" if doc else None) for doc in ids]
-        ),
+        "documents": arrow_table(DOCUMENT_COLUMNS, docs),
         "labels": arrow_table("doc_id bigint, quality int", [(doc, doc and doc % 2) for doc in ids]),
         "embeddings": arrow_table("vec_id bigint, embedding array<float>", [(doc, [doc, 1.0]) for doc in ids]),
     }

@@ -35,9 +35,11 @@ def components(nodes, links) -> dict:
 def test_groups_equal_those_of_comparing_all_pairs(documents):
     dice = Random(1)
     originals = [prose(dice, 400) for _ in range(4)]
-    texts = [*ODD_TEXTS, *(f"{text} {prose(dice, more)}" for more in range(8) for text in originals), originals[0].upper()]
+    copies = [f"{text} {prose(dice, more)}" for more in range(8) for text in originals]
+    texts = [*ODD_TEXTS, *copies, originals[0].upper()]
     prints = list(map(simhash, texts))
-    close = [(a, b) for a, b in itertools.combinations(range(len(texts)), 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
+    pairs = itertools.combinations(range(len(texts)), 2)
+    close = [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= 3]
     assert any(prints[a] != prints[b] for a, b in close)
     expected = [(doc, signed(prints[doc]), first) for doc, first in components(range(len(texts)), close).items()]
     assert rows_of(near_duplicate_groups(documents(texts))) == expected
