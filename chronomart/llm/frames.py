@@ -52,7 +52,8 @@ def join_results(docs: DataFrame, results: DataFrame, how: str, key: Column, onc
         copy = spare_name(keyed)
         numbered = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(name).orderBy(name)))
         keyed = numbered.where(F.col(copy) == 1).drop(copy)
-    return keyed.join(results.withColumnRenamed("document", name), name, how).drop(name)
+    # Results grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
+    return keyed.join(results.withColumnRenamed("document", name).hint("shuffle_hash"), name, how).drop(name)
 
 
 def with_offsets(rows: DataFrame, group: str, stripe: Column, order: Sequence[Column | str], size: Column) -> DataFrame:
@@ -78,16 +79,6 @@ def hash_stripe(spark: SparkSession, digest: Column) -> Column:
     return F.shiftright(digest, 64 - (SHARDS_PER_PARTITION * shuffle_partitions(spark)).bit_length())
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even where ``body`` uses it inside a lambda."""
-    return F.transform(F.array(value), body)[0]
-
-
-def quotient(dividend: Column, divisor: Column | int) -> Column:
-    """Integer division, exact for all bigints."""
-    return F.call_function("div", dividend, F.lit(divisor))
-
-
 def spare_name(*tables: DataFrame) -> str:
     """A column name that none of the tables uses."""
     return "_" * (1 + max(len(name) for table in tables for name in table.columns))

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.llm.frames import document_key, join_results, let, spare_name
+from chronomart.llm.expressions import elements_between, let
+from chronomart.llm.frames import document_key, join_results, spare_name
 from chronomart.llm.words import SPACES, WORD, word_count
 from chronomart.operators.skew import HotKeys, lookup_join
 from chronomart.scratch import materialize
@@ -51,7 +52,8 @@ def remove_repeated_runs(
     are one document: they do not repeat each other, and all get the same result.
     """
     fingerprints = let(_lines(F.col("text")), lambda lines: _winnow(lines, shortest))
-    positions = materialize(docs.select(document_key(), F.inline(fingerprints)), "line-fingerprints")
+    keyed = docs.select(document_key(), "text")
+    positions = materialize(keyed.select("document", F.inline(fingerprints)), "line-fingerprints")
     hot = HotKeys(positions, ["fingerprint"])
     shared = positions.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint")
     matched = lookup_join(positions, shared, ["fingerprint"], ["document", "around"], "left_semi", hot=hot)
@@ -95,7 +97,7 @@ def _winnow(lines: Column, shortest: RunLength) -> Column:
     def candidate(line: Column, at: Column) -> Column:
         left = unbroken([F.get(lines, at - step)["hash"] >= line["hash"] for step in distances])
         right = unbroken([F.get(lines, at + step)["hash"] > line["hash"] for step in distances])
-        around = F.slice(lines, at - left + 1, left + right + 1)
+        around = elements_between(lines, at - left, at + right)
         return F.struct(line["hash"].alias("fingerprint"), left.alias("at"), around.alias("around"))
 
     return F.filter(F.transform(lines, candidate), lambda found: shortest.is_reached_by(found["around"]))

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronomart.llm.frames import document_key, hash_stripe, join_results, let, quotient, spare_name, with_offsets
+from chronomart.llm.expressions import elements_between, let, quotient
+from chronomart.llm.frames import document_key, hash_stripe, join_results, spare_name, with_offsets
 from chronomart.llm.words import SPACE, WORD, word_count
 from chronomart.operators.skew import lookup_join, shuffle_partitions
 from chronomart.scratch import materialize
@@ -210,7 +211,9 @@ def _choose_blocks(slots: DataFrame, recipe: Recipe) -> DataFrame:
 def _cut(text: Column, stretches: Column) -> Column:
     """The text of each stretch of words, with the white space that follows each word."""
 
-    def spell(words: Column) -> Column:
-        return F.transform(stretches, lambda at: F.concat_ws("", F.slice(words, at["first_word"] + 1, at["n_words"])))
+    def spell(words: Column, stretch: Column) -> Column:
+        first = stretch["first_word"]
+        return F.concat_ws("", elements_between(words, first, first + stretch["n_words"] - 1))
 
-    return let(F.regexp_extract_all(text, F.lit(f"{WORD}{SPACE}*"), 0), spell)
+    split = F.regexp_extract_all(text, F.lit(f"{WORD}{SPACE}*"), 0)
+    return let(split, lambda words: F.transform(stretches, lambda stretch: spell(words, stretch)))

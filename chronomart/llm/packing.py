@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.llm.arrays import binary_rows, offsets_of, ranges
-from chronomart.llm.frames import hash_stripe, quotient, with_offsets
+from chronomart.llm.expressions import quotient
+from chronomart.llm.frames import hash_stripe, with_offsets
 from chronomart.llm.vocabularies import Vocabulary
 from chronomart.llm.words import text_slices, valid_text
 from chronomart.scratch import materialize

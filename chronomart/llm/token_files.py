@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronomart.llm.arrays import binary_rows
-from chronomart.llm.frames import measure_texts, quotient
+from chronomart.llm.expressions import quotient
+from chronomart.llm.frames import measure_texts
 from chronomart.llm.packing import stored_ids
 from chronomart.llm.vocabularies import Vocabulary
 from chronomart.operators.skew import shuffle_partitions

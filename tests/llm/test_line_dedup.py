@@ -49,5 +49,5 @@ def test_repeated_rows_are_one_document_and_a_null_id_comes_first(documents):
 
 
 def test_a_text_of_very_many_lines_loses_its_second_half(documents):
-    half = "\n".join(f"line {number}" for number in range(20_000))
+    half = "\n".join(f"line {number}" for number in range(100_000))
     assert rows_of(remove_repeated_runs(documents([f"{half}\n{half}"])).select("text")) == [(half,)]
