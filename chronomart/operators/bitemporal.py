@@ -12,8 +12,9 @@ from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from chronomart.functions.comparison import is_among
 from chronomart.functions.times import instant
@@ -22,9 +23,8 @@ from chronomart.operators.scd2 import Dimension, differs_from_previous, stretche
 
 def known_at(history: DataFrame, moment: date | datetime) -> DataFrame:
     """The plain type-2 history as it was believed at ``moment``."""
-    return history.where((F.col("known_from") <= instant(moment)) & _lasts_beyond(instant(moment))).drop(
-        "known_from", "known_to"
-    )
+    is_believed = (F.col("known_from") <= instant(moment)) & _lasts_beyond(instant(moment))
+    return history.where(is_believed).drop("known_from", "known_to")
 
 
 def revise_history(
@@ -48,26 +48,20 @@ def _lasts_beyond(moment: Column) -> Column:
     return F.col("known_to").isNull() | (moment < F.col("known_to"))
 
 
-def _calendar(arrivals: Mapping[date, datetime], instants: Sequence[datetime]) -> pa.Table:
+def _calendar(spark: SparkSession, arrivals: Mapping[date, datetime], instants: Sequence[datetime]) -> DataFrame:
     """Per snapshot and instant: the nearest snapshots known then, looking forward and looking back."""
-    known = [sorted(day for day, arrived in arrivals.items() if arrived <= moment) for moment in instants]
-
-    def back(day: date, days: list[date], moment: datetime) -> dict:
-        at = bisect_right(days, day)
-        return {"day": days[at - 1] if at else None, "is_newest": at == len(days), "moment": moment}
-
-    def forward(day: date, days: list[date]) -> date | None:
-        at = bisect_left(days, day)
-        return days[at] if at < len(days) else None
-
+    rows = [{"day": day, "_forward": [], "_back": []} for day in arrivals]
+    for moment in instants:
+        known = sorted(day for day, arrived in arrivals.items() if arrived <= moment)
+        for row in rows:
+            ahead, behind = bisect_left(known, row["day"]), bisect_right(known, row["day"])
+            last = known[behind - 1] if behind else None
+            row["_forward"].append(known[ahead] if ahead < len(known) else None)
+            row["_back"].append({"day": last, "is_newest": behind == len(known), "moment": moment})
     looking_back = pa.struct({"day": pa.date32(), "is_newest": pa.bool_(), "moment": pa.timestamp("us")})
-    return pa.table(
-        {
-            "day": pa.array(arrivals, pa.date32()),
-            "_forward": pa.array([[forward(day, days) for days in known] for day in arrivals], pa.list_(pa.date32())),
-            "_back": pa.array([[back(day, *at) for at in zip(known, instants)] for day in arrivals], pa.list_(looking_back)),
-        }
-    )
+    columns = pa.schema({"day": pa.date32(), "_forward": pa.list_(pa.date32()), "_back": pa.list_(looking_back)})
+    schema = from_arrow_schema(columns, prefer_timestamp_ntz=True)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, columns), schema)
 
 
 def _known_parts(
@@ -75,9 +69,8 @@ def _known_parts(
 ) -> DataFrame:
     """Each stretch's first and last known day, with the time for which they stayed that."""
     start, end = dimension.start, dimension.end
-    columns = "day date, _forward array<date>, _back array<struct<day: date, is_newest: boolean, moment: timestamp_ntz>>"
     # Its size follows from the number of snapshots, however many entities there are.
-    calendar = F.broadcast(spans.sparkSession.createDataFrame(_calendar(arrivals, instants), columns))
+    calendar = F.broadcast(_calendar(spans.sparkSession, arrivals, instants))
 
     def state(first: Column, last: Column) -> Column:
         part = F.struct(first.alias(start), F.when(~last["is_newest"], last["day"]).alias(end))
@@ -86,12 +79,13 @@ def _known_parts(
     def is_change(now: Column, at: Column) -> Column:
         return ~now["part"].eqNullSafe(F.get("_states", at - 1)["part"])
 
+    # As the output of a generator, the changes are computed once and not again inside each use.
+    changes = F.explode(F.array(F.filter("_states", is_change))).alias("_changes")
     return (
         spans.join(calendar.select(F.col("day").alias(start), "_forward"), start)
         .join(calendar.select(F.col("day").alias(end), "_back"), end)
         .withColumn("_states", F.zip_with("_forward", "_back", state))
-        # As the output of a generator, the changes are computed once and not again inside each use.
-        .select(*dimension.keys, *dimension.tracked, F.explode(F.array(F.filter("_states", is_change))).alias("_changes"))
+        .select(*dimension.keys, *dimension.tracked, changes)
         .select("*", F.posexplode("_changes").alias("_at", "_change"))
         .select(
             *dimension.keys,

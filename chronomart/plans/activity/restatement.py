@@ -65,7 +65,8 @@ def take_activity(users: SnapshotTable, arrivals: DataFrame, through: date, load
     (earliest,) = news.agg(F.min(F.array_min("dates"))).first()
     days = {*added, *(days_between(earliest, through) if earliest else ())} - _skipped_days(users, earliest)
     carried = latest.withColumn("snapshot_date", F.explode(F.lit(added).cast("array<date>")))
-    stored = users.read_partitions(days - set(added)).unionByName(carried.withColumns(dict.fromkeys(LOAD_COLUMNS, F.lit(load))))
+    carried = carried.withColumns(dict.fromkeys(LOAD_COLUMNS, F.lit(load)))
+    stored = users.read_partitions(days - set(added)).unionByName(carried)
     day = F.col("snapshot_date")
     additions = (
         news.withColumn("snapshot_date", F.explode(periods_between(F.array_min("dates"), F.lit(through))))

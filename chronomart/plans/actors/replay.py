@@ -30,7 +30,8 @@ def actors_history_replay(
     entries = materialize(model.year_entries(credits), "year-entries", "current_year")
 
     def next_snapshot(previous: int | None, year: int) -> DataFrame:
-        return model.next_snapshot(actors.snapshot(previous), actors.align(entries.where(F.col("current_year") == year)))
+        arrivals = actors.align(entries.where(F.col("current_year") == year))
+        return model.next_snapshot(actors.snapshot(previous), arrivals)
 
     def next_history(previous: int | None, year: int) -> DataFrame:
         return scd2_increment(history.snapshot(previous), actors.snapshot(year), ACTOR_STATE, year - 1)

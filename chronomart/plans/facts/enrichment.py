@@ -47,7 +47,8 @@ def facts_denormalize(
     if start or end:
         deliveries = bounded_window(deliveries, "received_at", start, end)
         user_days = user_days.where(within_range_of(deliveries, "event_date"))
-    facts = first_deliveries(deliveries, "user_id", "event_type", "event_time", "event_date", "campaign_id", "amount_cents")
+    columns = ("user_id", "event_type", "event_time", "event_date", "campaign_id", "amount_cents")
+    facts = first_deliveries(deliveries, *columns)
     for dimension, keys in ((user_days, ["user_id", "event_date"]), (campaigns, ["campaign_id"])):
         facts = lookup_join(facts, dimension, keys, ["event_id"], hot=HotKeys(deliveries, keys))
     table = Warehouse(spark, warehouse_dir).table(WIDE_EVENT_FACTS)

@@ -62,7 +62,8 @@ def facts_late_dimension_repair(
         if new:
             repair_facts(facts, user_days.snapshots(new), min(new))
         # Dumps that have since left the source were loaded by an earlier run.
-        add_events(facts, events.where(arrives), user_days.snapshots(loaded | user_days.partitions() - arrivals.keys()))
+        expired = set(user_days.partitions()) - arrivals.keys()
+        add_events(facts, events.where(arrives), user_days.snapshots(loaded | expired))
     was_repaired = F.struct(*COPIED.tracked) != F.col("first_values")
     return facts.read().withColumn("was_repaired", was_repaired).drop("first_values", "received_at")
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from chronomart.functions.times import instant
 from chronomart.operators.calendar import rows_per_period
 from chronomart.operators.cumulative import unnest_history
-from chronomart.operators.quality import key_violations, require_none
 from chronomart.operators.skew import FILE_POSITION, lookup_join
 from chronomart.plans.players import model
 from chronomart.plans.players.model import BACKFILLED_PLAYERS, FIRST_SEASON, LAST_SEASON, PLAYERS
@@ -57,7 +56,8 @@ def players_cumulative_backfill(
     the table that the seasonal loads write and the reports read.
     """
     seasons = read_source(spark, source_dir, "player_seasons")
-    players = Warehouse(spark, warehouse_dir).snapshots(BACKFILLED_PLAYERS, buckets)
+    players = Warehouse(spark, warehouse_dir).snapshots(BACKFILLED_PLAYERS.unchecked(), buckets)
+    model.check_entries(model.season_entries(seasons))
     players.rebuild(model.snapshots_as_backfilled(seasons, first_season, last_season))
     return players.read()
 
@@ -77,11 +77,10 @@ def players_cumulative_replay(
     since are loaded from their season on.
     """
     seasons = read_source(spark, source_dir, "player_seasons")
-    # Sound entries give sound snapshots, so one check of the entries replaces one per season.
     players = Warehouse(spark, warehouse_dir).snapshots(PLAYERS.unchecked(), buckets)
     # Laid out by season once, so that no step reads the rows of another.
     entries = materialize(model.season_entries(seasons), "season-entries", "current_season")
-    require_none(key_violations(entries, PLAYERS.key), "the source has conflicting rows for a season")
+    model.check_entries(entries)
 
     def next_snapshot(previous: int | None, season: int) -> DataFrame:
         arrivals = players.align(entries.where(F.col("current_season") == season))

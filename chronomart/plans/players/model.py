@@ -56,6 +56,11 @@ def season_entries(seasons: DataFrame, attributes: bool = True) -> DataFrame:
     )
 
 
+def check_entries(entries: DataFrame) -> None:
+    """Check the table's key and labels on the entries. Sound entries give sound snapshots, however many."""
+    PLAYERS.check(_classified(entries))
+
+
 def snapshot_of(seasons: DataFrame, season: int, attributes: bool = True) -> DataFrame:
     """One snapshot, straight from the source rows."""
     entries = season_entries(seasons.where(F.col("season") <= season), attributes)

@@ -21,6 +21,9 @@ from chronomart.sources.snapshot_tables import SnapshotTable
 from chronomart.sources.tables import TableSpec
 from chronomart.sources.warehouse import Warehouse
 
+# Why a date can be refused; the first that applies counts.
+REFUSALS = ("missing", "underfilled")
+
 _COLUMNS = "user_id bigint, events bigint, run_date date"
 DAILY_USER_EVENTS = TableSpec("daily_user_events", _COLUMNS, partition_by="run_date")
 CUMULATIVE_USER_EVENTS = TableSpec("cumulative_user_events", _COLUMNS, partition_by="run_date")
@@ -41,13 +44,14 @@ def daily_loads_gated(
     have become ready or have gained rows, and no others.
     """
     readiness = partition_readiness(spark, source_dir, first_date, last_date, min_share).collect()
-    refused = {why: {row.partition_date for row in readiness if row.status == why} for why in ("missing", "underfilled")}
+    refused = {why: {row.partition_date for row in readiness if row.status == why} for why in REFUSALS}
     ready = {row.partition_date for row in readiness if row.may_run}
     unbroken = list(takewhile(ready.__contains__, days_between(first_date, last_date)))
 
     run_date = F.col("run_date")
     dumps = read_source(spark, source_dir, "user_snapshots").select("user_id", F.col("snapshot_date").alias("run_date"))
-    events = bounded_window(read_source(spark, source_dir, "user_events"), "event_time", first_date, last_date + ONE_DAY)
+    deliveries = read_source(spark, source_dir, "user_events")
+    events = bounded_window(deliveries, "event_time", first_date, last_date + ONE_DAY)
     sizes = Counter(rows_per_period(dumps.where(run_date >= first_date), run_date))
     sizes.update(rows_per_period(events, event_date()))
     daily, cumulative = map(Warehouse(spark, warehouse_dir).snapshots, (DAILY_USER_EVENTS, CUMULATIVE_USER_EVENTS))

@@ -57,7 +57,9 @@ class SnapshotTable(Table):
         """The rows of every period from the table's first to this one, of which none may be absent."""
         return self.snapshots(period_range(min([period, *self.partitions()]), period))
 
-    def store(self, period: Period, rows: DataFrame, note: dict | None = None, settled: DataFrame | None = None) -> None:
+    def store(
+        self, period: Period, rows: DataFrame, note: dict | None = None, settled: DataFrame | None = None
+    ) -> None:
         """Stamp ``rows`` with the period, check them and make them its snapshot.
 
         Args:

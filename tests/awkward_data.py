@@ -232,13 +232,13 @@ def _users(dice: Dice) -> dict[str, list[dict]]:
     def request(_):
         return {"user_id": dice.skewed(80), "requested_at": dice.choice(EDGES)}
 
-    # By a dump's place in the list: the first is late, two come together, one twice, and the others are not logged.
-    arrivals = [(0, EDGES[1]), (2, EDGES[1]), (3, EDGES[8]), (5, EDGES[4]), (5, EDGES[5]), (7, EDGES[6]), (10, EDGES[9])]
-    deliveries = [*((dump_days[place], at) for place, at in arrivals), (date(2024, 3, 20), EDGES[2])]
+    # The first dump is late, two come together, one comes twice, one has no rows, and several are not logged.
+    arrivals = [(0, 1), (2, 1), (3, 8), (5, 4), (5, 5), (7, 6), (10, 9)]
+    deliveries = [*((dump_days[place], EDGES[edge]) for place, edge in arrivals), (date(2024, 3, 20), EDGES[2])]
 
     return {
         "user_dump_arrivals": [
-            {"delivery_id": number, "snapshot_date": day, "arrived_at": at} for number, (day, at) in enumerate(deliveries)
+            {"delivery_id": n, "snapshot_date": day, "arrived_at": at} for n, (day, at) in enumerate(deliveries)
         ],
         "user_snapshots": dice.table(dump_row, 1000, "user_id", "snapshot_date", copies=500),
         "crm_contacts": dice.table(contact, 400, "contact_id"),

@@ -52,9 +52,10 @@ def test_a_season_without_its_predecessor_is_refused(spark, sources, warehouse_d
         loads.players_cumulative_load(spark, source_dir, warehouse_dir, 2003)
 
 
-def test_conflicting_rows_for_one_season_are_refused(spark, sources):
+@pytest.mark.parametrize("load", [loads.players_cumulative_load, loads.players_cumulative_backfill])
+def test_conflicting_rows_for_one_season_are_refused(spark, sources, load):
     with pytest.raises(ConstraintViolation, match="repeated key"):
-        loads.players_cumulative_load(spark, sources(player_seasons=[*SEASONS, played("a", 2001, 17)]))
+        load(spark, sources(player_seasons=[*SEASONS, played("a", 2001, 17)]))
 
 
 def test_a_replay_resumes_at_a_half_written_season(spark, sources, warehouse_dir):
@@ -101,7 +102,8 @@ def test_a_backfill_does_not_pass_its_shortened_histories_off_as_whole_ones(spar
         players_history_unnest(spark, source_dir, warehouse_dir)
     report = loads.players_late_rows_restatement(spark, source_dir, warehouse_dir, 2001)
     assert rows_of(report) == [("a", 2001, 2, 3, "bad", "bad")]
-    assert rows_of(players_history_unnest(spark, source_dir, warehouse_dir).select("season")) == [(1995,), (2000,), (2001,)]
+    history = players_history_unnest(spark, source_dir, warehouse_dir)
+    assert rows_of(history.select("season")) == [(1995,), (2000,), (2001,)]
 
 
 def test_each_history_generation_is_stored_beside_the_last(spark, sources, warehouse, warehouse_dir):

@@ -43,7 +43,8 @@ def tables_through(last_day: int) -> dict[str, list[dict]]:
             for n, user, at in rows
         ],
         "raw_logs": [
-            {"rec_id": n, "txn_id": n, "uid": user, "rcv_ts": at, "msg": message * (at.day != 2)} for n, user, at in rows
+            {"rec_id": n, "txn_id": n, "uid": user, "rcv_ts": at, "msg": message * (at.day != 2)}
+            for n, user, at in rows
         ],
         "user_deletions": [{"user_id": 1, "requested_at": datetime(2024, 3, 2)}],
         "campaigns": [],

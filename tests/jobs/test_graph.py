@@ -1,10 +1,11 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 
-from chronomart.plans.graph import loads, reports
+from chronomart.plans.graph import box_scores, loads, reports
 from chronomart.plans.graph.increments import graph_pair_edges_merge
 from chronomart.plans.graph.model import MEETS, PLAYER
 from tests.building import data_files, stored_tables
@@ -37,6 +38,12 @@ def graph_dir(spark, sources, tmp_path_factory):
     return folder
 
 
+def test_a_build_deduplicates_the_lines_once(spark, sources):
+    with patch.object(box_scores, "last_per_key", wraps=box_scores.last_per_key) as deduplicate:
+        loads.graph_build(spark, sources(game_details=LINES, games=[], teams=[]))
+    deduplicate.assert_called_once()
+
+
 def test_vertices_count_raw_rows(spark, graph_dir):
     players = PLAYER.read(loads.StoredGraph(spark, graph_dir).vertices.read())
     totals = players.select("player_name", "number_of_games", "total_points")

@@ -50,7 +50,8 @@ def logged(action, day, received=None):
 
 def test_facts_survive_their_logs_and_a_retry_in_the_next_window_adds_none(spark, sources, warehouse_dir):
     facts_from_logs(spark, sources(raw_logs=[logged(1, 1), logged(2, 2)]), warehouse_dir)
-    stored, later = data_files(warehouse_dir), sources(raw_logs=[logged(2, 2), logged(2, 3), logged(3, 3), logged(4, 4)])
+    stored = data_files(warehouse_dir)
+    later = sources(raw_logs=[logged(2, 2), logged(2, 3), logged(3, 3), logged(4, 4)])
     facts = facts_from_logs(spark, later, warehouse_dir, on(3), on(4))
     assert rows_of(facts.select("action_id", "occurred_at")) == [(1, at(1)), (2, at(2)), (3, at(3))]
     assert stored < data_files(warehouse_dir)
@@ -77,7 +78,8 @@ def test_windows_of_denormalized_facts_can_be_loaded_in_any_order(spark, sources
 def test_a_late_dump_repairs_only_the_days_that_it_is_nearest_to(spark, sources, warehouse_dir):
     def load(dumps):
         arrival = {"delivery_id": 1, "snapshot_date": on(2), "arrived_at": at(20)}
-        tables = sources(user_events=[login(n, n) for n in (1, 2, 3)], user_snapshots=dumps, user_dump_arrivals=[arrival])
+        events = [login(day, day) for day in (1, 2, 3)]
+        tables = sources(user_events=events, user_snapshots=dumps, user_dump_arrivals=[arrival])
         facts = facts_late_dimension_repair(spark, tables, warehouse_dir, [on(10)])
         return rows_of(facts.select("event_id", "country", "first_dimension_date", "was_repaired"))
 
@@ -103,7 +105,8 @@ def test_a_late_event_restates_the_daily_snapshots_from_its_day_on(spark, source
 
 def test_a_table_that_was_started_midway_gets_no_half_filled_earlier_days(spark, sources, warehouse_dir):
     users_cumulative_activity(spark, sources(user_events=[login(1, 1)]), warehouse_dir, on(5))
-    users = users_late_events_restatement(spark, sources(user_events=[login(2, 2, 9, user=2)]), warehouse_dir, on(5), on(5))
+    late = sources(user_events=[login(2, 2, received=9, user=2)])
+    users = users_late_events_restatement(spark, late, warehouse_dir, on(5), on(5))
     assert rows_of(users.select("snapshot_date", "user_id")) == [(on(4), 1), (on(4), 2), (on(5), 1), (on(5), 2)]
 
 
@@ -155,10 +158,12 @@ def test_refused_and_blocked_dates_are_loaded_once_their_inputs_are_complete(spa
     def load(*users_per_day):
         dumps = [dumped(day, user=user) for day, users in enumerate(users_per_day, start=1) for user in range(users)]
         source_dir = sources(user_snapshots=dumps, user_events=[login(day, day) for day in (1, 2, 3)])
-        return source_dir, [row[2:] for row in rows_of(daily_loads_gated(spark, source_dir, warehouse_dir, on(1), on(4)))]
+        report = daily_loads_gated(spark, source_dir, warehouse_dir, on(1), on(4))
+        return source_dir, [row[2:] for row in rows_of(report)]
 
     short_dir, report = load(3, 1, 3)
-    loaded, underfilled, blocked, missing = ("loaded", 3, 1), ("underfilled", 0, 0), ("blocked", 0, 0), ("missing", 0, 0)
+    loaded = ("loaded", 3, 1)
+    underfilled, blocked, missing = ((status, 0, 0) for status in ("underfilled", "blocked", "missing"))
     assert report == [loaded, underfilled, blocked, missing, loaded, underfilled, loaded, missing]
     stored = data_files(warehouse_dir)
     assert len({file.parent for file in stored}) == 3
@@ -169,10 +174,11 @@ def test_refused_and_blocked_dates_are_loaded_once_their_inputs_are_complete(spa
     assert stored < data_files(warehouse_dir)
 
 
-def test_normalized_lines_join_back_and_keep_their_keys_from_load_to_load(shuffling_spark, awkward_dir, sources, warehouse_dir):
+def test_normalized_lines_join_back_and_keep_their_keys(shuffling_spark, awkward_dir, sources, warehouse_dir):
     first_load = run_sql("SELECT * FROM game_details WHERE loaded_at < TIMESTAMP '2022-01-01'", awkward_dir)
     member = ("member_key", "member_load", "player_id", "player_name", "team_id", "team_abbreviation")
-    early = rows_of(facts_normalize(shuffling_spark, sources(game_details=first_load.to_pylist()), warehouse_dir).select(*member))
+    first_dir = sources(game_details=first_load.to_pylist())
+    early = rows_of(facts_normalize(shuffling_spark, first_dir, warehouse_dir).select(*member))
     facts = facts_normalize(shuffling_spark, awkward_dir, warehouse_dir)
 
     expected = run_sql(sql_beside(facts_normalize, "lines_with_member_loads"), awkward_dir)

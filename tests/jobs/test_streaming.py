@@ -112,7 +112,8 @@ def test_a_sending_that_has_moved_to_another_notification_keeps_its_match_there(
 def test_equal_batches_write_equally_many_rows_apart_from_compaction(warehouse, warehouse_dir, frame):
     job = dimensions.PlayerTotals(warehouse)
     for game in range(10):
-        lines = [{"game_id": game, "player_id": p, "pts": 2.0, "loaded_at": datetime(2024, 1, 1)} for p in (0, game + 1)]
+        line = {"game_id": game, "pts": 2.0, "loaded_at": datetime(2024, 1, 1)}
+        lines = [line | {"player_id": player} for player in (0, game + 1)]
         job.merge(frame(SOURCE_SCHEMAS["game_details"], lines), game)
     assert rows_of(job.read())[:2] == [(0, None, 10, 20, 2), (1, None, 1, 2, 2)]
     for table in stored_tables(warehouse_dir).values():

@@ -24,6 +24,18 @@ def test_only_overweight_keys_are_hot_and_heavier_ones_get_more_shards(spark):
     assert HotKeys(skewed_facts(spark), ["id"]).shards == {}
 
 
+def test_hot_keys_are_found_in_one_scan(spark):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    assert HotKeys(spark.range(5000).mapInArrow(counted, "id bigint"), ["id"]).shards == {}
+    assert scanned.value == 5000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(shuffling_spark, how):
     facts, labels = skewed_facts(shuffling_spark, 3000), dimension(shuffling_spark)

@@ -14,6 +14,7 @@ from datetime import date, datetime
 import pytest
 
 from chronomart.discovery import all_jobs, equivalent_sql
+from chronomart.plans.activity.loads import LOAD_COLUMNS
 from chronomart.sources.inputs import SOURCE_SCHEMAS
 from tests.awkward_data import awkward_tables
 from tests.building import stored_tables, stores_tables
@@ -126,7 +127,8 @@ def test_a_part_and_then_the_whole_equals_a_fresh_load(name, awkward_runs, runs_
         for table in fresh_tables:
             assert_same_table(tables[table], fresh_tables[table])
     else:
-        numbers = [column for column in fresh.column_names if column != "merge_action"]
+        # Which merge or load brought a row rightly depends on the order of arrival.
+        numbers = [column for column in fresh.column_names if column not in ("merge_action", *LOAD_COLUMNS)]
         assert_same_table(result.select(numbers), fresh.select(numbers))
 
 
