@@ -51,3 +51,9 @@ def test_repeated_rows_are_one_document_and_a_null_id_comes_first(documents):
 def test_a_text_of_very_many_lines_loses_its_second_half(documents):
     half = "\n".join(f"line {number}" for number in range(100_000))
     assert rows_of(remove_repeated_runs(documents([f"{half}\n{half}"])).select("text")) == [(half,)]
+
+
+def test_removals_are_not_broadcast_however_few_they_are(frame, capsys):
+    remove_repeated_runs(frame("doc_id bigint, text string", [(1, "a")])).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
