@@ -57,8 +57,8 @@ def hamming_links(
     """Links ``(a, b)`` that connect exactly those fingerprints which all close pairs would connect.
 
     ``fingerprints`` has distinct bigints in ``fingerprint`` and is read several times. Tasks reduce the
-    close pairs that they verify to a forest, so a dense cluster gives about as many links as it has
-    members. By default the number of partitions is the one that is cheapest for this many rows.
+    close pairs that they verify to a forest, so a tile of a dense cluster gives fewer links than it has
+    rows. By default the number of partitions is the one that is cheapest for this many rows.
     """
     fingerprints = fingerprints.select("fingerprint")
     total, together = _bit_statistics(fingerprints)

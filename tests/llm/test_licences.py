@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import re
 from itertools import takewhile
 from operator import eq
 from random import Random
@@ -8,28 +7,15 @@ from random import Random
 from hypothesis import given
 from hypothesis import strategies as st
 
-from chronomart.llm.licence_texts import NOTICES, PHRASES, Template
+from chronomart.llm.licence_texts import NOTICES, Template
 from chronomart.llm.licences import Span, best_chain, scan_licences
 from chronomart.llm.suffix_automaton import SuffixAutomaton
-from tests.llm.texts import ODD_TEXTS, ascii_lower, prose
+from tests.llm.brute_force import licence_words, phrase_places
+from tests.llm.texts import ODD_TEXTS, prose
 
 TOKENS = st.lists(st.integers(0, 2), max_size=12)
 
 
-def licence_words(text: str | None) -> list[str]:
-    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
-
-
-def phrase_places(text: str | None) -> list[tuple[str, int]]:
-    words = licence_words(text)
-    return [
-        (label, at)
-        for label, phrase in ((label, licence_words(phrase)) for label, phrase in PHRASES)
-        for at in range(len(words))
-        if words[at : at + len(phrase)] == phrase
-    ]
-
-
 def common_suffix(left: list[int], right: list[int]) -> int:
     return sum(takewhile(bool, map(eq, reversed(left), reversed(right))))
 

@@ -11,21 +11,12 @@ from chronomart.llm.quality_rules import default_vocabularies, drop_low_quality,
 from chronomart.llm.text_measures import measure_quality
 from chronomart.llm.vocabularies import open_vocabulary, vocabulary_file
 from tests.comparison import rows_of
+from tests.llm.brute_force import base_measures
 from tests.llm.texts import ODD_TEXTS, prose, words_of
 
 TO_CYRILLIC = str.maketrans("abcdefghijklmnopqrstuvwxyz", "абцдефгхийклмнопкрстуввжыз")
 
 
-def base_measures(text: str | None) -> tuple[int, ...]:
-    words = words_of(text)
-    lines = [line for line in (text or "").split("\n") if words_of(line)]
-    windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
-    counts = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(8)}
-    letters = "".join(words)
-    return len(words), len(letters), sum(map(letters.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(repeated)
-
-
 def test_measures_equal_brute_force(documents):
     dice, path = Random(13), vocabulary_file("piece_bpe_32k.model")
     fragments = ["a ", "a ", "a ", "é# ", "\n", "<b>\n"]

@@ -23,9 +23,7 @@ from chronomart.llm.vocabularies import vocabulary_file
 from chronomart.scratch import materialize
 from tests.building import arrow_table
 from tests.comparison import assert_same_table
-from tests.llm.test_licences import phrase_places
-from tests.llm.test_quality_rules import base_measures
-from tests.llm.test_simhash import simhash
+from tests.llm.brute_force import base_measures, phrase_places, simhash
 from tests.llm.texts import DOCUMENT_COLUMNS, ODD_TEXTS, prose, words_of
 
 JOBS = jobs_in([queries])

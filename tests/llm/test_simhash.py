@@ -5,19 +5,12 @@ from random import Random
 
 import numpy as np
 import pytest
-import xxhash
 
 from chronomart.llm import hamming
 from chronomart.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.comparison import in_order, rows_of
-from tests.llm.texts import ODD_TEXTS, ascii_lower, prose, words_of
-
-
-def simhash(text: str | None) -> int:
-    words = words_of(ascii_lower(text))
-    shingles = [words[at : at + 3] for at in range(max(len(words) - 2, bool(words)))]
-    hashes = [xxhash.xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
+from tests.llm.brute_force import simhash
+from tests.llm.texts import ODD_TEXTS, prose
 
 
 def signed(value: int) -> int:
