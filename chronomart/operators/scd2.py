@@ -95,10 +95,19 @@ def change_streaks(snapshots: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
-def scd2_backfill(snapshots: DataFrame, dimension: Dimension, gaps: Gaps = Gaps.BRIDGE) -> DataFrame:
-    """The whole history of ``snapshots``."""
+def scd2_backfill(
+    snapshots: DataFrame, dimension: Dimension, gaps: Gaps = Gaps.BRIDGE, by_entity: bool = False
+) -> DataFrame:
+    """The whole history of ``snapshots``.
+
+    ``by_entity`` says that they hold no copies and are already partitioned by entity, as those of a
+    cumulative backfill are. Reducing them to stretches first would then save nothing.
+    """
     window, start, end = dimension.in_order(), F.col(dimension.start), F.col(dimension.end)
-    spans = stretches(snapshots, dimension)
+    if by_entity:
+        spans = snapshots.withColumns(dict.fromkeys((dimension.start, dimension.end), F.col(dimension.period)))
+    else:
+        spans = stretches(snapshots, dimension)
     previous_end = F.lag(end).over(window)
     opens = previous_end.isNull() | differs_from_previous(dimension.tracked, window)
     if gaps is Gaps.SPLIT_ON_MISSED_PERIOD:

@@ -73,7 +73,7 @@ def _whole_history(warehouse: Warehouse, source_dir: str, last: int) -> DataFram
     actors = warehouse.snapshots(model.ACTORS)
     if actors.is_new():
         credits = read_source(warehouse.spark, source_dir, "actor_films").where(F.col("year") <= last)
-        return scd2_backfill(model.all_snapshots(credits, last), ACTOR_STATE)
+        return scd2_backfill(model.all_snapshots(credits, last), ACTOR_STATE, by_entity=True)
     return scd2_backfill(actors.snapshots_through(last), ACTOR_STATE)
 
 

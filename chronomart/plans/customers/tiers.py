@@ -34,4 +34,4 @@ def customer_tier_history(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     snapshots = backfill(entries, SPENDING, last=orders.select(F.max("year")).scalar())
     tier = classify_tier(last_element("yearly_spend"), SPEND_THRESHOLDS)
-    return scd2_backfill(snapshots.withColumn("tier", tier), CUSTOMER_STATE)
+    return scd2_backfill(snapshots.withColumn("tier", tier), CUSTOMER_STATE, by_entity=True)

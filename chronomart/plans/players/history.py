@@ -67,7 +67,8 @@ def _whole_history(warehouse: Warehouse, source_dir: str, last: int) -> DataFram
     if players := _stored_players(warehouse):
         return scd2_backfill(model.starting_from(players.snapshots_through(last), FIRST_SEASON), PLAYER_STATE)
     seasons = read_source(warehouse.spark, source_dir, "player_seasons").where(F.col("season") <= last)
-    return scd2_backfill(model.snapshots_as_backfilled(seasons, FIRST_SEASON, last, attributes=False), PLAYER_STATE)
+    snapshots = model.snapshots_as_backfilled(seasons, FIRST_SEASON, last, attributes=False)
+    return scd2_backfill(snapshots, PLAYER_STATE, by_entity=True)
 
 
 def _snapshot(warehouse: Warehouse, source_dir: str, season: int) -> DataFrame:
