@@ -52,5 +52,7 @@ def replay_in_runs(
     periods_per_run: int | None = None,
 ) -> None:
     """Replay to the end, stopping after every ``periods_per_run`` and resuming from what is stored."""
+    if periods_per_run == 0:
+        raise ValueError("a run must load at least one period")
     while len(list(islice(replay(steps, periods, input_rows), periods_per_run))) == periods_per_run:
         pass

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 
 from chronomart.concurrency import run_together
 from chronomart.scratch import materialize
+from chronomart.sources.batched_tables import BATCH_COLUMN
 from chronomart.sources.folders import MARK_SUCCESS, Folder
-from chronomart.sources.tables import Table, TableSpec
+from chronomart.sources.tables import TableSpec
 from chronomart.sources.warehouse import STREAMS_FOLDER, StoredTable, Warehouse, user_column
 
 
@@ -32,9 +33,13 @@ def _erase_table(warehouse: Warehouse, name: str, stored: StoredTable) -> None:
         _erase_folder(warehouse, stored.folder)
     elif (rows := stored.folder.read_parquet()) and (user := user_column(rows)):
         spec = TableSpec(name, rows.schema.toDDL(), partition_by, entity=[user])
-        table = warehouse.snapshots(spec) if stored.buckets else Table(stored.folder, spec, warehouse.admit)
-        affected = [value for (value,) in warehouse.barred_rows(rows).select(partition_by).distinct().collect()]
-        table.rewrite_partitions(affected)
+        barred = warehouse.barred_rows(rows)
+        if rows.columns[-2:] == [partition_by, BATCH_COLUMN]:
+            for share in barred.select(partition_by, BATCH_COLUMN).distinct().collect():
+                _erase_folder(warehouse, warehouse.batches(spec).share(*share))
+        else:
+            table = warehouse.snapshots(spec) if stored.buckets else warehouse.table(spec)
+            table.rewrite_partitions([value for (value,) in barred.select(partition_by).distinct().collect()])
 
 
 def _erase_folder(warehouse: Warehouse, folder: Folder) -> None:

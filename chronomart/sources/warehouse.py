@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chronomart.errors import LoadError, NotAWarehouse
 from chronomart.operators.skew import lookup_join
 from chronomart.scratch import fresh_folder
+from chronomart.sources.batched_tables import BatchedTable
 from chronomart.sources.entity_tables import EntityTable, VersionedTable
 from chronomart.sources.folders import Folder
 from chronomart.sources.snapshot_tables import ClusteredSnapshotTable, SnapshotTable
@@ -84,6 +85,10 @@ class Warehouse:
         """A table to which numbered batches only add."""
         return VersionedTable(self.folder / spec.name, spec, self.admit)
 
+    def batches(self, spec: TableSpec) -> BatchedTable:
+        """A table to whose partitions the batches of a stream add."""
+        return BatchedTable(self.folder / spec.name, spec, self.admit)
+
     def bar(self, users: DataFrame) -> None:
         """Record the ``user_id`` of ``users``, and nothing else about them, so as to refuse their rows."""
         barred = EntityTable(self.folder / BARRED_USERS.name, BARRED_USERS)

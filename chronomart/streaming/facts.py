@@ -42,21 +42,26 @@ CLICK_WINDOW = timedelta(minutes=5)
 
 
 class ActionFacts(StreamingJob):
-    """Keeps one clean fact per shop action, by day, and quarantines each batch's invalid lines."""
+    """Keeps one clean fact per shop action, by day, and quarantines each batch's invalid lines.
+
+    New facts, however late, are added to their days. Only a day from which an earlier line displaces
+    a fact is written again, from the log.
+    """
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "action_facts", "raw_logs")
         self.log = Changelog(warehouse, "action_changes", STREAMED_ACTIONS.columns, ["action_id"], logs.ARRIVAL_ORDER)
-        self.facts = warehouse.table(STREAMED_ACTIONS)
+        self.facts = warehouse.batches(STREAMED_ACTIONS)
         self.quarantine = warehouse.snapshots(STREAMED_QUARANTINE)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         with cached(parse_lines(batch)) as lines:
             self.quarantine.store(batch_id, logs.rejected_lines(lines))
             changes = self.log.record(logs.valid_lines(lines), batch_id)
-        days = occurring_periods(changes, "occurred_on")
-        of_days = self.log.table.written_through(batch_id).where(is_among(F.col("occurred_on"), days))
-        self.facts.replace_partitions(days, self.log.counting_rows(of_days))
+        self.facts.add(batch_id, changes.where(F.col("sign") > 0))
+        for day in occurring_periods(changes.where(F.col("sign") < 0), "occurred_on"):
+            of_day = self.log.table.written_through(batch_id).where(is_among(F.col("occurred_on"), [day]))
+            self.facts.restate(batch_id, day, self.log.counting_rows(of_day))
 
     def read(self) -> DataFrame:
         return self.facts.read().select(*logs.FACT_COLUMNS)

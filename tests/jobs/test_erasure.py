@@ -18,6 +18,7 @@ from chronomart.sources.erasing import erase_everywhere
 from chronomart.sources.inputs import read_source
 from chronomart.sources.warehouse import USER_COLUMNS
 from chronomart.streaming.dimensions import stream_contact_upsert
+from chronomart.streaming.facts import stream_facts_from_logs
 from tests.building import data_files
 from tests.comparison import rows_of
 
@@ -25,7 +26,8 @@ WRITERS = [
     partial(users_cumulative_activity, day=date(2024, 3, 2), buckets=2),
     facts_denormalize,
     facts_outlive_logs,
-    stream_contact_upsert,
+    partial(stream_contact_upsert, deliveries=2),
+    partial(stream_facts_from_logs, deliveries=1),
     user_dimension_upsert,
     user_scd2_daily_merge,
 ]

@@ -90,6 +90,17 @@ def test_an_event_that_moves_to_another_day_is_recounted_despite_a_failure_betwe
     assert untouched and untouched < data_files(job.metrics.folder.path)
 
 
+def test_a_late_fact_is_added_to_its_day_without_rewriting_it(warehouse, frame):
+    job = facts.ActionFacts(warehouse)
+    # The log line is made up for this test.
+    line = {"rcv_ts": datetime(2024, 2, 1), "uid": 1, "msg": '{"ACT":"run","TS":1704067200000}'}
+    job.merge(frame(SOURCE_SCHEMAS["raw_logs"], [line | {"rec_id": 1, "txn_id": 1}]), 0)
+    stored = data_files(job.facts.folder.path)
+    job.merge(frame(SOURCE_SCHEMAS["raw_logs"], [line | {"rec_id": 2, "txn_id": 2}]), 1)
+    assert rows_of(job.read().select("action_id")) == [(1,), (2,)]
+    assert stored and stored < data_files(f"{job.facts.folder.path}/occurred_on=2024-01-01")
+
+
 def test_a_match_across_midnight_is_found_and_can_be_withdrawn(warehouse, batch):
     job = facts.NotificationClicks(warehouse)
     sent, clicked, much_later = datetime(2024, 1, 1, 23, 58), datetime(2024, 1, 2, 0, 3), datetime(2024, 6, 1)

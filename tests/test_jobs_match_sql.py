@@ -37,6 +37,8 @@ RETURN_STATE = """
     users_late_events_restatement warehouse_metrics_run""".split()
 # These return what a run changed, so their tables are compared instead.
 RETURN_CHANGES = ["late_facts_restatement", "players_late_rows_restatement", "warehouse_erasure"]
+# Columns that record how a row came to be, and so are meant to depend on the order of arrival.
+ARRIVAL_RECORDS = ("merge_action", "first_dimension_date", "was_repaired", *LOAD_COLUMNS)
 
 
 def started(request, run: Callable[[str], object]) -> Iterator[dict[str, Future]]:
@@ -127,8 +129,7 @@ def test_a_part_and_then_the_whole_equals_a_fresh_load(name, awkward_runs, runs_
         for table in fresh_tables:
             assert_same_table(tables[table], fresh_tables[table])
     else:
-        # Which merge or load brought a row rightly depends on the order of arrival.
-        numbers = [column for column in fresh.column_names if column not in ("merge_action", *LOAD_COLUMNS)]
+        numbers = [column for column in fresh.column_names if column not in ARRIVAL_RECORDS]
         assert_same_table(result.select(numbers), fresh.select(numbers))
 
 
