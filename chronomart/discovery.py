@@ -41,8 +41,8 @@ def equivalent_sql(job: Job) -> str | None:
 
 
 def sql_beside(job: Job, name: str) -> str | None:
-    """The text of ``<name>.sql`` in the job's package, if there is such a file."""
-    file = resources.files(job.__module__.rpartition(".")[0]) / f"{name}.sql"
+    """The text of ``<name>.sql`` in the folder of the job's module, if there is such a file."""
+    file = resources.files(job.__module__) / f"{name}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
 
 
