@@ -47,7 +47,8 @@ def join_results(docs: DataFrame, results: DataFrame, how: str, key: Column, onc
     """
     name = spare_name(docs, results)
     added = [column for column in results.columns if column != "document"]
-    keyed = docs.withColumn(name, key).drop(*added)
+    # In exactly the results' type, or the join would cast the key and so shuffle the texts a second time.
+    keyed = docs.withColumn(name, key.cast(results.schema["document"].dataType)).drop(*added)
     if once:
         copy = spare_name(keyed)
         numbered = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(name).orderBy(name)))

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import itertools
+import re
 from random import Random
 
 import numpy as np
@@ -84,3 +85,8 @@ def test_one_row_of_each_group_stays(documents):
     rows = [(5, "a b c d"), (5, "a b c d"), (7, "A  B c d"), (5, "quite another text"), (None, "no id"), (9, "no id")]
     kept = drop_near_duplicates(documents([{"doc_id": doc, "text": text} for doc, text in rows]))
     assert rows_of(kept.select("doc_id", "text")) == in_order([rows[0], rows[3], rows[4]])
+
+
+def test_the_texts_are_shuffled_once(documents, capsys):
+    drop_near_duplicates(documents(["a", "b", "c"])).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*text#", capsys.readouterr().out)) == 1
