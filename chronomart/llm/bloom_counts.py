@@ -1,4 +1,4 @@
-"""A log-frequency Bloom filter (Talbot and Osborne, 2007), sharded by ranges of its 64-bit keys.
+"""A log-frequency Bloom filter (Talbot and Osborne, 2007), sharded by ranges of 64-bit hashes.
 
 A count is quantised to its number of binary digits, its *level*, and the key is inserted once for each
 level up to that. A lookup probes level after level until one is absent. It can therefore overstate a
@@ -16,13 +16,32 @@ BITS_SET = 4
 MAX_LEVEL = 63
 
 
-def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
-    """The shard of each key. It never falls as the key rises, so sorted keys are sorted by shard."""
-    return _scaled(keys, np.uint64(n_shards))
+def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
+    """The shard of each hash. It never falls as the hash rises, so sorted hashes are sorted by shard."""
+    return _scaled(hashes, np.uint64(n_shards))
+
+
+def filter_keys(hashes: np.ndarray, n_shards: int) -> np.ndarray:
+    """What the filter knows of each hash: its shard in the upper half, and its lower half as a fingerprint.
+
+    Only the fingerprint has to travel to the shard. Among a shard's few million keys it is shared by
+    chance far more rarely than the filter errs, and that too can only overstate a count.
+    """
+    return shard_of(hashes, n_shards).view(np.uint64) << 32 | hashes & 0xFFFFFFFF
+
+
+def keys_in_shard(shard: int | np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
+    """The filter keys of fingerprints that have reached their shard."""
+    return np.uint64(shard << 32) | fingerprints
+
+
+def shard_of_key(keys: np.ndarray) -> np.ndarray:
+    """The shard of each filter key."""
+    return (keys >> 32).view(np.int64)
 
 
 def build_filter(keys: np.ndarray, counts: np.ndarray, bits_per_entry: int) -> np.ndarray:
-    """The words of a filter that holds these distinct keys with their positive counts."""
+    """The words of a filter that holds these keys with their positive counts."""
     levels = np.frexp(counts)[1]
     words = np.zeros(1 + int(levels.sum()) * bits_per_entry // 64, np.uint64)
     for level in range(1, levels.max(initial=0) + 1):

@@ -1,9 +1,9 @@
 """Scoring texts with an n-gram model whose counts live in a log-frequency Bloom filter.
 
 Tokens are a text's words, with A to Z in lower case, and then an end token, which also serves as the
-context of the first word. Every n-gram of the training texts is counted, none is pruned, and n-grams
-are told apart by a 64-bit hash. Beside the filter, the model keeps the exact count of each single
-token, for a baseline that the filter's scores can be held against.
+context of the first word. Every n-gram of the training texts is counted and none is pruned. Beside the
+filter, the model keeps the exact count of each single token, by its 64-bit hash, for a baseline that
+the filter's scores can be held against.
 
 A model within the broadcast limit goes to the workers, and scoring needs no shuffle. A larger one stays
 in its shards, and the probes travel to them. Both ways give the same scores.
@@ -14,6 +14,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.llm.arrays import GOLDEN_RATIO, binary_rows, extend_hashes, flat_bytes, ranges, row_sums, run_offsets
-from chronomart.llm.bloom_counts import build_filter, expected_counts, probe_levels, shard_of
+from chronomart.llm.bloom_counts import (
+    build_filter,
+    expected_counts,
+    filter_keys,
+    keys_in_shard,
+    probe_levels,
+    shard_of,
+    shard_of_key,
+)
 from chronomart.llm.words import Words, text_slices, valid_text, word_hashes
 from chronomart.scratch import materialize
 
@@ -31,9 +41,14 @@ END_TOKEN = GOLDEN_RATIO
 SHARD_TEXT_BYTES = 16 << 20
 PENDING_KEYS = 6 << 20
 MAX_BROADCAST_BYTES = 256 << 20
+# Beyond that, texts ask the shards in bundles of this size. The larger, the fewer n-grams are asked for twice.
+BUNDLE_BYTES = 16 << 20
+BUNDLE_COMPRESSION_LEVEL = 7
 
 SCORE_COLUMNS = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 _SHARD_COLUMNS = "shard long, filter binary, tokens binary, token_counts binary, n_tokens long, n_types long"
+_QUESTION_COLUMNS = "shard long, bundle long, asked_tokens binary, asked_grams binary"
+_ANSWER_COLUMNS = "shard long, bundle long, token_counts binary, token_levels binary, gram_levels binary"
 
 
 @dataclass(frozen=True)
@@ -83,15 +98,16 @@ def train_language_model(
             yield from _partial_counts(pending, n_shards)
 
     def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        singles = longer = (np.empty(0, np.uint64), np.empty(0, np.int64))
+        singles, longer = ((np.empty(0, kind), np.empty(0, np.int64)) for kind in (np.uint64, np.uint32))
         for batch in batches:
             singles = _merged(singles, batch.filter(batch["is_single"]))
             longer = _merged(longer, batch.filter(pc.invert(batch["is_single"])))
-        words = build_filter(*map(np.concatenate, zip(singles, longer)), bits_per_entry)
-        tokens, counts = singles
+        shard, (tokens, counts), (fingerprints, gram_counts) = key[0].as_py(), singles, longer
+        keys = np.concatenate([filter_keys(tokens, n_shards), keys_in_shard(shard, fingerprints)])
+        words = build_filter(keys, np.concatenate([counts, gram_counts]), bits_per_entry)
         stored = {"filter": words.tobytes(), "tokens": tokens.tobytes(), "token_counts": counts.tobytes()}
         totals = {"n_tokens": int(counts.sum()), "n_types": len(tokens)}
-        yield pa.RecordBatch.from_pylist([{"shard": key[0].as_py(), **stored, **totals}])
+        yield pa.RecordBatch.from_pylist([{"shard": shard, **stored, **totals}])
 
     partial = texts.mapInArrow(count, "shard long, is_single boolean, keys binary, counts binary")
     shards = materialize(partial.groupBy("shard").applyInArrow(build, _SHARD_COLUMNS), "language-model")
@@ -107,7 +123,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, max_broadcast_bytes:
     counts of single tokens with add-one smoothing. A null or empty text is just the end token. Under a
     model that was trained on nothing, both scores are 0.
     """
-    scorer = _Scorer(model.smoothing, model.n_tokens, model.n_types)
+    scorer = _Scorer(model.smoothing, model.n_shards, model.n_tokens, model.n_types)
     texts = docs.select(F.col("doc_id").cast("long"), valid_text())
     if model.n_bytes > max_broadcast_bytes:
         return _score_at_the_shards(texts, model, scorer)
@@ -143,6 +159,14 @@ class _Grams:
         return ranges(np.zeros_like(self.offsets[1:]), np.diff(self.offsets)) >= n - 2
 
 
+class _Answers(NamedTuple):
+    """What a model says of some single tokens, exactly and by its filter, and of some longer n-grams."""
+
+    token_counts: np.ndarray
+    token_levels: np.ndarray
+    gram_levels: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Store:
     """Some or all shards of a model, in memory. A shard that is absent has no keys."""
@@ -172,27 +196,33 @@ class _Store:
             np.frombuffer(b"".join(counts), np.int64),
         )
 
-    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each key's level in the filter, and its exact count if it is a single token."""
-        shards = shard_of(keys, self.n_shards)
+    def look_up(self, tokens: np.ndarray, grams: np.ndarray) -> _Answers:
+        """Answer for the hashes of single tokens and the filter keys of longer n-grams."""
+        at = np.searchsorted(self.tokens, tokens)
+        exact = self.token_counts[at] * (self.tokens[at] == tokens)
+        return _Answers(exact, self._levels(filter_keys(tokens, self.n_shards)), self._levels(grams))
+
+    def _levels(self, keys: np.ndarray) -> np.ndarray:
+        shards = shard_of_key(keys)
         at = np.searchsorted(self.numbers, shards)
-        levels = probe_levels(self.words, self.starts[at], self.sizes[at] * (self.numbers[at] == shards), keys)
-        at = np.searchsorted(self.tokens, keys)
-        return levels, self.token_counts[at] * (self.tokens[at] == keys)
+        return probe_levels(self.words, self.starts[at], self.sizes[at] * (self.numbers[at] == shards), keys)
 
 
 @dataclass(frozen=True)
 class _Scorer:
     smoothing: Smoothing
+    n_shards: int
     n_tokens: int
     n_types: int
 
-    def score(self, doc_ids: pa.Array, texts: pa.Array, look_up: Callable) -> pa.RecordBatch:
-        """Score texts, given a function that answers for their sorted distinct n-grams."""
+    def score(self, doc_ids: pa.Array, texts: pa.Array, look_up: Callable[..., _Answers]) -> pa.RecordBatch:
+        """Score texts, given a function that answers for their sorted distinct tokens and longer n-grams."""
         grams = _Grams.of(texts, self.smoothing.order)
-        distinct, places = np.unique(grams.keys, return_inverse=True)
-        levels, exact = look_up(distinct)
-        counts, exact = expected_counts(levels)[places], exact[places[0]]
+        tokens, token_places = np.unique(grams.keys[0], return_inverse=True)
+        longer, places = np.unique(filter_keys(grams.keys[1:], self.n_shards), return_inverse=True)
+        found = look_up(tokens, longer)
+        exact = found.token_counts[token_places]
+        counts = expected_counts(np.vstack([found.token_levels[token_places], found.gram_levels[places]]))
         events = self.n_tokens + self.n_types + 1
         chances = np.minimum(1.0, (counts[0] + 1) / events)
         for n in range(2, self.smoothing.order + 1):
@@ -212,24 +242,23 @@ class _Scorer:
         )
 
 
-def _by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shards that some sorted keys fall into, and the offsets of each one's keys."""
-    shards = shard_of(keys, n_shards)
-    offsets = run_offsets(shards)
-    return shards[offsets[:-1]], offsets
-
-
 def _partial_counts(pending: list[_Grams], n_shards: int) -> Iterator[pa.RecordBatch]:
+    """Count per shard: single tokens by their whole hash, longer n-grams by their fingerprint."""
     for n in range(1, len(pending[0].keys) + 1):
-        seen = np.concatenate([grams.keys[n - 1][grams.is_whole(n)] for grams in pending])
-        keys, counts = np.unique(seen, return_counts=True)
-        shards, offsets = _by_shard(keys, n_shards)
+        if n == 1:
+            keys, counts = np.unique(np.concatenate([grams.keys[0] for grams in pending]), return_counts=True)
+            shards = shard_of(keys, n_shards)
+        else:
+            seen = np.concatenate([filter_keys(grams.keys[n - 1][grams.is_whole(n)], n_shards) for grams in pending])
+            keys, counts = np.unique(seen, return_counts=True)
+            shards, keys = shard_of_key(keys), keys.astype(np.uint32)
+        offsets = run_offsets(shards)
         blobs = {"keys": binary_rows(keys, offsets), "counts": binary_rows(counts.astype(np.uint32), offsets)}
-        yield pa.record_batch({"shard": shards, "is_single": np.full(len(shards), n == 1), **blobs})
+        yield pa.record_batch({"shard": shards[offsets[:-1]], "is_single": np.full(len(offsets) - 1, n == 1), **blobs})
 
 
 def _merged(so_far: tuple[np.ndarray, np.ndarray], more: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.concatenate([so_far[0], _numbers(more["keys"], np.uint64)])
+    keys = np.concatenate([so_far[0], _numbers(more["keys"], so_far[0].dtype)])
     counts = np.concatenate([so_far[1], _numbers(more["counts"], np.uint32)])
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
@@ -237,56 +266,93 @@ def _merged(so_far: tuple[np.ndarray, np.ndarray], more: pa.RecordBatch) -> tupl
     return keys[offsets[:-1]], row_sums(counts[order], offsets)
 
 
-def _numbers(blobs: pa.Array, kind: type) -> np.ndarray:
+def _numbers(blobs: pa.Array, kind: type | np.dtype) -> np.ndarray:
     return flat_bytes(blobs)[0].view(kind)
 
 
 def _score_at_the_shards(texts: DataFrame, model: LanguageModel, scorer: _Scorer) -> DataFrame:
     """Bundle the texts, send each bundle's distinct n-grams to their shards, and score it on the answers.
 
-    A frequent n-gram is asked for once per bundle, so all shards get about the same load.
+    A bundle is one row of compressed texts, which is shuffled once, to meet its answers. A frequent
+    n-gram is asked for once per bundle, so all shards get about the same load.
     """
-    n_shards = model.n_shards
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, some in text_slices(batch["text"]):
-                name = pa.repeat(batch["row"][rows.start], len(some))
-                yield pa.record_batch({"bundle": name, "doc_id": batch["doc_id"][rows], "text": some})
+            for rows, some in text_slices(batch["text"], BUNDLE_BYTES):
+                yield pa.record_batch({"content": [_bundled(batch["doc_id"][rows], some)]})
 
-    def ask(rows: pa.Table) -> pa.Table:
-        keys = np.sort(_Grams.of(rows["text"].combine_chunks(), scorer.smoothing.order).keys, axis=None)
-        keys = keys[run_offsets(keys)[:-1]]
-        shards, offsets = _by_shard(keys, n_shards)
-        bundles = pa.repeat(rows["bundle"][0], len(shards))
-        return pa.table({"shard": shards, "bundle": bundles, "keys": binary_rows(keys, offsets)})
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(batch["bundle"], batch["content"]):
+                yield _questions(name, _Grams.of(_unbundled(content)["text"], scorer.smoothing.order), scorer.n_shards)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = _Store.of([], n_shards)
+        store = _Store.of([], scorer.n_shards)
         for batch in batches:
-            answers = []
-            for row in batch.to_pylist():
-                if row["bundle"] is None:
-                    store = _Store.of([row], n_shards)
+            is_question = np.asarray(batch["bundle"].is_valid())
+            for start, stop in pairwise(run_offsets(is_question)):
+                if is_question[start]:
+                    yield _answered(batch[start:stop], store)
                 else:
-                    levels, exact = (found.tobytes() for found in store.look_up(np.frombuffer(row["keys"], np.uint64)))
-                    answers.append({"bundle": row["bundle"], "shard": row["shard"], "levels": levels, "exact": exact})
-            if answers:
-                yield pa.RecordBatch.from_pylist(answers)
-
-    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("shard")
-        levels, exact = (answers[name].combine_chunks() for name in ("levels", "exact"))
-        found = _numbers(levels, np.uint8), _numbers(exact, np.int64)
-        return pa.table(scorer.score(rows["doc_id"].combine_chunks(), rows["text"].combine_chunks(), lambda _: found))
-
-    numbered = texts.withColumn("row", F.monotonically_increasing_id())
-    bundles = materialize(numbered.mapInArrow(bundle, "bundle long, doc_id long, text string"), "bundles")
-    questions = bundles.groupBy("bundle").applyInArrow(ask, "shard long, bundle long, keys binary")
+                    store = _Store.of(batch[stop - 1 : stop].to_pylist(), scorer.n_shards)
+
+    def score(bundles: pa.Table, answers: pa.Table) -> pa.Table:
+        answers, kinds = answers.sort_by("shard"), zip(_Answers._fields, (np.int64, np.uint8, np.uint8))
+        found = _Answers(*(_numbers(answers[name].combine_chunks(), kind) for name, kind in kinds))
+        return pa.table(scorer.score(*_unbundled(bundles["content"][0]).columns, lambda *_: found))
+
+    numbered = texts.mapInArrow(bundle, "content binary").withColumn("bundle", F.monotonically_increasing_id())
+    bundles = materialize(numbered, "bundles")
     answers = (
-        model.shards.unionByName(questions, allowMissingColumns=True)
+        model.shards.unionByName(bundles.mapInArrow(ask, _QUESTION_COLUMNS), allowMissingColumns=True)
         .repartition("shard")
         .sortWithinPartitions("shard", F.asc_nulls_first("bundle"))
-        .mapInArrow(answer, "bundle long, shard long, levels binary, exact binary")
+        .mapInArrow(answer, _ANSWER_COLUMNS)
     )
     return bundles.groupBy("bundle").cogroup(answers.groupBy("bundle")).applyInArrow(score, SCORE_COLUMNS)
+
+
+def _bundled(doc_ids: pa.Array, texts: pa.Array) -> bytes:
+    rows, sink = pa.record_batch({"doc_id": doc_ids, "text": texts}), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", BUNDLE_COMPRESSION_LEVEL))
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _unbundled(content: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(content.as_py()).read_next_batch()
+
+
+def _questions(bundle: pa.Scalar, grams: _Grams, n_shards: int) -> pa.RecordBatch:
+    """A row for each shard that any of the n-grams falls into, with the distinct ones in order."""
+
+    def distinct(values: np.ndarray) -> np.ndarray:
+        ordered = np.sort(values, axis=None)
+        return ordered[run_offsets(ordered)[:-1]]
+
+    def per_shard(values: np.ndarray, owners: np.ndarray) -> pa.Array:
+        return binary_rows(values, np.append(np.searchsorted(owners, shards), len(values)))
+
+    tokens, longer = distinct(grams.keys[0]), distinct(filter_keys(grams.keys[1:], n_shards))
+    of_tokens, of_longer = shard_of(tokens, n_shards), shard_of_key(longer)
+    shards = distinct(np.concatenate([of_tokens, of_longer]))
+    return pa.record_batch(
+        {
+            "shard": shards,
+            "bundle": pa.repeat(bundle, len(shards)),
+            "asked_tokens": per_shard(tokens, of_tokens),
+            "asked_grams": per_shard(longer.astype(np.uint32), of_longer),
+        }
+    )
+
+
+def _answered(questions: pa.RecordBatch, store: _Store) -> pa.RecordBatch:
+    """Answer the questions of many bundles in one lookup."""
+    (tokens, token_bounds), (grams, gram_bounds) = (flat_bytes(questions[f"asked_{of}"]) for of in ("tokens", "grams"))
+    token_offsets, gram_offsets = token_bounds // 8, gram_bounds // 4
+    shards = np.repeat(questions["shard"].to_numpy(), np.diff(gram_offsets))
+    found = store.look_up(tokens.view(np.uint64), keys_in_shard(shards, grams.view(np.uint32)))
+    blobs = map(binary_rows, found, (token_offsets, token_offsets, gram_offsets))
+    return pa.record_batch([questions["shard"], questions["bundle"], *blobs], ["shard", "bundle", *found._fields])

@@ -32,10 +32,10 @@ def valid_text() -> Column:
     return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
-    """Runs of whole texts of about ``SLICE_BYTES``, with their place in the batch. Null becomes empty."""
+def text_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[tuple[slice, pa.Array]]:
+    """Runs of whole texts of about ``n_bytes``, with their place in the batch. Null becomes empty."""
     texts = texts.fill_null("")
-    for rows in bounded_slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
+    for rows in bounded_slices(pc.binary_length(texts).to_numpy(), n_bytes):
         yield rows, texts[rows]
 
 

@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from chronomart.llm.bloom_counts import build_filter, probe_levels
+from chronomart.llm.bloom_counts import build_filter, filter_keys, keys_in_shard, probe_levels, shard_of, shard_of_key
 from chronomart.llm.language_model import Smoothing, score_documents, train_language_model
 from tests.comparison import rows_of
 from tests.llm.texts import ODD_TEXTS, ascii_lower, words_of
@@ -59,7 +59,15 @@ def test_the_filter_never_understates_a_count_and_rarely_overstates_one():
     assert excess.mean() < 0.03
 
 
-@pytest.mark.parametrize("order", [2, 3])
+def test_a_fingerprint_and_its_shard_restore_a_key_that_hardly_any_other_hash_has():
+    hashes = np.random.default_rng(1).integers(2**64, size=6_000_000, dtype=np.uint64)
+    keys = filter_keys(hashes, n_shards=2)
+    assert np.array_equal(shard_of_key(keys), shard_of(hashes, 2))
+    assert np.array_equal(keys_in_shard(shard_of_key(keys), keys.astype(np.uint32)), keys)
+    assert np.mean(np.diff(np.sort(keys)) == 0) < 0.001
+
+
+@pytest.mark.parametrize("order", [1, 2, 3])
 def test_scores_equal_brute_force_whether_or_not_the_model_is_broadcast(documents, order):
     dice, smoothing = Random(4), Smoothing(order, prior_count=2.0)
     training = [*ODD_TEXTS, *(chained(dice, 40) for _ in range(12))]
@@ -86,6 +94,7 @@ def test_unseen_text_scores_above_the_baseline_and_above_its_own_shuffle(documen
     assert shuffled.score < ordered.base_score < 0.6 * ordered.base_score < ordered.score
 
 
-def test_a_model_of_nothing_scores_zero(documents):
-    model = train_language_model(documents([]))
-    assert rows_of(score_documents(documents(["a b", None]), model)) == [(0, 3, 0, 0, 0), (1, 1, 0, 0, 0)]
+@pytest.mark.parametrize("max_broadcast_bytes", [0, -1], ids=["broadcast", "at the shards"])
+def test_a_model_of_nothing_scores_zero(documents, max_broadcast_bytes):
+    scored = score_documents(documents(["a b", None]), train_language_model(documents([])), max_broadcast_bytes)
+    assert rows_of(scored) == [(0, 3, 0, 0, 0), (1, 1, 0, 0, 0)]
