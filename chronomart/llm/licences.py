@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from pathlib import PurePosixPath
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chronomart.llm.arrays import row_sums
 from chronomart.llm.frames import measure_texts
@@ -22,6 +24,9 @@ from chronomart.llm.licence_texts import NOTICES, PHRASES, Template
 from chronomart.llm.suffix_automaton import SuffixAutomaton
 from chronomart.llm.words import Words
 
+# The automaton goes to every task, and takes about a hundred times the size of its templates.
+MAX_TEMPLATE_BYTES = 2 << 20
+
 FINDING_COLUMNS = """
     n_words long,
     phrases array<struct<label: string, word: long>>,
@@ -66,6 +71,17 @@ def scan_licences(
     return measure_texts(docs, _Scanner(notices, phrases, min_match, max_gap).scan, FINDING_COLUMNS)
 
 
+def read_templates(spark: SparkSession, folder: str, max_bytes: int = MAX_TEMPLATE_BYTES) -> list[Template]:
+    """A template from each UTF-8 file of a folder, labelled by its name in lower case and without ``.txt``."""
+    files = spark.read.format("binaryFile").load(folder)
+    if (files.select(F.sum("length")).first()[0] or 0) > max_bytes:
+        raise ValueError(f"the templates in {folder} take more than {max_bytes} bytes")
+    return sorted(
+        Template(PurePosixPath(path).name.lower().removesuffix(".txt"), content.decode("utf-8-sig", "replace"))
+        for path, content in files.select("path", "content").collect()
+    )
+
+
 def best_chain(matches: Sequence[Span], max_gap: int) -> list[Span]:
     """The matches, trimmed so as not to overlap, that cover most of a template in the order of the text."""
     matches = sorted(matches, key=lambda match: (match.end, match.template_end))
@@ -146,12 +162,13 @@ class _Scanner:
             yield text, int(places[start] - words.offsets[text]), tokens[start:stop].tolist()
 
     def _matches(self, first_word: int, tokens: list[int]) -> Iterator[tuple[int, Span]]:
-        """The long enough matches that can be extended in neither direction."""
-        longest, shortest = {}, min(self.min_match, *self.sizes)
+        """Whole templates, and the long enough parts of notices that can be extended in neither direction."""
+        longest = {}
         for end, (state, length) in enumerate(self.automaton.matching_statistics(tokens), start=first_word + 1):
-            for (template, template_end), shared in self.automaton.occurrences(state, length, shortest).items():
-                if shared >= min(self.min_match, self.sizes[template]):
+            for template in self.automaton.whole_sequences(state, length):
+                longest[template, end - self.sizes[template], 0] = self.sizes[template]
+            for (template, template_end), shared in self.automaton.occurrences(state, length, self.min_match).items():
+                if template >= self.n_phrases:
                     longest[template, end - shared, template_end - shared] = shared
         for (template, word, template_word), length in longest.items():
-            if template >= self.n_phrases or length == self.sizes[template]:
-                yield template, Span(word, template_word, length)
+            yield template, Span(word, template_word, length)

@@ -13,11 +13,13 @@ class SuffixAutomaton:
         self._links = [-1]
         self._lengths = [0]
         prefixes = []
+        self._wholes: dict[int, list[int]] = {}
         for number, sequence in enumerate(sequences):
             state = 0
             for end, token in enumerate(sequence, start=1):
                 state = self._extend(state, token)
                 prefixes.append((state, number, end))
+            self._wholes.setdefault(state, []).append(number)
         self._ends: list[list[tuple[int, int]]] = [[] for _ in self._moves]
         for state, number, end in prefixes:
             for suffix in self._suffixes(state):
@@ -45,6 +47,12 @@ class SuffixAutomaton:
                 found.setdefault(place, length)
         return found
 
+    def whole_sequences(self, state: int, length: int) -> Iterator[int]:
+        """The sequences that a match ends with, from their first token to their last."""
+        for suffix in self._suffixes(state):
+            if self._lengths[suffix] <= length:
+                yield from self._wholes.get(suffix, ())
+
     def _suffixes(self, state: int) -> Iterator[int]:
         while state:
             yield state

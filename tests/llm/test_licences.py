@@ -4,11 +4,12 @@ from itertools import takewhile
 from operator import eq
 from random import Random
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from chronomart.llm.licence_texts import NOTICES, Template
-from chronomart.llm.licences import Span, best_chain, scan_licences
+from chronomart.llm.licences import Span, best_chain, read_templates, scan_licences
 from chronomart.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.brute_force import licence_words, phrase_places
 from tests.llm.texts import ODD_TEXTS, prose
@@ -31,6 +32,8 @@ def test_matching_statistics_equal_brute_force(sequences, text):
         }
         assert length == max(shared.values(), default=0)
         assert automaton.occurrences(state, length, 2) == {place: n for place, n in shared.items() if n >= 2}
+        wholes = [number for (number, _), n in shared.items() if n == len(sequences[number])]
+        assert sorted(automaton.whole_sequences(state, length)) == wholes
 
 
 def test_a_chain_keeps_the_order_of_the_template_and_counts_no_word_twice():
@@ -60,3 +63,15 @@ def test_an_edited_notice_is_covered_around_its_edits(documents):
     text = "intro " + notice.text.replace("w5 ", "Some Holder Ltd ").replace("w12 ", "")
     (row,) = scan_licences(documents([text]), [notice], []).collect()
     assert row.notices == [("made-up", 0.9, [(1, 0, 5), (9, 6, 6), (15, 13, 7)])]
+
+
+def test_whole_licence_texts_are_read_from_a_folder_of_bounded_size(spark, documents, tmp_path):
+    # Both licences are made up for this test. They share their first half.
+    shared, first, second = (prose(Random(seed), 2000) for seed in range(3))
+    (tmp_path / "Made-Up-1.0.txt").write_text(f"{shared}\n{first}")
+    (tmp_path / "Made-Up-2.0").write_text(f"{shared}\n{second}")
+    templates = read_templates(spark, str(tmp_path))
+    (row,) = scan_licences(documents([f"{shared} Some Holder Ltd {second}"]), templates).collect()
+    assert [(notice.label, notice.coverage) for notice in row.notices] == [("made-up-1.0", 0.5), ("made-up-2.0", 1)]
+    with pytest.raises(ValueError, match="more than 1000 bytes"):
+        read_templates(spark, str(tmp_path), max_bytes=1000)
