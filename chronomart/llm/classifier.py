@@ -14,11 +14,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronomart.llm.arrays import GOLDEN_RATIO, binary_rows, offsets_of, ranges, row_sums, run_offsets
 from chronomart.llm.frames import measure_texts
+from chronomart.llm.stored_models import read_model, write_model
 from chronomart.llm.words import Words, code_points, word_hashes
 from chronomart.scratch import materialize
 
@@ -97,6 +98,25 @@ def classify(docs: DataFrame, model: Classifier) -> DataFrame:
     return measure_texts(docs, predict, "probabilities array<double>")
 
 
+def save_classifier(spark: SparkSession, model: Classifier, path: str) -> None:
+    """Store the model in the new folder ``path``, with a row for each hash bucket that training touched."""
+    rows = np.flatnonzero(model.embeddings.any(axis=1))
+    offsets = np.arange(len(rows) + 1) * len(model.output)
+    weights = pa.table({"row": rows, "vector": pa.ListArray.from_arrays(offsets, model.embeddings[rows].ravel())})
+    settings = {"bucket_bits": model.bucket_bits, "output": model.output.tolist(), "bias": model.bias.tolist()}
+    write_model(path, "classifier", spark.createDataFrame(weights), settings)
+
+
+def load_classifier(spark: SparkSession, path: str) -> Classifier:
+    """The model that ``save_classifier`` stored in ``path``. Its size follows from its buckets alone."""
+    weights, settings = read_model(spark, path, "classifier")
+    output, bias = (np.array(settings[name], np.float32) for name in ("output", "bias"))
+    embeddings = np.zeros((N_MARKERS + (1 << settings["bucket_bits"]), len(output)), np.float32)
+    rows, vectors = weights.toArrow().columns
+    embeddings[rows.to_numpy()] = pc.list_flatten(vectors).to_numpy().reshape(-1, len(output))
+    return Classifier(settings["bucket_bits"], embeddings, output, bias)
+
+
 def fit(features: list[Bag], labels: list[int], n_classes: int, training: Training) -> Classifier:
     """Stochastic gradient descent on the cross-entropy, with a learning rate that falls to zero."""
     random = np.random.default_rng(training.seed)

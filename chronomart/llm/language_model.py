@@ -13,14 +13,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.llm.arrays import GOLDEN_RATIO, binary_rows, extend_hashes, flat_bytes, ranges, row_sums, run_offsets
@@ -33,6 +33,7 @@ from chronomart.llm.bloom_counts import (
     shard_of,
     shard_of_key,
 )
+from chronomart.llm.stored_models import read_model, write_model
 from chronomart.llm.words import Words, text_slices, valid_text, word_hashes
 from chronomart.scratch import materialize
 
@@ -116,6 +117,18 @@ def train_language_model(
     return LanguageModel(shards, n_shards, *totals, smoothing)
 
 
+def save_language_model(model: LanguageModel, path: str) -> None:
+    """Store the model in the new folder ``path``. Its shards are copied by the executors."""
+    settings = vars(model) | {"smoothing": asdict(model.smoothing)}
+    write_model(path, "language-model", settings.pop("shards"), settings)
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that ``save_language_model`` stored in ``path``."""
+    shards, settings = read_model(spark, path, "language-model")
+    return LanguageModel(shards, **settings | {"smoothing": Smoothing(**settings["smoothing"])})
+
+
 def score_documents(docs: DataFrame, model: LanguageModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Per input row: ``doc_id``, ``n_tokens``, how many of them training saw (``n_known``), and two scores.
 

@@ -8,9 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronomart.llm import bit_sliced
-from chronomart.llm.classifier import Training, classify, train_classifier
-from chronomart.llm.language_model import score_documents, train_language_model
-from chronomart.llm.licences import scan_licences
+from chronomart.llm.classifier import Training, classify, load_classifier, save_classifier, train_classifier
+from chronomart.llm.language_model import (
+    load_language_model,
+    save_language_model,
+    score_documents,
+    train_language_model,
+)
+from chronomart.llm.licence_texts import NOTICES
+from chronomart.llm.licences import read_templates, scan_licences
 from chronomart.llm.line_dedup import RunLength, remove_repeated_runs
 from chronomart.llm.mixing import Recipe, plan_mix, words_taken
 from chronomart.llm.packing import SEQUENCE_TOKENS, cut_documents, pack_pieces
@@ -55,10 +61,22 @@ def top_inner_products(
     return bit_sliced.top_k(bit_sliced.build_index(vectors), vectors.where(F.col("vec_id") % query_every == 0), k)
 
 
-def language_model_scores(spark: SparkSession, source_dir: str, folds: int = 7, held_out_fold: int = 2) -> DataFrame:
-    """Score every document under an n-gram model of all but one fold of the documents."""
+def language_model_scores(
+    spark: SparkSession,
+    source_dir: str,
+    folds: int = 7,
+    held_out_fold: int = 2,
+    load_model: str | None = None,
+    save_model: str | None = None,
+) -> DataFrame:
+    """Score every document under an n-gram model of all but one fold of the documents.
+
+    ``save_model`` names a new folder to keep the model in, and ``load_model`` one to use instead of training.
+    """
     docs, held_out = read_table(spark, source_dir), _in_fold(folds, held_out_fold)
-    model = train_language_model(docs.where(~held_out))
+    model = load_language_model(spark, load_model) if load_model else train_language_model(docs.where(~held_out))
+    if save_model:
+        save_language_model(model, save_model)
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
     return score_documents(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
@@ -92,11 +110,21 @@ def quality_scores(
     folds: int = 4,
     held_out_fold: int = 2,
     max_examples: int = Training.max_examples,
+    load_model: str | None = None,
+    save_model: str | None = None,
 ) -> DataFrame:
-    """Score every document's quality with a classifier fitted on up to ``max_examples`` labels outside one fold."""
+    """Score every document's quality with a classifier fitted on up to ``max_examples`` labels outside one fold.
+
+    ``save_model`` names a new folder to keep the model in, and ``load_model`` one to use instead of any labels.
+    """
     docs, held_out = read_table(spark, source_dir), _in_fold(folds, held_out_fold)
-    labels = read_table(spark, source_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
-    model = train_classifier(docs, labels, n_classes=2, training=Training(max_examples=max_examples))
+    if load_model:
+        model = load_classifier(spark, load_model)
+    else:
+        labels = read_table(spark, source_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+        model = train_classifier(docs, labels.where(~held_out), 2, Training(max_examples=max_examples))
+    if save_model:
+        save_classifier(spark, model, save_model)
     score = F.col("probabilities")[1]
     return classify(docs, model).select(
         "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= threshold).cast("int").alias("predicted")
@@ -120,17 +148,21 @@ def quality_verdicts(spark: SparkSession, source_dir: str, tokenizer_dir: str |
     )
 
 
-def licence_labels(spark: SparkSession, source_dir: str, min_coverage: float = 0.85) -> DataFrame:
+def licence_labels(
+    spark: SparkSession, source_dir: str, min_coverage: float = 0.85, templates_dir: str | None = None
+) -> DataFrame:
     """Label every document with the licence phrases that it holds and the notices that it mostly covers.
 
-    ``score`` is the largest share of any phrase or notice that the document covers.
+    ``score`` is the largest share of any phrase or notice that the document covers. The files of
+    ``templates_dir``, such as whole licence texts, are looked for beside the built-in notices.
     """
 
     def listed(labels: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
 
     covered = F.filter("notices", lambda notice: notice["coverage"] >= min_coverage)
-    return scan_licences(read_table(spark, source_dir)).select(
+    notices = [*NOTICES, *(read_templates(spark, templates_dir) if templates_dir else ())]
+    return scan_licences(read_table(spark, source_dir), notices).select(
         "doc_id",
         "n_words",
         F.size("phrases").cast("long").alias("n_base"),

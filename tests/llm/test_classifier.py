@@ -5,8 +5,17 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
-
-from chronomart.llm.classifier import Training, bags_of_features, classify, train_classifier
+from pyspark.errors import AnalysisException
+
+from chronomart.llm.classifier import (
+    Training,
+    bags_of_features,
+    classify,
+    fit,
+    load_classifier,
+    save_classifier,
+    train_classifier,
+)
 from tests.comparison import rows_of
 from tests.llm.texts import ODD_TEXTS, prose
 
@@ -62,3 +71,13 @@ def test_without_examples_all_classes_are_equally_likely(documents, labels):
     docs = documents(["text"])
     model = train_classifier(docs, labels([(0, 1)]), 2, Training(bucket_bits=8, max_sample_bytes=1))
     assert rows_of(classify(docs, model).select("probabilities")) == [([0.5, 0.5],)]
+
+
+def test_a_model_comes_back_exactly_and_is_never_overwritten(spark, model, tmp_path):
+    for name, stored in {"trained": model, "untrained": fit([], [], 2, SMALL)}.items():
+        save_classifier(spark, stored, str(tmp_path / name))
+        np.testing.assert_equal(vars(load_classifier(spark, str(tmp_path / name))), vars(stored))
+    with pytest.raises(AnalysisException, match="already exists"):
+        save_classifier(spark, model, str(tmp_path / "untrained"))
+    with pytest.raises(ValueError, match="no complete classifier"):
+        load_classifier(spark, str(tmp_path))

@@ -22,7 +22,7 @@ from chronomart.llm import queries
 from chronomart.llm.vocabularies import vocabulary_file
 from chronomart.scratch import materialize
 from tests.building import arrow_table
-from tests.comparison import assert_same_table
+from tests.comparison import assert_same_table, rows_of
 from tests.llm.brute_force import base_measures, phrase_places, simhash
 from tests.llm.texts import DOCUMENT_COLUMNS, ODD_TEXTS, prose, words_of
 
@@ -119,6 +119,14 @@ def test_the_language_model_learns_from_all_but_its_held_out_fold(results):
     assert sum(row["score"] - row["base_score"] for row in rows if row["held_out"]) > 0
 
 
+@pytest.mark.parametrize("name", ["language_model_scores", "quality_scores"])
+def test_a_saved_model_scores_another_corpus_as_it_did_its_own(spark, data_dir, tmp_path, name):
+    trained = rows_of(JOBS[name](spark, str(data_dir / "sf0.001"), save_model=str(tmp_path / "model")))
+    pq.write_table(pq.read_table(data_dir / "sf0.001" / "documents.parquet")[:20], tmp_path / "documents.parquet")
+    loaded = rows_of(JOBS[name](spark, str(tmp_path), load_model=str(tmp_path / "model")))
+    assert len(loaded) == 20 and set(loaded) < set(trained)
+
+
 def test_the_mix_has_one_and_a_half_times_the_words(results):
     rows = results("source_mix")
     assert sum(row["taken"] for row in rows) == pytest.approx(1.5 * sum(row["size"] for row in rows), abs=25)
