@@ -4,7 +4,7 @@ import sys
 
 from chronomart.cli import main
 from chronomart.discovery import jobs_in
-from chronomart.llm import queries
+from chronomart.llm import queries, token_files
 
 if __name__ == "__main__":
-    sys.exit(main(jobs=jobs_in([queries])))
+    sys.exit(main(jobs=jobs_in([queries, token_files])))

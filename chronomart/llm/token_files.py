@@ -26,6 +26,8 @@ from chronomart.scratch import materialize
 from chronomart.sources.folders import Folder
 
 BLOCK_TOKENS = 4 << 20
+# The id of <|endoftext|> in the common byte-level vocabulary of 50,257 ids.
+END_OF_TEXT = 50256
 
 # Hadoop's names for file systems that Arrow knows under another one.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -60,9 +62,13 @@ def write_token_files(
 
 
 def count_tokens(
-    spark: SparkSession, path: str, separator: int, id_bytes: int = 2, block_tokens: int = BLOCK_TOKENS
+    spark: SparkSession,
+    source_dir: str,
+    separator: int = END_OF_TEXT,
+    id_bytes: int = 2,
+    block_tokens: int = BLOCK_TOKENS,
 ) -> DataFrame:
-    """Find every document in the token files below ``path``.
+    """Find every document in the token files below ``source_dir``.
 
     Returns its ``file``, its ``ordinal`` and ``start`` there (both from 0) and its ``n_tokens``, without
     the separator. Two separators in a row enclose a document of no tokens. Ids after a file's last
@@ -71,13 +77,13 @@ def count_tokens(
     Each task reads just its blocks, through Arrow. In a store that only Spark can open, a task reads a
     whole file instead, which must then be under 2 GB.
     """
-    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    files = spark.read.format("binaryFile").load(source_dir, recursiveFileLookup=True)
     blocks = (
         files.select(F.col("path").alias("file"), quotient(F.col("length"), id_bytes).alias("file_tokens"), "content")
         .where(F.col("file_tokens") > 0)
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("file_tokens") - 1, F.lit(block_tokens))))
     )
-    if _arrow_can_open(Folder(spark, path).uri()):
+    if _arrow_can_open(Folder(spark, source_dir).uri()):
         blocks = blocks.drop("content").repartition(shuffle_partitions(spark), "file", "block")
     else:
         first_byte = (F.col("block") * id_bytes + 1).cast("int")

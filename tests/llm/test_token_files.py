@@ -5,6 +5,9 @@ import pytest
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
+from chronomart.cli import main
+from chronomart.discovery import jobs_in
+from chronomart.llm import token_files
 from chronomart.llm.token_files import count_tokens, write_token_files
 from chronomart.llm.vocabularies import open_vocabulary, vocabulary_file
 from tests.comparison import rows_of
@@ -60,3 +63,11 @@ def test_a_separator_that_text_can_produce_is_refused(documents, tmp_path):
     vocabulary = open_vocabulary(vocabulary_file("byte_bpe_50k.tiktoken"))
     with pytest.raises(PythonException, match="id of ordinary text"):
         write_token_files(documents(["!"]), str(tmp_path / "tokens"), vocabulary, separator=0)
+
+
+def test_the_command_line_counts_a_folder_of_token_files(spark, tmp_path):
+    (tmp_path / "tokens").mkdir()
+    np.array([5, 6, 0, 7, 0], "<u4").tofile(tmp_path / "tokens" / "a.bin")
+    options = f"--source-dir {tmp_path}/tokens --separator 0 --id-bytes 4 --output {tmp_path}/counts"
+    assert main(["count_tokens", *options.split()], jobs_in([token_files])) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/counts").select("ordinal", "n_tokens")) == [(0, 2), (1, 1)]
