@@ -134,14 +134,21 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     )
 
 
-def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS, id_bytes: int = 4) -> DataFrame:
-    """Per sequence, its ``ids`` padded to ``capacity``, and the ``doc_ids`` and ``lengths`` of its pieces."""
+def assemble_sequences(
+    packed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS, id_bytes: int = 4, pad_powers_of_two: bool = True
+) -> DataFrame:
+    """Per sequence, its ``ids`` padded to ``capacity``, and the ``doc_ids`` and ``lengths`` of its pieces.
+
+    Without ``pad_powers_of_two``, a sequence of such a length stays as it is, for trainers that batch by length.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
     padded = F.rpad(joined, capacity * id_bytes, F.lit(pad_id.to_bytes(id_bytes, "little")))
+    if not pad_powers_of_two:
+        padded = F.when(F.bit_count("n_tokens") == 1, joined).otherwise(padded)
     return (
         packed.groupBy("sequence_id")
-        .agg(in_order.alias("pieces"))
+        .agg(in_order.alias("pieces"), F.sum("length").alias("n_tokens"))
         .select(
             "sequence_id",
             padded.alias("ids"),

@@ -71,3 +71,11 @@ def test_sequences_unpack_to_the_documents(documents, id_bytes):
 def test_a_piece_that_cannot_fit_is_refused(frame):
     with pytest.raises(ValueError, match="from 1 to 8"):
         pack_pieces(frame("doc_id bigint, start bigint, length bigint", [(1, 0, 9)]), 8)
+
+
+@pytest.mark.parametrize(("pad_powers_of_two", "sizes"), [(True, [8] * 8), (False, [1, 2, 8, 4, 8, 8, 8, 8])])
+def test_a_power_of_two_can_be_left_unpadded(frame, pad_powers_of_two, sizes):
+    columns = "sequence_id bigint, offset bigint, doc_id bigint, length bigint, ids binary"
+    packed = frame(columns, [(length, 0, length, length, b"x" * length) for length in range(1, 9)])
+    sequences = assemble_sequences(packed, 0, 8, 1, pad_powers_of_two)
+    assert [len(row.ids) for row in sorted(sequences.collect())] == sizes
