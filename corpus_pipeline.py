@@ -14,9 +14,9 @@ from chronomart.llm.line_dedup import drop_repeated_runs
 from chronomart.llm.mixing import mixed_documents, plan_mix
 from chronomart.llm.packing import cut_documents, pack_pieces
 from chronomart.llm.quality_rules import default_vocabularies, drop_low_quality
-from chronomart.llm.queries import END_ID, cyclic_weights, read_table, training_vocabulary
+from chronomart.llm.queries import END_ID, cyclic_weights, training_vocabulary
 from chronomart.llm.simhash import drop_near_duplicates
-from chronomart.scratch import materialize
+from chronomart.llm.stages import run_stages
 
 # Every id of the training vocabulary fits into two bytes.
 ID_BYTES = 2
@@ -56,12 +56,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read back."""
-    docs = read_table(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read back.
+
+    The results go to the shared folder, or to ``work_dir``, where a later run takes up the finished ones.
+    """
+    return run_stages(spark, sf_dir, STAGES, work_dir)
 
 
 def _with_lengths(docs: DataFrame) -> DataFrame:
