@@ -24,8 +24,8 @@ from chronomart.llm.licence_texts import NOTICES, PHRASES, Template
 from chronomart.llm.suffix_automaton import SuffixAutomaton
 from chronomart.llm.words import Words
 
-# The automaton goes to every task, and takes about a hundred times the size of its templates.
-MAX_TEMPLATE_BYTES = 2 << 20
+# The automaton goes to every task, and takes about 250 times the size of its templates.
+MAX_TEMPLATE_BYTES = 1 << 20
 
 FINDING_COLUMNS = """
     n_words long,
