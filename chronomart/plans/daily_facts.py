@@ -18,7 +18,11 @@ def merge_facts(table: Table, facts: DataFrame, key: str, arrival: Sequence[str]
     No stored fact is lost. One is replaced by a delivery that comes before it by the columns
     ``arrival``, or, with ``refresh``, by the same delivery with other values. Stored facts are looked up
     within the range of the new keys, so where ids grow with time, a window costs about its own days.
+
+    The sources of stored facts may have expired, so a merge that crashed while it swapped their days is
+    finished first.
     """
+    table.recover()
     if not table.partitions():
         table.rebuild(facts)
         return
@@ -34,4 +38,4 @@ def merge_facts(table: Table, facts: DataFrame, key: str, arrival: Sequence[str]
     touched = winners.select(F.explode(F.array_append(F.coalesce("_days", F.array()), F.col(day))))
     days = [value for (value,) in touched.distinct().collect()]
     staying = table.read_partitions(days).join(winners, key, "left_anti")
-    table.replace_partitions(days, staying.unionByName(winners.drop("_days")))
+    table.replace_recoverably(days, staying.unionByName(winners.drop("_days")))

@@ -19,7 +19,7 @@ from pyspark.sql.types import DateType, IntegralType, StructType
 
 from chronomart.functions.comparison import is_among
 from chronomart.operators.quality import enforce_constraints
-from chronomart.scratch import cached
+from chronomart.scratch import cached, fresh_folder
 from chronomart.sources.folders import MARK_SUCCESS, Folder
 
 logger = logging.getLogger(__name__)
@@ -33,6 +33,9 @@ FEW_PARTITIONS = 4
 # What Spark calls the partition of null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The note of a replacement that has been staged and not yet carried out to its end.
+_PENDING_NOTE = "pending"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -134,6 +137,28 @@ class Table:
         """
         self._replace(values, rows)
 
+    def replace_recoverably(self, values: Collection[PartitionValue], rows: DataFrame) -> None:
+        """:meth:`replace_partitions` for rows that cannot be derived again from any source.
+
+        Spark swaps folders in two steps, and a crash between them loses a partition. So the checked rows
+        are first staged in the shared folder, from where :meth:`recover` can repeat the replacement.
+        """
+        if not values:
+            return
+        texts, staged = list(map(self._partition_text, values)), fresh_folder(self.spark, "staged-partitions")
+        self._confined(values, rows).write.parquet(staged)
+        self.spec.check(self.spark.read.schema(self.schema).parquet(staged))
+        self.folder.write_note(_PENDING_NOTE, {"rows": staged, "partitions": texts})
+        self.recover()
+
+    def recover(self) -> None:
+        """Finish a :meth:`replace_recoverably` that was cut short, if any was. Only the writer may call this."""
+        if pending := self.folder.note(_PENDING_NOTE):
+            values = [self._partition_value(text) for text in pending["partitions"]]
+            staged = self.spark.read.schema(self.schema).parquet(pending["rows"])
+            Table(self.folder, self.spec.unchecked(), self.admit).replace_partitions(values, staged)
+            self.folder.write_note(_PENDING_NOTE, {})
+
     def rewrite_partitions(self, values: Collection[PartitionValue]) -> None:
         """Write these partitions again, with the rows that are still admitted. Complete ones stay so."""
         complete = [partition for partition in self._existing(values) if partition.is_complete()]
@@ -145,16 +170,20 @@ class Table:
         if not values:
             return
         name = self.spec.partition_by
-        stray = F.raise_error(f"{self.spec.name}: a row lies outside the partitions being replaced")
-        guarded = F.when(is_among(F.col(name), values), F.col(name)).otherwise(stray)
         old_files = [(partition, partition.any_data_file()) for partition in self._existing(values)]
-        self._overwrite(self._typed(rows).withColumn(name, guarded), "dynamic", gather=len(values) > FEW_PARTITIONS)
+        self._overwrite(self._confined(values, rows), "dynamic", gather=len(values) > FEW_PARTITIONS)
         # A dynamic overwrite passes over the partitions for which it has no rows.
         for partition, old_file in old_files:
             if old_file and (partition / old_file).exists():
                 self._write_partition(partition, self._scan([]).drop(name))
         logger.info("replaced %d partitions of %s", len(values), self.folder.path)
 
+    def _confined(self, values: Collection[PartitionValue], rows: DataFrame) -> DataFrame:
+        """``rows`` in the table's types, failing on any that belongs to another partition."""
+        name = self.spec.partition_by
+        stray = F.raise_error(f"{self.spec.name}: a row lies outside the partitions being replaced")
+        return self._typed(rows).withColumn(name, F.when(is_among(F.col(name), values), F.col(name)).otherwise(stray))
+
     def _overwrite(self, rows: DataFrame, mode: str, gather: bool) -> None:
         with self._checked(rows):
             self._save(self._gathered(rows) if gather else rows, mode)
@@ -196,10 +225,13 @@ class Table:
         return [self._partition(value) for value in self.partitions() if value in values]
 
     def _partition(self, value: PartitionValue) -> Folder:
+        return self.folder / f"{self.spec.partition_by}={self._partition_text(value)}"
+
+    def _partition_text(self, value: PartitionValue) -> str:
         text = _NULL_PARTITION if value is None else str(value)
         if not re.fullmatch(r"[\w-]+", text):
             raise ValueError(f"{self.spec.name}: {value!r} cannot name a partition")
-        return self.folder / f"{self.spec.partition_by}={text}"
+        return text
 
     def _partition_value(self, text: str) -> PartitionValue:
         kind = self.schema[self.spec.partition_by].dataType

@@ -22,6 +22,7 @@ from chronomart.plans.logs.loads import facts_from_logs
 from chronomart.plans.logs.retention import facts_outlive_logs
 from chronomart.plans.quality.gates import daily_loads_gated
 from chronomart.plans.users.bitemporal import user_history_as_known, user_scd2_bitemporal
+from chronomart.sources.tables import Table
 from tests.building import data_files, stored_tables
 from tests.comparison import assert_same_table, rows_of, run_sql
 
@@ -57,6 +58,21 @@ def test_facts_survive_their_logs_and_a_retry_in_the_next_window_adds_none(spark
     assert stored < data_files(warehouse_dir)
 
 
+def test_a_crash_while_a_day_is_swapped_loses_no_fact(spark, sources, warehouse_dir, monkeypatch):
+    def crash_between_old_and_new(table, *_):
+        for file in data_files(table.folder.path):
+            file.unlink()
+        raise RuntimeError("made to fail")
+
+    facts_from_logs(spark, sources(raw_logs=[logged(1, 1)]), warehouse_dir)
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="made to fail"):
+        patched.setattr(Table, "replace_partitions", crash_between_old_and_new)
+        facts_from_logs(spark, sources(raw_logs=[logged(2, 1, received=9)]), warehouse_dir)
+    assert not data_files(f"{warehouse_dir}/action_facts")
+    facts = facts_from_logs(spark, sources(raw_logs=[logged(3, 10)]), warehouse_dir)
+    assert rows_of(facts.select("action_id")) == [(1,), (2,), (3,)]
+
+
 def test_expired_lines_leave_the_warehouse_and_do_not_come_back(spark, sources, warehouse_dir):
     source_dir = sources(raw_logs=[logged(1, 3), logged(2, 4), logged(1, 18)])
     for _ in range(2):
