@@ -53,6 +53,11 @@ class Folder:
     def is_empty(self) -> bool:
         return not any(self.names())
 
+    def total_bytes(self) -> int:
+        """The size of all files below this folder."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
     def any_data_file(self) -> str | None:
         """The name of one data file directly inside."""
         return next((name for name in self.names() if not name.startswith(("_", "."))), None)

@@ -47,6 +47,11 @@ SOURCE_SCHEMAS = {
 }
 
 
+def source_path(source_dir: str, name: str) -> str:
+    """Where a source table lies."""
+    return f"{source_dir}/{name}.parquet"
+
+
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read ``<source_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{source_dir}/{name}.parquet")
+    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(source_path(source_dir, name))

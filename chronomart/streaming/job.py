@@ -1,7 +1,8 @@
-"""What all streaming jobs share: an inbox of Parquet files, a checkpoint and a merge per batch."""
+"""What all streaming jobs share: a watched folder of Parquet files, a checkpoint and a merge per batch."""
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chronomart.operators.calendar import rows_per_period
-from chronomart.sources.folders import MARK_SUCCESS
-from chronomart.sources.inputs import SOURCE_SCHEMAS, read_source
+from chronomart.sources.folders import MARK_SUCCESS, Folder
+from chronomart.sources.inputs import SOURCE_SCHEMAS, read_source, source_path
 from chronomart.sources.warehouse import STREAMS_FOLDER, Warehouse
 
 # The column that says when a row of each streamed source became available.
@@ -43,13 +44,16 @@ class StreamingJob(ABC):
         self.inbox = warehouse.folder / STREAMS_FOLDER / name / "inbox"
         self.checkpoint = warehouse.folder / STREAMS_FOLDER / name / "checkpoint"
         self.inbox.create()
+        self._watched, self._batch_bytes = self.inbox, MAX_BATCH_BYTES
 
     def stream(self, session: SparkSession) -> DataFrame:
-        """The stream whose batches :meth:`merge` gets; by default the rows of the inbox."""
+        """The stream whose batches :meth:`merge` gets; by default the rows of the watched folder."""
+        # The folders of an inbox are deliveries. Those of a table are partitions, whose names hold a column.
+        is_inbox = self._watched is self.inbox
         return (
             session.readStream.schema(SOURCE_SCHEMAS[self.source])
-            .options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge=MAX_FILE_AGE)
-            .parquet(self.inbox.path)
+            .options(recursiveFileLookup=is_inbox, maxBytesPerTrigger=self._batch_bytes, maxFileAge=MAX_FILE_AGE)
+            .parquet(self._watched.path)
         )
 
     @abstractmethod
@@ -66,19 +70,23 @@ class StreamingJob(ABC):
         if not delivery.is_complete():
             self.admit(rows).write.options(**MARK_SUCCESS).parquet(delivery.path, mode="overwrite")
 
+    def watch(self, table: Folder, batch_bytes: int = MAX_BATCH_BYTES) -> None:
+        """Read the files of a source table where they lie, instead of those of the inbox."""
+        self._watched, self._batch_bytes = table, batch_bytes
+
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the stream from its checkpoint, with a trigger such as ``processingTime="1 hour"``."""
         return (
             self.stream(self.spark)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.merge)
+            .foreachBatch(lambda batch, batch_id: self.merge(self.admit(batch), batch_id))
             .option("checkpointLocation", self.checkpoint.path)
             .trigger(**trigger)
             .start()
         )
 
     def catch_up(self) -> None:
-        """Merge all files that are new in the inbox, in batches, and stop."""
+        """Merge all files that are new in the watched folder, in batches, and stop."""
         query = self.start(availableNow=True)
         try:
             query.awaitTermination()
@@ -88,11 +96,20 @@ class StreamingJob(ABC):
     def replay(self, source_dir: str, deliveries: int) -> DataFrame:
         """Stream an archived source table, whole and unchanged, and return the result.
 
-        The table is delivered in spans of arrival days with about equally many rows. The stream
+        A table of at least ``deliveries`` files is read where it lies, in about that many batches, and
+        a rerun reads only the files that it has gained.
+
+        A file cannot be split between batches. So a table of fewer is copied into the inbox, in spans of
+        arrival days with about equally many rows, and the stream keeps to its inbox from then on. It
         stops after each delivery and restarts from its checkpoint for the next, as it does when it
         runs on a schedule. A rerun skips the deliveries that have been made.
         """
         rows = read_source(self.spark, source_dir, self.source)
+        table = Folder(self.spark, source_path(source_dir, self.source))
+        if self.inbox.is_empty() and table.is_folder() and len(rows.inputFiles()) >= deliveries:
+            self.watch(table, min(MAX_BATCH_BYTES, math.ceil(table.total_bytes() / deliveries)))
+            self.catch_up()
+            return self.read()
         day = F.col(ARRIVAL_COLUMNS[self.source]).cast("date")
         for first, last, count in _even_spans(rows_per_period(rows, day), deliveries):
             self.deliver(f"{first}-to-{last}-{count}-rows", rows.where(day.between(str(first), str(last))))

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from chronomart.discovery import equivalent_sql
-from chronomart.sources.inputs import SOURCE_SCHEMAS, read_source
+from chronomart.sources.inputs import SOURCE_SCHEMAS, read_source, source_path
 from chronomart.sources.warehouse import Warehouse
 from chronomart.streaming import dimensions, facts
 from chronomart.streaming.changelog import Changelog
@@ -64,6 +64,45 @@ def test_order_repeats_and_a_replayed_batch_change_nothing(rough_runs, awkward_d
     assert_same_table(rough_runs[stream].result(), run_sql(equivalent_sql(STREAMS[stream]), awkward_dir))
 
 
+@pytest.fixture(scope="module")
+def runs_in_place(spark, awkward_dir, tmp_path_factory):
+    """Each stream's result and inbox after a run on a table of several files, and another once it has grown."""
+
+    def run(stream, folder):
+        warehouse = Warehouse(spark, f"{folder}/warehouse")
+        source = stream(warehouse).source
+        rows = read_source(spark, awkward_dir, source)
+        for half, files in ((0, 2), (1, 1)):
+            some = rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(2)) == half)
+            some.repartition(files).write.parquet(source_path(folder, source), mode="append")
+            result = stream(warehouse).replay(folder, deliveries=1)
+        return result.toArrow(), data_files(stream(warehouse).inbox.path)
+
+    with ThreadPoolExecutor(len(STREAMS)) as pool:
+        yield {stream: pool.submit(run, stream, str(tmp_path_factory.mktemp("in-place"))) for stream in STREAMS}
+
+
+@pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
+def test_a_table_of_several_files_is_streamed_without_a_copy(runs_in_place, awkward_dir, stream):
+    result, copies = runs_in_place[stream].result()
+    assert not copies
+    assert_same_table(result, run_sql(equivalent_sql(STREAMS[stream]), awkward_dir))
+
+
+def test_a_partitioned_table_is_read_once_in_batches_and_without_barred_users(warehouse, frame, tmp_path):
+    days = [date(2024, 1, day) for day in range(1, 7)]
+    dumps = [{"user_id": user, "snapshot_date": day} for user in (1, 2) for day in days]
+    table = frame(SOURCE_SCHEMAS["user_snapshots"], dumps).coalesce(1)
+    table.write.parquet(source_path(tmp_path, "user_snapshots"), partitionBy="snapshot_date")
+    warehouse.bar(frame("user_id bigint", [(2,)]))
+    job, batches = dimensions.UserVersions(warehouse), []
+    job.merge = lambda rows, _: batches.append(rows_of(rows.select("user_id", "snapshot_date")))
+    for _ in range(2):
+        job.replay(str(tmp_path), deliveries=3)
+    assert len(batches) >= 3
+    assert sorted(row for rows in batches for row in rows) == [(1, day) for day in days]
+
+
 @pytest.fixture
 def batch(frame):
     def make(*deliveries):
