@@ -2,8 +2,10 @@
 
 The index keeps, for a block of rows, one bitmap per component and binary digit. A query's scores for
 the whole block are added up from those bitmaps with AND, OR and XOR, and the best rows are picked from
-the most significant slice of the sum downward. Index and queries are both cut into blocks that meet in
-an equi-join, so neither is broadcast and no task holds more than a block of each.
+the most significant slice of the sum downward.
+
+Queries are dealt into groups and the blocks of the index into lanes, so neither is broadcast. A *tile*
+streams one lane past one group, and holds only that group, one block and each query's best rows so far.
 
 In the kernels a sliced number is an array whose first axis is the digit, least significant first, and
 whose last axis is the 64-bit words of the bitmaps.
@@ -13,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +23,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chronomart.llm.arrays import ranges, run_offsets
 from chronomart.operators.skew import SHARDS_PER_PARTITION, shuffle_partitions
 from chronomart.scratch import materialize
 
 BLOCK_ROWS = 8192
-BLOCK_QUERIES = 512
+# Every group of queries costs a copy of the index. Memory bounds a group, and a tiny one is not worth its copy.
+BLOCK_QUERIES = 32768
+BLOCK_COMPONENTS = 2 << 20
+FEW_QUERIES = 512
 # Queries are scored together as long as one digit of all their terms takes at most this many words.
 WORDS_AT_ONCE = 1 << 16
 
@@ -74,16 +81,16 @@ def top_k(index: DataFrame, queries: DataFrame, k: int, block_queries: int = BLO
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for vec_ids, minima, slices, asked in zip(*batch.columns):
-                block = vec_ids.values.to_numpy(), minima.values.to_numpy(), slices.as_py()
-                yield _search_block(*block, asked.values, k)
+        rows = (row for batch in batches for row in batch.to_struct_array())
+        for _, of_tile in groupby(rows, lambda row: row["tile"].as_py()):
+            if (asked := next(of_tile)["asked"]).is_valid:
+                yield _search_tile(asked.values, of_tile, k)
 
     partitions = shuffle_partitions(index.sparkSession)
     queries = materialize(queries.groupBy("vec_id").agg(F.min("components").alias("components")), "queries")
-    n_groups = max(1, math.ceil(queries.count() / block_queries))
-    # With few groups of queries, the index is dealt into lanes as well, so that all tasks get work.
-    n_lanes = max(1, min(index.count(), SHARDS_PER_PARTITION * partitions // n_groups))
+    n_queries, width = queries.select(F.count("*"), F.max(F.size("components"))).first()
+    most_queries = max(1, min(block_queries, BLOCK_COMPONENTS // max(width or 1, k)))
+    n_groups, n_lanes = tile_grid(n_queries, index.count(), SHARDS_PER_PARTITION * partitions, most_queries)
     query_blocks = (
         queries.groupBy(F.pmod(F.hash("vec_id"), F.lit(n_groups)).alias("group"))
         .agg(F.collect_list(F.struct("vec_id", "components")).alias("asked"))
@@ -94,14 +101,44 @@ def top_k(index: DataFrame, queries: DataFrame, k: int, block_queries: int = BLO
         F.pmod(F.hash("vec_ids"), F.lit(n_lanes)).alias("lane"),
         F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))).alias("group"),
     )
-    tile = ["group", "lane"]
-    tiles = index_blocks.repartition(partitions, *tile).join(query_blocks.hint("merge"), tile)
-    found = tiles.select(*index.columns, "asked").mapInArrow(search, "query_id long, vec_id long, score long")
+    found = (
+        query_blocks.unionByName(index_blocks, allowMissingColumns=True)
+        .withColumn("tile", F.col("lane") * n_groups + F.col("group"))
+        .repartitionById(partitions, "tile")
+        .sortWithinPartitions("tile", F.isnull("asked"))
+        .mapInArrow(search, "query_id long, vec_id long, score long")
+    )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _search_block(vec_ids: np.ndarray, minima: np.ndarray, stored: bytes, asked: pa.Array, k: int) -> pa.RecordBatch:
+def tile_grid(n_queries: int, n_blocks: int, n_tiles: int, most_queries: int = BLOCK_QUERIES) -> tuple[int, int]:
+    """The numbers of groups and of lanes that give about ``n_tiles`` tiles.
+
+    The index is shuffled once per group and the queries once per lane, so the grid is as square as
+    groups of ``most_queries`` allow.
+    """
+    n_groups = max(1, math.ceil(n_queries / most_queries), min(math.isqrt(n_tiles), n_queries // FEW_QUERIES))
+    return n_groups, max(1, min(n_blocks, n_tiles // n_groups))
+
+
+def _search_tile(asked: pa.Array, blocks: Iterator[pa.StructScalar], k: int) -> pa.RecordBatch:
+    best = np.empty((3, 0), np.int64)
+    for block in blocks:
+        vec_ids, minima = (block[name].values.to_numpy() for name in ("vec_ids", "minima"))
+        best = _leaders(np.hstack([best, _search_block(vec_ids, minima, block["slices"].as_py(), asked, k)]), k)
+    return pa.record_batch(list(best), ["query_id", "vec_id", "score"])
+
+
+def _leaders(found: np.ndarray, k: int) -> np.ndarray:
+    """Each query's ``k`` best of the columns (query id, row id, score)."""
+    query_ids, vec_ids, scores = found
+    order = np.lexsort((vec_ids, -scores, query_ids))
+    counts = np.diff(run_offsets(query_ids[order]))
+    return found[:, order[ranges(np.zeros_like(counts), counts) < k]]
+
+
+def _search_block(vec_ids: np.ndarray, minima: np.ndarray, stored: bytes, asked: pa.Array, k: int) -> np.ndarray:
     slices = np.frombuffer(stored, np.uint64).reshape(-1, len(minima), math.ceil(len(vec_ids) / 64))
     # A negative weight counts the complement of its component; the last term is zero, for padding.
     terms = np.concatenate([slices, ~slices, np.zeros_like(slices[:, :1])], axis=1)
@@ -116,7 +153,7 @@ def _search_block(vec_ids: np.ndarray, minima: np.ndarray, stored: bytes, asked:
         digits = (sums[:64, query, row // 64] >> (row % 64).astype(np.uint64)) & 1
         values = (digits << np.arange(len(digits), dtype=np.uint64)[:, None]).sum(axis=0).view(np.int64)
         found.append([query_ids[some][query], vec_ids[row], values + constants[some][query]])
-    return pa.record_batch(list(np.hstack(found)), ["query_id", "vec_id", "score"])
+    return np.hstack(found)
 
 
 def _weighted_sums(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:

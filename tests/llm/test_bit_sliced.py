@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from chronomart.llm.bit_sliced import build_index, quantise, top_k
+from chronomart.llm.bit_sliced import BLOCK_QUERIES, build_index, quantise, tile_grid, top_k
 from tests.comparison import rows_of
 
 COLUMNS = "vec_id bigint, embedding array<double>"
@@ -37,3 +37,16 @@ def test_odd_vectors_have_a_defined_part(frame):
     unusable = [(5, None), (6, [1.0, None]), (7, [math.nan]), (8, [-math.inf]), (9, [1e30]), (None, [1.0])]
     rows = quantise(frame(COLUMNS, usable + unusable), 64)
     assert rows_of(top_k(build_index(rows), rows, 20)) == brute_force(usable, 20)
+
+
+def test_groups_without_queries_and_lanes_without_blocks_add_nothing(frame):
+    vectors = [(row, [row / 64, 1.0]) for row in range(12)]
+    rows = quantise(frame(COLUMNS, vectors).coalesce(1), 64)
+    assert rows_of(top_k(build_index(rows, block_rows=6), rows, 3, block_queries=1)) == brute_force(vectors, 3)
+    assert top_k(build_index(rows.limit(0)), rows, 3).isEmpty()
+
+
+def test_more_queries_cost_no_more_copies_of_the_index_until_the_groups_are_full():
+    assert tile_grid(100, 10_000, 900) == (1, 900)
+    assert tile_grid(20_000, 10_000, 900) == tile_grid(30 * BLOCK_QUERIES, 10_000, 900) == (30, 30)
+    assert tile_grid(90 * BLOCK_QUERIES, 10_000, 900) == (90, 10)
