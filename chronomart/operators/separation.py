@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import ExitStack
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.operators.skew import HotKeys, lookup_join
+from chronomart.operators.skew import repeated_lookups
 from chronomart.scratch import fresh_folder, materialize
 
 # The memberships are cut down to the open members whenever these have become this many times fewer.
@@ -24,8 +26,8 @@ def separation(memberships: DataFrame, member: str, group: str, sources: DataFra
     A breadth-first search without a depth limit. Each hop goes from members to their groups and on
     to those groups' members, so a large group costs its size and not its pairs. Each hop is written
     once, which keeps plans flat, and the late hops of a long chain read only what is left to search.
+    The memberships stay partitioned by member and by group, so a hop shuffles only what it reaches.
     """
-    hot_members, hot_groups = HotKeys(memberships, [member]), HotKeys(memberships, [group])
     members = memberships.select(member).distinct()
     found = sources.select(member, F.lit(None).cast(sources.schema[member].dataType).alias("via"))
     folder = fresh_folder(memberships.sparkSession, "separation")
@@ -34,30 +36,33 @@ def separation(memberships: DataFrame, member: str, group: str, sources: DataFra
     def reached_in(*hop_counts: int) -> DataFrame:
         return reader.parquet(*(f"{folder}/hops={hops}" for hops in hop_counts if hops >= 0))
 
+    def lookups(rows: DataFrame) -> list[Callable[[DataFrame, str], DataFrame]]:
+        sides = (member, group), (group, member)
+        return [arranged.enter_context(repeated_lookups(rows, [key], [other])) for key, other in sides]
+
     unreached = searchable = members.count()
-    for hops in count():
-        found.write.parquet(f"{folder}/hops={hops}")
-        frontier = reached_in(hops).select(member)
-        newly_reached = frontier.count()
-        if newly_reached in (0, unreached):
-            break
-        if unreached * SHRINK_FACTOR <= searchable:
-            settled = reached_in(*range(hops)).select(member)
-            still_open = lookup_join(memberships, settled, [member], [group], "left_anti", hot=hot_members)
-            memberships, searchable = materialize(still_open, "open-memberships"), unreached
-        unreached -= newly_reached
-        entered = (
-            lookup_join(memberships, frontier, [member], [group], "left_semi", hot=hot_members)
-            .groupBy(group)
-            .agg(F.min(member).alias("via"))
-        )
-        # Links go both ways, so a neighbour that is not new was reached in the last two hops.
-        found = (
-            lookup_join(memberships, entered, [group], [member], "inner", hot=hot_groups)
-            .groupBy(member)
-            .agg(F.min("via").alias("via"))
-            .join(reached_in(hops - 1, hops).drop("via"), member, "left")
-            .where(F.col("hops").isNull())
-            .drop("hops")
-        )
+    with ExitStack() as arranged:
+        by_member, by_group = lookups(memberships)
+        for hops in count():
+            found.write.parquet(f"{folder}/hops={hops}")
+            frontier = reached_in(hops).select(member)
+            newly_reached = frontier.count()
+            if newly_reached in (0, unreached):
+                break
+            if unreached * SHRINK_FACTOR <= searchable:
+                settled = reached_in(*range(hops)).select(member)
+                still_open, searchable = materialize(by_member(settled, "left_anti"), "open-memberships"), unreached
+                arranged.close()
+                by_member, by_group = lookups(still_open)
+            unreached -= newly_reached
+            entered = by_member(frontier, "left_semi").groupBy(group).agg(F.min(member).alias("via"))
+            # Links go both ways, so a neighbour that is not new was reached in the last two hops.
+            found = (
+                by_group(entered, "inner")
+                .groupBy(member)
+                .agg(F.min("via").alias("via"))
+                .join(reached_in(hops - 1, hops).drop("via"), member, "left")
+                .where(F.col("hops").isNull())
+                .drop("hops")
+            )
     return members.join(reader.parquet(folder), member, "left").select(member, "hops", "via")

@@ -8,12 +8,15 @@ hot keys themselves, and only those.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronomart.scratch import cached
+
 # A hot key is cut into shards of about a quarter of an average shuffle partition.
 SHARDS_PER_PARTITION = 4
 MIN_SHARD_ROWS = 100
@@ -99,11 +102,36 @@ def lookup_join(
     on = list(keys)
     if not is_broadcastable(few) and hot.shards:
         shards = hot.shard_count(keys)
-        many = many.withColumn("_shard", F.pmod(F.xxhash64(*spread_by), shards).cast("int"))
-        few = few.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+        many, few = _in_one_shard(many, shards, spread_by), _in_every_shard(few, shards)
         on.append("_shard")
     theirs = {name: f"_their_{name}" for name in on}
     matches = [F.col(name) == F.col(other) for name, other in theirs.items()]
     if condition is not None:
         matches.append(condition)
     return many.join(few.withColumnsRenamed(theirs), matches, how).drop("_shard", *theirs.values())
+
+
+@contextmanager
+def repeated_lookups(
+    many: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function of ``few`` and ``how`` that joins as :func:`lookup_join` does, for use in a loop.
+
+    ``many`` is salted, shuffled and sorted once and then cached, so each join shuffles only its ``few``.
+    """
+    if is_broadcastable(many):
+        yield lambda few, how: many.join(few, list(keys), how)
+        return
+    hot, on = HotKeys(many, keys), [*keys, "_shard"]
+    shards = hot.shard_count(keys) if hot.shards else F.lit(1)
+    spread = _in_one_shard(many, shards, spread_by).repartition(shuffle_partitions(many.sparkSession), *on)
+    with cached(spread.sortWithinPartitions(*on)) as arranged:
+        yield lambda few, how: arranged.join(_in_every_shard(few, shards), on, how).drop("_shard")
+
+
+def _in_one_shard(rows: DataFrame, shards: Column, spread_by: Sequence[str]) -> DataFrame:
+    return rows.withColumn("_shard", F.pmod(F.xxhash64(*spread_by), shards).cast("int"))
+
+
+def _in_every_shard(rows: DataFrame, shards: Column) -> DataFrame:
+    return rows.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))

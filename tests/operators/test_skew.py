@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chronomart.operators.dedup import first_per_key, last_per_key
-from chronomart.operators.skew import FILE_POSITION, HotKeys, is_broadcastable, lookup_join
+from chronomart.operators.skew import FILE_POSITION, HotKeys, is_broadcastable, lookup_join, repeated_lookups
 from chronomart.scratch import materialize
 from tests.comparison import rows_of
 
@@ -91,3 +91,13 @@ def test_deduplication_keeps_whole_rows(frame):
     assert rows_of(last_per_key(rows, ["key"], ["at"], count_as="n")) == [(1, 2, None, "y", 3)]
     with pytest.raises(ValueError, match="order_by"):
         first_per_key(rows, ["key"], [])
+
+
+@pytest.mark.parametrize("count", [60, 3000], ids=["even", "skewed"])
+def test_repeated_lookups_equal_plain_joins_and_shuffle_only_the_small_side(shuffling_spark, capsys, count):
+    facts, labels = skewed_facts(shuffling_spark, count), dimension(shuffling_spark)
+    with repeated_lookups(facts, ["key"], ["id"]) as look_up:
+        for how in ("inner", "left_semi", "left_anti"):
+            assert rows_of(look_up(labels, how)) == rows_of(facts.join(labels, "key", how))
+        look_up(labels, "inner").explain()
+    assert capsys.readouterr().out.count("ENSURE_REQUIREMENTS") == 1
