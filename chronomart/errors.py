@@ -17,5 +17,9 @@ class MissingInput(LoadError):
     """A source has no rows for the date that is being loaded."""
 
 
+class UnfinishedErasure(LoadError):
+    """An erasure is running or was cut short, so tables may be half rewritten."""
+
+
 class NotAWarehouse(LoadError):
     """The folder to load into belongs to something else."""

@@ -22,7 +22,7 @@ from chronomart.plans.users.master import USER_MASTER, master_users
 from chronomart.plans.users.model import CONTACT_COLUMNS, latest_contacts, open_profile_history
 from chronomart.plans.users.snapshots import USERS_BY_MONTH, store_months
 from chronomart.scratch import materialize
-from chronomart.sources.erasing import erase_everywhere
+from chronomart.sources.erasing import erase_everywhere, open_for_erasure
 from chronomart.sources.inputs import SOURCE_SCHEMAS, read_source
 from chronomart.sources.tables import Table, TableSpec
 from chronomart.sources.warehouse import Warehouse
@@ -40,7 +40,7 @@ def user_erasure(spark: SparkSession, source_dir: str, warehouse_dir: str | None
     run; the sources themselves are never changed. The users also go from everything else in the
     warehouse, and are barred from it.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse = open_for_erasure(spark, warehouse_dir)
     requests = read_source(spark, source_dir, "user_deletions")
 
     def erase_from(name: str) -> DataFrame:
@@ -67,7 +67,7 @@ def warehouse_erasure(
     Returns for each of five derived tables what it held, what went, and what it holds in the end.
     A warehouse without them first gets them as of ``built_as_of``.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse = open_for_erasure(spark, warehouse_dir)
     requests = read_source(spark, source_dir, "user_deletions")
     if not warehouse.table(CURRENT_CONTACTS).is_built():
         derive_user_tables(warehouse, source_dir, built_as_of)
@@ -114,6 +114,7 @@ def working_copy(source: str) -> TableSpec:
 
 def erase_users(table: Table, requests: DataFrame) -> DataFrame:
     """Rewrite the partitions that hold a requested user, and count the rows before and after."""
+    table.recover()
     day = table.spec.partition_by
     deleted = requests.select("user_id", F.lit(True).alias("is_deleted")).distinct()
     flagged = lookup_join(table.read(), deleted, ["user_id"], spread_by=FILE_POSITION)
@@ -127,7 +128,7 @@ def erase_users(table: Table, requests: DataFrame) -> DataFrame:
         "erasure-audit",
     )
     affected = occurring_periods(audit.where(F.col("rows_erased") > 0), day)
-    table.replace_partitions(affected, flagged.where(is_among(F.col(day), affected) & ~is_deleted))
+    table.replace_recoverably(affected, flagged.where(is_among(F.col(day), affected) & ~is_deleted))
     remaining = table.read().groupBy(day).agg(F.count("*").alias("rows_after"))
     return (
         audit.join(remaining, day, "left")

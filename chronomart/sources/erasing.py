@@ -1,18 +1,34 @@
-"""Erasing users from everything that a warehouse holds, whichever job wrote it."""
+"""Erasing users from everything that a warehouse holds, whichever job wrote it.
+
+What is rewritten may be the only copy of the other users' rows. So the rows that stay are first staged in
+the shared folder and entered in a journal, from which the next erasure finishes a rewrite that crashed.
+"""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from chronomart.concurrency import run_together
-from chronomart.scratch import materialize
+from chronomart.scratch import fresh_folder
 from chronomart.sources.batched_tables import BATCH_COLUMN
 from chronomart.sources.folders import MARK_SUCCESS, Folder
-from chronomart.sources.tables import TableSpec
-from chronomart.sources.warehouse import STREAMS_FOLDER, StoredTable, Warehouse, user_column
+from chronomart.sources.tables import Table, TableSpec
+from chronomart.sources.warehouse import ERASURE_NOTE, STREAMS_FOLDER, StoredTable, Warehouse, user_column
+
+JOURNAL_FOLDER = "_erasure/journal"
+
+
+def open_for_erasure(spark: SparkSession, root: str | None) -> Warehouse:
+    """Open a warehouse, and finish the erasure that was cut short there, if one was."""
+    warehouse = Warehouse(spark, root, erasing=True)
+    if warehouse.folder.note(ERASURE_NOTE):
+        _erase_barred(warehouse)
+    return warehouse
 
 
 def erase_everywhere(warehouse: Warehouse, users: DataFrame) -> None:
@@ -20,11 +36,24 @@ def erase_everywhere(warehouse: Warehouse, users: DataFrame) -> None:
 
     That covers every table with a user column, its old generations and parts included, and the inboxes
     of the streams. The bar comes first, so an erasure that stops midway is finished by the next one.
+    Until then, other jobs cannot open the warehouse.
     """
     warehouse.bar(users)
+    _erase_barred(warehouse)
+
+
+def _erase_barred(warehouse: Warehouse) -> None:
+    warehouse.folder.write_note(ERASURE_NOTE, {"begun": True})
+    for entry in (warehouse.folder / JOURNAL_FOLDER).notes().values():
+        if "rows" in entry:
+            _swap_in(warehouse, entry)
+        else:
+            with _journalled(warehouse, entry):
+                _open_table(warehouse, entry).recover()
     tables = [partial(_erase_table, warehouse, *table) for table in warehouse.stored_tables().items()]
     deliveries = [partial(_erase_folder, warehouse, folder) for folder in _deliveries(warehouse)]
     run_together(warehouse.spark, *tables, *deliveries)
+    warehouse.folder.write_note(ERASURE_NOTE, {})
 
 
 def _erase_table(warehouse: Warehouse, name: str, stored: StoredTable) -> None:
@@ -32,21 +61,49 @@ def _erase_table(warehouse: Warehouse, name: str, stored: StoredTable) -> None:
     if partition_by is None:
         _erase_folder(warehouse, stored.folder)
     elif (rows := stored.folder.read_parquet()) and (user := user_column(rows)):
-        spec = TableSpec(name, rows.schema.toDDL(), partition_by, entity=[user])
-        barred = warehouse.barred_rows(rows)
+        spec = {"name": name, "columns": rows.schema.toDDL(), "partition_by": partition_by, "entity": [user]}
         if rows.columns[-2:] == [partition_by, BATCH_COLUMN]:
-            for share in barred.select(partition_by, BATCH_COLUMN).distinct().collect():
-                _erase_folder(warehouse, warehouse.batches(spec).share(*share))
+            for share in warehouse.barred_rows(rows).select(partition_by, BATCH_COLUMN).distinct().collect():
+                _erase_folder(warehouse, warehouse.batches(TableSpec(**spec)).share(*share))
         else:
-            table = warehouse.snapshots(spec) if stored.buckets else warehouse.table(spec)
-            table.rewrite_partitions([value for (value,) in barred.select(partition_by).distinct().collect()])
+            _erase_partitions(warehouse, {"target": name, "spec": spec, "buckets": stored.buckets})
+
+
+def _erase_partitions(warehouse: Warehouse, entry: dict) -> None:
+    with _journalled(warehouse, entry):
+        table = _open_table(warehouse, entry)
+        # A load may have left a replacement of its own unfinished.
+        table.recover()
+        barred = warehouse.barred_rows(table.read_partitions(set(table.partitions())))
+        table.rewrite_partitions([value for (value,) in barred.select(table.spec.partition_by).distinct().collect()])
+
+
+def _open_table(warehouse: Warehouse, entry: dict) -> Table:
+    spec, buckets = TableSpec(**entry["spec"]), entry["buckets"]
+    return warehouse.snapshots(spec, buckets) if buckets else warehouse.table(spec)
 
 
 def _erase_folder(warehouse: Warehouse, folder: Folder) -> None:
     rows = folder.read_parquet(recursiveFileLookup=True)
     if rows and user_column(rows) and not warehouse.barred_rows(rows).isEmpty():
-        kept = materialize(warehouse.admit(rows), "kept-rows")
-        kept.write.options(**MARK_SUCCESS).parquet(folder.path, mode="overwrite")
+        staged = fresh_folder(warehouse.spark, "kept-rows")
+        warehouse.admit(rows).write.parquet(staged)
+        _swap_in(warehouse, {"target": folder.path.removeprefix(f"{warehouse.folder.path}/"), "rows": staged})
+
+
+def _swap_in(warehouse: Warehouse, entry: dict) -> None:
+    with _journalled(warehouse, entry):
+        kept = warehouse.spark.read.parquet(entry["rows"])
+        kept.write.options(**MARK_SUCCESS).save((warehouse.folder / entry["target"]).path, "parquet", "overwrite")
+
+
+@contextmanager
+def _journalled(warehouse: Warehouse, entry: dict) -> Iterator[None]:
+    """Keep ``entry`` in the journal until the block has succeeded."""
+    journal, name = warehouse.folder / JOURNAL_FOLDER, hashlib.sha256(entry["target"].encode()).hexdigest()
+    journal.write_note(name, entry)
+    yield
+    journal.write_note(name, {})
 
 
 def _deliveries(warehouse: Warehouse) -> Iterator[Folder]:

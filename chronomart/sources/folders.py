@@ -90,6 +90,12 @@ class Folder:
             except json.JSONDecodeError:
                 return {}
 
+    def notes(self) -> dict[str, dict]:
+        """All notes that say anything, by name."""
+        files = (self / "_notes").names() if (self / "_notes").exists() else ()
+        names = [file.removesuffix(".json") for file in files if file.endswith(".json")]
+        return {name: facts for name in names if (facts := self.note(name))}
+
     def write_note(self, name: str, facts: dict) -> None:
         system, path = (self / f"_notes/{name}.json")._resolve()
         with closing(system.create(path, True)) as file:

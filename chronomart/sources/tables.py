@@ -10,8 +10,10 @@ import logging
 import re
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
+from copy import copy
 from dataclasses import dataclass, field, replace
 from datetime import date
+from itertools import compress
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -142,13 +144,15 @@ class Table:
 
         Spark swaps folders in two steps, and a crash between them loses a partition. So the checked rows
         are first staged in the shared folder, from where :meth:`recover` can repeat the replacement.
+        Partitions that were complete stay so.
         """
         if not values:
             return
         texts, staged = list(map(self._partition_text, values)), fresh_folder(self.spark, "staged-partitions")
         self._confined(values, rows).write.parquet(staged)
         self.spec.check(self.spark.read.schema(self.schema).parquet(staged))
-        self.folder.write_note(_PENDING_NOTE, {"rows": staged, "partitions": texts})
+        complete = [self._partition(value).is_complete() for value in values]
+        self.folder.write_note(_PENDING_NOTE, {"rows": staged, "partitions": texts, "complete": complete})
         self.recover()
 
     def recover(self) -> None:
@@ -156,15 +160,17 @@ class Table:
         if pending := self.folder.note(_PENDING_NOTE):
             values = [self._partition_value(text) for text in pending["partitions"]]
             staged = self.spark.read.schema(self.schema).parquet(pending["rows"])
-            Table(self.folder, self.spec.unchecked(), self.admit).replace_partitions(values, staged)
+            unchecked = copy(self)
+            unchecked.spec = self.spec.unchecked()
+            # In this table's own layout, but not by a snapshot table's method, which calls every period complete.
+            Table.replace_partitions(unchecked, values, staged)
+            for value in compress(values, pending.get("complete", ())):
+                self._partition(value).mark_complete()
             self.folder.write_note(_PENDING_NOTE, {})
 
     def rewrite_partitions(self, values: Collection[PartitionValue]) -> None:
-        """Write these partitions again, with the rows that are still admitted. Complete ones stay so."""
-        complete = [partition for partition in self._existing(values) if partition.is_complete()]
-        self._replace(values, self.read_partitions(values))
-        for partition in complete:
-            partition.mark_complete()
+        """Write these partitions again, recoverably, with the rows that are still admitted."""
+        self.replace_recoverably(values, self.read_partitions(values))
 
     def _replace(self, values: Collection[PartitionValue], rows: DataFrame) -> None:
         if not values:

@@ -7,8 +7,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chronomart.errors import LoadError, NotAWarehouse
-from chronomart.operators.skew import lookup_join
+from chronomart.errors import LoadError, NotAWarehouse, UnfinishedErasure
+from chronomart.operators.skew import HotKeys, lookup_join
 from chronomart.scratch import fresh_folder
 from chronomart.sources.batched_tables import BatchedTable
 from chronomart.sources.entity_tables import EntityTable, VersionedTable
@@ -25,6 +25,9 @@ STREAMS_FOLDER = "_streams"
 USER_COLUMNS = ("user_id", "uid")
 BARRED_USERS = TableSpec("_erasure/barred_users", "user_id bigint", entity=["user_id"])
 
+# The note of an erasure that has begun to rewrite tables and not yet ended.
+ERASURE_NOTE = "erasure"
+
 _TABLE_FOLDER = re.compile(r"(?P<table>[^_.].*?)(_in_(?P<buckets>\d+)_buckets)?")
 
 
@@ -47,9 +50,10 @@ class Warehouse:
     then cannot cost anyone else their files.
 
     Once a user is barred, no table of the warehouse takes that user's rows again, whichever job writes.
+    While an erasure is unfinished, only a job that is ``erasing`` can open the warehouse.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, erasing: bool = False):
         self.spark = spark
         self.folder = Folder(spark, root or fresh_folder(spark, "warehouse"))
         self.folder.create()
@@ -57,6 +61,8 @@ class Warehouse:
         if not (self.folder.is_empty() or marker.exists()):
             raise NotAWarehouse(f"{root} holds files that this library did not write")
         marker.create()
+        if self.folder.note(ERASURE_NOTE) and not erasing:
+            raise UnfinishedErasure(f"an erasure of {root} has not ended; if it was stopped, run it again")
 
     def table(self, spec: TableSpec) -> Table:
         """A table that is written as a whole or by partition."""
@@ -94,10 +100,10 @@ class Warehouse:
         barred = EntityTable(self.folder / BARRED_USERS.name, BARRED_USERS)
         barred.update(users.select("user_id").dropna().distinct().join(barred.read(), "user_id", "left_anti"))
 
-    def admit(self, rows: DataFrame) -> DataFrame:
-        """``rows`` without those of barred users."""
+    def admit(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+        """``rows`` without those of barred users. A stream cannot be counted, so it must name its ``hot`` users."""
         is_affected = user_column(rows) and (self.folder / BARRED_USERS.name).exists()
-        return self._against_the_bar(rows, "left_anti") if is_affected else rows
+        return self._against_the_bar(rows, "left_anti", hot) if is_affected else rows
 
     def barred_rows(self, rows: DataFrame) -> DataFrame:
         """The rows of barred users."""
@@ -111,6 +117,6 @@ class Warehouse:
             if (match := _TABLE_FOLDER.fullmatch(name)) and not (self.folder / name).is_empty()
         }
 
-    def _against_the_bar(self, rows: DataFrame, how: str) -> DataFrame:
+    def _against_the_bar(self, rows: DataFrame, how: str, hot: HotKeys | None = None) -> DataFrame:
         user, barred = user_column(rows), EntityTable(self.folder / BARRED_USERS.name, BARRED_USERS)
-        return lookup_join(rows, barred.read().toDF(user), [user], rows.columns, how)
+        return lookup_join(rows, barred.read().toDF(user), [user], rows.columns, how, hot=hot)

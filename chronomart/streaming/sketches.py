@@ -7,7 +7,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from chronomart.operators.sketches import estimate_distinct
+from chronomart.operators.skew import HotKeys
 from chronomart.plans.activity.growth import ACTIVE_USER_SKETCHES, daily_sketches
+from chronomart.sources.inputs import SOURCE_SCHEMAS
 from chronomart.sources.warehouse import Warehouse
 from chronomart.streaming.job import StreamingJob
 
@@ -21,6 +23,7 @@ class ActiveUserSketches(StreamingJob):
 
     The state is one sketch of bounded size per day and device, so it can be kept for good and no
     late event needs to be dropped. A sketch ignores repeats, so retries need no deduplication.
+    Users who are barred when the stream starts are not counted; a sketch cannot forget those it has counted.
     """
 
     output_mode = "complete"
@@ -33,7 +36,8 @@ class ActiveUserSketches(StreamingJob):
         # Spark keeps a state store per shuffle partition, and this little state needs only a few.
         own_session = session.newSession()
         own_session.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
-        return daily_sketches(super().stream(own_session))
+        so_far = session.read.schema(SOURCE_SCHEMAS[self.source]).parquet(self._watched.path, recursiveFileLookup=True)
+        return daily_sketches(self.admit(super().stream(own_session), HotKeys(so_far, ["user_id"])))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         self.sketches.rebuild(batch)

@@ -4,21 +4,28 @@ from __future__ import annotations
 
 from datetime import date, datetime
 from functools import partial
+from pathlib import Path
+from threading import Barrier
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from chronomart.concurrency import run_together
+from chronomart.errors import UnfinishedErasure
 from chronomart.plans.activity.loads import ALL_USERS, users_cumulative_activity
 from chronomart.plans.facts.enrichment import facts_denormalize
 from chronomart.plans.logs.retention import facts_outlive_logs
 from chronomart.plans.users.erasure import warehouse_erasure
 from chronomart.plans.users.history import user_scd2_daily_merge
 from chronomart.plans.users.master import user_dimension_upsert
-from chronomart.sources.erasing import erase_everywhere
+from chronomart.sources.erasing import erase_everywhere, open_for_erasure
 from chronomart.sources.inputs import read_source
-from chronomart.sources.warehouse import USER_COLUMNS
+from chronomart.sources.tables import TableSpec
+from chronomart.sources.warehouse import USER_COLUMNS, Warehouse
 from chronomart.streaming.dimensions import stream_contact_upsert
 from chronomart.streaming.facts import stream_facts_from_logs
+from chronomart.streaming.sketches import ActiveUserSketches
 from tests.building import data_files
 from tests.comparison import rows_of
 
@@ -84,3 +91,49 @@ def test_only_the_bar_remembers_an_erased_user(spark, sources, warehouse, wareho
     files = data_files(warehouse_dir)
     erase_everywhere(warehouse, read_source(spark, source_dir, "user_deletions"))
     assert data_files(warehouse_dir) == files
+
+
+def test_a_crashed_erasure_holds_other_jobs_back_and_loses_no_other_user(
+    spark, frame, warehouse, warehouse_dir, monkeypatch
+):
+    def crash_between_old_and_new():
+        for table in (whole, daily, clustered):
+            for file in [*data_files(table.folder.path), *Path(table.folder.path).rglob("_SUCCESS")]:
+                file.unlink(missing_ok=True)
+        raise RuntimeError("made to fail")
+
+    columns = "user_id bigint, day int"
+    whole = warehouse.table(TableSpec("whole", columns))
+    daily = warehouse.snapshots(TableSpec("daily", columns, "day"))
+    clustered = warehouse.snapshots(TableSpec("clustered", columns, "day", entity=["user_id"]), buckets=2)
+    for table in (whole, daily, clustered):
+        table.rebuild(frame(columns, [(1, 7), (2, 7)]))
+    warehouse.bar(frame("user_id bigint", [(1,)]))
+
+    all_staged = Barrier(3, crash_between_old_and_new, timeout=120)
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        for method in ("save", "insertInto"):
+            patched.setattr(DataFrameWriter, method, lambda *_, **__: all_staged.wait())
+        erase_everywhere(warehouse, frame("user_id bigint", [(1,)]))
+    assert not folders_with(2, warehouse_dir)
+    with pytest.raises(UnfinishedErasure):
+        Warehouse(spark, warehouse_dir)
+
+    open_for_erasure(spark, warehouse_dir)
+    assert rows_of(whole.read()) == rows_of(daily.snapshot(7)) == rows_of(clustered.snapshot(7)) == [(2, 7)]
+    assert len(Warehouse(spark, warehouse_dir).stored_tables()) == 3
+
+
+def test_sketches_do_not_count_an_erased_user(shuffling_spark, sources, warehouse_dir):
+    at = datetime(2024, 3, 1)
+    logins = [
+        {"event_id": n, "user_id": user, "event_type": "login", "event_time": at, "received_at": at}
+        for n, user in enumerate([1] * 300 + [2])
+    ]
+    source_dir = sources(user_events=logins, user_deletions=[{"user_id": 1, "requested_at": at}])
+    warehouse = Warehouse(shuffling_spark, warehouse_dir)
+    erase_everywhere(warehouse, read_source(shuffling_spark, source_dir, "user_deletions"))
+    job = ActiveUserSketches(warehouse)
+    read_source(shuffling_spark, source_dir, "user_events").write.parquet((job.inbox / "from-outside").path)
+    job.catch_up()
+    assert rows_of(job.read()) == [(at.date(), 1)]
