@@ -18,13 +18,27 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from chronomart.functions.comparison import is_among
 from chronomart.functions.times import instant
-from chronomart.operators.scd2 import Dimension, differs_from_previous, stretches
+from chronomart.operators.scd2 import Dimension, differs_from_previous, scd2_lookup, stretches
+from chronomart.operators.skew import HotKeys
 
 
 def known_at(history: DataFrame, moment: date | datetime) -> DataFrame:
     """The plain type-2 history as it was believed at ``moment``."""
-    is_believed = (F.col("known_from") <= instant(moment)) & _lasts_beyond(instant(moment))
-    return history.where(is_believed).drop("known_from", "known_to")
+    return history.where(_is_believed_at(instant(moment))).drop("known_from", "known_to")
+
+
+def lookup_as_known(
+    facts: DataFrame,
+    history: DataFrame,
+    dimension: Dimension,
+    at: str,
+    known: str,
+    fact_keys: Sequence[str],
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """Attach to each fact the version for its period ``at`` that was believed at its instant ``known``, or nulls."""
+    attached = scd2_lookup(facts, history, dimension, at, fact_keys, hot, where=_is_believed_at(F.col(known)))
+    return attached.drop("known_from", "known_to")
 
 
 def revise_history(
@@ -44,6 +58,10 @@ def revise_history(
     return _joined_up(beliefs.unionByName(pending), dimension).unionByName(history.where(is_settled))
 
 
+def _is_believed_at(moment: Column) -> Column:
+    return (F.col("known_from") <= moment) & _lasts_beyond(moment)
+
+
 def _lasts_beyond(moment: Column) -> Column:
     return F.col("known_to").isNull() | (moment < F.col("known_to"))
 

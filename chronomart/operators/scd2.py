@@ -213,14 +213,15 @@ def scd2_lookup(
     at: str,
     fact_keys: Sequence[str],
     hot: HotKeys | None = None,
+    where: Column | bool = True,
 ) -> DataFrame:
     """Attach to each fact its entity's version valid in the period ``at``, or nulls.
 
     A version with a null end is valid for good. The facts of a hot entity are spread over tasks by
-    ``fact_keys``.
+    ``fact_keys``. ``where`` is a further condition on the fact and the version.
     """
     moment, start, end = F.col(at), F.col(dimension.start), F.col(dimension.end)
-    valid = (start <= moment) & (end.isNull() | (moment <= end))
+    valid = (start <= moment) & (end.isNull() | (moment <= end)) & where
     return lookup_join(facts, history, dimension.keys, fact_keys, condition=valid, hot=hot)
 
 

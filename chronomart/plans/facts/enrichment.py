@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.functions.numbers import sum_or_zero
+from chronomart.operators.bitemporal import lookup_as_known
 from chronomart.operators.calendar import bounded_window
 from chronomart.operators.ranges import within_range_of
 from chronomart.operators.scd2 import scd2_lookup
 from chronomart.operators.skew import HotKeys, lookup_join
 from chronomart.plans.daily_facts import merge_facts
 from chronomart.plans.facts.events import event_date, first_deliveries
+from chronomart.plans.users.bitemporal import user_scd2_bitemporal
 from chronomart.plans.users.model import PROFILE, latest_values, open_profile_history
 from chronomart.sources.inputs import read_source
 from chronomart.sources.tables import TableSpec
@@ -67,6 +69,27 @@ def facts_scd2_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def facts_bitemporal_lookup(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Attach to each event its user's version as it was believed when the event arrived, and as it is now.
+
+    ``is_restated`` marks the events whose attributes differ between the two: those that a report made on
+    their arrival credited to other values, or to none. The stored bitemporal history is brought up to date first.
+    """
+
+    def version(belief: str) -> list[Column]:
+        values = [F.col(name).alias(f"{name}_{belief}") for name in PROFILE.tracked]
+        return [F.col("start_date").alias(f"version_start_{belief}"), *values]
+
+    events = read_source(spark, source_dir, "user_events")
+    facts, hot = first_deliveries(events, "user_id", event_date()), HotKeys(events, ["user_id"])
+    history = user_scd2_bitemporal(spark, source_dir, warehouse_dir)
+    then = lookup_as_known(facts, history, PROFILE, "event_date", "received_at", ["event_id"], hot)
+    then = then.select(*facts.columns, *version("then"))
+    both = scd2_lookup(then, history.where(F.col("known_to").isNull()), PROFILE, "event_date", ["event_id"], hot)
+    earlier = F.struct(*(F.col(f"{name}_then").alias(name) for name in PROFILE.tracked))
+    return both.select(*then.columns, *version("now"), (earlier != F.struct(*PROFILE.tracked)).alias("is_restated"))
+
+
 def facts_latest_profile_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count per week the events that a type-1 dimension would credit to the wrong attribute value.
 

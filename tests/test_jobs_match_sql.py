@@ -34,7 +34,7 @@ RETURN_STATE = """
     facts_from_logs facts_late_dimension_repair facts_outlive_logs facts_partition_overwrite
     graph_pair_edges_merge players_cumulative_load players_cumulative_replay user_dimension_upsert
     user_monthly_metric_arrays user_scd2_bitemporal user_scd2_daily_merge users_cumulative_activity
-    users_late_events_restatement warehouse_metrics_run""".split()
+    users_late_events_restatement warehouse_metrics_run facts_bitemporal_lookup""".split()
 # These return what a run changed, so their tables are compared instead.
 RETURN_CHANGES = ["late_facts_restatement", "players_late_rows_restatement", "warehouse_erasure"]
 # Columns that record how a row came to be, and so are meant to depend on the order of arrival.
