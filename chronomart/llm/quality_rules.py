@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.llm.frames import document_key, join_results
+from chronomart.llm.frames import document_key
 from chronomart.llm.text_measures import measure_quality
 from chronomart.llm.vocabularies import Vocabulary, open_vocabulary, vocabulary_file
 from chronomart.operators.skew import lookup_join
@@ -52,14 +52,17 @@ def default_vocabularies(folder: str | None = None) -> list[Vocabulary]:
     return [open_vocabulary(vocabulary_file(name, folder)) for name in VOCABULARY_FILES]
 
 
-def judge_quality(docs: DataFrame, vocabularies: Sequence[Vocabulary], rules: Rules = Rules()) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, vocabularies: Sequence[Vocabulary], rules: Rules = Rules(), carry: Sequence[Column] = ()
+) -> DataFrame:
     """Per input row: ``doc_id``, its ``document`` key, the measures, ``base_failed``, ``kept`` and ``reasons``.
 
     Bands come from all texts that pass the base rules; a text with many copies counts once. A document
     is held to the bands of its ``lang`` and script. If its language is null or too rare it gets those
     of its script, and failing that fixed ones. Texts that are null, empty or without letters are rejected.
+    The columns in ``carry`` come back too; they wait in the shared folder while the bands are fitted.
     """
-    texts = docs.select("doc_id", "lang", "text", document_key("lang"))
+    texts = docs.select("doc_id", "lang", "text", document_key("lang"), *carry)
     n_words = F.col("n_words")
     failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
     measured = measure_quality(texts, vocabularies).drop("text").withColumn("base_failed", failed)
@@ -84,9 +87,11 @@ def judge_quality(docs: DataFrame, vocabularies: Sequence[Vocabulary], rules: Ru
 
 
 def drop_low_quality(docs: DataFrame, vocabularies: Sequence[Vocabulary], rules: Rules = Rules()) -> DataFrame:
-    """The rows of ``docs`` that ``judge_quality`` keeps, unchanged."""
-    rejected = judge_quality(docs, vocabularies, rules).where(~F.col("kept")).select("document").distinct()
-    return join_results(docs, materialize(rejected, "rejected"), "left_anti", document_key("lang"))
+    """The rows of ``docs`` that ``judge_quality`` keeps, unchanged.
+
+    Each row stays beside its measures, so no text is shuffled while the bands are small enough to broadcast.
+    """
+    return judge_quality(docs, vocabularies, rules, [F.struct("*").alias("row")]).where("kept").select("row.*")
 
 
 def _bands(limits: Sequence[tuple[Column | float, Column | float]]) -> Column:

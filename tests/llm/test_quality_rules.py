@@ -63,3 +63,12 @@ def test_junk_is_rejected_and_each_language_is_held_to_its_own_bands(documents):
     for (_, text), (_, kept, reasons) in zip(rows, verdicts, strict=True):
         assert junk[text] in reasons and not kept if text in junk else kept and not reasons
     assert rows_of(drop_low_quality(docs, default_vocabularies())) == rows_of(docs)[: len(clean)]
+
+
+def test_filtering_shuffles_no_text_and_keeps_columns_whose_names_clash(frame, capsys):
+    clean = (1, "xx", prose(Random(15), 200), "mine", "no", 7)
+    columns = "doc_id bigint, lang string, text string, row string, kept string, n_words int"
+    kept = drop_low_quality(frame(columns, [clean, clean, (2, None, None, None, None, None)]), default_vocabularies())
+    kept.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert rows_of(kept) == [clean, clean]
