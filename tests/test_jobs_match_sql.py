@@ -42,8 +42,9 @@ ARRIVAL_RECORDS = ("merge_action", "first_dimension_date", "was_repaired", *LOAD
 
 
 def started(request, run: Callable[[str], object]) -> Iterator[dict[str, Future]]:
-    """Start ``run`` for the job of every selected test that uses the calling fixture."""
-    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    """Start ``run`` for the job of every selected test of this module that uses the calling fixture."""
+    selected = [test for test in request.session.items if test.module is request.module]
+    users = [test for test in selected if request.fixturename in test.fixturenames]
     names = dict.fromkeys(test.callspec.params["name"] for test in users)
     pool = ThreadPoolExecutor(CONCURRENT_JOBS)
     yield {name: pool.submit(run, name) for name in names}
