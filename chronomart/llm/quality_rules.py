@@ -22,6 +22,7 @@ from chronomart.scratch import materialize
 
 VOCABULARY_FILES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
 MEASURES = ("chars_per_token", "fallback_share", "token_entropy")
+PERCENTILES = [percent / 100 for percent in range(101)]
 
 # Wide bands for the measures above, where a script has too few documents for bands of its own.
 LATIN_BANDS = ((1.3, 6.0), (0.0, 0.25), (4.5, math.inf))
@@ -37,7 +38,9 @@ class Rules:
         max_repeat_percent: So does one with a larger share of its words in repeated windows.
         min_documents: The distinct texts that a language or script needs to get bands of its own.
         spreads: A band reaches this many interquartile ranges from the median, or a margin if that is more.
+            The range is taken as twice the distance to the nearer quartile, which junk on one side cannot stretch.
         margins: For each of ``MEASURES``, the least reach of its band below and above the median.
+        max_margins: No band reaches further than this many margins, however widely its texts vary.
     """
 
     min_words: int = 20
@@ -45,6 +48,7 @@ class Rules:
     min_documents: int = 20
     spreads: float = 3.0
     margins: tuple[tuple[float, float], ...] = ((0.6, 0.6), (1.0, 0.1), (0.85, math.inf))
+    max_margins: float = 1.5
 
 
 def default_vocabularies(folder: str | None = None) -> list[Vocabulary]:
@@ -57,7 +61,8 @@ def judge_quality(
 ) -> DataFrame:
     """Per input row: ``doc_id``, its ``document`` key, the measures, ``base_failed``, ``kept`` and ``reasons``.
 
-    Bands come from all texts that pass the base rules; a text with many copies counts once. A document
+    Bands come from all texts that pass the base rules; a text with many copies counts once. They follow
+    the majority of these texts, so junk is told apart while it is less than half of a language. A document
     is held to the bands of its ``lang`` and script. If its language is null or too rare it gets those
     of its script, and failing that fixed ones. Texts that are null, empty or without letters are rejected.
     The columns in ``carry`` come back too; they wait in the shared folder while the bands are fitted.
@@ -103,10 +108,17 @@ def _fit_bands(usual: DataFrame, rules: Rules) -> DataFrame:
     """The ``bands`` per script and language, and under a null language those of the whole script."""
     pools = usual.withColumn("lang", F.explode(F.array_distinct(F.array("lang", F.lit(None)))))
     # Rounding bounds the distinct values that an exact percentile has to hold for a group.
-    quartiles = (F.percentile(F.round(name, 2), [0.25, 0.5, 0.75]).alias(name) for name in MEASURES)
-    fitted = pools.groupBy("script", "lang").agg(F.count("*").alias("texts"), *quartiles)
-    limits = []
-    for name, (below, above) in zip(MEASURES, rules.margins):
-        median, reach = F.col(name)[1], rules.spreads * (F.col(name)[2] - F.col(name)[0])
-        limits.append((median - F.greatest(reach, F.lit(below)), median + F.greatest(reach, F.lit(above))))
+    percentiles = (F.percentile(F.round(name, 2), PERCENTILES).alias(name) for name in MEASURES)
+    fitted = pools.groupBy("script", "lang").agg(F.count("*").alias("texts"), *percentiles)
+    limits = [_limits(F.col(name), margins, rules) for name, margins in zip(MEASURES, rules.margins)]
     return fitted.where(F.col("texts") >= rules.min_documents).select("script", "lang", _bands(limits).alias("bands"))
+
+
+def _limits(percentiles: Column, margins: tuple[float, float], rules: Rules) -> tuple[Column, Column]:
+    """The ends of one band. It is fitted within the margins of the overall median, so that far junk cannot drag it."""
+    middle = percentiles[PERCENTILES.index(0.5)]
+    core = F.filter(percentiles, lambda value: value.between(middle - margins[0], middle + margins[1]))
+    lower, median, upper = (core[F.round(share * (F.size(core) - 1)).cast("int")] for share in (0.25, 0.5, 0.75))
+    reach = rules.spreads * 2 * F.least(median - lower, upper - median)
+    below, above = (F.least(F.greatest(reach, F.lit(margin)), F.lit(rules.max_margins * margin)) for margin in margins)
+    return median - below, median + above

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 import sentencepiece
 
-from chronomart.llm.quality_rules import default_vocabularies, drop_low_quality, judge_quality
+from chronomart.llm.quality_rules import Rules, default_vocabularies, drop_low_quality, judge_quality
 from chronomart.llm.text_measures import measure_quality
 from chronomart.llm.vocabularies import open_vocabulary, vocabulary_file
 from tests.comparison import rows_of
@@ -65,6 +65,29 @@ def test_junk_is_rejected_and_each_language_is_held_to_its_own_bands(documents):
     assert rows_of(drop_low_quality(docs, default_vocabularies())) == rows_of(docs)[: len(clean)]
 
 
+@pytest.mark.parametrize("n_junk", [30, 54], ids=["a third", "nearly half"])
+@pytest.mark.parametrize("near_copies", [False, True], ids=["distinct", "near copies"])
+def test_a_large_source_of_junk_does_not_widen_the_bands(documents, n_junk, near_copies):
+    dice = Random(16)
+    clean, shared = [prose(dice, 200) for _ in range(60)], prose(dice, 195)
+    # The junk is made up for this test.
+    lists = [f"{shared if near_copies else prose(dice, 195)} {prose(dice, 5)}" for _ in range(n_junk)]
+    rows = [*(("books", text) for text in clean), *(("lists", text.replace(" ", " | ")) for text in lists)]
+    docs = documents(
+        [{"doc_id": doc, "lang": "xx", "source": source, "text": text} for doc, (source, text) in enumerate(rows)]
+    )
+    assert rows_of(drop_low_quality(docs, default_vocabularies())) == rows_of(docs)[: len(clean)]
+
+
+def test_a_varied_language_gets_a_wider_band_but_not_an_endless_one(documents):
+    dice = Random(18)
+    docs = documents([{"doc_id": doc, "lang": "xx", "text": prose(dice, 60)} for doc in range(201)])
+    rules = Rules(margins=((0.05, 0.05), (1.0, 1.0), (math.inf, math.inf)))
+    rows = judge_quality(docs, default_vocabularies(), rules).collect()
+    measures, kept = [row.chars_per_token for row in rows], [row.chars_per_token for row in rows if row.kept]
+    assert 0.1 < max(kept) - min(kept) <= 0.15 < max(measures) - min(measures)
+
+
 def test_filtering_shuffles_no_text_and_keeps_columns_whose_names_clash(frame, capsys):
     clean = (1, "xx", prose(Random(15), 200), "mine", "no", 7)
     columns = "doc_id bigint, lang string, text string, row string, kept string, n_words int"
