@@ -38,6 +38,10 @@ class RunLength:
         return (F.size(stretch) >= self.lines) | (words >= self.words)
 
 
+# Boilerplate is often one short line, which any longer least run would keep however often it occurs.
+SINGLE_LINE = RunLength(lines=1)
+
+
 def remove_repeated_runs(
     docs: DataFrame, shortest: RunLength = RunLength(), report_as: str = "removed_lines"
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from chronomart.llm.language_model import (
 )
 from chronomart.llm.licence_texts import NOTICES
 from chronomart.llm.licences import read_templates, scan_licences
-from chronomart.llm.line_dedup import RunLength, remove_repeated_runs
+from chronomart.llm.line_dedup import SINGLE_LINE, RunLength, remove_repeated_runs
 from chronomart.llm.mixing import Recipe, plan_mix, words_taken
 from chronomart.llm.packing import SEQUENCE_TOKENS, cut_documents, pack_pieces
 from chronomart.llm.quality_rules import default_vocabularies, judge_quality
@@ -96,9 +96,12 @@ def source_mix(
 
 
 def texts_without_repeated_runs(
-    spark: SparkSession, source_dir: str, min_lines: int = RunLength.lines, min_words: int = RunLength.words
+    spark: SparkSession, source_dir: str, min_lines: int = SINGLE_LINE.lines, min_words: int = SINGLE_LINE.words
 ) -> DataFrame:
-    """Return every text without the runs of lines that stand earlier in the corpus, and the lines that went."""
+    """Return every text without the lines that stand earlier in the corpus, and the lines that went.
+
+    A larger ``min_lines`` spares the repeats that have fewer lines than that and under ``min_words`` words.
+    """
     cleaned = remove_repeated_runs(read_table(spark, source_dir), RunLength(min_lines, min_words))
     return cleaned.select("doc_id", "text", F.size("removed_lines").alias("n_removed_lines"), "removed_lines")
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronomart.llm.line_dedup import drop_repeated_runs
+from chronomart.llm.line_dedup import SINGLE_LINE, drop_repeated_runs
 from chronomart.llm.mixing import mixed_documents, plan_mix
 from chronomart.llm.packing import cut_documents, pack_pieces
 from chronomart.llm.quality_rules import default_vocabularies, drop_low_quality
@@ -28,8 +28,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and the documents that this leaves without a word."""
-    return _with_lengths(drop_repeated_runs(docs))
+    """Delete the later copies of every line, and the documents that this leaves without a word."""
+    return _with_lengths(drop_repeated_runs(docs, SINGLE_LINE))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

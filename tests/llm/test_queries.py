@@ -138,6 +138,15 @@ def test_no_long_line_is_left_twice(results):
     assert {count for line, count in lines.items() if len(words_of(line)) >= 50} == {1}
 
 
+def test_short_repeats_stay_only_once_in_the_job_and_in_the_pipeline(spark, tmp_path):
+    texts = ["Home\none\nShare this\nPrint", "Home\ntwo\nShare this\nPrint", "three\nHome\nthree", "Print"]
+    docs = arrow_table("doc_id bigint, text string", list(enumerate(texts)))
+    pq.write_table(docs, tmp_path / "documents.parquet")
+    source_dir, expected = str(tmp_path), [(0, texts[0]), (1, "two"), (2, "three"), (3, "")]
+    assert rows_of(queries.texts_without_repeated_runs(spark, source_dir).select("doc_id", "text")) == expected
+    assert rows_of(corpus_pipeline.line_dedup(spark, queries.read_table(spark, source_dir), source_dir)) == expected[:3]
+
+
 def test_the_classifier_is_accurate_on_held_out_labels(results):
     rows = [row for row in results("quality_scores") if row["held_out"]]
     for label in (0, 1):
