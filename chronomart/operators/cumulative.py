@@ -10,6 +10,7 @@ three builders take the same *entries* and agree with each other:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
@@ -20,6 +21,10 @@ from pyspark.sql import functions as F
 from chronomart.functions.arrays import first_element, last_element
 from chronomart.functions.numbers import guarded_ratio
 from chronomart.operators.calendar import Period, periods_between
+from chronomart.operators.skew import shuffle_partitions
+
+# The source rows whose snapshots one task builds. Over some thirty periods they grow to a few hundred MB.
+SOURCE_ROWS_PER_TASK = 150_000
 
 
 @dataclass(frozen=True)
@@ -90,12 +95,27 @@ def spread_backfill(entries: DataFrame, shape: Cumulation, last: Period | Column
     return _gathered(entries.withColumn("_last", F.lit(last)).withColumn("_snapshot", F.explode(holders)), shape)
 
 
+def in_bounded_tasks(entries: DataFrame, keys: Sequence[str], source_rows: int) -> DataFrame:
+    """Deal ``entries`` by entity to a number of tasks that grows with the ``source_rows`` behind them.
+
+    Spark sizes a task by the bytes that it reads from a shuffle, and cannot know that each entry will
+    be copied into every later snapshot. A source that the cores can share as it is stays unshuffled.
+    """
+    spark = entries.sparkSession
+    tasks, usual = math.ceil(source_rows / SOURCE_ROWS_PER_TASK), shuffle_partitions(spark)
+    if tasks <= min(usual, spark.sparkContext.defaultParallelism):
+        return entries
+    # Spark drops a shuffle into the partitions that the rows already have, and then merges those.
+    return entries.repartition(tasks + 1 if tasks == usual else tasks, *keys)
+
+
 def backfill(
     entries: DataFrame,
     shape: Cumulation,
     last: Period | Column,
     first: Period | None = None,
     attributes: AttributePolicy = AttributePolicy.LATEST,
+    source_rows: int | None = None,
 ) -> DataFrame:
     """Every snapshot through ``last``, each entity from its first entry on.
 
@@ -104,7 +124,11 @@ def backfill(
 
     With ``first``, no snapshot is earlier than that, and earlier entries add nothing to history and
     totals. They still introduce their entity and give it attributes.
+
+    The snapshots are built :func:`in_bounded_tasks`, and so is whatever sorts, checks or compares them
+    by entity. ``source_rows`` is the number of rows behind the entries; without it the entries are counted.
     """
+    entries = in_bounded_tasks(entries, shape.keys, entries.count() if source_rows is None else source_rows)
     when = F.col(shape.period)
     in_order = Window.partitionBy(*shape.keys).orderBy(when)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -54,7 +54,7 @@ def all_snapshots(credits: DataFrame, last: int | Column, prolific: HotKeys | No
     The snapshots of the ``prolific`` actors, the hot keys of ``actorid``, are spread over tasks by year.
     """
     if not (prolific and prolific.shards):
-        return _classified(cumulative.backfill(year_entries(credits), FILMOGRAPHY, last))
+        return _classified(cumulative.backfill(year_entries(credits), FILMOGRAPHY, last, source_rows=credits.count()))
     is_prolific = prolific.shard_count(["actorid"]) > 1
     spread = cumulative.spread_backfill(year_entries(credits.where(is_prolific)), FILMOGRAPHY, last)
     return all_snapshots(credits.where(~is_prolific), last).unionByName(_classified(spread))

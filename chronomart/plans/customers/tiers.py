@@ -32,6 +32,6 @@ def customer_tier_history(spark: SparkSession, source_dir: str) -> DataFrame:
     entries = orders.groupBy("customer_id", "year").agg(
         F.array(F.sum(exact_money(F.col("o_totalprice")))).alias("yearly_spend")
     )
-    snapshots = backfill(entries, SPENDING, last=orders.select(F.max("year")).scalar())
+    snapshots = backfill(entries, SPENDING, last=orders.select(F.max("year")).scalar(), source_rows=orders.count())
     tier = classify_tier(last_element("yearly_spend"), SPEND_THRESHOLDS)
     return scd2_backfill(snapshots.withColumn("tier", tier), CUSTOMER_STATE, by_entity=True)

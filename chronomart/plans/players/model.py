@@ -81,7 +81,7 @@ def next_snapshot(previous: DataFrame, entries: DataFrame) -> DataFrame:
 def snapshots_as_loaded(seasons: DataFrame, last: int, attributes: bool = True) -> DataFrame:
     """All snapshots through ``last``, exactly as loading season after season gives them."""
     entries = season_entries(seasons.where(F.col("season") <= last), attributes)
-    return _classified(cumulative.backfill(entries, _shape(entries), last))
+    return _classified(cumulative.backfill(entries, _shape(entries), last, source_rows=seasons.count()))
 
 
 def snapshots_as_backfilled(seasons: DataFrame, first: int, last: int, attributes: bool = True) -> DataFrame:
@@ -91,7 +91,8 @@ def snapshots_as_backfilled(seasons: DataFrame, first: int, last: int, attribute
     history, so a player who was only seen before then is of unknown recency and activity.
     """
     entries = season_entries(seasons, attributes)
-    return _classified(cumulative.backfill(entries, _shape(entries), last, first, AttributePolicy.GREATEST))
+    snapshots = cumulative.backfill(entries, _shape(entries), last, first, AttributePolicy.GREATEST, seasons.count())
+    return _classified(snapshots)
 
 
 def _shape(entries: DataFrame) -> Cumulation:
