@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.times import instant
 from chronomart.operators.calendar import rows_per_period
-from chronomart.operators.cumulative import unnest_history
-from chronomart.operators.skew import FILE_POSITION, lookup_join
+from chronomart.operators.cumulative import in_bounded_tasks, unnest_history
+from chronomart.operators.skew import FILE_POSITION, is_broadcastable, lookup_join
 from chronomart.plans.players import model
 from chronomart.plans.players.model import BACKFILLED_PLAYERS, FIRST_SEASON, LAST_SEASON, PLAYERS
 from chronomart.plans.replay import replay_in_runs
@@ -139,9 +139,15 @@ def restate(players: SnapshotTable, seasons: DataFrame, late_rows: DataFrame, la
         seasons_played = F.size("season_stats").alias(f"{age}_seasons")
         return rows.select(*key, seasons_played, F.col("scoring_class").alias(f"{age}_class"))
 
-    outdated = stored.join(affected, is_restated, "left_semi")
-    compared = summary(restated, "new").join(summary(outdated, "old"), key, "left").fillna(0, "old_seasons")
+    # Not a semi join, which Spark would move below the summary and so shuffle whole histories.
+    outdated = summary(stored, "old").join(affected, is_restated).drop(*affected.columns)
+    compared = summary(restated, "new").join(outdated, key, "left").fillna(0, "old_seasons")
     # The report is written first, since the repair overwrites the rows that it compares with.
     report = materialize(compared, "restatement-report")
-    players.replace_partitions(window, stored.join(affected, is_restated, "left_anti").unionByName(restated))
+    if not is_broadcastable(affected):
+        # The join then shuffles whole histories, and the tasks that sort them for it sort them again to write.
+        stored = in_bounded_tasks(stored, PLAYERS.entity, stored.count())
+    # Not an anti join, which Spark would run before the rows are dealt out.
+    kept = stored.join(affected, is_restated, "left").where(F.col("late_player").isNull()).drop(*affected.columns)
+    players.replace_partitions(window, kept.unionByName(restated))
     return report.select(*key, "old_seasons", "new_seasons", "old_class", "new_class")

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from chronomart.discovery import equivalent_sql
 from chronomart.operators import cumulative
+from chronomart.plans.players import loads
 from chronomart.plans.players.reports import players_replay_backfill_diff
+from tests.building import data_files
 from tests.comparison import assert_same_table, run_sql
 
 PLAYER_COUNT = 200
@@ -46,3 +49,13 @@ def test_versions_are_compared_a_few_players_at_a_time(spark, league_dir, shuffl
     differences = players_replay_backfill_diff(session, league_dir)
     assert most_players_in_a_task(differences) <= MOST_PER_TASK
     assert_same_table(differences.toArrow(), run_sql(equivalent_sql(players_replay_backfill_diff), league_dir))
+
+
+def most_rows_in_a_file(warehouse_dir: str) -> int:
+    return max(pq.read_metadata(file).num_rows for file in data_files(warehouse_dir))
+
+
+def test_a_restatement_rewrites_a_few_players_at_a_time(shuffling_spark, league_dir, warehouse_dir):
+    report = loads.players_late_rows_restatement(shuffling_spark, league_dir, warehouse_dir)
+    assert most_rows_in_a_file(warehouse_dir) <= MOST_PER_TASK
+    assert_same_table(report.toArrow(), run_sql(equivalent_sql(loads.players_late_rows_restatement), league_dir))
