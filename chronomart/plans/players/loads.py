@@ -57,7 +57,7 @@ def players_cumulative_backfill(
     """
     seasons = read_source(spark, source_dir, "player_seasons")
     players = Warehouse(spark, warehouse_dir).snapshots(BACKFILLED_PLAYERS.unchecked(), buckets)
-    model.check_entries(model.season_entries(seasons))
+    model.check_entries(in_bounded_tasks(model.season_entries(seasons), PLAYERS.entity, seasons.count()))
     players.rebuild(model.snapshots_as_backfilled(seasons, first_season, last_season))
     return players.read()
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chronomart.discovery import equivalent_sql
 from chronomart.operators import cumulative
-from chronomart.plans.players import loads
+from chronomart.plans.players import loads, model
 from chronomart.plans.players.reports import players_replay_backfill_diff
 from tests.building import data_files
 from tests.comparison import assert_same_table, run_sql
@@ -59,3 +59,12 @@ def test_a_restatement_rewrites_a_few_players_at_a_time(shuffling_spark, league_
     report = loads.players_late_rows_restatement(shuffling_spark, league_dir, warehouse_dir)
     assert most_rows_in_a_file(warehouse_dir) <= MOST_PER_TASK
     assert_same_table(report.toArrow(), run_sql(equivalent_sql(loads.players_late_rows_restatement), league_dir))
+
+
+def test_a_backfill_checks_and_writes_a_few_players_at_a_time(spark, league_dir, warehouse_dir, monkeypatch):
+    checked = []
+    monkeypatch.setattr(model, "check_entries", checked.append)
+    players = loads.players_cumulative_backfill(spark, league_dir, warehouse_dir)
+    assert most_players_in_a_task(*checked) <= MOST_PER_TASK
+    assert most_rows_in_a_file(warehouse_dir) <= MOST_PER_TASK
+    assert_same_table(players.toArrow(), run_sql(equivalent_sql(loads.players_cumulative_backfill), league_dir))
