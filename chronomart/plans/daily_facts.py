@@ -7,17 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chronomart.operators.merge import union_all
 from chronomart.operators.ranges import within_range_of
 from chronomart.scratch import cached, materialize
-from chronomart.sources.tables import Table
+from chronomart.sources.tables import PartitionValue, Table
 
 
-def merge_facts(table: Table, facts: DataFrame, key: str, arrival: Sequence[str], refresh: bool = False) -> None:
+def merge_facts(
+    table: Table, facts: DataFrame, key: str, arrival: Sequence[str], refresh: bool = False, in_place: bool = False
+) -> None:
     """Add ``facts``, which have one row per ``key``, and rewrite only the days that this changes.
 
     No stored fact is lost. One is replaced by a delivery that comes before it by the columns
     ``arrival``, or, with ``refresh``, by the same delivery with other values. Stored facts are looked up
     within the range of the new keys, so where ids grow with time, a window costs about its own days.
+    ``in_place`` says that no fact is stored under another day than its own, so no other day is searched.
 
     The sources of stored facts may have expired, so a merge that crashed while it swapped their days is
     finished first.
@@ -29,13 +33,24 @@ def merge_facts(table: Table, facts: DataFrame, key: str, arrival: Sequence[str]
     day, columns = table.spec.partition_by, table.schema.names
     row, rank = F.struct(*columns), F.struct(*arrival)
     with cached(table.admit(facts.select(columns))) as arrivals:
-        rivals = table.read().where(within_range_of(arrivals, key))
-        rivals = rivals.select(key, row.alias("_row"), rank.alias("_rank"), F.array(day).alias("_days"))
-        wins = F.col("_rank").isNull() | (rank < F.col("_rank"))
+        stored = table.read_partitions(_days_of(arrivals, day)) if in_place else table.read()
+        rivals = stored.where(within_range_of(arrivals, key))
+        rivals = rivals.select(key, row.alias("_row"), rank.alias("_rank"), F.col(day).alias("_day"))
+        wins = rank < F.col("_rank")
         if refresh:
             wins |= (rank == F.col("_rank")) & (row != F.col("_row"))
-        winners = materialize(arrivals.join(rivals, key, "left").where(wins).drop("_row", "_rank"), "new-facts")
-    touched = winners.select(F.explode(F.array_append(F.coalesce("_days", F.array()), F.col(day))))
-    days = [value for (value,) in touched.distinct().collect()]
-    staying = table.read_partitions(days).join(winners, key, "left_anti")
-    table.replace_recoverably(days, staying.unionByName(winners.drop("_days")))
+        # Most facts have no rival, so they are matched by the few columns that decide between two deliveries.
+        contests = materialize(arrivals.join(rivals, key).select(key, "_day", wins.alias("_wins")), "contested-facts")
+        outcomes = contests.select("_day", "_wins").distinct().collect()
+        winners = arrivals
+        if not all(won for _, won in outcomes):
+            winners = arrivals.join(contests.where(~F.col("_wins")), key, "left_anti")
+        replaced = {value for value, won in outcomes if won}
+        extended = _days_of(winners, day) - replaced
+        staying = table.read_partitions(replaced).join(contests.where("_wins"), key, "left_anti")
+        merged = union_all([staying, table.read_partitions(extended), winners])
+        table.replace_recoverably([*replaced, *extended], merged)
+
+
+def _days_of(facts: DataFrame, day: str) -> set[PartitionValue]:
+    return {value for (value,) in facts.select(day).distinct().collect()}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chronomart.functions.comparison import is_among
 from chronomart.functions.times import as_datetime
 from chronomart.operators.calendar import arrival_windows
-from chronomart.operators.scd2 import Dimension, scd2_lookup
+from chronomart.operators.scd2 import Dimension, scd2_lookup, stretches
 from chronomart.operators.skew import HotKeys
 from chronomart.plans.daily_facts import merge_facts
 from chronomart.plans.facts.events import event_date, first_deliveries
@@ -81,11 +81,23 @@ def repair_facts(facts: Table, new_user_days: DataFrame, earliest: date) -> None
     if days := [day for day in facts.partitions() if day and day >= earliest]:
         stored = facts.read_partitions(days).drop(*COPIED.tracked).withColumnRenamed("dimension_date", "stored_date")
         is_nearer = F.coalesce(F.col("dimension_date") > F.col("stored_date"), F.col("dimension_date").isNotNull())
-        repaired = _with_attributes(stored, new_user_days).where(is_nearer)
-        merge_facts(facts, repaired, "event_id", ["received_at"], refresh=True)
+        # No dump is nearer than that of a fact's own day, which most facts already have.
+        unsettled = stored.where(F.col("user_id").isNotNull() & ~F.col("stored_date").eqNullSafe(F.col("event_date")))
+        repaired = _with_attributes(unsettled, new_user_days).where(is_nearer)
+        merge_facts(facts, repaired, "event_id", ["received_at"], refresh=True, in_place=True)
 
 
 def _with_attributes(events: DataFrame, user_days: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    next_date = F.lead("snapshot_date").over(Window.partitionBy("user_id").orderBy("snapshot_date"))
-    versions = user_days.withColumn(COPIED.end, next_date - 1).withColumnRenamed("snapshot_date", COPIED.start)
-    return scd2_lookup(events, versions, COPIED, "event_date", ["event_id"], hot)
+    found = scd2_lookup(events, _versions(user_days), COPIED, "event_date", ["event_id"], hot)
+    dump_date = F.when(F.col("last_dumped").isNotNull(), F.least("event_date", "last_dumped"))
+    return found.withColumn(COPIED.start, dump_date).drop("last_dumped")
+
+
+def _versions(user_days: DataFrame) -> DataFrame:
+    """One row per run of daily dumps in which a user stayed the same, up to its day ``last_dumped``."""
+    runs = stretches(user_days, COPIED).withColumnRenamed(COPIED.end, "last_dumped")
+    in_order = Window.partitionBy("user_id").orderBy(COPIED.start, "last_dumped")
+    covered_until = F.max("last_dumped").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    # A dump with two different rows of a user gives a run within another, which must not end the longer one.
+    outer = runs.withColumn("_is_inner", F.col("last_dumped") <= covered_until).where("_is_inner IS NOT TRUE")
+    return outer.withColumn(COPIED.end, F.lead(COPIED.start).over(in_order) - 1).drop("_is_inner")

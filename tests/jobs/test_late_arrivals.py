@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from chronomart.discovery import sql_beside
 from chronomart.errors import MissingInput
+from chronomart.operators.scd2 import scd2_lookup
 from chronomart.operators.skew import HotKeys
 from chronomart.plans.activity.loads import users_cumulative_activity
 from chronomart.plans.activity.restatement import users_late_events_restatement
 from chronomart.plans.actors import model as actors
 from chronomart.plans.actors.replay import actors_history_replay
+from chronomart.plans.daily_facts import merge_facts
+from chronomart.plans.facts import late_dimensions
 from chronomart.plans.facts.enrichment import facts_denormalize
 from chronomart.plans.facts.late_dimensions import facts_late_dimension_repair
 from chronomart.plans.facts.normalization import facts_normalize
@@ -22,7 +25,7 @@ from chronomart.plans.logs.loads import facts_from_logs
 from chronomart.plans.logs.retention import facts_outlive_logs
 from chronomart.plans.quality.gates import daily_loads_gated
 from chronomart.plans.users.bitemporal import user_history_as_known, user_scd2_bitemporal
-from chronomart.sources.tables import Table
+from chronomart.sources.tables import Table, TableSpec
 from tests.building import data_files, stored_tables
 from tests.comparison import assert_same_table, rows_of, run_sql
 
@@ -106,6 +109,47 @@ def test_a_late_dump_repairs_only_the_days_that_it_is_nearest_to(spark, sources,
     assert {file.parent.name for file in before - data_files(warehouse_dir)} == {f"event_date={on(2)}"}
 
 
+def test_lookups_join_runs_of_dumps_and_only_facts_that_can_change(shuffling_spark, sources, monkeypatch):
+    def counting_lookup(facts, history, *others):
+        joined.append((facts.count(), history.count()))
+        return scd2_lookup(facts, history, *others)
+
+    joined = []
+    monkeypatch.setattr(late_dimensions, "scd2_lookup", counting_lookup)
+    source_dir = sources(
+        user_events=[login(day, day) for day in range(1, 10)],
+        user_snapshots=[dumped(day, "There" if day == 5 else "Here") for day in range(2, 9)],
+        user_dump_arrivals=[{"delivery_id": 1, "snapshot_date": on(5), "arrived_at": at(20)}],
+    )
+    facts = facts_late_dimension_repair(shuffling_spark, source_dir, load_cutoffs=[on(15)])
+    assert rows_of(facts.select("event_id", "country", "dimension_date", "first_dimension_date")) == [
+        (1, None, None, None),
+        *((day, "Here", on(day), on(day)) for day in (2, 3, 4)),
+        (5, "There", on(5), on(4)),
+        *((day, "Here", on(day), on(day)) for day in (6, 7, 8)),
+        (9, "Here", on(8), on(8)),
+    ]
+    assert joined == [(9, 2), (2, 1), (0, 3)]
+
+
+def test_two_rows_of_a_user_in_one_dump_neither_repeat_a_fact_nor_hide_later_dumps(spark, sources):
+    dumps = [dumped(1), dumped(2), dumped(2, "There"), dumped(3)]
+    source_dir = sources(user_events=[login(2, 2), login(3, 3)], user_snapshots=dumps, user_dump_arrivals=[])
+    facts = facts_late_dimension_repair(spark, source_dir, load_cutoffs=[])
+    assert rows_of(facts.select("event_id", "dimension_date")) == [(2, on(2)), (3, on(3))]
+    assert rows_of(facts.where("event_id = 3").select("country")) == [("Here",)]
+
+
+def test_a_merge_moves_adds_and_refuses_facts_and_rewrites_only_their_days(frame, warehouse):
+    spec = TableSpec("facts", "id int, arrived int, day int", "day")
+    table = warehouse.table(spec)
+    table.rebuild(frame(spec.columns, [(1, 5, 1), (2, 5, 2), (3, 5, None)]))
+    second_day = data_files(f"{table.folder.path}/day=2")
+    merge_facts(table, frame(spec.columns, [(1, 4, 3), (2, 6, 4), (4, 6, None)]), "id", ["arrived"])
+    assert rows_of(table.read()) == [(1, 4, 3), (2, 5, 2), (3, 5, None), (4, 6, None)]
+    assert second_day and second_day < data_files(table.folder.path)
+
+
 def test_a_late_event_restates_the_daily_snapshots_from_its_day_on(spark, sources, warehouse_dir):
     users_late_events_restatement(spark, sources(user_events=[login(1, 1)]), warehouse_dir, on(2), on(2))
     first_day = data_files(f"{warehouse_dir}/all_users/snapshot_date={on(1)}")
